@@ -1,0 +1,70 @@
+"""Logistic regression without penalty or intercept.
+
+Newton's method needs about a dozen passes over the examples where quasi-Newton methods need a
+hundred. Its price is a matrix of features squared per model, which suits up to a few hundred features.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from featuresweep.models.linear import LOGREG, LinearModel
+from featuresweep.models.passes import Kernel
+
+MAX_ITERATIONS = 100
+LOSS_TOLERANCE = 1e-7
+
+
+class LogisticNewton:
+    """Minimises the mean log-loss over one subset of the features.
+
+    A step that fails to lower the loss is shortened. Separable classes have no finite optimum; the
+    fit then ends, with finite weights, once the loss is as good as zero.
+    """
+
+    def __init__(self, features: Sequence[str], subset: Sequence[str]):
+        self._subset = subset
+        self._rows = np.array([features.index(name) for name in subset])
+        self._weights = np.zeros(len(subset))
+        self._step = np.zeros(len(subset))
+        self._loss = np.inf
+        self._iterations = 0
+        self.done = False
+
+    def kernel(self) -> Kernel:
+        rows, trial = self._rows, self._weights + self._step
+
+        def loss_pull_and_curvature(block):
+            kept = block[rows]
+            margins = trial @ kept
+            tail = np.exp(-np.abs(margins))
+            loss = np.sum(np.log1p(tail) - np.minimum(margins, 0))
+            chance_of_error = np.where(margins > 0, tail, 1.0) / (1 + tail)
+            weighted = kept * (np.sqrt(tail) / (1 + tail))
+            return np.concatenate([[loss], kept @ chance_of_error, (weighted @ weighted.T).ravel()])
+
+        return loss_pull_and_curvature
+
+    def advance(self, means: np.ndarray) -> None:
+        width = len(self._subset)
+        loss, pull, curvature = means[0], means[1 : width + 1], means[width + 1 :].reshape(width, width)
+        self._iterations += 1
+        if loss <= self._loss:
+            self._weights, self._loss = self._weights + self._step, loss
+            self._step = _newton_step(pull, curvature)
+            self.done = bool(pull @ self._step < 2 * LOSS_TOLERANCE)
+        else:
+            self._step = self._step / 4
+        self.done = self.done or self._iterations >= MAX_ITERATIONS
+
+    def model(self) -> LinearModel:
+        """The weights with the lowest loss seen."""
+        weights = dict(zip(self._subset, self._weights.tolist()))
+        return LinearModel(LOGREG, weights, n_steps=self._iterations, loss=float(self._loss))
+
+
+def _newton_step(pull: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """A slightly raised diagonal copes with duplicate features and leaves all-zero ones at weight 0."""
+    return np.linalg.solve(curvature + np.diag(1e-10 * np.diag(curvature) + 1e-12), pull)
