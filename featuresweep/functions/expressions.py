@@ -22,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string(text: str) -> str:
+    """Text as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double(value: float) -> str:
     """A number as a SQL double, without losing a digit."""
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
@@ -52,6 +57,11 @@ def replace_columns(rows: DataFrame, sql_by_name: Mapping[str, str]) -> DataFram
     return rows.selectExpr(*(f"{sql_by_name.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
 
 
+def as_doubles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Just the named columns, as doubles named by position, ready to be handed to NumPy."""
+    return rows.selectExpr(*(f"double({quoted(name)}) AS _{place}" for place, name in enumerate(names)))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Model-sized Python rows as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)

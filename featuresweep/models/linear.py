@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from featuresweep.functions.expressions import constant, double, quoted
+from featuresweep.functions.expressions import double, quoted
 
 SVM = "svm"
 LOGREG = "logreg"
@@ -20,8 +20,8 @@ MODEL_KINDS = (SVM, LOGREG, NB)
 class LinearModel:
     """Weights by feature name. A margin above 0 predicts label 1.
 
-    ``n_steps`` and ``loss`` (the mean over the training examples, without penalty) are set by the
-    iterative trainers.
+    Iterative trainers set ``n_steps``. Hinge descent also sets ``loss``, the mean over the training
+    examples without the penalty.
     """
 
     kind: str
@@ -45,27 +45,6 @@ def probability(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def score_of(kind: Column, margin: Column) -> Column:
-    """What each kind is judged by: the SVM's margin, the logistic probability, naive Bayes' hard class."""
-    return F.when(kind == SVM, margin).when(kind == LOGREG, probability(margin)).otherwise((margin > 0).cast("double"))
-
-
 def decision_cut(kind: Column) -> Column:
-    """The score above which a model predicts label 1."""
+    """The score above which a model predicts label 1: the SVM scores by margin, the others within [0, 1]."""
     return F.when(kind == SVM, 0.0).otherwise(0.5)
-
-
-def all_margins(examples: DataFrame, models: Sequence[LinearModel], first_no: int = 0) -> DataFrame:
-    """Rows of ``label``, ``model_no`` and ``margin`` for every example and model, from one scan.
-
-    The weights are data rather than code, so the generated code is the same for one model or a
-    hundred. Unused features get weight 0, which leaves each sum exactly as ``margin`` gives it.
-    """
-    used = {name for model in models for name in model.weights}
-    features = [name for name in examples.columns if name in used]
-    weights = [[*(model.weights.get(name, 0.0) for name in features), model.intercept] for model in models]
-    terms = [f"{quoted(name)} * _weights[{slot}]" for slot, name in enumerate(features)]
-    each_model = F.posexplode(constant(weights, "array<array<double>>")).alias("_no", "_weights")
-    return examples.select("*", each_model).selectExpr(
-        "label", f"_no + {first_no:d} AS model_no", f"{' + '.join(terms)} + _weights[{len(features)}] AS margin"
-    )

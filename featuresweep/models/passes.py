@@ -8,25 +8,31 @@ are packed once into compressed column blocks, which a task multiplies with all
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import sys
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
-from featuresweep.functions.expressions import quoted
-from featuresweep.scratch import cached
+from featuresweep.functions.expressions import as_doubles
+from featuresweep.scratch import cached, checkpointed
+
+# The functions below that run in tasks travel with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 512 << 10
 MIN_TASK_BYTES = 8 << 20
 MAX_TASK_BYTES = 512 << 20
 MERGE_FAN_IN = 256
 
+_CODEC = "lz4_raw"
 _SUMS = StructType([StructField("slot", IntegerType()), StructField("sums", BinaryType())])
 
 Kernel = Callable[[np.ndarray], np.ndarray]
@@ -67,7 +73,8 @@ def run_passes(sets: Sequence[TrainingSet]) -> None:
         return
     n_tasks = _task_count(sets)
     packed = reduce(DataFrame.union, (_blocks(each, set_no) for set_no, each in enumerate(sets)))
-    with cached(packed.repartition(n_tasks)) as blocks:
+    # The checkpoint keeps each pass's plan small, and a lost executor costs only a read of its blocks.
+    with cached(checkpointed(packed.repartition(n_tasks))) as blocks:
         while active := [(no, learner) for no, each in enumerate(sets) for learner in each.learners if not learner.done]:
             sums = _sum_over_blocks(blocks, n_tasks, [(no, learner.kernel()) for no, learner in active])
             for slot, (no, learner) in enumerate(active):
@@ -82,53 +89,58 @@ def _task_count(sets: Sequence[TrainingSet]) -> int:
 
 
 def _blocks(training: TrainingSet, set_no: int) -> DataFrame:
-    width = len(training.features)
-    block_rows = max(BLOCK_BYTES // (8 * width), 1)
-    layout = pa.schema({"set_no": pa.int32(), "width": pa.int32(), "n_rows": pa.int32(), "block": pa.binary()})
-
-    def pack(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                label, *columns = (column.to_numpy() for column in batch.slice(start, block_rows).columns)
-                # Adding zero turns -0.0 into 0.0, so that runs of zeros compress.
-                block = np.stack(columns) * (2.0 * label - 1.0) + 0.0
-                data = pa.compress(block, "lz4_raw", asbytes=True)
-                yield pa.record_batch([[set_no], [width], [len(label)], [data]], schema=layout)
-
-    doubles = training.examples.selectExpr(*(f"double({quoted(name)})" for name in ("label", *training.features)))
-    return doubles.mapInArrow(pack, "set_no int, width int, n_rows int, block binary")
-
-
-def _sum_over_blocks(blocks: DataFrame, n_tasks: int, kernels: Sequence[tuple[int, Kernel]]) -> Mapping[int, np.ndarray]:
-    """Apply each kernel to the blocks of its set and add up the results, by the kernel's slot."""
-
-    def apply_kernels(batches):
-        totals = {}
-        for batch in batches:
-            for set_no, width, n_rows, data in zip(*batch.to_pydict().values()):
-                wanted = [(slot, kernel) for slot, (no, kernel) in enumerate(kernels) if no == set_no]
-                if wanted:
-                    block = np.frombuffer(pa.decompress(data, 8 * width * n_rows, "lz4_raw")).reshape(width, n_rows)
-                    for slot, kernel in wanted:
-                        totals[slot] = totals.get(slot, 0.0) + kernel(block)
-        yield as_batch(totals)
-
-    def merge(batches):
-        totals = {}
-        for batch in batches:
-            for slot, sums in zip(*batch.to_pydict().values()):
-                totals[slot] = totals.get(slot, 0.0) + np.frombuffer(sums)
-        yield as_batch(totals)
-
-    def as_batch(totals):
-        sums = pa.array([total.tobytes() for total in totals.values()], pa.binary())
-        return pa.record_batch({"slot": pa.array(totals.keys(), pa.int32()), "sums": sums})
-
-    partial = blocks.mapInArrow(apply_kernels, _SUMS)
+    doubles = as_doubles(training.examples, ["label", *training.features])
+    return doubles.mapInArrow(partial(_pack, set_no), "set_no long, width long, n_rows long, block binary")
+
+
+def _sum_over_blocks(blocks: DataFrame, n_tasks: int, kernels: Sequence[tuple[int, Kernel]]) -> dict[int, np.ndarray]:
+    """Apply each kernel to the blocks of its set, and add up the results by the kernel's place in the list.
+
+    The sums of many tasks are merged along a tree, so that no step receives more than a few hundred.
+    """
+    sums = blocks.mapInArrow(partial(_apply_kernels, kernels), _SUMS)
     while n_tasks > MERGE_FAN_IN:
         n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
-        partial = partial.repartition(n_tasks, F.spark_partition_id()).mapInArrow(merge, _SUMS)
-    result = {}
-    for slot, sums in partial.collect():
-        result[slot] = result.get(slot, 0.0) + np.frombuffer(sums)
-    return result
+        sums = sums.repartition(n_tasks, F.spark_partition_id()).mapInArrow(_merge_sums, _SUMS)
+    return _add_up((slot, np.frombuffer(data)) for slot, data in sums.collect())
+
+
+def _pack(set_no, batches):
+    for batch in batches:
+        block_rows = math.ceil(BLOCK_BYTES / (8 * batch.num_columns))
+        for start in range(0, batch.num_rows, block_rows):
+            label, *columns = (column.to_numpy() for column in batch.slice(start, block_rows).columns)
+            # Adding zero turns -0.0 into 0.0, so that runs of zeros compress.
+            block = np.stack(columns) * (2.0 * label - 1.0) + 0.0
+            data = pa.compress(block, _CODEC, asbytes=True)
+            yield pa.record_batch({"set_no": [set_no], "width": [len(columns)], "n_rows": [len(label)], "block": [data]})
+
+
+def _apply_kernels(kernels, batches):
+    def results():
+        for set_no, width, n_rows, data in _rows(batches):
+            if wanted := [(slot, kernel) for slot, (no, kernel) in enumerate(kernels) if no == set_no]:
+                block = np.frombuffer(pa.decompress(data, 8 * width * n_rows, _CODEC)).reshape(width, n_rows)
+                yield from ((slot, kernel(block)) for slot, kernel in wanted)
+
+    yield _as_batch(_add_up(results()))
+
+
+def _merge_sums(batches):
+    yield _as_batch(_add_up((slot, np.frombuffer(data)) for slot, data in _rows(batches)))
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterable[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    totals = {}
+    for slot, part in parts:
+        totals[slot] = totals.get(slot, 0.0) + part
+    return totals
+
+
+def _as_batch(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+    sums = pa.array([total.tobytes() for total in totals.values()], pa.binary())
+    return pa.record_batch({"slot": pa.array(totals.keys(), pa.int32()), "sums": sums})

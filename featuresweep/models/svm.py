@@ -5,11 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
 
-from featuresweep.functions.expressions import vector
 from featuresweep.models.linear import SVM, LinearModel
 from featuresweep.models.passes import Kernel
 
@@ -86,13 +82,3 @@ class HingeDescent:
             )
             for weights, kept, steps, loss in zip(self._weights, self._kept, self._steps, self._losses)
         ]
-
-
-def fit_converged_svm(examples: DataFrame, features: Sequence[str], penalty: float = PENALTY) -> LinearModel:
-    """Minimise the same objective, with an unpenalised intercept, to near its optimum.
-
-    Fixed-step descent stops wherever its steps run out; this shows what a linear SVM can reach.
-    """
-    trainer = LinearSVC(regParam=penalty, standardization=False, maxIter=300, tol=1e-6)
-    fitted = trainer.fit(examples.select("label", array_to_vector(vector(features)).alias("features")))
-    return LinearModel(SVM, dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)

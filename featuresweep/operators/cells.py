@@ -22,11 +22,13 @@ def feature_cells(records: DataFrame, features: Sequence[str], *keep: Column | s
     """
     texts = text_columns(records, features)
     numbers = ", ".join("0D" if name in texts else f"double({quoted(name)})" for name in features)
-    branches = " ".join(f"WHEN {features.index(name)} THEN {quoted(name)}" for name in texts)
-    category = F.expr(f"CASE _position {branches} ELSE '' END") if texts else F.lit("")
-    return records.selectExpr("*", f"posexplode(array({numbers})) AS (_position, _value)").select(
-        *keep, F.col("_position").alias("position"), F.col("_value").alias("value"), category.alias("category")
-    )
+    text_slots = [F.col(quoted(name)).alias(f"_text{slot}") for slot, name in enumerate(texts)]
+    branches = " ".join(f"WHEN {features.index(name)} THEN _text{slot}" for slot, name in enumerate(texts))
+    category = F.expr(f"CASE position {branches} ELSE '' END") if texts else F.lit("")
+    # Whatever is needed once per record is computed here, outside the loop over its features.
+    packed = records.select(*keep, *text_slots, F.expr(f"array({numbers}) AS _numbers"))
+    cells = packed.selectExpr("*", "posexplode_outer(_numbers) AS (position, value)")
+    return cells.select(*map(quoted, packed.columns[: len(keep)]), "position", "value", category.alias("category"))
 
 
 def feature_name(features: Sequence[str]) -> Column:

@@ -43,15 +43,24 @@ def estimate_cardinalities(records: DataFrame, features: Sequence[str], by: Sequ
     because Spark falls back to sorting once a task holds sketches for many groups.
     """
     texts = text_columns(records, features)
+    numeric = [name for name in features if name not in texts]
 
-    def estimate(name: str) -> str:
-        counts = f"{quoted(name)} IS NOT NULL" if name in texts else is_finite(name)
-        sketch = f"hll_sketch_agg(if({counts}, xxhash64({quoted(name)}), NULL), {SKETCH_BITS})"
-        return f"struct(count_if({counts}) AS n_rows, hll_sketch_estimate({sketch}) AS n_values)"
+    def digests_of(names: Sequence[str], counts: str) -> str:
+        return f"transform(array({', '.join(map(quoted, names))}), value -> if({counts}, xxhash64(value), NULL))"
 
-    sketched = records.groupBy(*by).agg(F.expr(f"array({', '.join(map(estimate, features))})").alias("estimates"))
-    estimates = sketched.select(*by, F.posexplode("estimates").alias("position", "estimate"))
-    return estimates.select(*by, feature_name(features), "estimate.*")
+    kinds = ((texts, "value IS NOT NULL"), (numeric, is_finite("value")))
+    digests = ", ".join(digests_of(names, counts) for names, counts in kinds if names)
+    estimates = ", ".join(
+        f"struct(count({digest}) AS n_rows, hll_sketch_estimate(hll_sketch_agg({digest}, {SKETCH_BITS})) AS n_values)"
+        for digest in (f"_digests[{position}]" for position in range(len(features)))
+    )
+    return (
+        records.withColumn("_digests", F.expr(f"concat({digests})"))
+        .groupBy(*by)
+        .agg(F.expr(f"array({estimates}) AS estimates"))
+        .select(*by, F.posexplode("estimates").alias("position", "estimate"))
+        .select(*by, feature_name([*texts, *numeric]), "estimate.*")
+    )
 
 
 def estimate_deciles(records: DataFrame, features: Sequence[str], rank_error: float = 0.0005) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,27 @@ OUT_OF_RANGE = "out_of_range"
 UNKNOWN_CLASS = "unknown_class"
 
 
+def _requirements(records: DataFrame, dataset: Dataset, labelled: bool) -> dict[str, Column]:
+    """What a usable record satisfies, by the reason for rejecting one that does not."""
+    features = dataset.features(records)
+    texts = text_columns(records, features)
+    numeric = [quoted(name) for name in features if name not in texts]
+    present = [f"{name} IS NOT NULL" for name in numeric]
+    if texts:
+        # ``forall`` also makes Spark compile this wide filter apart from the scan and what follows.
+        # Fused, they form one method so large that the JVM optimises it late or never.
+        present.append(f"forall(array({', '.join(map(quoted, texts))}), text -> text IS NOT NULL)")
+    numbers = ", ".join(["0D", "0D", *numeric])
+    floor = ">= 0" if dataset.non_negative else f"> {double(-math.inf)}"
+    requirements = {
+        MISSING: F.expr(" AND ".join(present)),
+        OUT_OF_RANGE: F.expr(f"least({numbers}) {floor} AND greatest({numbers}) < {double(math.inf)}"),
+    }
+    if labelled and not dataset.catch_all:
+        requirements[UNKNOWN_CLASS] = F.col(dataset.target).isin(*dataset.classes).eqNullSafe(True)
+    return requirements
+
+
 def rejection_reason(records: DataFrame, dataset: Dataset, labelled: bool = True) -> Column:
     """Why a record is unusable, or null if it is usable. The first reason that applies wins.
 
@@ -23,22 +46,12 @@ def rejection_reason(records: DataFrame, dataset: Dataset, labelled: bool = True
     where the data set forbids that. ``unknown_class``: the class is neither of the two, which
     matters only for ``labelled`` records of a data set without a catch-all class.
     """
-    features = dataset.features(records)
-    texts = text_columns(records, features)
-    numbers = ", ".join(["0D", "0D", *(quoted(name) for name in features if name not in texts)])
-    too_low = "< 0" if dataset.non_negative else f"= {double(-math.inf)}"
-    reason = F.when(F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in features)), MISSING).when(
-        F.expr(f"greatest({numbers}) >= {double(math.inf)} OR least({numbers}) {too_low}"), OUT_OF_RANGE
-    )
-    if labelled and not dataset.catch_all:
-        known = F.col(dataset.target).isin(*dataset.classes).eqNullSafe(True)
-        reason = reason.when(~known, UNKNOWN_CLASS)
-    return reason
+    return F.coalesce(*(F.when(~met, reason) for reason, met in _requirements(records, dataset, labelled).items()))
 
 
 def usable(records: DataFrame, dataset: Dataset, labelled: bool = True) -> DataFrame:
     """The records without a rejection reason. Repeated records all stay."""
-    return records.where(rejection_reason(records, dataset, labelled).isNull())
+    return records.where(reduce(and_, _requirements(records, dataset, labelled).values()))
 
 
 def rejected(records: DataFrame, dataset: Dataset, labelled: bool = True) -> DataFrame:

@@ -19,6 +19,7 @@ from featuresweep.operators.categories import CODES_SCHEMA, read_dictionary
 from featuresweep.operators.preparation import Preparation
 from featuresweep.operators.selection import select_features
 from featuresweep.operators.summary import FeatureSummary, Summary
+from featuresweep.operators.validation import usable
 from featuresweep.plans.loading import FILE_KEY, REJECT_COLUMNS, with_verdict
 from featuresweep.scratch import staged
 from featuresweep.session import concurrently
@@ -108,7 +109,7 @@ def score_delivery(spark: SparkSession, model_folder: str, delivery: Delivery, o
     """
     classifier = Classifier.load(spark, model_folder)
     with staged(with_verdict(delivery.scan(spark), delivery.dataset, labelled=False)) as judged:
-        scores = classifier.classify(judged.where("reason IS NULL"), "line_id", *FILE_KEY)
+        scores = classifier.classify(usable(judged, delivery.dataset, labelled=False), "line_id", *FILE_KEY)
         table = Table.like(scores, f"{output}/scores")
         load, _ = concurrently(
             spark,

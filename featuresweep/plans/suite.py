@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuresweep.operators.validation import usable
 from featuresweep.plans.experiment import Experiment
 from featuresweep.plans.loading import REJECT_COLUMNS, with_verdict
 from featuresweep.plans.sweep import sweep
@@ -75,4 +76,4 @@ def _parsed_once(spark: SparkSession, delivery: Delivery, sets: Sequence[str], o
     """The usable records, staged as Parquet so that no later scan parses text again."""
     with staged(with_verdict(delivery.scan(spark, sets), delivery.dataset)) as judged:
         quarantine(judged.where("reason IS NOT NULL").select(*REJECT_COLUMNS), output)
-        yield judged.where("reason IS NULL").drop("file_name", "line", "reason")
+        yield usable(judged.drop("file_name", "line", "reason"), delivery.dataset)

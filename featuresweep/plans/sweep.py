@@ -6,19 +6,18 @@ their training passes, and one plan scores and evaluates them all.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featuresweep.functions.expressions import constant, small_table
+from featuresweep.functions.expressions import small_table
 from featuresweep.models.bayes import NaiveBayes
-from featuresweep.models.linear import MODEL_KINDS, LinearModel, all_margins, decision_cut, score_of
+from featuresweep.models.held_out import HeldOut, evaluate_models
+from featuresweep.models.linear import MODEL_KINDS, LinearModel
 from featuresweep.models.training import Subset, TrainingRequest, train_all
-from featuresweep.operators.evaluation import Curves
 from featuresweep.operators.preparation import Preparation
 from featuresweep.operators.selection import Ranking
 from featuresweep.operators.splitting import TEST, TRAIN, split_by_key
@@ -31,7 +30,6 @@ OUTCOME_SCHEMA = (
     "experiment_no int, dataset string, train_set string, test_set string, recipe string, seed int, model string, "
     "k int, n_train bigint, n_test bigint, n_steps int, au_roc double, au_pr double, accuracy double"
 )
-SCORES_PER_TASK = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -122,41 +120,6 @@ def _prepare(records: DataFrame, experiment: Experiment) -> _Trial:
     return _Trial(experiment, examples, train_ranking, totals, for_test.apply(test), test_ranking, n_test)
 
 
-@dataclass(frozen=True)
-class HeldOut:
-    """Labelled examples and the models to judge on them."""
-
-    examples: DataFrame
-    n_rows: int
-    models: Sequence[LinearModel]
-
-
-def evaluate_models(
-    tests: Sequence[HeldOut], score: Callable[[Column, Column], Column] = score_of
-) -> list[list[Row | None]]:
-    """Per test set and model, a row of its ``MEASURES``; ``None`` if the set is empty.
-
-    ``score`` turns a model's kind and margin into the score that it is judged by.
-    """
-    margins, kinds, numbers = [], [], []
-    for test in tests:
-        numbers.append(range(len(kinds), len(kinds) + len(test.models)))
-        if test.models and test.n_rows:
-            # Every example becomes one row per model, so tasks are sized by the scores they will make.
-            cores = test.examples.sparkSession.sparkContext.defaultParallelism
-            n_tasks = max(cores, math.ceil(test.n_rows * len(test.models) / SCORES_PER_TASK))
-            margins.append(all_margins(test.examples.repartition(n_tasks), test.models, first_no=len(kinds)))
-        kinds += [model.kind for model in test.models]
-
-    found = {}
-    if margins:
-        kind = F.get(constant(kinds, "array<string>"), "model_no")
-        scores = reduce(DataFrame.union, margins).withColumn("score", score(kind, F.col("margin")))
-        curves = Curves.of(scores, ["model_no"], largest_group=max(test.n_rows for test in tests))
-        found = {row.model_no: row for row in curves.areas(decision_cut(kind)).collect()}
-    return [[found.get(number) for number in own] for own in numbers]
-
-
 def side_by_side(results: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per ``key``, with a column ``<model>_<measure>`` for each of the three models."""
     columns = [f"max(if(model = '{kind}', {name}, NULL)) AS {kind}_{name}" for kind in MODEL_KINDS for name in measures]

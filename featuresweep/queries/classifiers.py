@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from featuresweep.datasets import INTRUSION
 from featuresweep.functions.expressions import small_table
 from featuresweep.models.bayes import NaiveBayes
+from featuresweep.models.held_out import HARD_CLASS, MARGIN, HeldOut, evaluate_models
 from featuresweep.models.linear import LOGREG, NB, SVM
-from featuresweep.models.svm import fit_converged_svm
+from featuresweep.models.newton import fit_converged_svm
 from featuresweep.models.training import TrainingRequest, train_all
 from featuresweep.operators.evaluation import Curves
 from featuresweep.operators.preparation import Preparation
 from featuresweep.operators.selection import Ranking
 from featuresweep.plans.classifier import Classifier, score_delivery
 from featuresweep.plans.experiment import INTRUSION_KS
-from featuresweep.plans.sweep import AREAS, HeldOut, evaluate_models
+from featuresweep.plans.sweep import AREAS
 from featuresweep.queries.inputs import DEFAULT_K, TEST_SET, TRAIN_SET, connection_delivery, in_set, usable_connections
 from featuresweep.scratch import fresh_path
 from featuresweep.session import concurrently
@@ -76,7 +77,7 @@ def svm_train_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     preparation = Preparation.fit(training, INTRUSION)
     rows = []
     if preparation.saw_both_classes:
-        model = fit_converged_svm(preparation.apply(training), preparation.features)
+        model = fit_converged_svm(preparation.apply(training), preparation.features, preparation.summary.n_rows)
         rows = [*model.weights.items(), ("intercept", model.intercept)]
     return small_table(spark, rows, "feature string, weight double")
 
@@ -120,10 +121,10 @@ def nb_hard_and_soft_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     bayes = NaiveBayes.from_preparation(preparation)
     rows = [(k, None, None, None, None) for k in INTRUSION_KS]
     if preparation.saw_both_classes and n_test:
-        held_out = [HeldOut(preparation.apply(test), n_test, [bayes.model(ranking.keep(k)) for k in INTRUSION_KS])]
-        [hard], [soft] = concurrently(
-            spark, lambda: evaluate_models(held_out), lambda: evaluate_models(held_out, lambda _, margin: margin)
-        )
+        models = [bayes.model(ranking.keep(k)) for k in INTRUSION_KS]
+        scores = [HARD_CLASS] * len(models) + [MARGIN] * len(models)
+        [found] = evaluate_models([HeldOut(preparation.apply(test), n_test, models * 2, scores)])
+        hard, soft = found[: len(models)], found[len(models) :]
         rows = [(k, *(row[area] for row in pair for area in AREAS)) for k, *pair in zip(INTRUSION_KS, hard, soft)]
     return small_table(spark, rows, "k int, hard_au_roc double, hard_au_pr double, soft_au_roc double, soft_au_pr double")
 

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from featuresweep.functions.expressions import quoted, replace_columns
+from featuresweep.functions.expressions import quoted, string
 from featuresweep.operators.running import Ordering
 from featuresweep.operators.sizing import lookup_join
 from featuresweep.scratch import checkpointed
 
 # What counts as a number. Spark's own cast also takes text such as "12d", "0x1p3" or "infinity".
 _NUMBER = r"^(?: *[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *|NaN|-?Inf)\z"
+_PLAIN_NUMBER = "[-.0-9]*+"
+_PLAIN_TEXT = '[^,"]*+'
 # A doubled quote inside quotes is a quote; a backslash is an ordinary character.
-_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+_CSV_OPTIONS = """map('mode', 'PERMISSIVE', 'escape', '"')"""
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -55,12 +57,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Surplus fields are dropped. Missing and empty fields are null, and so is a non-number in a
     numeric column, without harm to the other fields. Text is kept exactly as it is.
     """
-    as_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
+    numeric = {quoted(field.name): isinstance(field.dataType, DoubleType) for field in schema}
+    plain = ",".join(_PLAIN_NUMBER if is_number else _PLAIN_TEXT for is_number in numeric.values())
+    checked = ", ".join(
+        f"if(field.{name} RLIKE r'{_NUMBER}', double(field.{name}), NULL) AS {name}" if is_number else f"field.{name}"
+        for name, is_number in numeric.items()
+    )
+
+    def split(number_type: str) -> str:
+        columns = ", ".join(f"{name} {number_type if is_number else 'string'}" for name, is_number in numeric.items())
+        return f"array(from_csv(line, {string(columns)}, {_CSV_OPTIONS}))"
+
+    # Plain lines, nearly all of them, are converted by the CSV reader. The others are checked field by field.
+    fields = rf"if(line RLIKE r'^{plain}\z', {split('double')}, transform({split('string')}, field -> struct({checked})))"
     # A generator keeps later filters above the parser. Pushed below it, they would parse once per field.
-    fields = lines.select("*", F.inline(F.array(F.from_csv("line", as_text, _CSV_OPTIONS))))
-    numbers = {
-        field.name: f"if({quoted(field.name)} RLIKE r'{_NUMBER}', try_cast({quoted(field.name)} AS double), NULL)"
-        for field in schema
-        if isinstance(field.dataType, DoubleType)
-    }
-    return replace_columns(fields, numbers)
+    return lines.selectExpr("*", f"inline({fields})")
