@@ -28,6 +28,7 @@ class Dataset:
         text_columns: Columns loaded as text. All others are doubles.
         ignored: Columns that are neither feature nor class.
         target: The class column.
+        positive: The class that gets label 1 whatever its frequency, if any.
     """
 
     name: str
@@ -40,6 +41,11 @@ class Dataset:
     text_columns: tuple[str, ...] = ()
     ignored: tuple[str, ...] = ()
     target: str = "class"
+    positive: str | float | None = None
+
+    def __post_init__(self):
+        if len(set(self.classes)) != 2 or self.positive not in (None, *self.classes):
+            raise ValueError(f"Data set {self.name!r} needs two distinct classes, with its positive one among them")
 
     def features(self, records: DataFrame) -> tuple[str, ...]:
         """The feature columns of ``records``, in table order."""
@@ -80,13 +86,6 @@ BANKNOTE = Dataset(name="banknote", key="note_id", classes=(0.0, 1.0), set_names
 DATASETS = {dataset.name: dataset for dataset in (INTRUSION, BANKNOTE)}
 
 
-def dataset_named(name: str) -> Dataset:
-    """One of the built-in data sets; an unknown name raises ``ValueError``."""
-    if name not in DATASETS:
-        raise ValueError(f"Unknown data set {name!r}; choose from {list(DATASETS)}")
-    return DATASETS[name]
-
-
 def dataset_from_json(fields: dict) -> Dataset:
     """A data set from its attributes as JSON holds them, with lists in place of tuples."""
     return Dataset(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})

@@ -29,6 +29,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def make(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def move_if_absent(spark: SparkSession, source: str, target: str) -> bool:
     """Rename ``source`` to ``target`` in one step. Returns false, changing nothing, if it is taken."""
     hadoop = spark._jvm.org.apache.hadoop.fs

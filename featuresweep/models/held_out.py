@@ -37,7 +37,7 @@ ROWS_DRAWN_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class HeldOut:
-    """Labelled examples and the models to judge on them, each by its usual score or by ``scores``."""
+    """Labelled examples and the models to evaluate on them, each by its usual score or by ``scores``."""
 
     examples: DataFrame
     n_rows: int
@@ -46,7 +46,7 @@ class HeldOut:
 
     @property
     def score_kinds(self) -> Sequence[str]:
-        """What each model is judged by."""
+        """What each model is scored by."""
         return self.scores or [USUAL_SCORE[model.kind] for model in self.models]
 
 

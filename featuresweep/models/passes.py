@@ -7,6 +7,7 @@ are packed once into compressed column blocks, which a task multiplies with all
 
 from __future__ import annotations
 
+import logging
 import math
 import sys
 from collections.abc import Callable, Iterable, Sequence
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from featuresweep.functions.expressions import as_doubles
-from featuresweep.scratch import cached, checkpointed
+from featuresweep.scratch import cached, staged
 
 # The functions below that run in tasks travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,6 +36,8 @@ MERGE_FAN_IN = 256
 _CODEC = "lz4_raw"
 _SUMS = StructType([StructField("slot", IntegerType()), StructField("sums", BinaryType())])
 
+log = logging.getLogger(__name__)
+
 Kernel = Callable[[np.ndarray], np.ndarray]
 
 
@@ -71,14 +74,19 @@ def run_passes(sets: Sequence[TrainingSet]) -> None:
     sets = [each for each in sets if each.learners]
     if not sets:
         return
-    n_tasks = _task_count(sets)
+    learners = [(set_no, learner) for set_no, each in enumerate(sets) for learner in each.learners]
     packed = reduce(DataFrame.union, (_blocks(each, set_no) for set_no, each in enumerate(sets)))
-    # The checkpoint keeps each pass's plan small, and a lost executor costs only a read of its blocks.
-    with cached(checkpointed(packed.repartition(n_tasks))) as blocks:
-        while active := [(no, learner) for no, each in enumerate(sets) for learner in each.learners if not learner.done]:
-            sums = _sum_over_blocks(blocks, n_tasks, [(no, learner.kernel()) for no, learner in active])
-            for slot, (no, learner) in enumerate(active):
-                learner.advance(sums[slot] / sets[no].n_rows)
+    # Stored blocks keep each pass's plan small, and a lost executor costs only a read of its share.
+    with staged(packed.repartition(_task_count(sets))) as stored, cached(stored) as blocks:
+        n_tasks = blocks.rdd.getNumPartitions()
+        n_passes = 0
+        while active := [(set_no, learner) for set_no, learner in learners if not learner.done]:
+            sums = _sum_over_blocks(blocks, n_tasks, [(set_no, learner.kernel()) for set_no, learner in active])
+            for slot, (set_no, learner) in enumerate(active):
+                learner.advance(sums[slot] / sets[set_no].n_rows)
+            n_passes += 1
+            if n_passes % 10 == 0:
+                log.info("Finished pass %d, with %d of %d learners active", n_passes, len(active), len(learners))
 
 
 def _task_count(sets: Sequence[TrainingSet]) -> int:

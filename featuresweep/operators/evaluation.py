@@ -124,7 +124,7 @@ class Curves:
 
 
 def estimate_areas(scores: DataFrame, by: Sequence[str], depth: int = 9) -> DataFrame:
-    """Like ``Curves.areas``, from two scans that neither sort nor shuffle the scores.
+    """Like ``Curves.areas``, from two scans and without putting the scores in order.
 
     A sketch finds ``2**depth - 1`` quantiles of each group's positives. Every score is then counted
     in a cell, on an edge or between two, and the cells are treated as ties. No cell between edges

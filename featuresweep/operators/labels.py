@@ -1,4 +1,4 @@
-"""Classes as 0/1 labels. Label 1 goes to the rarer class, and to the second class on a tie."""
+"""Classes as 0/1 labels. Unless the data set names its positive class, the rarer gets label 1."""
 
 from __future__ import annotations
 
@@ -23,6 +23,8 @@ class Labels:
     @property
     def second_is_positive(self) -> bool:
         """Whether ``dataset.classes[1]`` has label 1."""
+        if self.dataset.positive is not None:
+            return self.dataset.positive == self.dataset.classes[1]
         return self.class_rows[1] <= self.class_rows[0]
 
     def by_label(self, per_class: Sequence) -> tuple:

@@ -90,6 +90,11 @@ def _best_first() -> list[Column]:
     return [F.asc("p_value"), strength.desc_nulls_last(), F.asc("feature_no")]
 
 
+def _lowest_p_value_first() -> list[Column]:
+    """The order of MLlib's selectors: p-values below about 1e-16 count as zero, and table order decides."""
+    return [1 - (1 - upper_tail(F.col("statistic"), F.col("dof"))), F.col("feature_no")]
+
+
 def with_ranks(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``feature_rank``, from 1. A group holds one row per feature."""
     return scores.withColumn("feature_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*_best_first())))
@@ -103,10 +108,14 @@ class Ranking:
     best_first: tuple[str, ...]
 
     @classmethod
-    def fit(cls, records: DataFrame, dataset: Dataset) -> Ranking:
-        """Rank the features of usable records. Without records, table order stands."""
+    def fit(cls, records: DataFrame, dataset: Dataset, ties_by_position: bool = False) -> Ranking:
+        """Rank the features of usable records. Without records, table order stands.
+
+        ``ties_by_position`` selects as MLlib does, which on large tables prefers early features to strong ones.
+        """
         features = dataset.features(records)
-        ranked = chi_square_scores(records, dataset).orderBy(*_best_first()).take(len(features))
+        order = _lowest_p_value_first() if ties_by_position else _best_first()
+        ranked = chi_square_scores(records, dataset).orderBy(*order).take(len(features))
         return cls(features, tuple(row.feature for row in ranked) or features)
 
     def keep(self, k: int | None) -> tuple[str, ...]:

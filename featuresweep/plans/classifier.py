@@ -20,7 +20,7 @@ from featuresweep.operators.preparation import Preparation
 from featuresweep.operators.selection import select_features
 from featuresweep.operators.summary import FeatureSummary, Summary
 from featuresweep.operators.validation import usable
-from featuresweep.plans.loading import FILE_KEY, REJECT_COLUMNS, with_verdict
+from featuresweep.plans.loading import FILE_KEY, REJECT_COLUMNS, with_reason
 from featuresweep.scratch import staged
 from featuresweep.session import concurrently
 from featuresweep.sinks.tables import Table, quarantine
@@ -108,12 +108,12 @@ def score_delivery(spark: SparkSession, model_folder: str, delivery: Delivery, o
     Scores are appended to ``<output>/scores``, and lines that cannot be scored to ``<output>/quarantine``.
     """
     classifier = Classifier.load(spark, model_folder)
-    with staged(with_verdict(delivery.scan(spark), delivery.dataset, labelled=False)) as judged:
-        scores = classifier.classify(usable(judged, delivery.dataset, labelled=False), "line_id", *FILE_KEY)
+    with staged(with_reason(delivery.scan(spark), delivery.dataset, labelled=False)) as checked:
+        scores = classifier.classify(usable(checked, delivery.dataset, labelled=False), "line_id", *FILE_KEY)
         table = Table.like(scores, f"{output}/scores")
         load, _ = concurrently(
             spark,
             lambda: table.append(scores),
-            lambda: quarantine(judged.where("reason IS NOT NULL").select(*REJECT_COLUMNS), output),
+            lambda: quarantine(checked.where("reason IS NOT NULL").select(*REJECT_COLUMNS), output),
         )
     return table.read([load])

@@ -45,6 +45,7 @@ class Experiment:
         models: The kinds of classifier to train.
         recipe: The scaling recipe, if not that of the data set.
         seed: The seed of the split.
+        ties_by_position: Whether table order, rather than strength, ranks features of equal p-value.
     """
 
     dataset: Dataset
@@ -55,6 +56,7 @@ class Experiment:
     models: Sequence[str] = MODEL_KINDS
     recipe: str | None = None
     seed: int = DEFAULT_SEED
+    ties_by_position: bool = False
 
     def __post_init__(self):
         self.dataset.require_sets(self.sets)

@@ -12,9 +12,7 @@ from featuresweep.datasets import Dataset
 from featuresweep.operators.labels import collapse_classes
 from featuresweep.operators.sizing import lookup_join, spread
 from featuresweep.operators.validation import BLANK, MISSING, OUT_OF_RANGE, UNKNOWN_CLASS, rejection_reason
-from featuresweep.scratch import staged
-from featuresweep.session import concurrently
-from featuresweep.sinks.tables import Table
+from featuresweep.sinks.tables import Table, append_routed
 from featuresweep.sources.deliveries import Delivery
 from featuresweep.sources.lines import is_blank, parse_lines
 
@@ -25,7 +23,7 @@ _ORIGIN = "line_id bigint, set_name string, file_name string"
 _COUNTS = ("n_lines", *(f"n_{reason}" for reason in _REASONS), "n_loaded", "n_first_class")
 
 
-def with_verdict(parsed: DataFrame, dataset: Dataset, labelled: bool = True) -> DataFrame:
+def with_reason(parsed: DataFrame, dataset: Dataset, labelled: bool = True) -> DataFrame:
     """Add each line's rejection ``reason``, and drop the raw text of the lines that have none."""
     reason = F.when(is_blank(), BLANK).otherwise(rejection_reason(parsed, dataset, labelled))
     return parsed.withColumn("reason", reason).withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
@@ -48,19 +46,16 @@ class LoadTarget:
         return cls(
             dataset,
             Table(spark, f"{output}/records", StructType(fields), kept_apart="set_name"),
-            Table(spark, f"{output}/quarantine", f"{_ORIGIN}, line string, reason string"),
+            Table(spark, f"{output}/quarantine", f"{_ORIGIN}, line string, reason string", kept_apart="set_name"),
             Table(spark, f"{output}/ledger", f"set_name string, file_name string, {counts}"),
         )
 
     def add(self, parsed: DataFrame, load: int) -> None:
-        """Write parsed lines as one load. The ledger comes last and marks the load as complete."""
-        with staged(with_verdict(parsed, self.dataset)) as judged:
-            concurrently(
-                parsed.sparkSession,
-                lambda: self.records.append(collapse_classes(judged.where("reason IS NULL"), self.dataset), load),
-                lambda: self.quarantine.append(judged.where("reason IS NOT NULL"), load),
-            )
-            self.ledger.append(self._count_per_file(judged), load)
+        """Write parsed lines as one load. The ledger counts what was written, and marks the load as complete."""
+        checked = collapse_classes(with_reason(parsed, self.dataset), self.dataset)
+        append_routed(checked, F.expr("int(reason IS NOT NULL)"), [self.records, self.quarantine], load)
+        written = self.records.read([load]).unionByName(self.quarantine.read([load]), allowMissingColumns=True)
+        self.ledger.append(self._count_per_file(written), load)
 
     def read_records(self, set_name: str | None = None) -> DataFrame:
         """The records of complete loads, of all sets or of one."""
@@ -70,7 +65,7 @@ class LoadTarget:
         """The rejected lines of complete loads."""
         return self.quarantine.read(self.ledger.loads())
 
-    def _count_per_file(self, judged: DataFrame) -> DataFrame:
+    def _count_per_file(self, checked: DataFrame) -> DataFrame:
         loaded = F.col("reason").isNull()
         counts = (
             F.count("*"),
@@ -78,7 +73,7 @@ class LoadTarget:
             F.count_if(loaded),
             F.count_if(loaded & ~self.dataset.is_second_class()),
         )
-        return judged.groupBy(*FILE_KEY).agg(*(count.alias(name) for count, name in zip(counts, _COUNTS, strict=True)))
+        return checked.groupBy(*FILE_KEY).agg(*(count.alias(name) for count, name in zip(counts, _COUNTS, strict=True)))
 
 
 def load_delivery(spark: SparkSession, delivery: Delivery, output: str) -> LoadTarget:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from featuresweep.plans.suite import record_outcomes
 from featuresweep.plans.sweep import sweep
 from featuresweep.sinks.results import results_table
 
+log = logging.getLogger(__name__)
+
 
 def resume_sweep(
     records: DataFrame,
@@ -38,6 +41,7 @@ def resume_sweep(
         for k in sorted(experiment.ks)
         if (stop_after is None or k <= stop_after) and any((kind, k) not in attempts for kind in experiment.models)
     ]
+    log.info("Run %d, attempt %d: feature counts still to train are %s", run_id, attempt, pending)
     for start in range(0, len(pending), ks_per_load):
         outcomes = sweep(records, [replace(experiment, ks=pending[start : start + ks_per_load])])
         record_outcomes(outcomes.where(~stored), output, run_id, attempt)

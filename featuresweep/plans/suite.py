@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featuresweep.operators.validation import usable
 from featuresweep.plans.experiment import Experiment
-from featuresweep.plans.loading import REJECT_COLUMNS, with_verdict
+from featuresweep.plans.loading import REJECT_COLUMNS, with_reason
 from featuresweep.plans.sweep import sweep
 from featuresweep.scratch import staged
 from featuresweep.session import concurrently
@@ -74,6 +74,6 @@ def _sets_to_read(deliveries: Sequence[Delivery], experiments: Sequence[Experime
 @contextmanager
 def _parsed_once(spark: SparkSession, delivery: Delivery, sets: Sequence[str], output: str) -> Iterator[DataFrame]:
     """The usable records, staged as Parquet so that no later scan parses text again."""
-    with staged(with_verdict(delivery.scan(spark, sets), delivery.dataset)) as judged:
-        quarantine(judged.where("reason IS NOT NULL").select(*REJECT_COLUMNS), output)
-        yield usable(judged.drop("file_name", "line", "reason"), delivery.dataset)
+    with staged(with_reason(delivery.scan(spark, sets), delivery.dataset)) as checked:
+        quarantine(checked.where("reason IS NOT NULL").select(*REJECT_COLUMNS), output)
+        yield usable(checked.drop("file_name", "line", "reason"), delivery.dataset)

@@ -6,6 +6,7 @@ their training passes, and one plan scores and evaluates them all.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -31,6 +32,8 @@ OUTCOME_SCHEMA = (
     "k int, n_train bigint, n_test bigint, n_steps int, au_roc double, au_pr double, accuracy double"
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Trial:
@@ -105,18 +108,22 @@ def _prepare(records: DataFrame, experiment: Experiment) -> _Trial:
     features = dataset.features(records)
     train, test, both = _sides(records, experiment)
 
+    def rank(side: DataFrame) -> Ranking:
+        if experiment.ks is None:
+            return Ranking(features, features)
+        return Ranking.fit(side, dataset, experiment.ties_by_position)
+
     def learn_from(side: DataFrame) -> list:
-        return concurrently(
-            spark,
-            lambda: Preparation.fit(side, dataset, experiment.recipe),
-            lambda: Ranking.fit(side, dataset) if experiment.ks else Ranking(features, features),
-        )
+        return concurrently(spark, lambda: Preparation.fit(side, dataset, experiment.recipe), lambda: rank(side))
 
     teachers = {FitOn.TRAINING: [train], FitOn.EACH_SIDE: [train, test], FitOn.BOTH_SIDES: [both]}[experiment.fit_on]
     n_test, *learned = concurrently(spark, test.count, *(partial(learn_from, side) for side in teachers))
     (for_train, train_ranking), (for_test, test_ranking) = learned[0], learned[-1]
     examples = for_train.apply(train)
     totals = NaiveBayes.of_training(for_train, examples) if teachers[0] is train else NaiveBayes.fit(examples, features)
+    log.info("%s against %s: %s training examples by label, %d test examples", *experiment.sets, totals.label_rows, n_test)
+    if for_train.labels.second_is_positive != for_test.labels.second_is_positive:
+        log.warning("%s and %s give label 1 to different classes, which inverts the measures", *experiment.sets)
     return _Trial(experiment, examples, train_ranking, totals, for_test.apply(test), test_ranking, n_test)
 
 

@@ -112,7 +112,7 @@ def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_hard_and_soft_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes' areas per feature count by hard class, and by log-odds as the other models are judged."""
+    """Naive Bayes' areas per feature count by hard class, and by log-odds as the other models are scored."""
     records = usable_connections(spark, data_dir)
     training, test = in_set(records, TRAIN_SET), in_set(records, TEST_SET)
     preparation, ranking, n_test = concurrently(

@@ -1,4 +1,4 @@
-"""Queries that judge every run, model and feature count from the feed of scored test rows."""
+"""Queries that evaluate every run, model and feature count from the feed of scored test rows."""
 
 from __future__ import annotations
 

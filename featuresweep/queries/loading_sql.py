@@ -30,7 +30,7 @@ parsed AS (
            {_typed([*CONNECTION_FEATURES, "class", "level"], [*TEXT_FEATURES, "class"])}
     FROM (SELECT *, {_FIELDS} AS fields FROM connection_lines)
 ),
-judged AS (
+checked AS (
     SELECT *, {TWO_VALUED_CLASS} AS two_valued,
            CASE WHEN is_blank THEN 'blank'
                 WHEN {each("@ IS NULL", CONNECTION_FEATURES, " OR ")} THEN 'missing'
@@ -50,4 +50,4 @@ WITH {PARSED_CONNECTIONS}
 SELECT set_name, file_name, count(*) AS n_lines,
        {each("count(*) FILTER (status = '@') AS n_@", ["blank", "missing", "out_of_range", "loaded"])},
        count(*) FILTER (status = 'loaded' AND two_valued = 'attack') AS n_attack
-FROM judged GROUP BY set_name, file_name"""
+FROM checked GROUP BY set_name, file_name"""

@@ -8,7 +8,7 @@ LINE_STATUSES = f"""
 WITH {PARSED_CONNECTIONS}
 SELECT line_id, set_name, status, CASE WHEN status = 'loaded' THEN service END AS service,
        CASE WHEN status = 'loaded' THEN two_valued END AS class
-FROM judged WHERE NOT is_blank"""
+FROM checked WHERE NOT is_blank"""
 
 SCORES_PER_SET = f"WITH {RANKED_FEATURES} SELECT set_name, feature, statistic, dof, p_value FROM scores"
 

@@ -18,6 +18,12 @@ SETTINGS = {
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Steps over wide rows run sooner at full speed as small generated methods than fused into one.
+    "spark.sql.codegen.maxFields": "32",
+    # A job repeats the same scans; these let it reuse their generated, already optimised classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from featuresweep import folders
 from featuresweep.functions.expressions import quoted, small_table
 from featuresweep.sinks.loads import LoadFolder, folder_name
 
@@ -71,6 +72,21 @@ class Table(LoadFolder):
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*map(self.load_path, loads))
 
 
+def append_routed(rows: DataFrame, route: Column, tables: Sequence[Table], load: int) -> None:
+    """Append each row to the table at the place that ``route`` gives, computing and writing it once.
+
+    The tables must keep the same column apart. Their files hold all columns of ``rows``.
+    """
+    spark = rows.sparkSession
+    routed = rows.withColumns({"route": route, "part": folder_name(F.col(tables[0].kept_apart))})
+    with folders.temporary_folder(spark, tables[0].path, "_writing") as hidden:
+        routed.write.partitionBy("route", "part").parquet(f"{hidden}/load")
+        for place, table in enumerate(tables):
+            folders.make(spark, f"{hidden}/load/route={place}")
+            folders.make(spark, table.path)
+            folders.move_if_absent(spark, f"{hidden}/load/route={place}", table.load_path(load))
+
+
 def quarantine(rejects: DataFrame, folder: str, load: int | None = None) -> Table:
     """Append rejected rows, each with its ``reason``, to the quarantine table in ``folder``."""
     table = Table.like(rejects, f"{folder}/quarantine")

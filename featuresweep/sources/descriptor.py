@@ -29,7 +29,7 @@ def descriptor_schema(lines: Iterable[str], text_columns: Collection[str]) -> St
 
 def schema_from_file(spark: SparkSession, path: str, dataset: Dataset) -> StructType:
     """The schema that a descriptor file gives."""
-    return descriptor_schema(folders.read_text(spark, path).removeprefix("﻿").splitlines(), dataset.text_columns)
+    return descriptor_schema(folders.read_text(spark, path).removeprefix("\ufeff").splitlines(), dataset.text_columns)
 
 
 def schema_from_table(descriptor_lines: DataFrame, dataset: Dataset) -> StructType:

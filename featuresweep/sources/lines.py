@@ -17,6 +17,7 @@ from featuresweep.scratch import checkpointed
 _NUMBER = r"^(?: *[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *|NaN|-?Inf)\z"
 _PLAIN_NUMBER = "[-.0-9]*+"
 _PLAIN_TEXT = '[^,"]*+'
+_ANY_FIELD = '(?:"[^"]*+")*+[^,]*+'
 # A doubled quote inside quotes is a quote; a backslash is an ordinary character.
 _CSV_OPTIONS = """map('mode', 'PERMISSIVE', 'escape', '"')"""
 
@@ -64,11 +65,14 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         for name, is_number in numeric.items()
     )
 
-    def split(number_type: str) -> str:
+    def split(text: str, number_type: str) -> str:
         columns = ", ".join(f"{name} {number_type if is_number else 'string'}" for name, is_number in numeric.items())
-        return f"array(from_csv(line, {string(columns)}, {_CSV_OPTIONS}))"
+        return f"array(from_csv({text}, {string(columns)}, {_CSV_OPTIONS}))"
 
-    # Plain lines, nearly all of them, are converted by the CSV reader. The others are checked field by field.
-    fields = rf"if(line RLIKE r'^{plain}\z', {split('double')}, transform({split('string')}, field -> struct({checked})))"
+    # Plain lines, nearly all of them, are converted by the CSV reader. The others are checked field by
+    # field, after losing their surplus fields: thousands of those would make the reader fail the job.
+    without_surplus = f"regexp_extract(line, r'^(?:{_ANY_FIELD},?){{{len(numeric)}}}', 0)"
+    carefully = f"transform({split(without_surplus, 'string')}, field -> struct({checked}))"
+    fields = rf"if(line RLIKE r'^{plain}\z', {split('line', 'double')}, {carefully})"
     # A generator keeps later filters above the parser. Pushed below it, they would parse once per field.
     return lines.selectExpr("*", f"inline({fields})")

@@ -13,7 +13,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from featuresweep import folders
 from featuresweep.scratch import staged
+from featuresweep.sinks.loads import LoadFolder
 
 # State grows with the data, so it is kept off the heap unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -28,6 +30,12 @@ _starting = threading.Lock()
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def require_own(output: str, *tables: LoadFolder) -> None:
+    """Refuse a new stream on tables that hold loads already: it would take its first batches for replays."""
+    if not folders.exists(tables[0].spark, f"{output}/checkpoint") and any(table.loads() for table in tables):
+        raise ValueError(f"{output} holds loads but no checkpoint; start the stream in a new folder")
+
+
 def start(stream: DataFrame, handle: BatchHandler, output: str, every: str | None, mode: str = "append") -> StreamingQuery:
     """Call ``handle`` with each batch and its number, keeping progress in ``<output>/checkpoint``.
 

@@ -16,7 +16,7 @@ from featuresweep.operators.sizing import lookup_join
 from featuresweep.plans.run_history import RESULT_KEY
 from featuresweep.plans.score_feed import usable_scores
 from featuresweep.sinks.tables import Table
-from featuresweep.streaming.batches import start_stateful
+from featuresweep.streaming.batches import require_own, start_stateful
 
 DAILY_KEY = (*RESULT_KEY, "score_day")
 _GROUP = "run_id bigint, model string, k int"
@@ -30,6 +30,7 @@ def start_daily_accuracy(feed: DataFrame, output: str, every: str | None = None)
     scores = usable_scores(feed, F.to_date("scored_at").alias("score_day"))
     daily = confusion_counts(scores, DAILY_KEY, decision_cut(F.col("model")))
     table = Table.like(daily, f"{output}/daily_accuracy")
+    require_own(output, table)
     return start_stateful(daily, table.append, output, every, "update"), table
 
 
@@ -42,6 +43,7 @@ def start_areas(feed: DataFrame, output: str, every: str | None = None) -> tuple
     spark = feed.sparkSession
     counts = Table(spark, f"{output}/score_counts", f"{_GROUP}, score double, pos bigint, neg bigint")
     areas = Table(spark, f"{output}/areas", f"{_GROUP}, n_pos bigint, n_neg bigint, au_roc double, au_pr double")
+    require_own(output, counts, areas)
 
     def update(scores: DataFrame, number: int) -> None:
         counts.append(score_counts(scores, RESULT_KEY).sortWithinPartitions("run_id"), number)

@@ -17,7 +17,7 @@ from featuresweep.operators.selection import scores_from_counts, value_counts
 from featuresweep.operators.summary import Summary, feature_totals
 from featuresweep.operators.validation import usable
 from featuresweep.sinks.tables import Table
-from featuresweep.streaming.batches import start_stateful
+from featuresweep.streaming.batches import require_own, start_stateful
 
 _SCORES_SCHEMA = "set_name string, feature string, statistic double, dof bigint, p_value double"
 
@@ -28,6 +28,7 @@ def start_feature_scores(
     """Publish each set's chi-square scores after every batch. The table's ``newest`` load is current."""
     features = dataset.features(records)
     table = Table(records.sparkSession, f"{output}/feature_scores", _SCORES_SCHEMA)
+    require_own(output, table)
 
     def publish(counts: DataFrame, number: int) -> None:
         table.append(scores_from_counts(counts, features, ["set_name"]), number)
@@ -43,6 +44,7 @@ def start_naive_bayes(
     features = dataset.features(records)
     texts = text_columns(records, features)
     table = Table(records.sparkSession, f"{output}/naive_bayes", PARAMETERS_SCHEMA)
+    require_own(output, table)
 
     def publish(totals: DataFrame, number: int) -> None:
         preparation = Preparation(dataset, "standard", Summary.from_totals(totals, features, texts))

@@ -15,7 +15,7 @@ from featuresweep.plans.loading import LoadTarget
 from featuresweep.session import concurrently
 from featuresweep.sinks.tables import Table, quarantine
 from featuresweep.sources.lines import number_lines, parse_lines
-from featuresweep.streaming.batches import start
+from featuresweep.streaming.batches import require_own, start
 
 
 def start_loading(
@@ -26,6 +26,7 @@ def start_loading(
     Lines that come straight from files, without a ``line_id``, are numbered within their batch.
     """
     target = LoadTarget.at(lines.sparkSession, output, dataset, schema)
+    require_own(output, target.records, target.quarantine, target.ledger)
 
     def load(batch: DataFrame, number: int) -> None:
         numbered = batch if "line_id" in batch.columns else number_lines(batch)
@@ -45,6 +46,7 @@ def start_scoring(
         return classifier.classify(usable(rows, dataset, labelled=False), *keep)
 
     scores = Table.like(classify(small_table(spark, [], records.schema.toDDL())), f"{output}/scores")
+    require_own(output, scores)
 
     def score(batch: DataFrame, number: int) -> None:
         concurrently(

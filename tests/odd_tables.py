@@ -13,8 +13,8 @@ from featuresweep.queries.inputs_sql import CONNECTION_FEATURES, NOTE_FEATURES,
 NAN, INF = math.nan, math.inf
 BIG_ID = 10**10
 SETS = {"train_full": 260, "train_fifth": 170, "test_full": 90, "test_hard": 60}
-SERVICES = ["web", "web", "web", "mail", "Web", "web ", "café", "café", "～", "\U0001f600", "x" * 2800]
-ATTACKS = ["flood", "probe", "normal ", "Normal", "normal.", "nоrmal", None]
+SERVICES = ["web", "web", "web", "mail", "Web", "web ", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f600", "x" * 2800]
+ATTACKS = ["flood", "probe", "normal ", "Normal", "normal.", "n\u043ermal", None]
 CONNECTION_FIELDS = [*CONNECTION_FEATURES, "class", "level"]
 START = datetime.datetime(2024, 3, 14)
 
@@ -96,7 +96,7 @@ def _connection_lines(rng):
     rows = [(name, f"{name}/part-{rng.randrange(2)}.txt", _csv(values)) for name, values in _connection_records(rng)]
     good = next(line for _, _, line in rows if ",mail," in line)
     lines = [*_corrupted(good, CONNECTION_FIELDS), good.replace("mail", "back\\slash"), good.replace("mail", '"a\\"')]
-    return _numbered(rows + [("test_full", "odd é/=.txt", line) for line in lines] + [("", "nameless.txt", good)])
+    return _numbered(rows + [("test_full", "odd \u00e9/=.txt", line) for line in lines] + [("", "nameless.txt", good)])
 
 
 def _sweep_runs():
@@ -128,7 +128,7 @@ def _run_results(rng):
 
     ks = {0: [4, 5, 6, 10, 12], 1: [2, 3, 4], 2: [3], 3: [3], 4: range(1, 40), 5: [2**31 - 3, 2**31 - 1], 6: [2], 12: [2]}
     rows = [result(run, model, k) for run in ks for k in ks[run] for model in ("svm", "logreg", "nb") for _ in range(2)]
-    rows += [result(0, model, 8) for model in ("svm", "SVM", "", "nb ", "a/b=c", "7", "é" * 300)]
+    rows += [result(0, model, 8) for model in ("svm", "SVM", "", "nb ", "a/b=c", "7", "\u00e9" * 300)]
     rows += [result(99, "svm", 2), result(1, "svm", -(2**31), -0.0, 0.0001), result(1, "svm", 0, 1e-9, 0.9999999)]
     rows += [(BIG_ID + 14, "svm", 2, *areas, START) for areas in ((None, 0.5), (0.5, NAN), (87.5, 0.5), (0.5, -0.1))]
     rows += [(BIG_ID + 1, "nb", 2, NAN, 0.5, START + datetime.timedelta(days=9))]
@@ -167,7 +167,7 @@ def _report_lines():
     first += [f"chiSqNum: {k} 0.75 0.25" for k in range(40)]
     first += ["Dataset: a", "Dataset:  b", "", sets, "chiSqNum: 8 0.5 0.5", "Dataset: c", "chiSqNum: 9 0.5 0.5"]
     first += ["Dataset: d", "Train dataset: ; Test dataset: x; Test dataset: y", "chiSqNum: 3 0.5 0.5", "Dataset: "]
-    first += ["chiSqNum: 1234567890 0.5 0.5", "chiSqNum: 4  0.5 0.5", "chiSqNum: 4 1 0.5", "chiSqNum: ٤ 0.5 0.5"]
+    first += ["chiSqNum: 1234567890 0.5 0.5", "chiSqNum: 4  0.5 0.5", "chiSqNum: 4 1 0.5", "chiSqNum: \u0664 0.5 0.5"]
     first += ["chisqnum: 4 0.5 0.5", "chiSqNum: 4 0.chiSqNum: 4 0.5 0.5", "chiSqNum: 3 0.5 0.5", "Dataset: last"]
     others = [sets, "chiSqNum: 2 0.9 0.8", "Dataset: banknote", "Train dataset: ba", "chiSqNum: 3 0.9 0.8"]
     rows = [("bench/old/svm.txt", line) for line in first]
