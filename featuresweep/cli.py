@@ -37,8 +37,8 @@ def _loaded(spark: SparkSession, delivery: Delivery, folder: str) -> LoadTarget:
 
 def _suite(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the experiments from raw files, appending to the results table and the text reports."""
-    config = arguments.config
-    outcomes = run_suite(spark, list(config.deliveries.values()), config.experiments, arguments.output, arguments.run_id)
+    deliveries, experiments = list(arguments.config.deliveries.values()), arguments.config.experiments
+    outcomes = run_suite(spark, deliveries, experiments, arguments.output, arguments.run_id)
     key = ["experiment_no", "dataset", "train_set", "test_set", "k"]
     _show(side_by_side(outcomes, key, AREAS).orderBy(*key))
 
@@ -47,7 +47,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load a data set's new files into a typed table, a quarantine and a ledger."""
     delivery, output = arguments.config.delivery(arguments.dataset), f"{arguments.output}/{arguments.dataset}"
     if arguments.every:
-        stream, _ = start_loading(delivery.stream(spark), delivery.dataset, delivery.schema(spark), output, arguments.every)
+        lines, schema = delivery.stream(spark), delivery.schema(spark)
+        stream, _ = start_loading(lines, delivery.dataset, schema, output, arguments.every)
         stream.awaitTermination()
     else:
         _show(load_delivery(spark, delivery, output).ledger.read())

@@ -29,9 +29,10 @@ class NaiveBayes:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str]) -> NaiveBayes:
         """Sum up labelled examples in one scan."""
-        totals = feature_cells(examples, features, "label").groupBy("label", "position")
+        cells = feature_cells(examples, features, "label")
+        totals = cells.groupBy("label", "position").agg(F.count("*"), F.sum("value"), F.min("value"))
         rows, sums, negative = [0, 0], {name: [0.0, 0.0] for name in features}, set()
-        for label, position, n_rows, total, lowest in totals.agg(F.count("*"), F.sum("value"), F.min("value")).collect():
+        for label, position, n_rows, total, lowest in totals.collect():
             rows[int(label)] = n_rows
             sums[features[position]][int(label)] = total
             if lowest < 0:

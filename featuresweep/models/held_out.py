@@ -34,6 +34,9 @@ SLICE_SCORES = 1_000_000
 MAX_EDGES = 4_000_000
 ROWS_DRAWN_PER_SLICE = 16
 
+_RUNS = "model_no long, slice long, pos double, neg double, points binary"
+_SLICE_SUMS = "model_no long, pos double, neg double, roc double, pr double, hits double"
+
 
 @dataclass(frozen=True)
 class HeldOut:
@@ -65,9 +68,7 @@ def evaluate_models(tests: Sequence[HeldOut]) -> list[list[Row | None]]:
     found = {}
     if runs:
         slices = reduce(DataFrame.union, runs).groupBy("model_no", "slice")
-        sums = slices.applyInArrow(
-            lambda table: _slice_sums(table, cuts), "model_no long, pos double, neg double, roc double, pr double, hits double"
-        )
+        sums = slices.applyInArrow(lambda table: _slice_sums(table, cuts), _SLICE_SUMS)
         measures = sums.groupBy("model_no").agg(
             F.expr("try_divide(sum(roc), sum(pos) * sum(neg)) AS au_roc"),
             F.expr("try_divide(sum(pr), sum(pos)) AS au_pr"),
@@ -91,7 +92,8 @@ def _slice_edges(test: HeldOut, numbers: Sequence[int]) -> dict[int, np.ndarray]
 
     sample = test.examples.sample(min(1.0, n_slices * ROWS_DRAWN_PER_SLICE / test.n_rows), seed=0)
     per_model = _score_runs(sample, test, numbers, {}).groupBy("model_no")
-    return {no: np.frombuffer(edges) for no, edges in per_model.applyInArrow(quantiles, "model_no long, edges binary").collect()}
+    found = per_model.applyInArrow(quantiles, "model_no long, edges binary")
+    return {number: np.frombuffer(edges) for number, edges in found.collect()}
 
 
 def _score_runs(examples: DataFrame, test: HeldOut, numbers: Sequence[int], edges: dict[int, np.ndarray]) -> DataFrame:
@@ -102,9 +104,7 @@ def _score_runs(examples: DataFrame, test: HeldOut, numbers: Sequence[int], edge
         (number, [(columns.index(name), weight) for name, weight in model.weights.items()], model.intercept, kind)
         for number, model, kind in zip(numbers, test.models, test.score_kinds, strict=True)
     ]
-    return as_doubles(examples, columns).mapInArrow(
-        partial(_cut_into_runs, scorers, edges), "model_no long, slice long, pos double, neg double, points binary"
-    )
+    return as_doubles(examples, columns).mapInArrow(partial(_cut_into_runs, scorers, edges), _RUNS)
 
 
 def _counts_above(runs: DataFrame) -> DataFrame:
@@ -131,21 +131,22 @@ def _cut_into_runs(scorers, edges, batches):
         columns = [column.to_numpy() for column in chunk.columns]
         for number, terms, intercept, kind in scorers:
             # Term by term, not as a matrix product, whose rounding can differ between equal rows.
-            scores = sum(columns[place] * weight for place, weight in terms) + intercept
-            if kind == PROBABILITY:
-                with np.errstate(over="ignore"):
-                    scores = 1 / (1 + np.exp(-scores))
-            elif kind == HARD_CLASS:
-                scores = (scores > 0).astype(float)
-            points = _merge_ties(scores, columns[0], 1 - columns[0])
-            runs = enumerate(np.split(points, np.searchsorted(points[:, 0], edges.get(number, []))))
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"model_no": number, "slice": no, "pos": run[:, 1].sum(), "neg": run[:, 2].sum(), "points": run.tobytes()}
-                    for no, run in runs
-                    if len(run)
-                ]
-            )
+            margins = sum(columns[place] * weight for place, weight in terms) + intercept
+            points = _merge_ties(_as_score(margins, kind), columns[0], 1 - columns[0])
+            runs = np.split(points, np.searchsorted(points[:, 0], edges.get(number, [])))
+            yield pa.RecordBatch.from_pylist([_run_row(number, no, run) for no, run in enumerate(runs) if len(run)])
+
+
+def _as_score(margins: np.ndarray, kind: str) -> np.ndarray:
+    if kind == PROBABILITY:
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-margins))
+    return (margins > 0).astype(float) if kind == HARD_CLASS else margins
+
+
+def _run_row(model_no: int, slice_no: int, points: np.ndarray) -> dict:
+    _, pos, neg = points.T
+    return {"model_no": model_no, "slice": slice_no, "pos": pos.sum(), "neg": neg.sum(), "points": points.tobytes()}
 
 
 def _merge_ties(scores: np.ndarray, pos: np.ndarray, neg: np.ndarray) -> np.ndarray:

@@ -105,7 +105,9 @@ class Newton:
         return LinearModel(LOGREG, self.weights(), n_steps=self._passes)
 
 
-def fit_converged_svm(examples: DataFrame, features: Sequence[str], n_rows: int, penalty: float = PENALTY) -> LinearModel:
+def fit_converged_svm(
+    examples: DataFrame, features: Sequence[str], n_rows: int, penalty: float = PENALTY
+) -> LinearModel:
     """A linear SVM with an unpenalised intercept, trained to near its optimum.
 
     Fixed-step descent stops wherever its steps run out; this shows what a linear SVM can reach.

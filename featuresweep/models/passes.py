@@ -121,7 +121,8 @@ def _pack(set_no, batches):
             # Adding zero turns -0.0 into 0.0, so that runs of zeros compress.
             block = np.stack(columns) * (2.0 * label - 1.0) + 0.0
             data = pa.compress(block, _CODEC, asbytes=True)
-            yield pa.record_batch({"set_no": [set_no], "width": [len(columns)], "n_rows": [len(label)], "block": [data]})
+            row = {"set_no": set_no, "width": len(columns), "n_rows": len(label), "block": data}
+            yield pa.RecordBatch.from_pylist([row])
 
 
 def _apply_kernels(kernels, batches):

@@ -14,6 +14,7 @@ from featuresweep.models.passes import TrainingSet, run_passes
 from featuresweep.models.svm import HingeDescent
 
 Subset = tuple[str, ...]
+TrainedModels = dict[tuple[str, Subset], LinearModel]
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,13 @@ class _Training:
     def training_set(self) -> TrainingSet:
         return TrainingSet(self._request.examples, self._features, self._n_rows, [*self._svms, *self._logistic])
 
-    def models(self) -> dict[tuple[str, Subset], LinearModel]:
+    def models(self) -> TrainedModels:
         svms = [model for learner in self._svms for model in learner.models()]
         logistic = [learner.logistic_model() for learner in self._logistic]
         return {(model.kind, tuple(model.weights)): model for model in (*svms, *logistic, *self._bayes)}
 
 
-def train_all(requests: Sequence[TrainingRequest]) -> list[dict[tuple[str, Subset], LinearModel]]:
+def train_all(requests: Sequence[TrainingRequest]) -> list[TrainedModels]:
     """Per request, its models by kind and subset; none if it has no examples.
 
     All requests share their passes over the data, yet each model is what a run of its own would give.

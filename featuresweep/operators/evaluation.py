@@ -138,6 +138,7 @@ def estimate_areas(scores: DataFrame, by: Sequence[str], depth: int = 9) -> Data
 
     located = lookup_join(scores, edges, by).withColumn("_below", F.lit(0))
     for step in (2**level for level in reversed(range(depth))):
-        located = located.withColumn("_below", F.expr(f"_below + if(get(_edges, _below + {step - 1}) < score, {step}, 0)"))
+        advanced = f"_below + if(get(_edges, _below + {step - 1}) < score, {step}, 0)"
+        located = located.withColumn("_below", F.expr(advanced))
     cells = located.withColumn("score", F.expr("2 * _below + if(get(_edges, _below) = score, 1, 0)"))
     return Curves.of(cells, by, largest_group=2 ** (depth + 1)).areas()

@@ -96,8 +96,13 @@ def _lowest_p_value_first() -> list[Column]:
 
 
 def with_ranks(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``feature_rank``, from 1. A group holds one row per feature."""
-    return scores.withColumn("feature_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*_best_first())))
+    """Add ``feature_rank`` and ``rank_by_position``, from 1. A group holds one row per feature.
+
+    They differ in what ranks features of equal p-value: their strength, or table order.
+    """
+    orders = {"feature_rank": _best_first(), "rank_by_position": _lowest_p_value_first()}
+    group = Window.partitionBy(*by)
+    return scores.withColumns({name: F.row_number().over(group.orderBy(*order)) for name, order in orders.items()})
 
 
 @dataclass(frozen=True)
@@ -147,7 +152,6 @@ def compare_selections(records: DataFrame, dataset: Dataset, train_set: str, ks:
         .withColumn("k", F.explode(constant(list(ks), "array<int>")))
     )
     own, trained = (F.sort_array(F.slice(name, 1, F.col("k"))) for name in ("own", "trained"))
-    same_slots = F.array_remove(F.zip_with(own, trained, lambda left, right: left == right), False)
-    return pairs.select(
-        "set_name", "k", F.size(F.array_intersect(own, trained)).alias("n_shared"), F.size(same_slots).alias("n_same_slot")
-    )
+    n_shared = F.size(F.array_intersect(own, trained))
+    n_same_slot = F.size(F.array_remove(F.zip_with(own, trained, lambda left, right: left == right), False))
+    return pairs.select("set_name", "k", n_shared.alias("n_shared"), n_same_slot.alias("n_same_slot"))

@@ -62,9 +62,9 @@ def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
 def _hot_keys(hashes: DataFrame) -> DataFrame:
     """Key hashes above one task's share of the rows. There are fewer of them than shuffle partitions."""
     n_tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(hashes.count() / n_tasks, 1)
-    hot = hashes.groupBy("_hash").count().where(F.col("count") > share)
-    return checkpointed(hot.select("_hash", F.ceil(F.col("count") / share).cast("int").alias("_ways")))
+    counts = hashes.groupBy("_hash").count()
+    shares = F.col("count") * n_tasks / counts.agg(F.sum("count")).scalar()
+    return checkpointed(counts.select("_hash", F.ceil(shares).cast("int").alias("_ways")).where("_ways > 1"))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ class Classifier:
     ) -> Classifier:
         """Learn from usable records, keeping the best ``k`` features or all. No records give zero weights."""
         preparation, kept = concurrently(
-            records.sparkSession, lambda: Preparation.fit(records, dataset), lambda: select_features(records, dataset, k)
+            records.sparkSession,
+            lambda: Preparation.fit(records, dataset),
+            lambda: select_features(records, dataset, k),
         )
         examples = preparation.apply(records)
         [trained] = train_all([TrainingRequest(examples, NaiveBayes.of_training(preparation, examples), [kept], kinds)])

@@ -22,6 +22,5 @@ def split_lines(lines: DataFrame, output: str, seed: int = DEFAULT_SEED, share:
 
 def count_sides(sided: DataFrame) -> DataFrame:
     """Per distinct line, its copies on each side. Lines on both sides make test scores too good."""
-    return sided.groupBy("line").agg(
-        F.count("*").alias("n_copies"), *(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in (TRAIN, TEST))
-    )
+    per_side = (F.count_if(F.col("side") == side).alias(f"n_{side}") for side in (TRAIN, TEST))
+    return sided.groupBy("line").agg(F.count("*").alias("n_copies"), *per_side)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuresweep.datasets import DATASETS
-from featuresweep.functions.expressions import constant
 from featuresweep.models.linear import MODEL_KINDS
 from featuresweep.operators.sizing import lookup_join
 from featuresweep.session import concurrently
@@ -54,15 +53,14 @@ def best_and_worst_counts(results: DataFrame) -> DataFrame:
     best = F.max(F.struct("au_roc", F.bitwise_not("k"), "k", "au_pr")).alias("best")
     worst = F.min(F.struct("au_roc", "k", "au_pr")).alias("worst")
     extremes = current_results(results).groupBy("run_id", "model").agg(F.count("*").alias("n_k"), best, worst)
-    picked = [F.col(f"{end}.{name}").alias(f"{end}_{name}") for end in ("best", "worst") for name in ("k", "au_roc", "au_pr")]
-    return extremes.select("run_id", "model", "n_k", *picked)
+    picked = [f"{end}.{name} AS {end}_{name}" for end in ("best", "worst") for name in ("k", "au_roc", "au_pr")]
+    return extremes.selectExpr("run_id", "model", "n_k", *picked)
 
 
 def check_requests(runs: DataFrame) -> DataFrame:
     """Per run: its range of feature counts with defaults filled in, and its first ``problem``, if any."""
-    runs = runs.withColumns(
-        {name: F.coalesce(name, F.lit(default)).cast("bigint") for name, default in (("k_from", 2), ("k_to", 4), ("k_step", 1))}
-    )
+    defaults = {"k_from": 2, "k_to": 4, "k_step": 1}
+    runs = runs.withColumns({name: F.coalesce(name, F.lit(value)).cast("bigint") for name, value in defaults.items()})
 
     def is_among(column: str, names) -> Column:
         return F.col(column).isin(*names).eqNullSafe(True)
@@ -76,36 +74,37 @@ def check_requests(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", "k_from", "k_to", "k_step", problem.alias("problem"))
 
 
+def _models_done(results: DataFrame) -> DataFrame:
+    """Per run and k, how many of the three models have a usable result."""
+    has_result = (f"max(int(model = '{kind}'))" for kind in MODEL_KINDS)
+    return results.where(has_usable_areas()).groupBy("run_id", "k").agg(F.expr(f"{' + '.join(has_result)} AS n_models"))
+
+
 def resume_points(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Per request: its ``status``, how many cells (model and k) are planned and done, and the ``next_k``.
 
     The planned range is never listed, so a request for billions of counts costs nothing. The first
     unfinished count is either the start of the range or follows a finished one.
     """
+    n_kinds = len(MODEL_KINDS)
     requests = check_requests(runs)
     valid = requests.where("problem IS NULL").drop("problem")
-    model_bit = F.expr("shiftleft(1, int(model_no))")
-    models_per_k = (
-        results.where(has_usable_areas() & F.col("model").isin(*MODEL_KINDS))
-        .withColumn("model_no", F.array_position(constant(list(MODEL_KINDS), "array<string>"), F.col("model")))
-        .groupBy("run_id", "k")
-        .agg(F.bit_count(F.bit_or(model_bit)).alias("n_models"))
-    )
-    planned = lookup_join(models_per_k, valid, ["run_id"], "inner").where(
-        "k BETWEEN k_from AND k_to AND try_mod(k - k_from, k_step) = 0"
+    begun_and_next = (
+        lookup_join(_models_done(results), valid, ["run_id"], "inner")
+        .where("k BETWEEN k_from AND k_to AND try_mod(k - k_from, k_step) = 0")
+        .selectExpr("run_id", "k_to", "stack(2, bigint(k), n_models, k + k_step, 0) AS (k, n_models)")
     )
-    with_successors = planned.selectExpr("run_id", "k_to", "stack(2, bigint(k), n_models, k + k_step, 0) AS (k, n_models)")
-    candidates = with_successors.union(valid.select("run_id", "k_to", "k_from", F.lit(0))).where("k <= k_to")
+    candidates = begun_and_next.union(valid.select("run_id", "k_to", "k_from", F.lit(0))).where("k <= k_to")
     progress = (
         candidates.groupBy("run_id", "k")
         .agg(F.sum("n_models").alias("n_models"))
         .groupBy("run_id")
-        .agg(F.expr("sum(n_models) AS n_done"), F.expr(f"int(min(if(n_models < {len(MODEL_KINDS)}, k, NULL))) AS next_k"))
+        .agg(F.expr("sum(n_models) AS n_done"), F.expr(f"int(min(if(n_models < {n_kinds}, k, NULL))) AS next_k"))
     )
     return requests.join(progress, "run_id", "left").selectExpr(
         "run_id",
         "coalesce(problem, if(next_k IS NULL, 'complete', if(n_done = 0, 'not_started', 'stopped'))) AS status",
-        f"if(problem IS NULL, {len(MODEL_KINDS)} * ((k_to - k_from) div k_step + 1), NULL) AS n_planned",
+        f"if(problem IS NULL, {n_kinds} * ((k_to - k_from) div k_step + 1), NULL) AS n_planned",
         "n_done",
         "next_k",
     )

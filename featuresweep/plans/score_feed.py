@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featuresweep.functions.expressions import is_finite
 from featuresweep.operators.evaluation import Curves, score_counts
 from featuresweep.plans.run_history import RESULT_KEY, with_experiment
+from featuresweep.scratch import checkpointed
 from featuresweep.session import concurrently
 from featuresweep.sinks.reports import render_blocks, reports_in
 from featuresweep.sinks.results import results_table
@@ -19,12 +20,17 @@ def _rejection_reason() -> Column:
     return F.when(bad_score, "unusable_score").when(F.expr("(label IN (0, 1)) IS NOT TRUE"), "unusable_label")
 
 
-def usable_scores(feed: DataFrame, *keep: Column | str) -> DataFrame:
-    """Rows with a finite score and label 0 or 1, each ``score_id`` once. Works on streams too.
+def usable_deliveries(feed: DataFrame, *keep: Column) -> DataFrame:
+    """Rows with a finite score and label 0 or 1, redeliveries included."""
+    return feed.where(_rejection_reason().isNull()).select("score_id", *RESULT_KEY, "score", "label", *keep)
+
+
+def usable_scores(feed: DataFrame) -> DataFrame:
+    """The usable rows, each ``score_id`` once.
 
     Rows with one id are copies, so whole rows are compared, which a hash aggregation can do.
     """
-    return feed.where(_rejection_reason().isNull()).select("score_id", *RESULT_KEY, "score", "label", *keep).distinct()
+    return usable_deliveries(feed).distinct()
 
 
 def rejected_scores(feed: DataFrame) -> DataFrame:
@@ -44,10 +50,10 @@ def evaluate_feed(feed: DataFrame, runs: DataFrame, output: str) -> DataFrame:
     """
     spark = feed.sparkSession
     table = results_table(spark, output)
-    areas = feed_curves(feed).areas().withColumn("n_rows", F.expr("n_pos + n_neg"))
-    load, _ = concurrently(
-        spark, lambda: table.append(with_experiment(areas, runs)), lambda: quarantine(rejected_scores(feed), output)
+    areas, _ = concurrently(
+        spark, lambda: checkpointed(feed_curves(feed).areas()), lambda: quarantine(rejected_scores(feed), output)
     )
-    recorded = table.read([load])
+    results = with_experiment(areas.withColumn("n_rows", F.expr("n_pos + n_neg")), runs)
+    recorded = table.read([table.append(results)])
     reports_in(spark, output).append(render_blocks(recorded))
     return recorded

@@ -59,7 +59,9 @@ def record_outcomes(outcomes: DataFrame, output: str, run_id: int | None = None,
     return table.read([table.append(rows.coalesce(1))])
 
 
-def _sets_to_read(deliveries: Sequence[Delivery], experiments: Sequence[Experiment]) -> list[tuple[Delivery, list[str]]]:
+def _sets_to_read(
+    deliveries: Sequence[Delivery], experiments: Sequence[Experiment]
+) -> list[tuple[Delivery, list[str]]]:
     by_name = {delivery.dataset.name: delivery for delivery in deliveries}
     sets: dict[str, set[str]] = {}
     for experiment in experiments:

@@ -18,7 +18,7 @@ from featuresweep.functions.expressions import small_table
 from featuresweep.models.bayes import NaiveBayes
 from featuresweep.models.held_out import HeldOut, evaluate_models
 from featuresweep.models.linear import MODEL_KINDS, LinearModel
-from featuresweep.models.training import Subset, TrainingRequest, train_all
+from featuresweep.models.training import TrainedModels, TrainingRequest, train_all
 from featuresweep.operators.preparation import Preparation
 from featuresweep.operators.selection import Ranking
 from featuresweep.operators.splitting import TEST, TRAIN, split_by_key
@@ -55,7 +55,7 @@ class _Trial:
         subsets = [self.train_ranking.keep(k) for k in self.ks] if all(self.train_totals.label_rows) else []
         return TrainingRequest(self.train, self.train_totals, subsets, self.experiment.models)
 
-    def models_for_testing(self, trained: Mapping[tuple[str, Subset], LinearModel]) -> dict[tuple[str, int], LinearModel]:
+    def models_for_testing(self, trained: TrainedModels) -> dict[tuple[str, int], LinearModel]:
         return {
             (kind, k): trained[kind, self.train_ranking.keep(k)].rebound(self.test_ranking.keep(k))
             for kind in self.experiment.models
@@ -121,7 +121,7 @@ def _prepare(records: DataFrame, experiment: Experiment) -> _Trial:
     (for_train, train_ranking), (for_test, test_ranking) = learned[0], learned[-1]
     examples = for_train.apply(train)
     totals = NaiveBayes.of_training(for_train, examples) if teachers[0] is train else NaiveBayes.fit(examples, features)
-    log.info("%s against %s: %s training examples by label, %d test examples", *experiment.sets, totals.label_rows, n_test)
+    log.info("%s against %s: %s examples by label train, %d test", *experiment.sets, totals.label_rows, n_test)
     if for_train.labels.second_is_positive != for_test.labels.second_is_positive:
         log.warning("%s and %s give label 1 to different classes, which inverts the measures", *experiment.sets)
     return _Trial(experiment, examples, train_ranking, totals, for_test.apply(test), test_ranking, n_test)

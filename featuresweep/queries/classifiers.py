@@ -126,7 +126,8 @@ def nb_hard_and_soft_areas(spark: SparkSession, data_dir: str) -> DataFrame:
         [found] = evaluate_models([HeldOut(preparation.apply(test), n_test, models * 2, scores)])
         hard, soft = found[: len(models)], found[len(models) :]
         rows = [(k, *(row[area] for row in pair for area in AREAS)) for k, *pair in zip(INTRUSION_KS, hard, soft)]
-    return small_table(spark, rows, "k int, hard_au_roc double, hard_au_pr double, soft_au_roc double, soft_au_pr double")
+    schema = "k int, hard_au_roc double, hard_au_pr double, soft_au_roc double, soft_au_pr double"
+    return small_table(spark, rows, schema)
 
 
 def detection_by_attack_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,9 @@ def detection_by_attack_class(spark: SparkSession, data_dir: str) -> DataFrame:
     records = in_set(usable_connections(spark, data_dir), TRAIN_SET, TEST_SET)
     classifier = Classifier.fit(in_set(records, TRAIN_SET), INTRUSION, DEFAULT_K, [SVM, NB])
     in_test = F.col("set_name") == TEST_SET
-    flagged = [F.count_if(in_test & (F.col(f"{kind}_class") == "attack")).alias(f"{kind}_flagged") for kind in (SVM, NB)]
+    flagged = [
+        F.count_if(in_test & (F.col(f"{kind}_class") == "attack")).alias(f"{kind}_flagged") for kind in (SVM, NB)
+    ]
     return (
         classifier.classify(records, "set_name", "class")
         .groupBy(F.coalesce("class", F.lit("")).alias("class"))

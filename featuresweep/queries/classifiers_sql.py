@@ -25,5 +25,6 @@ odds AS (
     SELECT conn_id, label, sum((2 * candidate - 1) * (log_prior + list_dot_product(features, log_thetas))) AS log_odds
     FROM examples, model WHERE set_name = 'test_full' GROUP BY conn_id, label HAVING count(*) = 2
 )
-SELECT conn_id, label, (log_odds > 0)::DOUBLE AS prediction, round(1 / (1 + exp(least(-log_odds, 700))), 9) AS probability
+SELECT conn_id, label, (log_odds > 0)::DOUBLE AS prediction,
+       round(1 / (1 + exp(least(-log_odds, 700))), 9) AS probability
 FROM odds"""

@@ -37,7 +37,9 @@ COMPARED_RECIPES = ("minmax", "l1", "linf", "l1_scaled", "linf_scaled")
 COMPARED_SEEDS = (11, 12, 13, 14, 15)
 
 
-def _from_raw_lines(spark: SparkSession, data_dir: str, experiments: Sequence[Experiment], output: str | None) -> DataFrame:
+def _from_raw_lines(
+    spark: SparkSession, data_dir: str, experiments: Sequence[Experiment], output: str | None
+) -> DataFrame:
     deliveries = [connection_delivery(data_dir), banknote_delivery(data_dir)]
     return run_suite(spark, deliveries, experiments, output or fresh_path(spark, "experiments"))
 

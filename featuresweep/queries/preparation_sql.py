@@ -39,7 +39,9 @@ NUMERIC_RECORDS = f"""
 WITH {CONNECTION_EXAMPLES}
 SELECT conn_id, set_name, {each("@", CONNECTION_FEATURES)}, two_valued AS class FROM coded"""
 
-FEATURE_VECTORS = f"WITH {BANKNOTES} SELECT note_id, [{each('@', NOTE_FEATURES)}] AS features, class FROM complete_notes"
+FEATURE_VECTORS = f"""
+WITH {BANKNOTES}
+SELECT note_id, [{each("@", NOTE_FEATURES)}] AS features, class FROM complete_notes"""
 
 SIDES = f"SELECT note_id, {SIDE} AS side FROM banknotes"
 
@@ -75,7 +77,6 @@ UNIT_MAXIMUM_ROWS = f"""
 WITH {BANKNOTES}
 SELECT note_id, {_DIVIDED} FROM (SELECT *, greatest({each("abs(@)", NOTE_FEATURES)}) AS size FROM complete_notes)"""
 
-SCALED_UNIT_SUM_ROWS = f"""
-SELECT note_id,
-       {each("CASE WHEN min(@) OVER () < max(@) OVER () THEN @ / stddev_samp(@) OVER () ELSE 0 END AS @", NOTE_FEATURES)}
-FROM ({UNIT_SUM_ROWS})"""
+_BY_OWN_DEVIATION = "CASE WHEN min(@) OVER () < max(@) OVER () THEN @ / stddev_samp(@) OVER () ELSE 0 END AS @"
+
+SCALED_UNIT_SUM_ROWS = f"SELECT note_id, {each(_BY_OWN_DEVIATION, NOTE_FEATURES)} FROM ({UNIT_SUM_ROWS})"

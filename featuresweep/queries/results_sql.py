@@ -9,7 +9,8 @@ current_results AS (
 )"""
 
 RESULTS_WITH_EXPERIMENT = """
-SELECT run_id, dataset, train_set, test_set, model, k, au_roc, au_pr FROM run_results LEFT JOIN sweep_runs USING (run_id)"""
+SELECT run_id, dataset, train_set, test_set, model, k, au_roc, au_pr
+FROM run_results LEFT JOIN sweep_runs USING (run_id)"""
 
 CURRENT_RESULTS = f"WITH {_CURRENT} SELECT * FROM current_results"
 
@@ -38,7 +39,8 @@ results AS (
     SELECT *, string_split(text, ' ') AS words FROM trimmed
     WHERE regexp_full_match(text, 'chiSqNum: [0-9]{1,9}( ([0-9]+\.[0-9]+(E[-+]?[0-9]+)?|NaN)){2}')
 )
-SELECT results.line_id, results.file_name, regexp_replace(string_split(results.file_name, '/')[-1], '\.txt$', '') AS model,
+SELECT results.line_id, results.file_name,
+       regexp_replace(string_split(results.file_name, '/')[-1], '\.txt$', '') AS model,
        dataset, names.train AS train_set, names.test AS test_set, words[2]::INT AS k,
        nullif(words[3], 'NaN')::DOUBLE AS au_roc, nullif(words[4], 'NaN')::DOUBLE AS au_pr
 FROM results ASOF LEFT JOIN named ON results.file_name = named.file_name AND results.line_id > named.line_id"""
@@ -73,5 +75,6 @@ WITH {_CURRENT}
 SELECT run_id, model, count(*) AS n_k,
        first(k ORDER BY au_roc DESC, k) AS best_k, max(au_roc) AS best_au_roc,
        first(au_pr ORDER BY au_roc DESC, k) AS best_au_pr,
-       first(k ORDER BY au_roc, k) AS worst_k, min(au_roc) AS worst_au_roc, first(au_pr ORDER BY au_roc, k) AS worst_au_pr
+       first(k ORDER BY au_roc, k) AS worst_k, min(au_roc) AS worst_au_roc,
+       first(au_pr ORDER BY au_roc, k) AS worst_au_pr
 FROM current_results GROUP BY run_id, model"""

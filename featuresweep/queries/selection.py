@@ -59,13 +59,26 @@ def chi2_scores_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("feature_no").withColumnRenamed("n_values", "n_buckets")
 
 
+def _ranked_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    training = in_set(usable_connections(spark, data_dir), TRAIN_SET)
+    return with_ranks(chi_square_scores(training, INTRUSION, ["set_name"]), ["set_name"])
+
+
 def chi2_top_k(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The best ``k`` connection features of the training set, with their ranks."""
-    scores = chi_square_scores(in_set(usable_connections(spark, data_dir), TRAIN_SET), INTRUSION, ["set_name"])
-    best = with_ranks(scores, ["set_name"]).where(F.col("feature_rank") <= k)
+    best = _ranked_training_features(spark, data_dir).where(F.col("feature_rank") <= k)
     return best.select("feature", "feature_rank", "statistic", "dof", "p_value")
 
 
+def chi2_tie_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's rank when strength breaks ties of p-value, and when table order does, as in MLlib.
+
+    On a large table most p-values are zero, so the two rules can select very different features.
+    """
+    ranked = _ranked_training_features(spark, data_dir)
+    return ranked.select("feature", "feature_no", "p_value", "feature_rank", "rank_by_position")
+
+
 def chi2_project(spark: SparkSession, data_dir: str, k: int | None = DEFAULT_K) -> DataFrame:
     """The examples of every set, narrowed to the best ``k`` features. ``None`` passes them through whole."""
     records = usable_connections(spark, data_dir)

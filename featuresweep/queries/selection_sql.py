@@ -38,7 +38,10 @@ scores AS (
 RANKED_FEATURES = f"""{CONNECTION_EXAMPLES},
 observations AS (
     SELECT set_name, feature, value, two_valued AS class
-    FROM (SELECT set_name, two_valued, {each("@", TEXT_FEATURES)}, {each("abs(@)::VARCHAR AS @", NUMERIC_FEATURES)} FROM usable)
+    FROM (
+        SELECT set_name, two_valued, {each("@", TEXT_FEATURES)}, {each("abs(@)::VARCHAR AS @", NUMERIC_FEATURES)}
+        FROM usable
+    )
     UNPIVOT (value FOR feature IN ({each("@", CONNECTION_FEATURES)}))
 ), {_CHI_SQUARE},
 ranked AS (
@@ -83,7 +86,8 @@ SELECT feature, n_values AS n_buckets, statistic, dof, p_value FROM scores"""
 
 BEST_FEATURES = f"""
 WITH {RANKED_FEATURES}
-SELECT feature, feature_rank, statistic, dof, p_value FROM ranked WHERE set_name = 'train_full' AND feature_rank <= 25"""
+SELECT feature, feature_rank, statistic, dof, p_value FROM ranked
+WHERE set_name = 'train_full' AND feature_rank <= 25"""
 
 NARROWED_EXAMPLES = f"""
 WITH {RANKED_FEATURES},
@@ -100,7 +104,8 @@ slots AS (
     FROM ranked JOIN range(4, 41, 2) counts(k) ON feature_rank <= k
 ),
 trained AS (SELECT k, feature, slot FROM slots WHERE set_name = 'train_full')
-SELECT set_name, k, count(trained.slot)::INT AS n_shared, (count(*) FILTER (own.slot = trained.slot))::INT AS n_same_slot
+SELECT set_name, k, count(trained.slot)::INT AS n_shared,
+       (count(*) FILTER (own.slot = trained.slot))::INT AS n_same_slot
 FROM slots own LEFT JOIN trained USING (k, feature)
 WHERE set_name <> 'train_full' AND EXISTS (FROM trained)
 GROUP BY set_name, k"""

@@ -47,10 +47,9 @@ class LoadFolder:
     def _add_load(self, write: Callable[[str], None], load: int | None) -> int:
         """Have ``write`` fill a folder, and publish it under the next free number or under ``load``.
 
-        A given number that is already taken is a replay, and adds nothing.
+        A given number that is already taken is a replay, and adds nothing. Its rows are computed
+        all the same, because a stream saves its state only by computing the batch.
         """
-        if load is not None and folders.exists(self.spark, self.load_path(load)):
-            return load
         with folders.temporary_folder(self.spark, self.path, "_writing") as hidden:
             write(f"{hidden}/load")
             while True:

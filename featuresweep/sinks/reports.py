@@ -36,7 +36,8 @@ def render_blocks(results: DataFrame, block: str = "run_id") -> DataFrame:
     sets_line = F.concat_ws("", F.lit(TRAIN_PREFIX), "train_set", F.lit(TEST_PREFIX), "test_set")
     result_line = F.concat(F.lit(RESULT_PREFIX), F.concat_ws(" ", "k", _area("au_roc"), _area("au_pr")))
     experiments = results.select("model", block, "dataset", "train_set", "test_set").distinct()
-    headers = experiments.select("model", block, F.posexplode(F.array(dataset_line, sets_line)).alias("section", "line"))
+    header_lines = F.posexplode(F.array(dataset_line, sets_line)).alias("section", "line")
+    headers = experiments.select("model", block, header_lines)
     body = results.select("model", block, F.lit(2).alias("section"), "k", result_line.alias("line"))
     return body.unionByName(headers.withColumn("k", F.lit(0)))
 

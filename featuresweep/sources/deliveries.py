@@ -15,6 +15,7 @@ from featuresweep.datasets import Dataset
 from featuresweep.operators.sizing import spread
 from featuresweep.sources.descriptor import schema_from_file, schema_from_table
 from featuresweep.sources.lines import is_blank, number_lines, parse_lines, with_origin
+from featuresweep.sources.tables import stream_reader
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,7 @@ class CsvFiles(Delivery):
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The lines of files as they arrive. ``number_lines`` numbers each batch."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self._texts(spark.readStream.options(**limit), None)
+        return self._texts(stream_reader(spark, files_per_batch), None)
 
     def _texts(self, reader, sets: Sequence[str] | None) -> DataFrame:
         sets = list(dict.fromkeys(sets or self.files))

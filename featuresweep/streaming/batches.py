@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from featuresweep import folders
-from featuresweep.scratch import staged
 from featuresweep.sinks.loads import LoadFolder
 
 # State grows with the data, so it is kept off the heap unless the session says otherwise.
@@ -36,29 +35,18 @@ def require_own(output: str, *tables: LoadFolder) -> None:
         raise ValueError(f"{output} holds loads but no checkpoint; start the stream in a new folder")
 
 
-def start(stream: DataFrame, handle: BatchHandler, output: str, every: str | None, mode: str = "append") -> StreamingQuery:
+def start(
+    stream: DataFrame, handle: BatchHandler, output: str, every: str | None, mode: str = "append"
+) -> StreamingQuery:
     """Call ``handle`` with each batch and its number, keeping progress in ``<output>/checkpoint``.
 
     ``every`` is an interval such as ``"1 minute"``. Without it the stream works off what has
-    arrived and then stops.
+    arrived and then stops. If the stream has state, ``handle`` must compute each batch whole.
     """
-    writer = stream.writeStream.foreachBatch(handle).outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-def start_stateful(stream: DataFrame, handle: BatchHandler, output: str, every: str | None, mode: str) -> StreamingQuery:
-    """Like ``start``, for a stream that aggregates or removes duplicates.
-
-    State is saved as a side effect of computing a batch. So each batch is computed whole and once,
-    into a staged table, even if ``handle`` reads it twice or skips a replay.
-    """
-
-    def handle_staged(batch: DataFrame, number: int) -> None:
-        with staged(batch) as rows:
-            handle(rows, number)
-
+    writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_defaults(stream.sparkSession):
-        return start(stream, handle_staged, output, every, mode)
+        return writer.start(checkpointLocation=f"{output}/checkpoint")
 
 
 @contextmanager

@@ -6,7 +6,8 @@ the state store remembers every ``score_id``, spread evenly over its partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,24 +15,36 @@ from featuresweep.models.linear import decision_cut
 from featuresweep.operators.evaluation import Curves, confusion_counts, score_counts
 from featuresweep.operators.sizing import lookup_join
 from featuresweep.plans.run_history import RESULT_KEY
-from featuresweep.plans.score_feed import usable_scores
+from featuresweep.plans.score_feed import usable_deliveries
 from featuresweep.sinks.tables import Table
-from featuresweep.streaming.batches import require_own, start_stateful
+from featuresweep.streaming.batches import require_own, start
 
 DAILY_KEY = (*RESULT_KEY, "score_day")
 _GROUP = "run_id bigint, model string, k int"
 
 
+def _first_deliveries(feed: DataFrame, *keep: Column) -> DataFrame:
+    """The usable scores whose ``score_id`` the stream has not seen before."""
+
+    def thin_out_copies(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch["score_id"], return_index=True)[1])
+
+    # Spark shuffles a stream's duplicates uncombined, so a flood of one row's copies would reach one task.
+    scores = usable_deliveries(feed, *keep)
+    return scores.mapInArrow(thin_out_copies, scores.schema).dropDuplicates(["score_id"])
+
+
 def start_daily_accuracy(feed: DataFrame, output: str, every: str | None = None) -> tuple[StreamingQuery, Table]:
     """Keep confusion counts per run, model, k and day. Read them with ``current(DAILY_KEY)``.
 
     Each batch stores only the rows that it changed, which can belong to past days.
     """
-    scores = usable_scores(feed, F.to_date("scored_at").alias("score_day"))
+    scores = _first_deliveries(feed, F.to_date("scored_at").alias("score_day"))
     daily = confusion_counts(scores, DAILY_KEY, decision_cut(F.col("model")))
     table = Table.like(daily, f"{output}/daily_accuracy")
     require_own(output, table)
-    return start_stateful(daily, table.append, output, every, "update"), table
+    return start(daily, table.append, output, every, "update"), table
 
 
 def start_areas(feed: DataFrame, output: str, every: str | None = None) -> tuple[StreamingQuery, Table]:
@@ -55,4 +68,4 @@ def start_areas(feed: DataFrame, output: str, every: str | None = None) -> tuple
         merged = touched.groupBy(*RESULT_KEY, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
         areas.append(Curves.from_counts(merged, RESULT_KEY, sized_by=stored).areas(), number)
 
-    return start_stateful(usable_scores(feed), update, output, every, "append"), areas
+    return start(_first_deliveries(feed), update, output, every), areas

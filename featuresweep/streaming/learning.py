@@ -16,8 +16,9 @@ from featuresweep.operators.preparation import Preparation
 from featuresweep.operators.selection import scores_from_counts, value_counts
 from featuresweep.operators.summary import Summary, feature_totals
 from featuresweep.operators.validation import usable
+from featuresweep.scratch import checkpointed
 from featuresweep.sinks.tables import Table
-from featuresweep.streaming.batches import require_own, start_stateful
+from featuresweep.streaming.batches import require_own, start
 
 _SCORES_SCHEMA = "set_name string, feature string, statistic double, dof bigint, p_value double"
 
@@ -34,7 +35,7 @@ def start_feature_scores(
         table.append(scores_from_counts(counts, features, ["set_name"]), number)
 
     counts = value_counts(usable(records, dataset), dataset, ["set_name"])
-    return start_stateful(counts, publish, output, every, "complete"), table
+    return start(counts, publish, output, every, "complete"), table
 
 
 def start_naive_bayes(
@@ -47,7 +48,7 @@ def start_naive_bayes(
     require_own(output, table)
 
     def publish(totals: DataFrame, number: int) -> None:
-        preparation = Preparation(dataset, "standard", Summary.from_totals(totals, features, texts))
+        preparation = Preparation(dataset, "standard", Summary.from_totals(checkpointed(totals), features, texts))
         table.append(NaiveBayes.from_preparation(preparation).parameters(totals.sparkSession), number)
 
-    return start_stateful(feature_totals(usable(records, dataset), dataset), publish, output, every, "complete"), table
+    return start(feature_totals(usable(records, dataset), dataset), publish, output, every, "complete"), table

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.feature import UnivariateFeatureSelector, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,17 @@ def test_scores_and_position_ties_equal_those_of_mllib(spark, signals):
     assert Ranking.fit(signals, BANKNOTE, ties_by_position=True).best_first == tuple(names[place] for place in chosen)
 
 
+def test_both_tie_rules_on_the_connections(spark, sample_dir):
+    records = brute_force.connections(sample_dir, "train_full")
+    examples = brute_force.connection_examples(records, records)
+    vectors = spark.createDataFrame(zip(examples.y.tolist(), map(Vectors.dense, examples.x)), ["label", "features"])
+    selector = UnivariateFeatureSelector().setFeatureType("categorical").setLabelType("categorical")
+
+    ranks = selection.chi2_tie_rules(spark, sample_dir).orderBy("feature_no").toPandas()
+    assert ranks.feature_rank.argsort().tolist() == brute_force.best_first(examples)
+    assert ranks.rank_by_position.argsort().tolist() == selector.setSelectionThreshold(41).fit(vectors).selectedFeatures
+
+
 def test_strength_breaks_ties_and_constants_come_last(spark, signals):
     ranking = Ranking.fit(signals, BANKNOTE)
     assert ranking.best_first == ("perfect", "strong", "weak", "useless", "constant")
