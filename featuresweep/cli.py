@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featuresweep.config import Config
 from featuresweep.plans.classifier import Classifier, score_delivery
-from featuresweep.plans.loading import LoadTarget, load_delivery
+from featuresweep.plans.loading import LoadTarget
 from featuresweep.plans.report_import import import_reports
 from featuresweep.plans.restart import resume_sweep
 from featuresweep.plans.suite import run_suite
@@ -46,12 +48,10 @@ def _suite(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load a data set's new files into a typed table, a quarantine and a ledger."""
     delivery, output = arguments.config.delivery(arguments.dataset), f"{arguments.output}/{arguments.dataset}"
-    if arguments.every:
-        lines, schema = delivery.stream(spark), delivery.schema(spark)
-        stream, _ = start_loading(lines, delivery.dataset, schema, output, arguments.every)
-        stream.awaitTermination()
-    else:
-        _show(load_delivery(spark, delivery, output).ledger.read())
+    lines, schema = delivery.stream(spark), delivery.schema(spark)
+    stream, target = start_loading(lines, delivery.dataset, schema, output, arguments.every)
+    stream.awaitTermination()
+    _show(target.ledger.read())
 
 
 def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -81,7 +81,12 @@ def _import_reports(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = QUERIES[arguments.name](spark, arguments.data_dir)
+    query = QUERIES[arguments.name]
+    if arguments.keep_in:
+        if "output" not in inspect.signature(query).parameters:
+            raise ValueError(f"{arguments.name} stores nothing; use --save for its result")
+        query = partial(query, output=arguments.keep_in)
+    result = query(spark, arguments.data_dir)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -102,6 +107,7 @@ _ARGUMENTS = {
     "--run-id": {"type": int, "help": "id under which results are stored (default: the time)"},
     "run_id": {"type": int, "help": "id under which results are stored and looked up"},
     "--every": {"help": "keep watching the input folders at this interval, such as '1 minute'"},
+    "--keep-in": {"help": "folder for the tables and reports that the query stores; a stream resumes from it"},
     "--save": {"help": "new folder to write the result to, instead of showing it"},
 }
 _COMMANDS = {
@@ -111,7 +117,7 @@ _COMMANDS = {
     "train": (_train, ["config", "dataset", "--loaded", "--set", "--k", "--model"]),
     "score": (_score, ["config", "dataset", "--model", "--output"]),
     "import-reports": (_import_reports, ["reports", "--output"]),
-    "query": (_query, ["name", "data_dir", "--save"]),
+    "query": (_query, ["name", "data_dir", "--keep-in", "--save"]),
 }
 
 

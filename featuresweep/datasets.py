@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Columns that the library adds to records. They are never features.
-BOOKKEEPING = frozenset({"line_id", "set_name", "file_name", "line", "reason", "side", "label"})
+BOOKKEEPING = frozenset({"line_id", "set_name", "file_name", "line", "reason", "side", "label", "load", "part"})
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,6 @@ price is a matrix of features squared per model, which suits up to a few hundred
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,103 +17,108 @@ from featuresweep.models.passes import Kernel, TrainingSet, run_passes
 from featuresweep.models.svm import PENALTY
 
 
-@dataclass(frozen=True)
-class SmoothLoss:
-    """The loss ``width * ln(1 + exp((target - margin) / width))``, to be minimised to within ``tolerance``.
+class LogisticNewton:
+    """Logistic regression without penalty or intercept, on one subset of the features.
 
-    Target 0 and width 1 give the log-loss. Target 1 gives the hinge loss with its corner smoothed.
+    It minimises the mean of ``width * ln(1 + exp((target - margin) / width))``, which is the
+    log-loss for target 0 and width 1. A step that fails to lower it is shortened. Separable classes
+    have no finite optimum; the fit then ends, with finite weights, once the loss is as good as zero.
     """
 
-    target: float
-    width: float
-    tolerance: float
+    TARGET = 0.0
+    TOLERANCE = 1e-7
+    MAX_PASSES = 100
 
-
-LOG_LOSS = (SmoothLoss(0, 1, 1e-7),)
-# Each stage starts from the optimum of the one before. By duality, the optimum at a width is within
-# 0.28 times that width of the hinge objective's minimum: here 0.0014.
-SHARPENING_HINGE = (*(SmoothLoss(1, width, 1e-3) for width in (0.5, 0.15, 0.05, 0.015)), SmoothLoss(1, 0.005, 1e-6))
-
-
-class Newton:
-    """Minimises a mean loss plus L2 ``penalties`` over one subset of the features.
-
-    A step that fails to lower the objective is shortened. Without a penalty, separable classes have
-    no finite optimum; the fit then ends, with finite weights, once the loss is as good as zero.
-    """
-
-    def __init__(
-        self,
-        features: Sequence[str],
-        subset: Sequence[str],
-        stages: Sequence[SmoothLoss] = LOG_LOSS,
-        penalties: Sequence[float] | None = None,
-        max_passes: int = 100,
-    ):
+    def __init__(self, features: Sequence[str], subset: Sequence[str]):
         self._subset = subset
         self._rows = np.array([features.index(name) for name in subset])
-        self._stages = list(stages)
-        self._penalties = np.array(penalties or [0.0] * len(subset))
-        self._max_passes = max_passes
+        self._width = 1.0
+        self._penalties = np.zeros(len(subset))
         self._weights = np.zeros(len(subset))
         self._step = np.zeros(len(subset))
         self._objective = np.inf
         self._passes = 0
+        self._converged = False
 
     @property
     def done(self) -> bool:
-        return not self._stages or self._passes >= self._max_passes
+        return self._converged or self._passes >= self.MAX_PASSES
 
     def kernel(self) -> Kernel:
-        rows, trial = self._rows, self._weights + self._step
-        target, width = self._stages[0].target, self._stages[0].width
+        rows, trial, target, width = self._rows, self._weights + self._step, self.TARGET, self._width
 
-        def loss_pull_and_curvature(block):
+        def loss_gap_pull_and_curvature(block):
             kept = block[rows]
             shortfall = (target - trial @ kept) / width
-            tail = np.exp(-np.minimum(np.abs(shortfall), 200))
+            # Beyond this distance every term is negligible, and denormal numbers would be slow.
+            distance = np.minimum(np.abs(shortfall), 200)
+            tail = np.exp(-distance)
+            unlikely = tail / (1 + tail)
             loss = width * np.sum(np.maximum(shortfall, 0) + np.log1p(tail))
-            pull = kept @ (np.where(shortfall > 0, 1.0, tail) / (1 + tail))
-            weighted = kept * (np.sqrt(tail / width) / (1 + tail))
-            return np.concatenate([[loss], pull, (weighted @ weighted.T).ravel()])
+            pull = kept @ np.where(shortfall > 0, 1 - unlikely, unlikely)
+            weighted = kept * np.sqrt(unlikely * (1 - unlikely) / width)
+            return np.concatenate([[loss, width * distance @ unlikely], pull, (weighted @ weighted.T).ravel()])
 
-        return loss_pull_and_curvature
+        return loss_gap_pull_and_curvature
 
     def advance(self, means: np.ndarray) -> None:
         size, trial = len(self._subset), self._weights + self._step
-        objective = means[0] + self._penalties @ trial**2 / 2
+        (loss, gap), pull, curvature = np.split(means, [2, 2 + size])
+        objective = loss + self._penalties @ trial**2 / 2
         self._passes += 1
         if not objective <= self._objective:
             self._step = self._step / 4
             return
-        pull = means[1 : size + 1] - self._penalties * trial
-        curvature = means[size + 1 :].reshape(size, size)
+        pull, curvature = pull - self._penalties * trial, curvature.reshape(size, size)
         # The slightly raised diagonal copes with duplicate features and leaves all-zero ones at weight 0.
         step = np.linalg.solve(curvature + np.diag(self._penalties + 1e-10 * np.diag(curvature) + 1e-12), pull)
         self._weights, self._step, self._objective = trial, step, objective
-        if pull @ step / 2 < self._stages[0].tolerance:
-            self._stages.pop(0)
-            self._step, self._objective = np.zeros(size), np.inf
+        if pull @ step / 2 < self.TOLERANCE:
+            self._at_optimum(gap)
+
+    def _at_optimum(self, gap: float) -> None:
+        self._converged = True
 
-    def weights(self) -> dict[str, float]:
+    def model(self) -> LinearModel:
         """The best weights seen."""
-        return dict(zip(self._subset, self._weights.tolist()))
+        return LinearModel(LOGREG, dict(zip(self._subset, self._weights.tolist())), n_steps=self._passes)
+
+
+class HingeNewton(LogisticNewton):
+    """A linear SVM. With target 1 the same loss is the hinge loss, its corner smoothed over ``width``.
+
+    At the smooth optimum, the duality gap bounds how far the true objective is above its minimum.
+    The corner is sharpened until that is below ``MAX_GAP``. The last feature must be constantly 1:
+    its weight is the intercept, and is not penalised.
+    """
+
+    TARGET = 1.0
+    TOLERANCE = 1e-5
+    MAX_PASSES = 300
+    MAX_GAP = 0.001
+
+    def __init__(self, features: Sequence[str], penalty: float):
+        super().__init__(features, features)
+        self._width = 0.5
+        self._penalties[:-1] = penalty
+
+    def _at_optimum(self, gap: float) -> None:
+        self._converged = bool(gap < self.MAX_GAP)
+        self._width, self._objective = self._width / 3, np.inf
 
-    def logistic_model(self) -> LinearModel:
-        """The result as a logistic regression."""
-        return LinearModel(LOGREG, self.weights(), n_steps=self._passes)
+    def model(self) -> LinearModel:
+        *weights, intercept = self._weights.tolist()
+        return LinearModel(SVM, dict(zip(self._subset, weights)), intercept, self._passes)
 
 
 def fit_converged_svm(
     examples: DataFrame, features: Sequence[str], n_rows: int, penalty: float = PENALTY
 ) -> LinearModel:
-    """A linear SVM with an unpenalised intercept, trained to near its optimum.
+    """A linear SVM with an intercept, trained to near its optimum.
 
     Fixed-step descent stops wherever its steps run out; this shows what a linear SVM can reach.
     """
     with_one = [*features, "_one"]
-    learner = Newton(with_one, with_one, SHARPENING_HINGE, [penalty] * len(features) + [0.0], max_passes=300)
+    learner = HingeNewton(with_one, penalty)
     run_passes([TrainingSet(examples.withColumn("_one", F.lit(1.0)), with_one, n_rows, [learner])])
-    weights = learner.weights()
-    intercept = weights.pop("_one")
-    return LinearModel(SVM, weights, intercept)
+    return learner.model()

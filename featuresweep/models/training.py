@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from featuresweep.models.bayes import NaiveBayes
 from featuresweep.models.linear import LOGREG, MODEL_KINDS, NB, SVM, LinearModel
-from featuresweep.models.newton import Newton
+from featuresweep.models.newton import LogisticNewton
 from featuresweep.models.passes import TrainingSet, run_passes
 from featuresweep.models.svm import HingeDescent
 
@@ -36,7 +36,7 @@ class _Training:
         self._subsets = list(dict.fromkeys(request.subsets)) if self._n_rows else []
         self._features = [name for name in request.examples.columns if any(name in s for s in self._subsets)]
         self._svms = [HingeDescent(self._features, self._subsets)] if SVM in request.kinds and self._subsets else []
-        self._logistic = [Newton(self._features, s) for s in self._subsets if LOGREG in request.kinds]
+        self._logistic = [LogisticNewton(self._features, s) for s in self._subsets if LOGREG in request.kinds]
         self._bayes = [request.totals.model(s) for s in self._subsets if NB in request.kinds]
 
     def training_set(self) -> TrainingSet:
@@ -44,7 +44,7 @@ class _Training:
 
     def models(self) -> TrainedModels:
         svms = [model for learner in self._svms for model in learner.models()]
-        logistic = [learner.logistic_model() for learner in self._logistic]
+        logistic = [learner.model() for learner in self._logistic]
         return {(model.kind, tuple(model.weights)): model for model in (*svms, *logistic, *self._bayes)}
 
 

@@ -65,7 +65,7 @@ class LoadTarget:
         """The rejected lines of complete loads."""
         return self.quarantine.read(self.ledger.loads())
 
-    def _count_per_file(self, checked: DataFrame) -> DataFrame:
+    def _count_per_file(self, lines: DataFrame) -> DataFrame:
         loaded = F.col("reason").isNull()
         counts = (
             F.count("*"),
@@ -73,7 +73,7 @@ class LoadTarget:
             F.count_if(loaded),
             F.count_if(loaded & ~self.dataset.is_second_class()),
         )
-        return checked.groupBy(*FILE_KEY).agg(*(count.alias(name) for count, name in zip(counts, _COUNTS, strict=True)))
+        return lines.groupBy(*FILE_KEY).agg(*(count.alias(name) for count, name in zip(counts, _COUNTS, strict=True)))
 
 
 def load_delivery(spark: SparkSession, delivery: Delivery, output: str) -> LoadTarget:

@@ -7,11 +7,12 @@ their training passes, and one plan scores and evaluates them all.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from featuresweep.functions.expressions import small_table
@@ -49,19 +50,33 @@ class _Trial:
 
     @property
     def ks(self) -> Sequence[int]:
+        """The feature counts; without selection, just the number of all features."""
         return self.experiment.ks or [len(self.train_ranking.features)]
 
     def request(self) -> TrainingRequest:
+        """What to train: nothing unless both labels occur."""
         subsets = [self.train_ranking.keep(k) for k in self.ks] if all(self.train_totals.label_rows) else []
         return TrainingRequest(self.train, self.train_totals, subsets, self.experiment.models)
 
-    def models_for_testing(self, trained: TrainedModels) -> dict[tuple[str, int], LinearModel]:
-        return {
-            (kind, k): trained[kind, self.train_ranking.keep(k)].rebound(self.test_ranking.keep(k))
-            for kind in self.experiment.models
-            for k in self.ks
-            if trained
-        }
+    @property
+    def cells(self) -> list[tuple[str, int]]:
+        """Every model kind and k that the experiment reports on."""
+        return [(kind, k) for kind in self.experiment.models for k in self.ks]
+
+    def held_out(self, trained: TrainedModels) -> HeldOut:
+        """The model of each cell, bound to the features that the test side keeps; none if untrained."""
+        cells = self.cells if trained else []
+        models = [trained[kind, self.train_ranking.keep(k)].rebound(self.test_ranking.keep(k)) for kind, k in cells]
+        return HeldOut(self.test, self.n_test, models)
+
+    def outcomes(self, models: Sequence[LinearModel], measured: Sequence[Row | None]) -> Iterator[tuple]:
+        """One row per cell, with nulls where there is no model or nothing was measured."""
+        experiment, dataset = self.experiment, self.experiment.dataset
+        names = (dataset.name, *experiment.sets, experiment.recipe or dataset.recipe, experiment.seed)
+        sizes = (sum(self.train_totals.label_rows), self.n_test)
+        for cell, model, row in zip_longest(self.cells, models, measured):
+            measures = (row[name] if row else None for name in MEASURES)
+            yield (*names, *cell, *sizes, model.n_steps if model else None, *measures)
 
 
 def sweep(records: DataFrame | Mapping[str, DataFrame], experiments: Sequence[Experiment]) -> DataFrame:
@@ -76,19 +91,12 @@ def sweep(records: DataFrame | Mapping[str, DataFrame], experiments: Sequence[Ex
     spark = tables[0].sparkSession
     trials = concurrently(spark, *(partial(_prepare, table, each) for table, each in zip(tables, experiments)))
     trained = train_all([trial.request() for trial in trials])
-    models = [trial.models_for_testing(each) for trial, each in zip(trials, trained)]
-    measured = evaluate_models([HeldOut(t.test, t.n_test, list(each.values())) for t, each in zip(trials, models)])
-
-    rows = []
-    for number, (trial, own_models, own_measures) in enumerate(zip(trials, models, measured), start=1):
-        experiment, measures = trial.experiment, dict(zip(own_models, own_measures))
-        dataset = experiment.dataset
-        names = (number, dataset.name, *experiment.sets, experiment.recipe or dataset.recipe, experiment.seed)
-        sizes = (sum(trial.train_totals.label_rows), trial.n_test)
-        for cell in ((kind, k) for kind in experiment.models for k in trial.ks):
-            n_steps = own_models[cell].n_steps if own_models else None
-            values = [measures[cell][name] if measures.get(cell) else None for name in MEASURES]
-            rows.append((*names, *cell, *sizes, n_steps, *values))
+    tests = [trial.held_out(models) for trial, models in zip(trials, trained)]
+    rows = [
+        (number, *outcome)
+        for number, (trial, test, measured) in enumerate(zip(trials, tests, evaluate_models(tests)), start=1)
+        for outcome in trial.outcomes(test.models, measured)
+    ]
     return small_table(spark, rows, OUTCOME_SCHEMA)
 
 
@@ -104,6 +112,7 @@ def _sides(records: DataFrame, experiment: Experiment) -> tuple[DataFrame, DataF
 
 
 def _prepare(records: DataFrame, experiment: Experiment) -> _Trial:
+    """Learn preparation and ranking from the records that the experiment allows, and apply them."""
     spark, dataset = records.sparkSession, experiment.dataset
     features = dataset.features(records)
     train, test, both = _sides(records, experiment)
@@ -121,7 +130,7 @@ def _prepare(records: DataFrame, experiment: Experiment) -> _Trial:
     (for_train, train_ranking), (for_test, test_ranking) = learned[0], learned[-1]
     examples = for_train.apply(train)
     totals = NaiveBayes.of_training(for_train, examples) if teachers[0] is train else NaiveBayes.fit(examples, features)
-    log.info("%s against %s: %s examples by label train, %d test", *experiment.sets, totals.label_rows, n_test)
+    log.info("%s against %s: %d training and %d test examples", *experiment.sets, sum(totals.label_rows), n_test)
     if for_train.labels.second_is_positive != for_test.labels.second_is_positive:
         log.warning("%s and %s give label 1 to different classes, which inverts the measures", *experiment.sets)
     return _Trial(experiment, examples, train_ranking, totals, for_test.apply(test), test_ranking, n_test)

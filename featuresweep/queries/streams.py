@@ -13,11 +13,10 @@ from featuresweep.datasets import INTRUSION
 from featuresweep.models.linear import SVM
 from featuresweep.operators.validation import BLANK
 from featuresweep.plans.classifier import Classifier
-from featuresweep.plans.run_history import RESULT_KEY
 from featuresweep.queries.inputs import DEFAULT_K, TRAIN_SET, connection_delivery, in_set, usable_connections
 from featuresweep.scratch import fresh_path
 from featuresweep.sources.tables import stream_table
-from featuresweep.streaming.evaluation import DAILY_KEY, start_areas, start_daily_accuracy
+from featuresweep.streaming.evaluation import start_areas, start_daily_accuracy
 from featuresweep.streaming.learning import start_feature_scores, start_naive_bayes
 from featuresweep.streaming.records import start_loading, start_scoring
 
@@ -66,11 +65,11 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str, output: str | None
     feed = stream_table(spark, data_dir, "scored_rows")
     stream, daily = start_daily_accuracy(feed, output or fresh_path(spark, "stream"))
     stream.awaitTermination()
-    return daily.current(DAILY_KEY)
+    return daily.current()
 
 
 def stream_areas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both exact areas per run, model and k, kept from the stream of scores."""
     stream, areas = start_areas(stream_table(spark, data_dir, "scored_rows"), output or fresh_path(spark, "stream"))
     stream.awaitTermination()
-    return areas.current(RESULT_KEY)
+    return areas.current()

@@ -13,6 +13,8 @@ from featuresweep import folders
 from featuresweep.functions.expressions import quoted, small_table
 from featuresweep.sinks.loads import LoadFolder, folder_name
 
+RESTATE_EVERY = 100
+
 
 @dataclass(frozen=True)
 class Table(LoadFolder):
@@ -56,12 +58,6 @@ class Table(LoadFolder):
         """The last load, for tables whose every load is a full snapshot."""
         return self.read(self.loads()[-1:])
 
-    def current(self, key: Sequence[str]) -> DataFrame:
-        """The last row stored per key, for tables whose loads hold only the keys that changed."""
-        values = [name for name in self._columns().names if name not in key]
-        latest = self._scan(self.loads()).groupBy(*key).agg(*(F.max_by(name, "load").alias(name) for name in values))
-        return latest.select(*self._columns().names)
-
     def _columns(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
@@ -72,19 +68,53 @@ class Table(LoadFolder):
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*map(self.load_path, loads))
 
 
+@dataclass(frozen=True)
+class UpdatedTable(Table):
+    """One current row per ``key``, stored as consecutive loads that hold only the keys that changed.
+
+    A change replaces a key's values or, with ``adds_up``, is added to them. Every ``RESTATE_EVERY``-th
+    load restates all keys, so that readers never need the loads before it.
+    """
+
+    key: Sequence[str] = ()
+    adds_up: bool = False
+
+    def update(self, changes: DataFrame, load: int) -> None:
+        """Store changes under their load number. A replay of a stored number adds nothing."""
+        if load and load % RESTATE_EVERY == 0:
+            earlier = self._scan(range(load - RESTATE_EVERY, load)).drop("part")
+            changes = self.merged(changes.withColumn("load", F.lit(load)).unionByName(earlier))
+        self.append(changes.sortWithinPartitions(self.key[0]), load)
+
+    def changes(self) -> DataFrame:
+        """The stored rows from the last restatement on, each with its ``load``."""
+        last = max(self.loads(), default=None)
+        return self._scan([] if last is None else range(last - last % RESTATE_EVERY, last + 1))
+
+    def merged(self, changes: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``changes``."""
+        values = [name for name in self._columns().names if name not in self.key]
+        latest = ((F.sum(name) if self.adds_up else F.max_by(name, "load")).alias(name) for name in values)
+        return changes.groupBy(*self.key).agg(*latest)
+
+    def current(self) -> DataFrame:
+        """The current row of every key."""
+        return self.merged(self.changes())
+
+
 def append_routed(rows: DataFrame, route: Column, tables: Sequence[Table], load: int) -> None:
     """Append each row to the table at the place that ``route`` gives, computing and writing it once.
 
     The tables must keep the same column apart. Their files hold all columns of ``rows``.
     """
     spark = rows.sparkSession
-    routed = rows.withColumns({"route": route, "part": folder_name(F.col(tables[0].kept_apart))})
+    routed = rows.withColumns({"_route": route, "part": folder_name(F.col(tables[0].kept_apart))})
     with folders.temporary_folder(spark, tables[0].path, "_writing") as hidden:
-        routed.write.partitionBy("route", "part").parquet(f"{hidden}/load")
+        routed.write.partitionBy("_route", "part").parquet(f"{hidden}/load")
         for place, table in enumerate(tables):
-            folders.make(spark, f"{hidden}/load/route={place}")
+            folders.make(spark, f"{hidden}/load/_route={place}")
             folders.make(spark, table.path)
-            folders.move_if_absent(spark, f"{hidden}/load/route={place}", table.load_path(load))
+            folders.move_if_absent(spark, f"{hidden}/load/_route={place}", table.load_path(load))
 
 
 def quarantine(rejects: DataFrame, folder: str, load: int | None = None) -> Table:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +15,7 @@ from featuresweep.datasets import Dataset
 from featuresweep.operators.sizing import spread
 from featuresweep.sources.descriptor import schema_from_file, schema_from_table
 from featuresweep.sources.lines import is_blank, number_lines, parse_lines, with_origin
-from featuresweep.sources.tables import stream_reader
+from featuresweep.sources.tables import as_pattern, stream_reader
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Delivery(ABC):
 
 @dataclass(frozen=True)
 class CsvFiles(Delivery):
-    """A descriptor file, and per set a headerless CSV file, a folder or a pattern."""
+    """A descriptor file, and per set a headerless CSV file, a folder or a pattern. Lines are numbered per set."""
 
     descriptor: str
     files: Mapping[str, str]
@@ -57,16 +57,16 @@ class CsvFiles(Delivery):
             raise ValueError(f"No files are given for the sets {absent} of {self.dataset.name}")
 
     def lines(self, spark: SparkSession, sets: Sequence[str] | None = None) -> DataFrame:
-        return number_lines(self._texts(spark.read, sets))
+        return number_lines(self._texts(spark.read.text, sets), ["set_name"])
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of files as they arrive. ``number_lines`` numbers each batch."""
-        return self._texts(stream_reader(spark, files_per_batch), None)
+        """The lines of files as they arrive; no file is read twice. ``number_lines`` numbers each batch."""
+        return self._texts(lambda path: stream_reader(spark, files_per_batch).text(as_pattern(path)), None)
 
-    def _texts(self, reader, sets: Sequence[str] | None) -> DataFrame:
-        sets = list(dict.fromkeys(sets or self.files))
+    def _texts(self, read: Callable[[str], DataFrame], sets: Sequence[str] | None) -> DataFrame:
+        sets = sorted(set(sets or self.files))
         self.require_sets(sets)
-        texts = (with_origin(reader.text(self.files[name])).select(F.lit(name).alias("set_name"), "*") for name in sets)
+        texts = (with_origin(read(self.files[name])).select(F.lit(name).alias("set_name"), "*") for name in sets)
         return reduce(DataFrame.union, texts)
 
 

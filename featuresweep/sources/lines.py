@@ -27,19 +27,18 @@ def with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS _split", "value AS line")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_id`` to the result of ``with_origin``: 1, 2, ... through the files in name order.
+def number_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``line_id`` to the result of ``with_origin``: 1, 2, ... through each group's files in name order.
 
-    The numbers do not depend on how the files were split into tasks, and no line is shuffled. The
+    The numbers do not depend on how the files were split into tasks, and no line is sorted. The
     scan is checkpointed because a row's place in its task is stable only once it is stored.
     """
     lines = checkpointed(lines.withColumn("_row", F.monotonically_increasing_id()))
-    split = [name for name in lines.columns if name not in ("line", "_row", "_split")] + ["_split"]
+    split = [*by, "file_name", "_split"]
     sizes = checkpointed(lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("_row").alias("last_row")))
-    ends = Ordering.fit(sizes, (), split).running_sums(sizes, {"last_id": "n_lines"})
+    ends = Ordering.fit(sizes, by, ["file_name", "_split"]).running_sums(sizes, {"last_id": "n_lines"})
     shifts = ends.select(*split, F.expr("last_id - last_row AS _shift"))
-    numbered = lookup_join(lines, shifts, split).withColumn("line_id", F.expr("_row + _shift"))
-    return numbered.select("line_id", *split[:-1], "line")
+    return lookup_join(lines, shifts, split).select(F.expr("_row + _shift AS line_id"), *by, "file_name", "line")
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches what ``path`` does. A stream refuses the plain path of a single file."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that works off a backlog in bounded batches, so that a failure loses little."""
     if files_per_batch:
@@ -28,5 +34,4 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the files that it has and that it gains."""
     reader = stream_reader(spark, files_per_batch).schema(read_table(spark, data_dir, name).schema)
-    # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return reader.parquet(as_pattern(table_path(data_dir, name)))

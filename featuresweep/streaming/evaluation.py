@@ -16,11 +16,12 @@ from featuresweep.operators.evaluation import Curves, confusion_counts, score_co
 from featuresweep.operators.sizing import lookup_join
 from featuresweep.plans.run_history import RESULT_KEY
 from featuresweep.plans.score_feed import usable_deliveries
-from featuresweep.sinks.tables import Table
+from featuresweep.sinks.tables import UpdatedTable
 from featuresweep.streaming.batches import require_own, start
 
 DAILY_KEY = (*RESULT_KEY, "score_day")
-_GROUP = "run_id bigint, model string, k int"
+_COUNTS_SCHEMA = "run_id bigint, model string, k int, score double, pos bigint, neg bigint"
+_AREAS_SCHEMA = "run_id bigint, model string, k int, n_pos bigint, n_neg bigint, au_roc double, au_pr double"
 
 
 def _first_deliveries(feed: DataFrame, *keep: Column) -> DataFrame:
@@ -35,37 +36,33 @@ def _first_deliveries(feed: DataFrame, *keep: Column) -> DataFrame:
     return scores.mapInArrow(thin_out_copies, scores.schema).dropDuplicates(["score_id"])
 
 
-def start_daily_accuracy(feed: DataFrame, output: str, every: str | None = None) -> tuple[StreamingQuery, Table]:
-    """Keep confusion counts per run, model, k and day. Read them with ``current(DAILY_KEY)``.
-
-    Each batch stores only the rows that it changed, which can belong to past days.
-    """
+def start_daily_accuracy(feed: DataFrame, output: str, every: str | None = None) -> tuple[StreamingQuery, UpdatedTable]:
+    """Keep confusion counts per run, model, k and day. A late row updates the day that it belongs to."""
     scores = _first_deliveries(feed, F.to_date("scored_at").alias("score_day"))
     daily = confusion_counts(scores, DAILY_KEY, decision_cut(F.col("model")))
-    table = Table.like(daily, f"{output}/daily_accuracy")
+    table = UpdatedTable(feed.sparkSession, f"{output}/daily_accuracy", daily.schema, key=DAILY_KEY)
     require_own(output, table)
-    return start(daily, table.append, output, every, "update"), table
+    return start(daily, table.update, output, every, "update"), table
 
 
-def start_areas(feed: DataFrame, output: str, every: str | None = None) -> tuple[StreamingQuery, Table]:
-    """Keep both exact areas per run, model and k. Read them with ``current(RESULT_KEY)``.
+def start_areas(feed: DataFrame, output: str, every: str | None = None) -> tuple[StreamingQuery, UpdatedTable]:
+    """Keep both exact areas per run, model and k.
 
     One new score can move every point of its curve, so a group's counts per score are kept in a
     table rather than in one state entry. Each batch re-evaluates only the groups that it touched.
     """
     spark = feed.sparkSession
-    counts = Table(spark, f"{output}/score_counts", f"{_GROUP}, score double, pos bigint, neg bigint")
-    areas = Table(spark, f"{output}/areas", f"{_GROUP}, n_pos bigint, n_neg bigint, au_roc double, au_pr double")
+    counts = UpdatedTable(spark, f"{output}/score_counts", _COUNTS_SCHEMA, key=(*RESULT_KEY, "score"), adds_up=True)
+    areas = UpdatedTable(spark, f"{output}/areas", _AREAS_SCHEMA, key=RESULT_KEY)
     require_own(output, counts, areas)
 
     def update(scores: DataFrame, number: int) -> None:
-        counts.append(score_counts(scores, RESULT_KEY).sortWithinPartitions("run_id"), number)
+        counts.update(score_counts(scores, RESULT_KEY), number)
         added = counts.read([number])
         # The range of runs reaches the scan, which then skips the stored counts of idle runs.
         first_run, last_run = added.agg(F.min("run_id"), F.max("run_id")).first()
-        stored = counts.read().where(F.col("run_id").between(first_run, last_run))
+        stored = counts.changes().where(F.col("run_id").between(first_run, last_run))
         touched = lookup_join(stored, added.select(*RESULT_KEY).distinct(), RESULT_KEY, "semi")
-        merged = touched.groupBy(*RESULT_KEY, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-        areas.append(Curves.from_counts(merged, RESULT_KEY, sized_by=stored).areas(), number)
+        areas.update(Curves.from_counts(counts.merged(touched), RESULT_KEY, sized_by=stored).areas(), number)
 
     return start(_first_deliveries(feed), update, output, every), areas

@@ -23,13 +23,13 @@ def start_loading(
 ) -> tuple[StreamingQuery, LoadTarget]:
     """Parse a stream of raw lines into the records, quarantine and ledger under ``output``.
 
-    Lines that come straight from files, without a ``line_id``, are numbered within their batch.
+    Lines that come straight from files, without a ``line_id``, are numbered within their batch and set.
     """
     target = LoadTarget.at(lines.sparkSession, output, dataset, schema)
     require_own(output, target.records, target.quarantine, target.ledger)
 
     def load(batch: DataFrame, number: int) -> None:
-        numbered = batch if "line_id" in batch.columns else number_lines(batch)
+        numbered = batch if "line_id" in batch.columns else number_lines(batch, ["set_name"])
         target.add(parse_lines(spread(numbered), schema), number)
 
     return start(lines, load, output, every), target

@@ -156,7 +156,8 @@ def svm_lower_bound(train, penalty=0.01):
         if gains[up] - gains[down] < 1e-3:
             break
         difference = train.x[up] - train.x[down]
-        move = min((gains[up] - gains[down]) / (difference @ difference + 1e-12), high[up] - shares[up], shares[down] - low[down])
+        best_move = (gains[up] - gains[down]) / (difference @ difference + 1e-12)
+        move = min(best_move, high[up] - shares[up], shares[down] - low[down])
         shares[[up, down]] += move, -move
         weights += move * difference
     return penalty * (shares @ signs - weights @ weights / 2)
@@ -210,7 +211,8 @@ def three_models(train, test):
         found["svm"] = measures(margins(test.x, svm(train)[0]), test.y, 0)
         found["logreg"] = measures(sigmoid(margins(test.x, logistic(train))), test.y, 0.5)
         found["nb"] = measures((bayes_log_odds(train, test.x) > 0) * 1.0, test.y, 0.5)
-    return {f"{kind}_{name}": value for kind in found for name, value in zip(("au_roc", "au_pr", "accuracy"), found[kind])}
+    names = ("au_roc", "au_pr", "accuracy")
+    return {f"{kind}_{name}": value for kind in found for name, value in zip(names, found[kind])}
 
 
 def sweep(prepare, train, test, ks, teachers=None):

@@ -73,7 +73,8 @@ def _note_records(rng):
         forged = rng.random() < 0.45
         values = [round(rng.gauss(shift * forged, 2), digits) for shift, digits in ((-3, 1), (-1, 0), (2, 4), (0, 1))]
         records.append([*values, float(forged)])
-    odd = [[0.0, -0.0, 0.0, 0.0, 1.0], [-0.0, 0.0, 0.0, 0.0, 0.0], [40.0, -40.0, 1.0, 1.0, 0.0], [-41.0, 41.0, 1.0, 1.0, 1.0]]
+    odd = [[0.0, -0.0, 0.0, 0.0, 1.0], [-0.0, 0.0, 0.0, 0.0, 0.0]]
+    odd += [[40.0, -40.0, 1.0, 1.0, 0.0], [-41.0, 41.0, 1.0, 1.0, 1.0]]
     odd += [[bad, 1.0, 2.0, 3.0, 0.0] for bad in (None, NAN, INF, -INF)]
     odd += [[1.0, 2.0, 3.0, 4.0, bad] for bad in (None, NAN, -1.0, 2.0, -0.0)]
     return records + records[:8] + odd
@@ -87,7 +88,8 @@ def _csv(values):
 
 def _corrupted(good, header):
     rest = good[good.index(",") :]
-    first_fields = ['"1.5"', " 2 ", "+3", "1.5E+01", ".5", "7.", "12kb", "12d", "0x1p3", "1.2.3", "?", '""', " ", "infinity", "#1"]
+    first_fields = ['"1.5"', " 2 ", "+3", "1.5E+01", ".5", "7."]
+    first_fields += ["12kb", "12d", "0x1p3", "1.2.3", "?", '""', " ", "infinity", "#1"]
     whole = ["", "   ", ",".join(header), good[: len(good) // 2], good + ",7,rechecked", good + "," * 4000, ","]
     return [*whole, good.replace(",", ";"), good.rsplit(",", 2)[0], *(field + rest for field in first_fields)]
 
@@ -126,7 +128,8 @@ def _run_results(rng):
         areas = (rng.choice([0.5, 0.75, 1.0, 0.0, rng.random()]) if area is None else area for area in (au_roc, au_pr))
         return (BIG_ID + run, model, k, *areas, START + datetime.timedelta(days=rng.randrange(4)))
 
-    ks = {0: [4, 5, 6, 10, 12], 1: [2, 3, 4], 2: [3], 3: [3], 4: range(1, 40), 5: [2**31 - 3, 2**31 - 1], 6: [2], 12: [2]}
+    ks = {0: [4, 5, 6, 10, 12], 1: [2, 3, 4], 2: [3], 3: [3], 4: range(1, 40)}
+    ks |= {5: [2**31 - 3, 2**31 - 1], 6: [2], 12: [2]}
     rows = [result(run, model, k) for run in ks for k in ks[run] for model in ("svm", "logreg", "nb") for _ in range(2)]
     rows += [result(0, model, 8) for model in ("svm", "SVM", "", "nb ", "a/b=c", "7", "\u00e9" * 300)]
     rows += [result(99, "svm", 2), result(1, "svm", -(2**31), -0.0, 0.0001), result(1, "svm", 0, 1e-9, 0.9999999)]
@@ -162,7 +165,8 @@ def _scored_rows(rng):
 
 def _report_lines():
     sets = "Train dataset: train_full; Test dataset: test_full"
-    first = ["chiSqNum: 1 0.1 0.2", sets, "chiSqNum: 2 0.1 0.2", "Dataset: intrusion  ", sets + " ", "chiSqNum: 4 0.5 1.0E-4  "]
+    first = ["chiSqNum: 1 0.1 0.2", sets, "chiSqNum: 2 0.1 0.2"]
+    first += ["Dataset: intrusion  ", sets + " ", "chiSqNum: 4 0.5 1.0E-4  "]
     first += ["", "task lost: made-up error", "Train dataset: late; Test dataset: ignored", "chiSqNum: 006 NaN 87.5"]
     first += [f"chiSqNum: {k} 0.75 0.25" for k in range(40)]
     first += ["Dataset: a", "Dataset:  b", "", sets, "chiSqNum: 8 0.5 0.5", "Dataset: c", "chiSqNum: 9 0.5 0.5"]
@@ -177,13 +181,15 @@ def _report_lines():
 def build():
     """All input tables by name. Rows are shuffled, since no query may rely on their order."""
     rng = random.Random(7)
-    described = [("intrusion", name) for name in CONNECTION_FIELDS] + [("banknote", name) for name in [*NOTE_FEATURES, "class"]]
+    described = [("intrusion", f"{name},symbolic") for name in CONNECTION_FIELDS]
+    described += [("banknote", f"{name},symbolic") for name in [*NOTE_FEATURES, "class"]]
     connections = [(name, *values) for name, values in _connection_records(rng)]
-    connections += [("Test_Full", *row[1:]) for row in connections[:2]] + [("test_full", *connections[0][1:-2], "", 0.0)]
+    connections += [("Test_Full", *row[1:]) for row in connections[:2]]
+    connections += [("test_full", *connections[0][1:-2], "", 0.0)]
     note_lines = [_csv(values) for values in _note_records(rng)]
     note_lines += _corrupted(note_lines[0], [*NOTE_FEATURES, "class"])
     tables = {
-        "descriptor_lines": ("line_no dataset line", _numbered((dataset, f"{name},symbolic") for dataset, name in described)),
+        "descriptor_lines": ("line_no dataset line", _numbered(described)),
         "connections": (" ".join(["conn_id set_name", *CONNECTION_FIELDS]), _numbered(connections)),
         "connection_lines": ("line_id set_name file_name line", _connection_lines(rng)),
         "banknotes": (" ".join(["note_id", *NOTE_FEATURES, "class"]), _numbered(_note_records(rng))),

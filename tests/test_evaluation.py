@@ -58,7 +58,8 @@ def test_areas_equal_their_definitions(spark, rows):
 )
 def test_areas_of_hard_predictions(spark, counts, areas):
     cells = [(1.0, 1.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0)]
-    scores = small_table(spark, [cell for cell, n in zip(cells, counts) for _ in range(n)], "score double, label double")
+    rows = [cell for cell, n in zip(cells, counts) for _ in range(n)]
+    scores = small_table(spark, rows, "score double, label double")
     assert Curves.of(scores, []).areas().first()[2:] == pytest.approx(areas, abs=1e-12)
 
 
@@ -73,7 +74,8 @@ def test_sliced_areas_equal_those_of_mllib(spark, monkeypatch, hard_cases):
 def test_held_out_models_in_many_slices_and_chunks(spark, monkeypatch, hard_cases):
     monkeypatch.setattr("featuresweep.models.held_out.SLICE_SCORES", 700)
     monkeypatch.setattr("featuresweep.models.held_out.CHUNK_BYTES", 1)
-    examples = hard_cases.where("name = 'heavy ties'").selectExpr("label", "score AS x", "sin(9 * score) AS y").coalesce(2)
+    tied = hard_cases.where("name = 'heavy ties'").coalesce(2)
+    examples = tied.selectExpr("label", "score AS x", "sin(9 * score) AS y")
     svm, logreg, bayes = models = [
         LinearModel(SVM, {"x": 1.0, "y": -0.3}),
         LinearModel(LOGREG, {"y": 2.0}),
@@ -96,7 +98,8 @@ def assert_within_bounds(estimates, exact):
 
 
 def test_estimated_areas_of_hard_cases(spark, hard_cases):
-    assert_within_bounds(estimate_areas(hard_cases, ["name"]).collect(), Curves.of(hard_cases, ["name"]).areas().collect())
+    exact = Curves.of(hard_cases, ["name"]).areas()
+    assert_within_bounds(estimate_areas(hard_cases, ["name"]).collect(), exact.collect())
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "odd", "empty"], indirect=True)

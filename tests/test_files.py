@@ -12,7 +12,7 @@ from featuresweep.datasets import BANKNOTE, INTRUSION
 from featuresweep.plans.experiment import INTRUSION_FULL, STANDARD_SUITE
 from featuresweep.plans.loading import load_delivery
 from featuresweep.plans.suite import run_suite
-from featuresweep.queries import loading, results
+from featuresweep.queries import loading
 from featuresweep.sinks.results import results_table
 from featuresweep.sources.deliveries import CsvFiles
 from featuresweep.sources.descriptor import descriptor_schema
@@ -108,7 +108,8 @@ def test_loading_takes_each_file_once(spark, example, tmp_path, as_stream):
     target = load()
 
     assert sorted(row.variance for row in target.read_records("banknote").collect()) == [1, 1, 5]
-    rejects = [(3, "", "blank"), (4, "1,2,?,4,1", "missing"), (5, "1,2,Inf,4,1", "out_of_range"), (6, "1,2,3,4,2", "unknown_class")]
+    rejects = [(3, "", "blank"), (4, "1,2,?,4,1", "missing")]
+    rejects += [(5, "1,2,Inf,4,1", "out_of_range"), (6, "1,2,3,4,2", "unknown_class")]
     assert sorted(target.read_quarantine().select("line_id", "line", "reason").collect()) == rejects
     assert [row[2:] for row in sorted(target.ledger.read().collect())] == [(6, 1, 1, 1, 1, 2, 2), (1, 0, 0, 0, 0, 1, 0)]
 
@@ -140,7 +141,8 @@ def test_the_suite_command(spark, sample_dir, example, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "mistake", [{"dataset": "Intrusion"}, {"test_set": "test"}, {"k_step": 0}, {"k_to": 3}, {"fit_on": "all"}, {"kstep": 1}]
+    "mistake",
+    [{"dataset": "Intrusion"}, {"test_set": "test"}, {"k_step": 0}, {"k_to": 3}, {"fit_on": "all"}, {"kstep": 1}],
 )
 def test_a_bad_request_is_refused_before_any_work(example, tmp_path, mistake):
     document = example | {"experiments": [example["experiments"][0], example["experiments"][1] | mistake]}
@@ -159,7 +161,8 @@ def test_an_experiment_without_input_files_is_refused_before_any_work(spark, exa
 
 def test_an_own_data_set_from_loading_to_scoring(spark, tmp_path):
     # Made-up machine readings: hot machines of kind "b" tend to fail.
-    lines = [f"{'ab'[no % 3 == 0]},{no % 11},{no % 4},{'failed' if no % 11 + 3 * (no % 3 == 0) > 8 else 'fine'}" for no in range(300)]
+    states = ["failed" if no % 11 + 3 * (no % 3 == 0) > 8 else "fine" for no in range(300)]
+    lines = [f"{'ab'[no % 3 == 0]},{no % 11},{no % 4},{state}" for no, state in enumerate(states)]
     (tmp_path / "readings.csv").write_text("\n".join(lines))
     (tmp_path / "columns.txt").write_text("kind,symbolic\nheat,continuous\nshift,continuous\nstate,symbolic")
     dataset = {"name": "machines", "key": "id", "classes": ["fine", "failed"], "set_names": ["all"], "recipe": "minmax"}
@@ -181,10 +184,15 @@ def test_an_own_data_set_from_loading_to_scoring(spark, tmp_path):
 
 
 def test_the_import_and_query_commands(spark, odd_dir, tmp_path):
-    export(odd_dir, tmp_path, "SELECT 'old/svm.txt' AS path, line FROM report_lines WHERE file_name LIKE '%svm%' ORDER BY line_id")
+    svm_report = "FROM report_lines WHERE file_name LIKE '%svm%' ORDER BY line_id"
+    export(odd_dir, tmp_path, f"SELECT 'old/svm.txt' AS path, line {svm_report}")
     main(["import-reports", str(tmp_path / "old"), "--output", str(tmp_path)])
-    main(["query", "report_import", odd_dir, "--save", str(tmp_path / "saved")])
-
-    columns = results.report_import(spark, odd_dir).columns[2:]
-    imported, saved = (spark.read.parquet(str(tmp_path / name)).select(columns) for name in ("imported_results", "saved"))
-    assert_same_rows(imported.collect(), saved.where("model = 'svm'").collect())
+    main(["query", "report_import", odd_dir, "--keep-in", f"{tmp_path}/kept", "--save", f"{tmp_path}/saved"])
+
+    imported, kept, saved = (
+        spark.read.parquet(f"{tmp_path}/{name}").where("model = 'svm'").drop("line_id", "file_name", "load").collect()
+        for name in ("imported_results", "kept/imported_results", "saved")
+    )
+    assert len(imported) == 48
+    assert_same_rows(imported, saved)
+    assert_same_rows(kept, saved)

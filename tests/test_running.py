@@ -17,7 +17,8 @@ def skewed_rows():
     """Half of the rows are in one group; the null group and null values occur too."""
     rng = random.Random(3)
     groups = ["hot"] * 20 + [None] * 5 + [f"small {no}" for no in range(15)]
-    return [(rng.choice(groups), rng.randrange(3), f"{no:04d}\u00e9", rng.choice([None, 1, 5, -2])) for no in range(1200)]
+    values = [None, 1, 5, -2]
+    return [(rng.choice(groups), rng.randrange(3), f"{no:04d}\u00e9", rng.choice(values)) for no in range(1200)]
 
 
 def plain_running(rows, combine):

@@ -18,7 +18,7 @@ from featuresweep.queries.inputs import usable_banknotes
 from featuresweep.session import concurrently
 from featuresweep.sinks.reports import reports_in
 from featuresweep.sinks.results import results_table
-from featuresweep.sinks.tables import Table
+from featuresweep.sinks.tables import Table, UpdatedTable
 from featuresweep.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -61,10 +61,18 @@ def test_concurrent_appends_all_arrive(spark, table):
     assert sorted(row.value for row in table.read().collect()) == list(range(6))
 
 
-def test_the_current_row_of_a_key_is_the_last_stored(spark, table):
-    table.append(small_table(spark, [("a", 1), ("b", 2), ("c", 3)], table.schema))
-    table.append(small_table(spark, [("a", None), ("b", 0)], table.schema))
-    assert_same_rows(table.current(["name"]).collect(), [("a", None), ("b", 0), ("c", 3)])
+@pytest.mark.parametrize(
+    ("adds_up", "expected"), [(False, [("a", None), ("b", 0), ("c", 3)]), (True, [("a", 6), ("b", 2), ("c", 3)])]
+)
+def test_changes_replace_or_add_up_across_a_restatement(spark, table, monkeypatch, adds_up, expected):
+    monkeypatch.setattr("featuresweep.sinks.tables.RESTATE_EVERY", 2)
+    updated = UpdatedTable(spark, table.path, table.schema, key=["name"], adds_up=adds_up)
+    changes = [[("a", 1), ("b", 2), ("c", 3)], [("b", 0)], [("a", 5)], [("a", None)]]
+    assert updated.current().count() == 0
+    for load in (0, 1, 2, 2, 3, 3):
+        updated.update(small_table(spark, changes[load], table.schema), load)
+    assert_same_rows(updated.current().collect(), expected)
+    assert {row.load for row in updated.changes().collect()} == {2, 3}
 
 
 def test_merging_depends_on_neither_order_nor_replays_nor_failures(spark, odd_dir, tmp_path):

@@ -11,11 +11,10 @@ from featuresweep import folders
 from featuresweep.datasets import INTRUSION
 from featuresweep.models.linear import NB
 from featuresweep.plans.classifier import Classifier
-from featuresweep.plans.run_history import RESULT_KEY
 from featuresweep.queries import classifiers_sql, streams, streams_sql
 from featuresweep.queries.inputs import in_set, usable_connections
 from featuresweep.sources.tables import read_table, stream_table
-from featuresweep.streaming.evaluation import start_areas
+from featuresweep.streaming.evaluation import start_areas, start_daily_accuracy
 from featuresweep.streaming.records import start_scoring
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -69,6 +68,24 @@ def test_a_stream_survives_stops_and_replays(spark, odd_dir, tmp_path, monkeypat
     assert_matches_sql(query(spark, arrivals.data_dir, output), odd_dir, sql)
 
 
+@pytest.mark.parametrize(
+    ("start_stream", "sql"),
+    [
+        pytest.param(start_daily_accuracy, streams_sql.DAILY_CONFUSION_COUNTS, id="accuracy"),
+        pytest.param(start_areas, streams_sql.BOTH_AREAS, id="areas"),
+    ],
+)
+def test_a_restated_table_holds_the_whole_result(spark, odd_dir, tmp_path, monkeypatch, start_stream, sql):
+    monkeypatch.setattr("featuresweep.sinks.tables.RESTATE_EVERY", 2)
+    arrivals = Arrivals(odd_dir, tmp_path / "data", "scored_rows")
+    for third in range(3):
+        arrivals.deliver(third)
+    feed = stream_table(spark, arrivals.data_dir, "scored_rows", files_per_batch=1)
+    stream, table = start_stream(feed, str(tmp_path / "out"))
+    stream.awaitTermination()
+    assert_matches_sql(table.read([2]), odd_dir, sql)
+
+
 def test_scoring_survives_a_replay(spark, odd_dir, tmp_path, monkeypatch):
     records = usable_connections(spark, odd_dir)
     classifier = Classifier.fit(in_set(records, "train_full"), INTRUSION, kinds=[NB])
@@ -93,7 +110,8 @@ def test_a_running_stream_updates_only_the_groups_that_get_new_scores(spark, odd
     arrivals = Arrivals(odd_dir, tmp_path / "data", "scored_rows")
     arrivals.deliver(0)
     settings = spark.conf.getAll
-    stream, areas = start_areas(stream_table(spark, arrivals.data_dir, "scored_rows"), str(tmp_path / "out"), "1 second")
+    feed = stream_table(spark, arrivals.data_dir, "scored_rows")
+    stream, areas = start_areas(feed, str(tmp_path / "out"), "1 second")
 
     def deliver(rows, name):
         pq.write_table(rows, tmp_path / name)
@@ -103,11 +121,11 @@ def test_a_running_stream_updates_only_the_groups_that_get_new_scores(spark, odd
 
     try:
         stream.processAllAvailable()
-        n_groups = areas.current(RESULT_KEY).count()
+        n_groups = areas.current().count()
         bayes_rows = arrivals.rows.filter([model == "nb" for model in arrivals.rows["model"].to_pylist()])
         assert deliver(bayes_rows, "new.parquet") == {"nb"}
         assert deliver(bayes_rows, "again.parquet") == set()
     finally:
         stream.stop()
-    assert areas.current(RESULT_KEY).count() == n_groups
+    assert areas.current().count() == n_groups
     assert spark.conf.getAll == settings

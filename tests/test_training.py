@@ -14,6 +14,7 @@ from featuresweep.datasets import BANKNOTE, INTRUSION
 from featuresweep.functions.expressions import small_table
 from featuresweep.models.bayes import NaiveBayes
 from featuresweep.models.linear import LOGREG, MODEL_KINDS, NB
+from featuresweep.models.newton import LogisticNewton
 from featuresweep.models.training import TrainingRequest, train_all
 from featuresweep.operators.labels import Labels, collapse_classes
 from featuresweep.plans.classifier import Classifier
@@ -51,6 +52,18 @@ def test_sums_merged_along_a_tree_give_the_same_model(spark, monkeypatch):
     assert merged.weights == pytest.approx(flat.weights, abs=1e-12)
 
 
+def test_training_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
+    [undisturbed] = train(spark, TINY, [LOGREG])
+    advance = LogisticNewton.advance
+
+    def advance_and_lose_cache(learner, means):
+        advance(learner, means)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(LogisticNewton, "advance", advance_and_lose_cache)
+    assert train(spark, TINY, [LOGREG]) == [undisturbed]
+
+
 def test_separable_classes_give_finite_weights_that_separate(spark):
     [model] = train(spark, [(0, 1, 0), (0, 2, 0.5), (1, 0, 1), (1, 0.5, 3)], [LOGREG])
     first, second = model.weights.values()
