@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featuresweep import folders
 from featuresweep.config import Config
 from featuresweep.plans.classifier import Classifier, score_delivery
 from featuresweep.plans.loading import LoadTarget
@@ -65,6 +66,8 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Fit the preparation, the selection and three models on a loaded set, and save them."""
     delivery = arguments.config.delivery(arguments.dataset)
     delivery.dataset.require_sets([arguments.set])
+    if folders.exists(spark, arguments.model):
+        raise FileExistsError(f"{arguments.model} exists already; name a new folder")
     records = _loaded(spark, delivery, arguments.loaded).read_records(arguments.set)
     Classifier.fit(records, delivery.dataset, arguments.k).save(spark, arguments.model)
 

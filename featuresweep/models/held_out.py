@@ -1,4 +1,4 @@
-"""Exact areas and accuracy of many models on held-out examples, from one scan.
+"""Exact areas and accuracy of many models on held-out examples, all in one plan.
 
 A sweep makes dozens of scores from every test example, and as rows they would cost far more than
 training. So each task scores its examples as arrays, merges equal scores, and cuts the result at

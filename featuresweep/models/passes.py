@@ -28,7 +28,7 @@ from featuresweep.scratch import cached, staged
 # The functions below that run in tasks travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 512 << 10
+BLOCK_BYTES = 1 << 20
 MIN_TASK_BYTES = 8 << 20
 MAX_TASK_BYTES = 512 << 20
 MERGE_FAN_IN = 256

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,26 @@ DEFAULT_SEED = 11
 TRAIN_SHARE = 0.6
 
 
-def _side(draw: Column, share: float) -> Column:
-    if not 0 <= share <= 1:
-        raise ValueError(f"The training share must lie between 0 and 1, not {share}")
-    return F.when(draw < share, TRAIN).otherwise(TEST)
+def _checked(share: float) -> float:
+    if not 0 < share < 1:
+        raise ValueError(f"The training share must lie strictly between 0 and 1, not {share}")
+    return share
 
 
-def split_by_key(records: DataFrame, key: str, seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> DataFrame:
-    """Add ``side`` from the MD5 of ``<seed>:<key>``, so it depends on no other row and on no layout."""
+def side_by_key(key: str, seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> Column:
+    """A record's side, which depends on no other row and on no layout.
+
+    It trains if the first 32 bits of the MD5 of ``<seed>:<key>`` are below ``share * 2**32``.
+    Hexadecimal text sorts as its number does, so the digest is compared without converting it.
+    """
+    limit = min(math.ceil(_checked(share) * 2**32), 2**32 - 1)
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
-    return records.withColumn("side", _side(draw, share))
+    return F.when(digest < f"{limit:08x}", TRAIN).otherwise(TEST)
+
+
+def split_by_key(records: DataFrame, key: str, seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> DataFrame:
+    """Add ``side`` to records that have a key."""
+    return records.withColumn("side", side_by_key(key, seed, share))
 
 
 def split_at_random(records: DataFrame, seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> DataFrame:
@@ -32,4 +43,5 @@ def split_at_random(records: DataFrame, seed: int = DEFAULT_SEED, share: float =
     Each partition is sorted first, so a retried task or a second run over the same partitions
     draws the same sides. Nothing is shuffled.
     """
-    return records.sortWithinPartitions(*map(quoted, records.columns)).withColumn("side", _side(F.rand(seed), share))
+    side = F.when(F.rand(seed) < _checked(share), TRAIN).otherwise(TEST)
+    return records.sortWithinPartitions(*map(quoted, records.columns)).withColumn("side", side)

@@ -72,6 +72,24 @@ class Experiment:
         """The training and the test set."""
         return self.train_set, self.test_set
 
+    @property
+    def splits(self) -> bool:
+        """Whether one set has to be split into both sides."""
+        return self.train_set == self.test_set
+
+    @property
+    def tags(self) -> dict[str, str | int | bool]:
+        """The columns that tell this experiment's results from those of any other in the same run."""
+        return {
+            "dataset": self.dataset.name,
+            "train_set": self.train_set,
+            "test_set": self.test_set,
+            "fit_on": str(self.fit_on),
+            "recipe": self.recipe or self.dataset.recipe,
+            "seed": self.seed,
+            "ties_by_position": self.ties_by_position,
+        }
+
 
 INTRUSION_KS = feature_counts(4, 40, 2)
 BANKNOTE_KS = feature_counts(2, 4, 1)

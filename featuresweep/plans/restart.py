@@ -31,8 +31,9 @@ def resume_sweep(
     A count is finished only when all its models are stored; of a partly stored one, just the
     missing results are added.
     """
-    if experiment.ks is None or ks_per_load < 1:
-        raise ValueError("A restartable sweep needs feature counts, and at least one per load")
+    if ks_per_load < 1:
+        raise ValueError(f"A load must hold at least one feature count, not {ks_per_load}")
+    experiment = replace(experiment, ks=experiment.ks or [len(experiment.dataset.features(records))])
     attempts = _stored_attempts(results_table(records.sparkSession, output).read(), experiment, run_id)
     attempt = max(attempts.values(), default=0) + 1
     stored = F.concat_ws(" ", "model", "k").isin([f"{kind} {k}" for kind, k in attempts])
@@ -50,12 +51,7 @@ def resume_sweep(
 
 def _stored_attempts(results: DataFrame, experiment: Experiment, run_id: int) -> dict[tuple[str, int], int]:
     """The attempt that stored each requested model and k. The request bounds its size."""
-    own = results.where(
-        (F.col("run_id") == run_id)
-        & (F.col("dataset") == experiment.dataset.name)
-        & (F.col("train_set") == experiment.train_set)
-        & (F.col("test_set") == experiment.test_set)
-        & F.col("model").isin(*experiment.models)
-        & F.col("k").isin(*experiment.ks)
-    )
+    own = results.where(F.col("model").isin(*experiment.models) & F.col("k").isin(*experiment.ks))
+    for name, value in {"run_id": run_id, **experiment.tags}.items():
+        own = own.where(F.col(name) == value)
     return {(kind, k): attempt or 1 for kind, k, attempt in own.groupBy("model", "k").max("attempt").collect()}

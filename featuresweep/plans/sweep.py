@@ -7,7 +7,8 @@ their training passes, and one plan scores and evaluates them all.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import zip_longest
@@ -15,6 +16,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from featuresweep.datasets import Dataset
 from featuresweep.functions.expressions import small_table
 from featuresweep.models.bayes import NaiveBayes
 from featuresweep.models.held_out import HeldOut, evaluate_models
@@ -22,15 +24,17 @@ from featuresweep.models.linear import MODEL_KINDS, LinearModel
 from featuresweep.models.training import TrainedModels, TrainingRequest, train_all
 from featuresweep.operators.preparation import Preparation
 from featuresweep.operators.selection import Ranking
-from featuresweep.operators.splitting import TEST, TRAIN, split_by_key
+from featuresweep.operators.splitting import TEST, TRAIN, side_by_key
 from featuresweep.plans.experiment import Experiment, FitOn
+from featuresweep.scratch import staged
 from featuresweep.session import concurrently
 
 AREAS = ("au_roc", "au_pr")
 MEASURES = (*AREAS, "accuracy")
 OUTCOME_SCHEMA = (
-    "experiment_no int, dataset string, train_set string, test_set string, recipe string, seed int, model string, "
-    "k int, n_train bigint, n_test bigint, n_steps int, au_roc double, au_pr double, accuracy double"
+    "experiment_no int, dataset string, train_set string, test_set string, "
+    "fit_on string, recipe string, seed int, ties_by_position boolean, model string, k int, "
+    "n_train bigint, n_test bigint, n_steps int, au_roc double, au_pr double, accuracy double"
 )
 
 log = logging.getLogger(__name__)
@@ -71,12 +75,10 @@ class _Trial:
 
     def outcomes(self, models: Sequence[LinearModel], measured: Sequence[Row | None]) -> Iterator[tuple]:
         """One row per cell, with nulls where there is no model or nothing was measured."""
-        experiment, dataset = self.experiment, self.experiment.dataset
-        names = (dataset.name, *experiment.sets, experiment.recipe or dataset.recipe, experiment.seed)
         sizes = (sum(self.train_totals.label_rows), self.n_test)
         for cell, model, row in zip_longest(self.cells, models, measured):
             measures = (row[name] if row else None for name in MEASURES)
-            yield (*names, *cell, *sizes, model.n_steps if model else None, *measures)
+            yield (*self.experiment.tags.values(), *cell, *sizes, model.n_steps if model else None, *measures)
 
 
 def sweep(records: DataFrame | Mapping[str, DataFrame], experiments: Sequence[Experiment]) -> DataFrame:
@@ -87,7 +89,17 @@ def sweep(records: DataFrame | Mapping[str, DataFrame], experiments: Sequence[Ex
     """
     if not experiments:
         raise ValueError("At least one experiment is needed")
-    tables = [records if isinstance(records, DataFrame) else records[each.dataset.name] for each in experiments]
+    with ExitStack() as stack:
+        tables = {}
+        for dataset in {each.dataset for each in experiments}:
+            table = records if isinstance(records, DataFrame) else records[dataset.name]
+            seeds = {each.seed for each in experiments if each.dataset == dataset and each.splits}
+            # Hashing a key costs more than reading a record, so the sides are stored for the many scans ahead.
+            tables[dataset] = stack.enter_context(staged(_with_sides(table, dataset, seeds))) if seeds else table
+        return _run([tables[each.dataset] for each in experiments], experiments)
+
+
+def _run(tables: Sequence[DataFrame], experiments: Sequence[Experiment]) -> DataFrame:
     spark = tables[0].sparkSession
     trials = concurrently(spark, *(partial(_prepare, table, each) for table, each in zip(tables, experiments)))
     trained = train_all([trial.request() for trial in trials])
@@ -100,15 +112,19 @@ def sweep(records: DataFrame | Mapping[str, DataFrame], experiments: Sequence[Ex
     return small_table(spark, rows, OUTCOME_SCHEMA)
 
 
+def _with_sides(records: DataFrame, dataset: Dataset, seeds: Iterable[int]) -> DataFrame:
+    sides = (side_by_key(dataset.key_of(records), seed).alias(str(seed)) for seed in seeds)
+    return records.withColumn("side", F.struct(*sides))
+
+
 def _sides(records: DataFrame, experiment: Experiment) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The training side, the test side, and both together."""
-    if experiment.train_set != experiment.test_set:
-        both = records.where(F.col("set_name").isin(*experiment.sets))
-        return *(records.where(F.col("set_name") == name) for name in experiment.sets), both
-    if "set_name" in records.columns:
-        records = records.where(F.col("set_name") == experiment.train_set)
-    both = split_by_key(records, experiment.dataset.key_of(records), experiment.seed)
-    return *(both.where(F.col("side") == side) for side in (TRAIN, TEST)), both
+    both = records.where(F.col("set_name").isin(*experiment.sets)) if "set_name" in records.columns else records
+    if experiment.splits:
+        side, (train, test) = F.col("side")[str(experiment.seed)], (TRAIN, TEST)
+    else:
+        side, (train, test) = F.col("set_name"), experiment.sets
+    return both.where(side == train), both.where(side == test), both
 
 
 def _prepare(records: DataFrame, experiment: Experiment) -> _Trial:

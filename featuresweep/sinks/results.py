@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from featuresweep.sinks.tables import Table
 
 RESULTS_SCHEMA = (
-    "run_id bigint, attempt int, dataset string, train_set string, test_set string, model string, k int, "
+    "run_id bigint, attempt int, dataset string, train_set string, test_set string, "
+    "fit_on string, recipe string, seed int, ties_by_position boolean, model string, k int, "
     "n_rows bigint, au_roc double, au_pr double, accuracy double"
 )
 

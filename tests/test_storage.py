@@ -1,6 +1,7 @@
 """Tables, reports and the jobs that write them: nothing is lost, doubled or seen half-written."""
 
 import glob
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -130,11 +131,18 @@ def test_a_half_written_feature_count_is_completed_without_doubling(spark, odd_d
     records, stored = usable_banknotes(spark, odd_dir), results_table(spark, str(tmp_path))
     experiment = Experiment(BANKNOTE, "banknote", "banknote", [2, 3, 4], models=[LOGREG, NB])
     earlier = [(5, 1, LOGREG, 2), (5, 1, NB, 2), (5, 1, NB, 3), (6, 4, NB, 4), (6, 4, LOGREG, 4)]
-    names = dict.fromkeys(["dataset", "train_set", "test_set"], F.lit("banknote"))
-    stored.append(small_table(spark, earlier, "run_id bigint, attempt int, model string, k int").withColumns(names))
+    tags = {name: F.lit(value) for name, value in experiment.tags.items()}
+    stored.append(small_table(spark, earlier, "run_id bigint, attempt int, model string, k int").withColumns(tags))
 
     assert resume_sweep(records, experiment, str(tmp_path), run_id=5, ks_per_load=1) == [3, 4]
     assert resume_sweep(records, experiment, str(tmp_path), run_id=5) == []
     added = [(5, 2, LOGREG, 3), (5, 2, LOGREG, 4), (5, 2, NB, 4)]
     assert_same_rows(stored.read().select("run_id", "attempt", "model", "k").collect(), earlier + added)
     assert stored.loads() == [1, 2, 3]
+
+
+def test_experiments_on_the_same_sets_resume_apart(spark, odd_dir, tmp_path):
+    records = usable_banknotes(spark, odd_dir)
+    first = Experiment(BANKNOTE, "banknote", "banknote", None, models=[NB])
+    experiments = [first, replace(first, seed=12), first]
+    assert [resume_sweep(records, each, str(tmp_path), run_id=5) for each in experiments] == [[4], [4], []]
