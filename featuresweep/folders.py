@@ -29,6 +29,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from featuresweep.functions.expressions import quoted
 from featuresweep.scratch import checkpointed
@@ -15,17 +15,26 @@ BROADCAST_BYTES = 32 << 20
 COLLECTED_ROW_BYTES = 16 << 10
 
 
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the size of a value: a fixed slot, plus its text, its numbers or its fields."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"16L + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType | MapType):
+        raise TypeError(f"Cannot measure the nested column {value}")
+    return "16L"
+
+
 def _row_bytes(table: DataFrame) -> Column:
-    """The size of a row: a fixed slot per column, plus its text and its arrays of numbers."""
-    sizes = [f"{16 * len(table.columns)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-            sizes.append(f"8L * coalesce(array_size({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            raise TypeError(f"Cannot measure the nested column {field.name!r}")
-    return F.expr(" + ".join(sizes))
+    return F.expr(" + ".join(_value_bytes(quoted(field.name), field.dataType) for field in table.schema))
+
+
+def table_bytes(table: DataFrame) -> int:
+    """The measured size of a table in memory."""
+    return table.agg(F.sum(_row_bytes(table))).first()[0] or 0
 
 
 def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
@@ -42,7 +51,7 @@ def lookup_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
     than a task's share of the facts is salted over several tasks. ``how`` is ``left``, ``inner``,
     ``semi`` or ``anti``. Both inputs can be read more than once, so checkpoint costly ones.
     """
-    if (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES:
+    if table_bytes(table) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(table), list(on), how)
 
     key_hash = F.xxhash64(*on)
