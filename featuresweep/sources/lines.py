@@ -16,9 +16,11 @@ from featuresweep.scratch import checkpointed
 # What counts as a number. Spark's own cast also takes text such as "12d", "0x1p3" or "infinity".
 _NUMBER = r"^(?: *[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *|NaN|-?Inf)\z"
 _PLAIN_NUMBER = "[-.0-9]*+"
-_PLAIN_TEXT = '[^,"]*+'
+# The CSV reader takes U+FFFF for a line end, and then misreads the next line too.
+_PLAIN_TEXT = r'[^,"\x00-\x1F\x{FFFF}]*+'
 _ANY_FIELD = '(?:"[^"]*+")*+[^,]*+'
 # A doubled quote inside quotes is a quote; a backslash is an ordinary character.
+_UNQUOTED = r"""if(raw RLIKE r'^(?:"[^"]*+")++\z', replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
 _CSV_OPTIONS = """map('mode', 'PERMISSIVE', 'escape', '"')"""
 
 
@@ -59,19 +61,16 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     numeric = {quoted(field.name): isinstance(field.dataType, DoubleType) for field in schema}
     plain = ",".join(_PLAIN_NUMBER if is_number else _PLAIN_TEXT for is_number in numeric.values())
-    checked = ", ".join(
-        f"if(field.{name} RLIKE r'{_NUMBER}', double(field.{name}), NULL) AS {name}" if is_number else f"field.{name}"
-        for name, is_number in numeric.items()
-    )
-
-    def split(text: str, number_type: str) -> str:
-        columns = ", ".join(f"{name} {number_type if is_number else 'string'}" for name, is_number in numeric.items())
-        return f"array(from_csv({text}, {string(columns)}, {_CSV_OPTIONS}))"
-
-    # Plain lines, nearly all of them, are converted by the CSV reader. The others are checked field by
-    # field, after losing their surplus fields: thousands of those would make the reader fail the job.
-    without_surplus = f"regexp_extract(line, r'^(?:{_ANY_FIELD},?){{{len(numeric)}}}', 0)"
-    carefully = f"transform({split(without_surplus, 'string')}, field -> struct({checked}))"
-    fields = rf"if(line RLIKE r'^{plain}\z', {split('line', 'double')}, {carefully})"
+    columns = ", ".join(f"{name} {'double' if is_number else 'string'}" for name, is_number in numeric.items())
+
+    def typed(field: str, is_number: bool) -> str:
+        return f"if({field} RLIKE r'{_NUMBER}', double({field}), NULL)" if is_number else f"nullif({field}, '')"
+
+    # Plain lines, nearly all of them, are converted by the CSV reader. The others are cut up by a pattern,
+    # which keeps no state from line to line, and are checked field by field.
+    cut = f"transform(regexp_extract_all(concat(line, ','), r'({_ANY_FIELD}),'), raw -> {_UNQUOTED})"
+    checked = (f"{typed(f'get(parts, {place})', numeric[name])} AS {name}" for place, name in enumerate(numeric))
+    carefully = f"transform(array({cut}), parts -> struct({', '.join(checked)}))"
+    fields = rf"if(line RLIKE r'^{plain}\z', array(from_csv(line, {string(columns)}, {_CSV_OPTIONS})), {carefully})"
     # A generator keeps later filters above the parser. Pushed below it, they would parse once per field.
     return lines.selectExpr("*", f"inline({fields})")

@@ -5,10 +5,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from featuresweep.cli import main
 from featuresweep.config import Config
 from featuresweep.datasets import BANKNOTE, INTRUSION
+from featuresweep.functions.expressions import small_table
 from featuresweep.plans.experiment import INTRUSION_FULL, STANDARD_SUITE
 from featuresweep.plans.loading import load_delivery
 from featuresweep.plans.suite import run_suite
@@ -82,6 +85,18 @@ def test_quoting_and_awkward_column_names(spark):
     assert {row[0]: row[1:] for row in parsed.collect()} == expected
 
 
+@settings(max_examples=25, deadline=None, database=None)
+@given(st.lists(st.lists(st.characters(codec="utf-8") | st.sampled_from('\uffff\ufeff\x00\r\n",#\\')), min_size=1))
+def test_no_text_harms_another_field_or_line(spark, characters):
+    texts = ["\uffff", *map("".join, characters)]
+    fields = ['"' + text.replace('"', '""') + '"' if {'"', ","} & set(text) else text for text in texts]
+    lines = [line for text, field in zip(texts, fields) for line in (f"1,{field},2", text, "3,clean,4")]
+    numbered = small_table(spark, enumerate(lines), "no int, line string").coalesce(1)
+    parsed = sorted(parse_lines(numbered, descriptor_schema(["a", "b", "c"], ["b"])).collect())
+    assert [row[2:] for row in parsed[::3]] == [(1, text or None, 2) for text in texts]
+    assert {row[2:] for row in parsed[2::3]} == {(3, "clean", 4)}
+
+
 @pytest.mark.parametrize("lines", [[], ["a,continuous", "A,continuous"], ["line_id,continuous"]])
 def test_unusable_descriptors_are_refused(lines):
     with pytest.raises(ValueError):
