@@ -35,6 +35,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fixed_depth(spark: SparkSession, pattern: str) -> int:
+    """How many names the full path of ``pattern`` has before the first one with a wildcard."""
+    system, location = _locate(spark, pattern)
+    names = system.makeQualified(location).toUri().getPath().strip("/").split("/")
+    return next((depth for depth, name in enumerate(names) if set(name) & set("*?[{")), len(names))
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

@@ -20,11 +20,12 @@ from featuresweep.operators.preparation import Preparation
 from featuresweep.operators.selection import select_features
 from featuresweep.operators.summary import FeatureSummary, Summary
 from featuresweep.operators.validation import usable
-from featuresweep.plans.loading import FILE_KEY, REJECT_COLUMNS, with_reason
+from featuresweep.plans.loading import REJECT_COLUMNS, with_reason
 from featuresweep.scratch import staged
 from featuresweep.session import concurrently
 from featuresweep.sinks.tables import Table, quarantine
 from featuresweep.sources.deliveries import Delivery
+from featuresweep.sources.lines import FILE_KEY
 
 FORMAT_VERSION = 1
 

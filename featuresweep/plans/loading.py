@@ -10,17 +10,17 @@ from pyspark.sql.types import StructType
 
 from featuresweep.datasets import Dataset
 from featuresweep.operators.labels import collapse_classes
-from featuresweep.operators.sizing import lookup_join, spread
+from featuresweep.operators.sizing import spread
 from featuresweep.operators.validation import BLANK, MISSING, OUT_OF_RANGE, UNKNOWN_CLASS, rejection_reason
 from featuresweep.sinks.tables import Table, append_routed
 from featuresweep.sources.deliveries import Delivery
-from featuresweep.sources.lines import is_blank, parse_lines
+from featuresweep.sources.lines import FILE_KEY, is_blank, parse_lines
 
-FILE_KEY = ("set_name", "file_name")
 REJECT_COLUMNS = ("line_id", *FILE_KEY, "line", "reason")
 _REASONS = (BLANK, MISSING, OUT_OF_RANGE, UNKNOWN_CLASS)
 _ORIGIN = "line_id bigint, set_name string, file_name string"
 _COUNTS = ("n_lines", *(f"n_{reason}" for reason in _REASONS), "n_loaded", "n_first_class")
+ID_RANGE = ("first_line_id", "last_line_id")
 
 
 def with_reason(parsed: DataFrame, dataset: Dataset, labelled: bool = True) -> DataFrame:
@@ -42,7 +42,7 @@ class LoadTarget:
     def at(cls, spark: SparkSession, output: str, dataset: Dataset, schema: StructType) -> LoadTarget:
         """The tables for records with the fields of ``schema``."""
         fields = [*StructType.fromDDL(_ORIGIN), *(field for field in schema if field.name not in dataset.ignored)]
-        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        counts = ", ".join(f"{name} bigint" for name in (*_COUNTS, *ID_RANGE))
         return cls(
             dataset,
             Table(spark, f"{output}/records", StructType(fields), kept_apart="set_name"),
@@ -73,19 +73,18 @@ class LoadTarget:
             F.count_if(loaded),
             F.count_if(loaded & ~self.dataset.is_second_class()),
         )
-        return lines.groupBy(*FILE_KEY).agg(*(count.alias(name) for count, name in zip(counts, _COUNTS, strict=True)))
+        per_file = lines.groupBy(*FILE_KEY).agg(*counts, F.min("line_id"), F.max("line_id"))
+        return per_file.toDF(*FILE_KEY, *_COUNTS, *ID_RANGE)
 
 
 def load_delivery(spark: SparkSession, delivery: Delivery, output: str) -> LoadTarget:
     """Load the files that the ledger under ``output`` does not list yet. Loading a file again adds nothing."""
     schema = delivery.schema(spark)
     target = LoadTarget.at(spark, output, delivery.dataset, schema)
-    lines = spread(delivery.lines(spark))
-    if target.ledger.loads():
-        lines = lookup_join(lines, target.ledger.read().select(*FILE_KEY), FILE_KEY, "anti")
-        if lines.isEmpty():
-            return target
+    lines = delivery.new_lines(spark, target.ledger.read()) if target.ledger.loads() else delivery.lines(spark)
+    if lines is None:
+        return target
     # A number that an interrupted run used is skipped: its folders may hold other files than these.
     load = max(table.next_load() for table in (target.records, target.quarantine, target.ledger))
-    target.add(parse_lines(lines, schema), load)
+    target.add(parse_lines(spread(lines), schema), load)
     return target

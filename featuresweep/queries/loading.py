@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featuresweep.plans.loading import load_delivery
+from featuresweep.plans.loading import ID_RANGE, load_delivery
 from featuresweep.queries.inputs import banknote_delivery, connection_delivery
 from featuresweep.scratch import fresh_path
 
@@ -22,4 +22,4 @@ def descriptor_csv_scan_numeric(spark: SparkSession, data_dir: str) -> DataFrame
 def load_connections_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the connection lines into a clean table and a quarantine, and account for each file's lines."""
     target = load_delivery(spark, connection_delivery(data_dir), output or fresh_path(spark, "connections"))
-    return target.ledger.read().drop("n_unknown_class").withColumnRenamed("n_first_class", "n_attack")
+    return target.ledger.read().drop("n_unknown_class", *ID_RANGE).withColumnRenamed("n_first_class", "n_attack")

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featuresweep import folders
 from featuresweep.datasets import Dataset
-from featuresweep.operators.sizing import spread
+from featuresweep.functions.expressions import string
+from featuresweep.operators.sizing import lookup_join, spread
 from featuresweep.sources.descriptor import schema_from_file, schema_from_table
-from featuresweep.sources.lines import is_blank, number_lines, parse_lines, with_origin
+from featuresweep.sources.lines import FILE_KEY, id_base, identify_lines, is_blank, parse_lines, with_origin
 from featuresweep.sources.tables import as_pattern, stream_reader
 
 
@@ -32,6 +34,10 @@ class Delivery(ABC):
     def lines(self, spark: SparkSession, sets: Sequence[str] | None = None) -> DataFrame:
         """Rows of ``line_id``, ``set_name``, ``file_name`` and ``line``, of all sets or the chosen ones."""
 
+    @abstractmethod
+    def new_lines(self, spark: SparkSession, loaded: DataFrame) -> DataFrame | None:
+        """The lines of the files that the ledger ``loaded`` does not list, or ``None`` if there are none."""
+
     def require_sets(self, sets: Sequence[str]) -> None:
         """Raise ``ValueError`` unless every one of ``sets`` can be read."""
         self.dataset.require_sets(sets)
@@ -43,7 +49,7 @@ class Delivery(ABC):
 
 @dataclass(frozen=True)
 class CsvFiles(Delivery):
-    """A descriptor file, and per set a headerless CSV file, a folder or a pattern. Lines are numbered per set."""
+    """A descriptor file, and per set a headerless CSV file, a folder or a pattern."""
 
     descriptor: str
     files: Mapping[str, str]
@@ -57,28 +63,45 @@ class CsvFiles(Delivery):
             raise ValueError(f"No files are given for the sets {absent} of {self.dataset.name}")
 
     def lines(self, spark: SparkSession, sets: Sequence[str] | None = None) -> DataFrame:
-        return number_lines(self._texts(spark.read.text, sets), ["set_name"])
+        return identify_lines(self._texts(spark.read.text, sets))
+
+    def new_lines(self, spark: SparkSession, loaded: DataFrame) -> DataFrame | None:
+        """No listed file is opened: a filter on the path takes it out of the scan when that is planned."""
+        listed = self._texts(lambda path: spark.read.load(path, "binaryFile").withColumn("value", F.lit("")), None)
+        new = listed.select(*FILE_KEY).join(loaded, list(FILE_KEY), "anti")
+        wanted = [
+            f"set_name = {string(set_name)} AND file_name IN ({', '.join(map(string, paths))})"
+            for set_name, paths in new.groupBy("set_name").agg(F.collect_list("file_name")).collect()
+        ]
+        return identify_lines(self._texts(spark.read.text, None).where(" OR ".join(wanted)), loaded) if wanted else None
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of files as they arrive; no file is read twice. ``number_lines`` numbers each batch."""
+        """The lines of files as they arrive; no file is read twice. ``identify_lines`` numbers each batch."""
         return self._texts(lambda path: stream_reader(spark, files_per_batch).text(as_pattern(path)), None)
 
     def _texts(self, read: Callable[[str], DataFrame], sets: Sequence[str] | None) -> DataFrame:
         sets = sorted(set(sets or self.files))
         self.require_sets(sets)
-        texts = (with_origin(read(self.files[name])).select(F.lit(name).alias("set_name"), "*") for name in sets)
-        return reduce(DataFrame.union, texts)
+
+        def of_set(name: str) -> DataFrame:
+            text = read(self.files[name])
+            base = id_base(name, folders.fixed_depth(text.sparkSession, self.files[name]))
+            return with_origin(text, F.lit(name).alias("set_name"), base)
+
+        return reduce(DataFrame.union, map(of_set, sets))
 
 
 @dataclass(frozen=True)
 class LandedLines(Delivery):
     """Parquet tables of descriptor lines and of numbered raw lines.
 
-    The lines of a data set with a single set need no ``set_name`` column.
+    The lines of a data set with a single set need no ``set_name`` column. ``portion`` (i, n) reads only
+    the i-th of n portions of whole files, from 0, so that a huge table can be loaded step by step.
     """
 
     descriptor_table: str
     lines_table: str
+    portion: tuple[int, int] | None = None
 
     def schema(self, spark: SparkSession) -> StructType:
         return schema_from_table(spark.read.parquet(self.descriptor_table), self.dataset)
@@ -90,4 +113,10 @@ class LandedLines(Delivery):
             lines = lines.withColumn("set_name", F.lit(self.dataset.set_names[0]))
         if sets:
             lines = lines.where(F.col("set_name").isin(*sets))
-        return lines.select("line_id", "set_name", "file_name", "line")
+        if self.portion:
+            lines = lines.where(F.pmod(F.xxhash64(*FILE_KEY), self.portion[1]) == self.portion[0])
+        return lines.select("line_id", *FILE_KEY, "line")
+
+    def new_lines(self, spark: SparkSession, loaded: DataFrame) -> DataFrame | None:
+        lines = lookup_join(self.lines(spark), loaded.select(*FILE_KEY), FILE_KEY, "anti")
+        return None if lines.isEmpty() else lines

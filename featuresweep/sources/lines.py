@@ -13,6 +13,9 @@ from featuresweep.operators.running import Ordering
 from featuresweep.operators.sizing import lookup_join
 from featuresweep.scratch import checkpointed
 
+FILE_KEY = ("set_name", "file_name")
+ID_BASES = 2**63 - 2**48
+
 # What counts as a number. Spark's own cast also takes text such as "12d", "0x1p3" or "infinity".
 _NUMBER = r"^(?: *[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *|NaN|-?Inf)\z"
 _PLAIN_NUMBER = "[-.0-9]*+"
@@ -24,28 +27,66 @@ _UNQUOTED = r"""if(raw RLIKE r'^(?:"[^"]*+")++\z', replace(substr(raw, 2, length
 _CSV_OPTIONS = """map('mode', 'PERMISSIVE', 'escape', '"')"""
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def with_origin(text: DataFrame, *more: Column) -> DataFrame:
     """Give the rows of a text scan or stream, as ``line``, their ``file_name`` and the start of their split."""
-    return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS _split", "value AS line")
+    origin = "_metadata.file_path AS file_name", "_metadata.file_block_start AS _split", "value AS line"
+    return text.select(*more, *map(F.expr, origin))
 
 
-def number_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``line_id`` to the result of ``with_origin``: 1, 2, ... through each group's files in name order.
+def id_base(set_name: str, folder_depth: int) -> Column:
+    """For ``with_origin``: the number after which the ids of a file's lines start.
 
-    The numbers do not depend on how the files were split into tasks, and no line is sorted. The
-    scan is checkpointed because a row's place in its task is stable only once it is stored.
+    It is a hash of the set, the file's size and its path below the set's folder, which lies at
+    ``folder_depth``. So it depends on no other file, on no load, and not on where that folder is.
     """
-    lines = checkpointed(lines.withColumn("_row", F.monotonically_increasing_id()))
-    split = [*by, "file_name", "_split"]
+    parts = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
+    below = F.slice(parts, F.least(F.lit(folder_depth + 1), F.size(parts)), F.size(parts))
+    return F.pmod(F.xxhash64(F.lit(set_name), below, "_metadata.file_size"), F.lit(ID_BASES)).alias("_base")
+
+
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """The same scan, planned once, so that every later job reads the same rows in the same tasks."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
+def _numbered(lines: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines with their ``_number`` from 1 in each group, and the ``n_lines`` of every split.
+
+    A first scan only counts the lines of each split. No line is sorted or stored.
+    """
+    lines = _with_fixed_splits(lines.withColumn("_row", F.monotonically_increasing_id()))
+    order = [name for name in ("file_name", "_split") if name not in by]
+    split = [*by, *order]
     sizes = checkpointed(lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("_row").alias("last_row")))
-    ends = Ordering.fit(sizes, by, ["file_name", "_split"]).running_sums(sizes, {"last_id": "n_lines"})
-    shifts = ends.select(*split, F.expr("last_id - last_row AS _shift"))
-    return lookup_join(lines, shifts, split).select(F.expr("_row + _shift AS line_id"), *by, "file_name", "line")
+    ends = Ordering.fit(sizes, by, order).running_sums(sizes, {"last_number": "n_lines"})
+    shifts = ends.select(*split, F.expr("last_number - last_row AS _shift"))
+    return lookup_join(lines, shifts, split).withColumn("_number", F.expr("_row + _shift")), sizes
+
+
+def identify_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Rows of ``line_id``, ``set_name``, ``file_name`` and ``line``: a file's ``id_base`` plus the line's number.
+
+    Should the ids of two files meet, among these or with the ``first_line_id`` to ``last_line_id`` of
+    a ``loaded`` one, ``ValueError`` is raised. For unlike files the chance is files * lines / 2**63.
+    """
+    numbered, sizes = _numbered(lines, [*FILE_KEY, "_base"])
+    spans = sizes.groupBy(*FILE_KEY).agg(
+        F.expr("max(_base) + 1 AS first_line_id"), F.expr("max(_base) + sum(n_lines) AS last_line_id")
+    )
+    if loaded is not None:
+        spans = spans.union(loaded.select(*spans.columns)).distinct()
+    steps = checkpointed(spans.selectExpr("file_name", "stack(2, first_line_id, 1, last_line_id + 1, -1) AS (id, step)"))
+    n_files = Ordering.fit(steps, [], ["id", "step"]).running_sums(steps, {"n_files": "step"})
+    if clash := n_files.where("n_files > 1").first():
+        raise ValueError(f"{clash.file_name} shares line ids with another file; unless it is a copy, rename one")
+    return numbered.selectExpr("_base + _number AS line_id", *FILE_KEY, "line")
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Rows of ``line_id``, ``file_name`` and ``line`` from files, folders or patterns."""
-    return number_lines(with_origin(spark.read.text(paths)))
+    """Rows of ``line_id``, ``file_name`` and ``line``, numbered from 1 through the files in name order."""
+    numbered, _ = _numbered(with_origin(spark.read.text(paths)), [])
+    return numbered.selectExpr("_number AS line_id", "file_name", "line")
 
 
 def is_blank() -> Column:

@@ -14,7 +14,7 @@ from featuresweep.plans.classifier import Classifier
 from featuresweep.plans.loading import LoadTarget
 from featuresweep.session import concurrently
 from featuresweep.sinks.tables import Table, quarantine
-from featuresweep.sources.lines import number_lines, parse_lines
+from featuresweep.sources.lines import identify_lines, parse_lines
 from featuresweep.streaming.batches import require_own, start
 
 
@@ -23,13 +23,13 @@ def start_loading(
 ) -> tuple[StreamingQuery, LoadTarget]:
     """Parse a stream of raw lines into the records, quarantine and ledger under ``output``.
 
-    Lines that come straight from files, without a ``line_id``, are numbered within their batch and set.
+    Lines that come straight from files, without a ``line_id``, get ids that no batch boundary affects.
     """
     target = LoadTarget.at(lines.sparkSession, output, dataset, schema)
     require_own(output, target.records, target.quarantine, target.ledger)
 
     def load(batch: DataFrame, number: int) -> None:
-        numbered = batch if "line_id" in batch.columns else number_lines(batch, ["set_name"])
+        numbered = batch if "line_id" in batch.columns else identify_lines(batch, target.ledger.read())
         target.add(parse_lines(spread(numbered), schema), number)
 
     return start(lines, load, output, every), target

@@ -1,5 +1,6 @@
 """Working from real descriptor and CSV files, through the library and the command line."""
 
+import gzip
 import json
 from dataclasses import replace
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from featuresweep.cli import main
 from featuresweep.config import Config
@@ -125,8 +127,48 @@ def test_loading_takes_each_file_once(spark, example, tmp_path, as_stream):
     assert sorted(row.variance for row in target.read_records("banknote").collect()) == [1, 1, 5]
     rejects = [(3, "", "blank"), (4, "1,2,?,4,1", "missing")]
     rejects += [(5, "1,2,Inf,4,1", "out_of_range"), (6, "1,2,3,4,2", "unknown_class")]
-    assert sorted(target.read_quarantine().select("line_id", "line", "reason").collect()) == rejects
-    assert [row[2:] for row in sorted(target.ledger.read().collect())] == [(6, 1, 1, 1, 1, 2, 2), (1, 0, 0, 0, 0, 1, 0)]
+    ledger = sorted(target.ledger.read().collect())
+    line_no = F.col("line_id") - ledger[0].first_line_id + 1
+    assert sorted(target.read_quarantine().select(line_no, "line", "reason").collect()) == rejects
+    assert [row[2:-2] for row in ledger] == [(6, 1, 1, 1, 1, 2, 2), (1, 0, 0, 0, 0, 1, 0)]
+
+
+def test_line_ids_are_unique_and_depend_on_neither_loads_nor_their_order_nor_the_folder(spark, example, tmp_path):
+    dataset, descriptor = replace(BANKNOTE, set_names=("a", "b")), example["inputs"]["banknote"]["descriptor"]
+
+    def loaded(folder, loads, as_stream):
+        for name in dataset.set_names:
+            (folder / name).mkdir(parents=True)
+        delivery = CsvFiles(dataset, descriptor, {"a": f"{folder}/a", "b": f"{folder}/b/*.txt"})
+        for names in loads:
+            for name in names:
+                (folder / name).write_text("".join(f"{no},{len(name)},3,4,{no % 2}\n" for no in range(100)))
+            if as_stream:
+                stream, target = start_loading(delivery.stream(spark), dataset, delivery.schema(spark), f"{folder}/out")
+                stream.awaitTermination()
+            else:
+                target = load_delivery(spark, delivery, f"{folder}/out")
+        return sorted(target.read_records().drop("file_name").collect())
+
+    first, second, third = "a/one.txt", "b/one.txt", "a/it's 100%.txt"
+    at_once = loaded(tmp_path / "x", [[first, second, third]], as_stream=False)
+    assert len({row.line_id for row in at_once}) == len(at_once) == 300
+    assert loaded(tmp_path / "y" / "deeper", [[second], [first, third]], as_stream=False) == at_once
+    assert loaded(tmp_path / "z", [[third, second], [first]], as_stream=True) == at_once
+
+
+def test_a_second_load_opens_no_loaded_file_and_refuses_clashing_ids(spark, example, tmp_path):
+    delivery = CsvFiles(BANKNOTE, example["inputs"]["banknote"]["descriptor"], {"banknote": f"{tmp_path}/in"})
+    for name in ("in/first.txt.gz", "moved/first.txt.gz"):
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(gzip.compress(b"1,2,3,4,0\n"))
+    load_delivery(spark, delivery, f"{tmp_path}/out")
+    # Corrupted on purpose: reading this file again would fail.
+    (tmp_path / "in/first.txt.gz").write_text("not compressed")
+    (tmp_path / "in/second.txt").write_text("5,6,7,8,1\n")
+    assert load_delivery(spark, delivery, f"{tmp_path}/out").read_records().count() == 2
+    with pytest.raises(ValueError, match="shares line ids"):
+        load_delivery(spark, replace(delivery, files={"banknote": f"{tmp_path}/moved"}), f"{tmp_path}/out")
 
 
 def test_records_of_an_interrupted_load_are_not_read(spark, example, tmp_path, monkeypatch):
