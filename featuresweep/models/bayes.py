@@ -45,10 +45,7 @@ class NaiveBayes:
         if preparation.recipe != "standard":
             raise ValueError(f"Sums under recipe {preparation.recipe!r} need a scan; use NaiveBayes.fit")
         by_label, features = preparation.labels.by_label, preparation.summary.features
-        sums = {
-            name: by_label([total / feature.deviation if feature.deviation else 0.0 for total in feature.class_sums])
-            for name, feature in features.items()
-        }
+        sums = {name: by_label(feature.scaled_class_sums) for name, feature in features.items()}
         negative = frozenset(name for name, feature in features.items() if feature.low < 0 and feature.deviation)
         return cls(by_label(preparation.summary.class_rows), sums, negative)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions.expressions import as_doubles
 from featuresweep.models.linear import LOGREG, NB, SVM, LinearModel
+from featuresweep.operators.scaling import UNIT
 
 # The functions below that run in tasks travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -99,7 +100,8 @@ def _slice_edges(test: HeldOut, numbers: Sequence[int]) -> dict[int, np.ndarray]
 def _score_runs(examples: DataFrame, test: HeldOut, numbers: Sequence[int], edges: dict[int, np.ndarray]) -> DataFrame:
     """Rows of ``model_no``, ``slice``, the slice's ``points`` within one chunk, and their totals."""
     used = {name for model in test.models for name in model.weights}
-    columns = ["label", *(name for name in examples.columns if name in used)]
+    examples = examples if UNIT in examples.columns else examples.withColumn(UNIT, F.lit(1.0))
+    columns = ["label", UNIT, *(name for name in examples.columns if name in used)]
     scorers = [
         (number, [(columns.index(name), weight) for name, weight in model.weights.items()], model.intercept, kind)
         for number, model, kind in zip(numbers, test.models, test.score_kinds, strict=True)
@@ -130,16 +132,17 @@ def _cut_into_runs(scorers, edges, batches):
     for chunk in _chunks(batches):
         columns = [column.to_numpy() for column in chunk.columns]
         for number, terms, intercept, kind in scorers:
-            # Term by term, not as a matrix product, whose rounding can differ between equal rows.
-            margins = sum(columns[place] * weight for place, weight in terms) + intercept
-            points = _merge_ties(_as_score(margins, kind), columns[0], 1 - columns[0])
+            points = _merge_ties(_scores(columns, terms, intercept, kind), columns[0], 1 - columns[0])
             runs = np.split(points, np.searchsorted(points[:, 0], edges.get(number, [])))
             yield pa.RecordBatch.from_pylist([_run_row(number, no, run) for no, run in enumerate(runs) if len(run)])
 
 
-def _as_score(margins: np.ndarray, kind: str) -> np.ndarray:
-    if kind == PROBABILITY:
-        with np.errstate(over="ignore"):
+def _scores(columns: Sequence[np.ndarray], terms: Sequence[tuple], intercept: float, kind: str) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        # Term by term, not as a matrix product, whose rounding can differ between equal rows.
+        sums = sum(columns[place] * weight for place, weight in terms) * columns[1]
+        margins = np.where(np.isnan(sums), 0.0, sums) + intercept
+        if kind == PROBABILITY:
             return 1 / (1 + np.exp(-margins))
     return (margins > 0).astype(float) if kind == HARD_CLASS else margins
 

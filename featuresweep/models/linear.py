@@ -30,10 +30,13 @@ class LinearModel:
     n_steps: int | None = None
     loss: float | None = None
 
-    def margin(self) -> Column:
-        """The weighted sum, always added up in the same order, so equal examples tie exactly."""
+    def margin(self, unit: str = "1D") -> Column:
+        """The weighted sum, always added up in the same order, so equal examples tie exactly.
+
+        ``unit`` is SQL for what the features are multiples of. Terms that overflow both ways tie, at 0.
+        """
         terms = [f"{quoted(name)} * {double(weight)}" for name, weight in self.weights.items()]
-        return F.expr(" + ".join([*terms, double(self.intercept)]))
+        return F.expr(f"nanvl(({' + '.join(terms)}) * {unit}, 0D) + {double(self.intercept)}")
 
     def rebound(self, features: Sequence[str]) -> LinearModel:
         """The same weights, applied slot by slot to other features."""

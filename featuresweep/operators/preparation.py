@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from featuresweep.datasets import Dataset
 from featuresweep.functions.expressions import text_columns
 from featuresweep.operators.labels import Labels
-from featuresweep.operators.scaling import normalize_rows, scale_to_unit_deviation, scale_to_unit_range
+from featuresweep.operators.scaling import factor_out_unit, normalize_rows, scale_to_unit_deviation, scale_to_unit_range
 from featuresweep.operators.summary import FeatureSummary, Summary
 
 
@@ -73,12 +73,19 @@ class Preparation:
         """Whether the training records can teach a classifier anything."""
         return all(self.summary.class_rows)
 
-    def apply(self, records: DataFrame) -> DataFrame:
-        """Turn usable records into examples, adding ``label`` if they have a class. Other columns stay."""
+    def apply(self, records: DataFrame, with_unit: bool = False) -> DataFrame:
+        """Turn usable records into examples, adding ``label`` if they have a class. Other columns stay.
+
+        Records that are to be scored can be far larger than any that was learned from. ``with_unit``
+        gives their features in multiples of a column ``UNIT``, which margins then multiply by.
+        """
         recipe = recipe_named(self.recipe)
         examples = self.summary.dictionary.encode(records)
         if recipe.norm:
             examples = normalize_rows(examples, self.features, recipe.norm)
+        if with_unit:
+            is_unbounded = recipe.scale is scale_to_unit_deviation
+            examples = factor_out_unit(examples, self.summary.features if is_unbounded else {})
         if recipe.scale:
             examples = recipe.scale(examples, self.summary.features)
         if self.dataset.target in examples.columns:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuresweep.functions.expressions import is_finite, quoted, small_table, text_columns
+from featuresweep.functions.moments import mean, sample_deviation
 from featuresweep.operators.cells import feature_cells, feature_name
 from featuresweep.session import concurrently
 
@@ -27,8 +28,8 @@ def describe_numbers(records: DataFrame, features: Sequence[str], by: Sequence[s
         "n_not_finite": "count(value) - count(finite)",
         "n_finite": "count(finite)",
         "n_negative": "count_if(finite < 0)",
-        "mean_value": "avg(finite)",
-        "std_value": "if(count(finite) > 1 AND min(finite) = max(finite), 0D, stddev_samp(finite))",
+        "mean_value": mean("finite"),
+        "std_value": sample_deviation("finite"),
         "min_value": "min(finite)",
         "max_value": "max(finite)",
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from featuresweep.functions.expressions import double, quoted, replace_columns
 from featuresweep.operators.summary import FeatureSummary
 
 NORMS = ("l1", "linf")
+UNIT = "_unit"
 
 
 def scale_to_unit_deviation(records: DataFrame, learned: Mapping[str, FeatureSummary]) -> DataFrame:
@@ -27,6 +29,18 @@ def scale_to_unit_deviation(records: DataFrame, learned: Mapping[str, FeatureSum
     )
 
 
+def factor_out_unit(records: DataFrame, learned: Mapping[str, FeatureSummary]) -> DataFrame:
+    """Divide each record by a ``UNIT`` of its own, so that its scaled and weighted features cannot overflow.
+
+    The unit is 1 for all but huge records, and a power of two for those. A weighted sum times the unit
+    is the true sum, or an infinity of the right sign.
+    """
+    sizes = (f"abs({quoted(name)}) / {double(one.deviation)}" for name, one in learned.items() if one.deviation)
+    unit = f"if(greatest({', '.join(['0D', '0D', *sizes])}) > {double(2.0**900)}, {double(2.0**700)}, 1D)"
+    shrunk = {name: f"{quoted(name)} / {UNIT}" for name in learned}
+    return replace_columns(records.withColumn(UNIT, F.expr(unit)), shrunk)
+
+
 def scale_to_unit_range(records: DataFrame, learned: Mapping[str, FeatureSummary], clip: bool = True) -> DataFrame:
     """Map each feature's learned extremes to 0 and 1; a constant feature becomes 0.5.
 
@@ -36,7 +50,10 @@ def scale_to_unit_range(records: DataFrame, learned: Mapping[str, FeatureSummary
     def rescaled(name: str, summary: FeatureSummary) -> str:
         if summary.is_constant:
             return "0.5D"
-        share = f"({quoted(name)} - {double(summary.low)}) / {double(summary.high - summary.low)}"
+        value, low, high = quoted(name), summary.low, summary.high
+        if math.isinf(high - low):
+            value, low, high = f"{value} / 2", low / 2, high / 2
+        share = f"({value} - {double(low)}) / {double(high - low)}"
         return f"least(greatest({share}, 0D), 1D)" if clip else share
 
     return replace_columns(records, {name: rescaled(name, summary) for name, summary in learned.items()})
@@ -49,7 +66,10 @@ def normalize_rows(records: DataFrame, features: Sequence[str], norm: str) -> Da
     """
     if norm not in NORMS:
         raise ValueError(f"Unknown norm {norm!r}; choose from {list(NORMS)}")
-    sizes = [f"abs({quoted(name)})" for name in features]
-    length = " + ".join(sizes) if norm == "l1" else f"greatest(0D, {', '.join(sizes)})"
-    divided = {name: f"if(_length = 0, 0D, {quoted(name)} / _length)" for name in features}
-    return replace_columns(records.withColumn("_length", F.expr(length)), divided).drop("_length")
+    largest = f"greatest(0D, {', '.join(f'abs({quoted(name)})' for name in features)})"
+    # A huge record first shrinks by a power of two, which changes no share, so that its sum stays finite.
+    records = records.withColumn("_shrink", F.expr(f"if({largest} > {double(2.0**1000)}, {double(2.0**-24)}, 1D)"))
+    sizes = [f"abs({quoted(name)})" for name in features] if norm == "l1" else [largest]
+    length = " + ".join(f"{size} * _shrink" for size in sizes)
+    divided = {name: f"if(_length = 0, 0D, {quoted(name)} * _shrink / _length)" for name in features}
+    return replace_columns(records.withColumn("_length", F.expr(length)), divided).drop("_length", "_shrink")

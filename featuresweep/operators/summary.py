@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featuresweep.datasets import Dataset
 from featuresweep.functions.expressions import text_columns
+from featuresweep.functions.moments import SUM_UNIT, sample_deviation, sum_in_units
 from featuresweep.operators import categories
 from featuresweep.operators.categories import Dictionary, InlineDictionary, JoinedDictionary
 from featuresweep.operators.cells import feature_cells, feature_name
@@ -26,6 +27,12 @@ class FeatureSummary:
     high: float = 0.0
     deviation: float = 0.0
     class_sums: Sequence[float] = (0.0, 0.0)
+    sum_unit: float = 1.0
+
+    @property
+    def scaled_class_sums(self) -> list[float]:
+        """The per-class sums, which are kept in multiples of ``sum_unit``, once the deviation is 1."""
+        return [total / self.deviation * self.sum_unit if self.deviation else 0.0 for total in self.class_sums]
 
     @property
     def is_constant(self) -> bool:
@@ -81,16 +88,15 @@ def feature_totals(records: DataFrame, dataset: Dataset) -> DataFrame:
         F.expr("count_if(second) AS n_second"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
-        F.expr("stddev_samp(value) AS deviation"),
-        F.expr("sum(if(second, 0D, value)) AS sum_first"),
-        F.expr("sum(if(second, value, 0D)) AS sum_second"),
+        F.expr(sample_deviation("value")).alias("deviation"),
+        F.expr(sum_in_units("if(second, 0D, value)")).alias("sum_first"),
+        F.expr(sum_in_units("if(second, value, 0D)")).alias("sum_second"),
     )
     return totals.withColumn("feature", feature_name(features))
 
 
 def _summarise_numbers(row: Row) -> FeatureSummary:
-    deviation = 0.0 if row.low == row.high else row.deviation
-    return FeatureSummary(row.low, row.high, deviation, (row.sum_first, row.sum_second))
+    return FeatureSummary(row.low, row.high, row.deviation or 0.0, (row.sum_first, row.sum_second), SUM_UNIT)
 
 
 def _summarise_codes(row: Row) -> FeatureSummary:

@@ -17,6 +17,7 @@ from featuresweep.models.linear import MODEL_KINDS, SVM, LinearModel, probabilit
 from featuresweep.models.training import TrainingRequest, train_all
 from featuresweep.operators.categories import CODES_SCHEMA, read_dictionary
 from featuresweep.operators.preparation import Preparation
+from featuresweep.operators.scaling import UNIT
 from featuresweep.operators.selection import select_features
 from featuresweep.operators.summary import FeatureSummary, Summary
 from featuresweep.operators.validation import usable
@@ -58,14 +59,14 @@ class Classifier:
         Beside ``keep``, each model gives ``<kind>_margin`` and ``<kind>_class``, and all but the
         SVM give ``<kind>_probability`` of label 1.
         """
-        margins = [model.margin().alias(f"{kind}_margin") for kind, model in self.models.items()]
+        margins = [model.margin(UNIT).alias(f"{kind}_margin") for kind, model in self.models.items()]
         derived = {}
         for kind in self.models:
             margin = F.col(f"{kind}_margin")
             derived[f"{kind}_class"] = self.preparation.labels.class_of(margin > 0)
             if kind != SVM:
                 derived[f"{kind}_probability"] = probability(margin)
-        return self.preparation.apply(records).select(*keep, *margins).withColumns(derived)
+        return self.preparation.apply(records, with_unit=True).select(*keep, *margins).withColumns(derived)
 
     def classify(self, records: DataFrame, *keep: str) -> DataFrame:
         """Like ``score``, but without rows unless both classes occurred in training."""

@@ -149,7 +149,8 @@ def _prepare(records: DataFrame, experiment: Experiment) -> _Trial:
     log.info("%s against %s: %d training and %d test examples", *experiment.sets, sum(totals.label_rows), n_test)
     if for_train.labels.second_is_positive != for_test.labels.second_is_positive:
         log.warning("%s and %s give label 1 to different classes, which inverts the measures", *experiment.sets)
-    return _Trial(experiment, examples, train_ranking, totals, for_test.apply(test), test_ranking, n_test)
+    held_out = for_test.apply(test, with_unit=True)
+    return _Trial(experiment, examples, train_ranking, totals, held_out, test_ranking, n_test)
 
 
 def side_by_side(results: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -123,7 +123,7 @@ def nb_hard_and_soft_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     if preparation.saw_both_classes and n_test:
         models = [bayes.model(ranking.keep(k)) for k in INTRUSION_KS]
         scores = [HARD_CLASS] * len(models) + [MARGIN] * len(models)
-        [found] = evaluate_models([HeldOut(preparation.apply(test), n_test, models * 2, scores)])
+        [found] = evaluate_models([HeldOut(preparation.apply(test, with_unit=True), n_test, models * 2, scores)])
         hard, soft = found[: len(models)], found[len(models) :]
         rows = [(k, *(row[area] for row in pair for area in AREAS)) for k, *pair in zip(INTRUSION_KS, hard, soft)]
     schema = "k int, hard_au_roc double, hard_au_pr double, soft_au_roc double, soft_au_pr double"
