@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from featuresweep.functions.expressions import as_doubles
 from featuresweep.models.linear import LOGREG, NB, SVM, LinearModel
 from featuresweep.operators.scaling import UNIT
+from featuresweep.scratch import checkpointed
 
 # The functions below that run in tasks travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,9 +63,11 @@ def evaluate_models(tests: Sequence[HeldOut]) -> list[list[Row | None]]:
         cuts += [0.0 if kind == MARGIN else 0.5 for kind in test.score_kinds]
         if test.models and test.n_rows:
             edges = _slice_edges(test, numbers[-1])
-            runs.append(_score_runs(test.examples, test, numbers[-1], edges))
+            scored = _score_runs(test.examples, test, numbers[-1], edges)
             if edges:
-                runs.append(_counts_above(runs[-1]))
+                scored = checkpointed(scored)
+                runs.append(_counts_above(scored))
+            runs.append(scored)
 
     found = {}
     if runs:
@@ -133,8 +136,7 @@ def _cut_into_runs(scorers, edges, batches):
         columns = [column.to_numpy() for column in chunk.columns]
         for number, terms, intercept, kind in scorers:
             points = _merge_ties(_scores(columns, terms, intercept, kind), columns[0], 1 - columns[0])
-            runs = np.split(points, np.searchsorted(points[:, 0], edges.get(number, [])))
-            yield pa.RecordBatch.from_pylist([_run_row(number, no, run) for no, run in enumerate(runs) if len(run)])
+            yield _as_runs(number, points, edges.get(number, []))
 
 
 def _scores(columns: Sequence[np.ndarray], terms: Sequence[tuple], intercept: float, kind: str) -> np.ndarray:
@@ -147,9 +149,15 @@ def _scores(columns: Sequence[np.ndarray], terms: Sequence[tuple], intercept: fl
     return (margins > 0).astype(float) if kind == HARD_CLASS else margins
 
 
-def _run_row(model_no: int, slice_no: int, points: np.ndarray) -> dict:
-    _, pos, neg = points.T
-    return {"model_no": model_no, "slice": slice_no, "pos": pos.sum(), "neg": neg.sum(), "points": points.tobytes()}
+def _as_runs(model_no: int, points: np.ndarray, edges: Sequence[float]) -> pa.RecordBatch:
+    """One row per slice that has points. The rows are offsets into ``points``, so many slices cost little."""
+    bounds = np.concatenate([[0], np.searchsorted(points[:, 0], edges), [len(points)]])
+    slices = np.flatnonzero(np.diff(bounds))
+    offsets = (np.append(bounds[slices], len(points)) * 3 * points.itemsize).astype(np.int32)
+    runs = pa.Array.from_buffers(pa.binary(), len(slices), [None, pa.py_buffer(offsets), pa.py_buffer(points)])
+    pos, neg = (np.add.reduceat(counts, bounds[slices]) for counts in points.T[1:])
+    numbers = np.full(len(slices), model_no)
+    return pa.record_batch({"model_no": numbers, "slice": slices, "pos": pos, "neg": neg, "points": runs})
 
 
 def _merge_ties(scores: np.ndarray, pos: np.ndarray, neg: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from featuresweep.functions.expressions import small_table
+from featuresweep.models import held_out
 from featuresweep.models.held_out import HeldOut, evaluate_models
 from featuresweep.models.linear import LOGREG, NB, SVM, LinearModel, probability
 from featuresweep.operators.evaluation import Curves, estimate_areas
@@ -90,6 +91,20 @@ def test_held_out_models_in_many_slices_and_chunks(spark, monkeypatch, hard_case
         assert row[1:] == pytest.approx(expected[2:], abs=1e-12)
 
 
+def test_sliced_evaluation_scores_each_example_once(spark, monkeypatch, hard_cases):
+    n_scored, scores = spark.sparkContext.accumulator(0), held_out._scores
+
+    def counting(columns, *model):
+        n_scored.add(len(columns[0]))
+        return scores(columns, *model)
+
+    monkeypatch.setattr(held_out, "SLICE_SCORES", 700)
+    monkeypatch.setattr(held_out, "_scores", counting)
+    evaluate_models([HeldOut(hard_cases.where("name = 'balanced'"), 30_000, [LinearModel(SVM, {"score": 1.0})])])
+    drawn_for_edges = 30_000 / 700 * held_out.ROWS_DRAWN_PER_SLICE
+    assert 30_000 <= n_scored.value < 30_000 + 2 * drawn_for_edges
+
+
 def assert_within_bounds(estimates, exact):
     estimates, exact = sorted(map(tuple, estimates)), sorted(map(tuple, exact))
     assert [row[:-2] for row in estimates] == [row[:-2] for row in exact]
