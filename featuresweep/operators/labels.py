@@ -27,6 +27,11 @@ class Labels:
             return self.dataset.positive == self.dataset.classes[1]
         return self.class_rows[1] <= self.class_rows[0]
 
+    @property
+    def positive(self) -> str | float:
+        """The class that has label 1."""
+        return self.dataset.classes[self.second_is_positive]
+
     def by_label(self, per_class: Sequence) -> tuple:
         """Reorder a pair from class order to label order."""
         return tuple(per_class if self.second_is_positive else reversed(per_class))

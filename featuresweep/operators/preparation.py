@@ -21,6 +21,13 @@ class Recipe:
     norm: str | None
     scale: Callable[[DataFrame, Mapping[str, FeatureSummary]], DataFrame] | None
 
+    def normalized(self, records: DataFrame, dataset: Dataset) -> DataFrame:
+        """The records as scaling and selection see them. Scaling columns changes no chi-square score; this does."""
+        features = dataset.features(records)
+        if self.norm and text_columns(records, features):
+            raise ValueError(f"Normalising rows by {self.norm!r} needs numeric features only")
+        return normalize_rows(records, features, self.norm) if self.norm else records
+
 
 RECIPES = {
     "standard": Recipe(None, scale_to_unit_deviation),
@@ -51,12 +58,7 @@ class Preparation:
     def fit(cls, records: DataFrame, dataset: Dataset, recipe: str | None = None) -> Preparation:
         """Learn from usable records, in one scan. ``recipe`` defaults to that of the data set."""
         recipe = recipe or dataset.recipe
-        if norm := recipe_named(recipe).norm:
-            features = dataset.features(records)
-            if text_columns(records, features):
-                raise ValueError(f"Recipe {recipe!r} needs numeric features only")
-            records = normalize_rows(records, features, norm)
-        return cls(dataset, recipe, Summary.of(records, dataset))
+        return cls(dataset, recipe, Summary.of(recipe_named(recipe).normalized(records, dataset), dataset))
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -16,7 +16,7 @@ from featuresweep.models.bayes import NaiveBayes
 from featuresweep.models.linear import MODEL_KINDS, SVM, LinearModel, probability
 from featuresweep.models.training import TrainingRequest, train_all
 from featuresweep.operators.categories import CODES_SCHEMA, read_dictionary
-from featuresweep.operators.preparation import Preparation
+from featuresweep.operators.preparation import Preparation, recipe_named
 from featuresweep.operators.scaling import UNIT
 from featuresweep.operators.selection import select_features
 from featuresweep.operators.summary import FeatureSummary, Summary
@@ -46,7 +46,7 @@ class Classifier:
         preparation, kept = concurrently(
             records.sparkSession,
             lambda: Preparation.fit(records, dataset),
-            lambda: select_features(records, dataset, k),
+            lambda: select_features(recipe_named(dataset.recipe).normalized(records, dataset), dataset, k),
         )
         examples = preparation.apply(records)
         [trained] = train_all([TrainingRequest(examples, NaiveBayes.of_training(preparation, examples), [kept], kinds)])

@@ -8,21 +8,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from featuresweep.datasets import Dataset
 from featuresweep.functions.expressions import small_table
 from featuresweep.models.bayes import NaiveBayes
 from featuresweep.models.held_out import HeldOut, evaluate_models
-from featuresweep.models.linear import MODEL_KINDS, LinearModel
+from featuresweep.models.linear import MODEL_KINDS, NB, LinearModel
 from featuresweep.models.training import TrainedModels, TrainingRequest, train_all
-from featuresweep.operators.preparation import Preparation
+from featuresweep.operators.preparation import Preparation, recipe_named
 from featuresweep.operators.selection import Ranking
 from featuresweep.operators.splitting import TEST, TRAIN, side_by_key
 from featuresweep.plans.experiment import Experiment, FitOn
@@ -34,15 +33,20 @@ MEASURES = (*AREAS, "accuracy")
 OUTCOME_SCHEMA = (
     "experiment_no int, dataset string, train_set string, test_set string, "
     "fit_on string, recipe string, seed int, ties_by_position boolean, model string, k int, "
+    "train_positive string, test_positive string, "
     "n_train bigint, n_test bigint, n_steps int, au_roc double, au_pr double, accuracy double"
 )
 
+Outcome = Row(*(column.split()[0] for column in OUTCOME_SCHEMA.split(", ")))
+Cell = tuple[str, int]
+Records = DataFrame | Mapping[str, DataFrame]
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class _Trial:
-    """An experiment whose two sides are prepared and ranked."""
+class Trial:
+    """An experiment whose two sides are prepared and ranked, and which class has label 1 on each."""
 
     experiment: Experiment
     train: DataFrame
@@ -51,65 +55,124 @@ class _Trial:
     test: DataFrame
     test_ranking: Ranking
     n_test: int
+    positives: tuple[str, str]
+
+    @classmethod
+    def prepare(cls, experiment: Experiment, records: DataFrame, trains: Column, tests: Column) -> Trial:
+        """Learn preparation and ranking from the records that the experiment allows, and apply them."""
+        spark, dataset, features = records.sparkSession, experiment.dataset, experiment.dataset.features(records)
+        recipe = experiment.recipe or dataset.recipe
+        train, test, both = records.where(trains), records.where(tests), records.where(trains | tests)
+
+        def rank(side: DataFrame) -> Ranking:
+            if experiment.ks is None:
+                return Ranking(features, features)
+            return Ranking.fit(recipe_named(recipe).normalized(side, dataset), dataset, experiment.ties_by_position)
+
+        def learn_from(side: DataFrame) -> list:
+            return concurrently(spark, lambda: Preparation.fit(side, dataset, recipe), lambda: rank(side))
+
+        sources = {FitOn.TRAINING: [train], FitOn.EACH_SIDE: [train, test], FitOn.BOTH_SIDES: [both]}[experiment.fit_on]
+        n_test, *learned = concurrently(spark, test.count, *(partial(learn_from, side) for side in sources))
+        (for_train, train_ranking), (for_test, test_ranking) = learned[0], learned[-1]
+        examples, held_out = for_train.apply(train), for_test.apply(test, with_unit=True)
+        if sources[0] is train:
+            totals = NaiveBayes.of_training(for_train, examples)
+        else:
+            totals = NaiveBayes.fit(examples, features)
+        log.info("%s against %s: %d training and %d test examples", *experiment.sets, sum(totals.label_rows), n_test)
+        positives = str(for_train.labels.positive), str(for_test.labels.positive)
+        if positives[0] != positives[1]:
+            log.warning("%s and %s give label 1 to different classes, which inverts the measures", *experiment.sets)
+        return cls(experiment, examples, train_ranking, totals, held_out, test_ranking, n_test, positives)
 
     @property
     def ks(self) -> Sequence[int]:
         """The feature counts; without selection, just the number of all features."""
         return self.experiment.ks or [len(self.train_ranking.features)]
 
+    def narrowed(self, ks: Sequence[int], models: Sequence[str] | None = None) -> Trial:
+        """The same prepared sides, for some of the feature counts and models."""
+        return replace(self, experiment=replace(self.experiment, ks=ks, models=models or self.experiment.models))
+
     def request(self) -> TrainingRequest:
-        """What to train: nothing unless both labels occur."""
+        """What needs passes over the examples: nothing unless both labels occur, and never naive Bayes."""
         subsets = [self.train_ranking.keep(k) for k in self.ks] if all(self.train_totals.label_rows) else []
-        return TrainingRequest(self.train, self.train_totals, subsets, self.experiment.models)
+        kinds = [kind for kind in self.experiment.models if kind != NB]
+        return TrainingRequest(self.train, self.train_totals, subsets, kinds)
 
     @property
-    def cells(self) -> list[tuple[str, int]]:
+    def cells(self) -> list[Cell]:
         """Every model kind and k that the experiment reports on."""
         return [(kind, k) for kind in self.experiment.models for k in self.ks]
 
-    def held_out(self, trained: TrainedModels) -> HeldOut:
-        """The model of each cell, bound to the features that the test side keeps; none if untrained."""
-        cells = self.cells if trained else []
-        models = [trained[kind, self.train_ranking.keep(k)].rebound(self.test_ranking.keep(k)) for kind, k in cells]
-        return HeldOut(self.test, self.n_test, models)
+    def models(self, trained: TrainedModels) -> dict[Cell, LinearModel]:
+        """The cells that have a model, bound to the features that the test side keeps.
+
+        None has unless both labels occur, and naive Bayes has none where a kept feature can be negative.
+        """
+        found = {}
+        for kind, k in self.cells if all(self.train_totals.label_rows) else ():
+            kept = self.train_ranking.keep(k)
+            if kind != NB or self.train_totals.negative_features.isdisjoint(kept):
+                model = self.train_totals.model(kept) if kind == NB else trained[kind, kept]
+                found[kind, k] = model.rebound(self.test_ranking.keep(k))
+        return found
 
-    def outcomes(self, models: Sequence[LinearModel], measured: Sequence[Row | None]) -> Iterator[tuple]:
+    def outcomes(self, number: int, models: Mapping[Cell, LinearModel], measured: Sequence[Row | None]) -> list[Row]:
         """One row per cell, with nulls where there is no model or nothing was measured."""
-        sizes = (sum(self.train_totals.label_rows), self.n_test)
-        for cell, model, row in zip_longest(self.cells, models, measured):
-            measures = (row[name] if row else None for name in MEASURES)
-            yield (*self.experiment.tags.values(), *cell, *sizes, model.n_steps if model else None, *measures)
+        sides = (*self.positives, sum(self.train_totals.label_rows), self.n_test)
+        by_cell, rows = dict(zip(models, measured, strict=True)), []
+        for cell in self.cells:
+            n_steps = models[cell].n_steps if cell in models else None
+            measures = (by_cell[cell][name] if by_cell.get(cell) else None for name in MEASURES)
+            rows.append(Outcome(number, *self.experiment.tags.values(), *cell, *sides, n_steps, *measures))
+        return rows
 
 
-def sweep(records: DataFrame | Mapping[str, DataFrame], experiments: Sequence[Experiment]) -> DataFrame:
+def sweep(records: Records, experiments: Sequence[Experiment]) -> DataFrame:
     """Run experiments on usable records, given as one table or by the name of their data set.
 
     Returns one row per experiment, model and k, with the columns of ``OUTCOME_SCHEMA``. The measures
-    are null where training lacks a class or nothing tests. No experiment affects another.
+    are null where training lacks a class or nothing tests, and for naive Bayes on negative features.
+    No experiment affects another.
     """
+    with prepared(records, experiments) as trials:
+        return small_table(trials[0].train.sparkSession, run_trials(trials), OUTCOME_SCHEMA)
+
+
+def records_of(records: Records, dataset: Dataset) -> DataFrame:
+    """The table of one data set."""
+    return records if isinstance(records, DataFrame) else records[dataset.name]
+
+
+@contextmanager
+def prepared(records: Records, experiments: Sequence[Experiment]) -> Iterator[list[Trial]]:
+    """The trials of ``experiments``, which can be run, whole or in parts, while the block lasts."""
     if not experiments:
         raise ValueError("At least one experiment is needed")
     with ExitStack() as stack:
         tables = {}
         for dataset in {each.dataset for each in experiments}:
-            table = records if isinstance(records, DataFrame) else records[dataset.name]
+            table = records_of(records, dataset)
             seeds = {each.seed for each in experiments if each.dataset == dataset and each.splits}
             # Hashing a key costs more than reading a record, so the sides are stored for the many scans ahead.
             tables[dataset] = stack.enter_context(staged(_with_sides(table, dataset, seeds))) if seeds else table
-        return _run([tables[each.dataset] for each in experiments], experiments)
+        preparing = (partial(Trial.prepare, each, *_sides(tables[each.dataset], each)) for each in experiments)
+        yield concurrently(table.sparkSession, *preparing)
+
+
+def run_trials(trials: Sequence[Trial]) -> list[Row]:
+    """Train and measure every cell of the trials. The rows are those of ``OUTCOME_SCHEMA``."""
+    return measure_trials(trials, train_all([trial.request() for trial in trials]))
 
 
-def _run(tables: Sequence[DataFrame], experiments: Sequence[Experiment]) -> DataFrame:
-    spark = tables[0].sparkSession
-    trials = concurrently(spark, *(partial(_prepare, table, each) for table, each in zip(tables, experiments)))
-    trained = train_all([trial.request() for trial in trials])
-    tests = [trial.held_out(models) for trial, models in zip(trials, trained)]
-    rows = [
-        (number, *outcome)
-        for number, (trial, test, measured) in enumerate(zip(trials, tests, evaluate_models(tests)), start=1)
-        for outcome in trial.outcomes(test.models, measured)
-    ]
-    return small_table(spark, rows, OUTCOME_SCHEMA)
+def measure_trials(trials: Sequence[Trial], trained: Sequence[TrainedModels]) -> list[Row]:
+    """Measure models that are trained already, all in one plan."""
+    models = [trial.models(own) for trial, own in zip(trials, trained, strict=True)]
+    tests = [HeldOut(trial.test, trial.n_test, list(own.values())) for trial, own in zip(trials, models)]
+    numbered = enumerate(zip(trials, models, evaluate_models(tests)), start=1)
+    return [row for number, (trial, own, measured) in numbered for row in trial.outcomes(number, own, measured)]
 
 
 def _with_sides(records: DataFrame, dataset: Dataset, seeds: Iterable[int]) -> DataFrame:
@@ -117,40 +180,14 @@ def _with_sides(records: DataFrame, dataset: Dataset, seeds: Iterable[int]) -> D
     return records.withColumn("side", F.struct(*sides))
 
 
-def _sides(records: DataFrame, experiment: Experiment) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The training side, the test side, and both together."""
+def _sides(records: DataFrame, experiment: Experiment) -> tuple[DataFrame, Column, Column]:
+    """The experiment's records, and the conditions for those that train and those that test."""
     both = records.where(F.col("set_name").isin(*experiment.sets)) if "set_name" in records.columns else records
     if experiment.splits:
         side, (train, test) = F.col("side")[str(experiment.seed)], (TRAIN, TEST)
     else:
         side, (train, test) = F.col("set_name"), experiment.sets
-    return both.where(side == train), both.where(side == test), both
-
-
-def _prepare(records: DataFrame, experiment: Experiment) -> _Trial:
-    """Learn preparation and ranking from the records that the experiment allows, and apply them."""
-    spark, dataset = records.sparkSession, experiment.dataset
-    features = dataset.features(records)
-    train, test, both = _sides(records, experiment)
-
-    def rank(side: DataFrame) -> Ranking:
-        if experiment.ks is None:
-            return Ranking(features, features)
-        return Ranking.fit(side, dataset, experiment.ties_by_position)
-
-    def learn_from(side: DataFrame) -> list:
-        return concurrently(spark, lambda: Preparation.fit(side, dataset, experiment.recipe), lambda: rank(side))
-
-    teachers = {FitOn.TRAINING: [train], FitOn.EACH_SIDE: [train, test], FitOn.BOTH_SIDES: [both]}[experiment.fit_on]
-    n_test, *learned = concurrently(spark, test.count, *(partial(learn_from, side) for side in teachers))
-    (for_train, train_ranking), (for_test, test_ranking) = learned[0], learned[-1]
-    examples = for_train.apply(train)
-    totals = NaiveBayes.of_training(for_train, examples) if teachers[0] is train else NaiveBayes.fit(examples, features)
-    log.info("%s against %s: %d training and %d test examples", *experiment.sets, sum(totals.label_rows), n_test)
-    if for_train.labels.second_is_positive != for_test.labels.second_is_positive:
-        log.warning("%s and %s give label 1 to different classes, which inverts the measures", *experiment.sets)
-    held_out = for_test.apply(test, with_unit=True)
-    return _Trial(experiment, examples, train_ranking, totals, held_out, test_ranking, n_test)
+    return both, side == train, side == test
 
 
 def side_by_side(results: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:

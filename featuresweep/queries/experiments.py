@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featuresweep.functions.expressions import small_table
 from featuresweep.models.linear import SVM
 from featuresweep.plans.experiment import (
     BANKNOTE_SPLIT,
@@ -19,7 +20,7 @@ from featuresweep.plans.experiment import (
 )
 from featuresweep.plans.restart import resume_sweep
 from featuresweep.plans.suite import record_outcomes, run_suite
-from featuresweep.plans.sweep import AREAS, MEASURES, side_by_side, sweep
+from featuresweep.plans.sweep import AREAS, MEASURES, OUTCOME_SCHEMA, Trial, prepared, run_trials, side_by_side, sweep
 from featuresweep.queries.inputs import (
     DEFAULT_K,
     banknote_delivery,
@@ -35,6 +36,7 @@ _FULL, _HARD, _BANKNOTE = (replace(experiment, fit_on=FitOn.TRAINING) for experi
 
 COMPARED_RECIPES = ("minmax", "l1", "linf", "l1_scaled", "linf_scaled")
 COMPARED_SEEDS = (11, 12, 13, 14, 15)
+FIT_SCOPES = {FitOn.TRAINING.value: "train", FitOn.EACH_SIDE.value: "per_split", FitOn.BOTH_SIDES.value: "all"}
 
 
 def _from_raw_lines(
@@ -105,6 +107,27 @@ def normalizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep(usable_banknotes(spark, data_dir), experiments).select("recipe", "n_steps", *AREAS)
 
 
+def normalized_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banknote sweep under each way of scaling, with the features that are selected after normalising."""
+    experiments = [replace(_BANKNOTE, recipe=recipe) for recipe in COMPARED_RECIPES]
+    with prepared(usable_banknotes(spark, data_dir), experiments) as trials:
+        outcomes = run_trials(trials)
+
+    def selected(trial: Trial, k: int) -> str | None:
+        return ",".join(trial.train_ranking.keep(k)) if all(trial.train_totals.label_rows) else None
+
+    rows = [(*row, selected(trials[row.experiment_no - 1], row.k)) for row in outcomes]
+    table = small_table(spark, rows, f"{OUTCOME_SCHEMA}, selected string")
+    return side_by_side(table, ["recipe", "k", "selected"], AREAS)
+
+
+def fit_scope_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main sweep prepared from training, from each side and from both: what leakage and inversion cost."""
+    outcomes = sweep(usable_connections(spark, data_dir), [replace(_FULL, fit_on=fit_on) for fit_on in FitOn])
+    scoped = outcomes.replace(FIT_SCOPES, subset="fit_on").withColumnRenamed("fit_on", "fit_scope")
+    return side_by_side(scoped, ["fit_scope", "k", "train_positive", "test_positive"], AREAS)
+
+
 def split_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banknote SVM sweep over five splits, to tell real differences from the luck of one split."""
     experiments = [replace(_BANKNOTE, models=[SVM], seed=seed) for seed in COMPARED_SEEDS]

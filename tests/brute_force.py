@@ -210,7 +210,8 @@ def three_models(train, test):
     if len(set(train.y)) == 2:
         found["svm"] = measures(margins(test.x, svm(train)[0]), test.y, 0)
         found["logreg"] = measures(sigmoid(margins(test.x, logistic(train))), test.y, 0.5)
-        found["nb"] = measures((bayes_log_odds(train, test.x) > 0) * 1.0, test.y, 0.5)
+        if (train.x >= 0).all():
+            found["nb"] = measures((bayes_log_odds(train, test.x) > 0) * 1.0, test.y, 0.5)
     names = ("au_roc", "au_pr", "accuracy")
     return {f"{kind}_{name}": value for kind in found for name, value in zip(names, found[kind])}
 
