@@ -15,7 +15,7 @@ from featuresweep.config import Config
 from featuresweep.plans.classifier import Classifier, score_delivery
 from featuresweep.plans.loading import LoadTarget
 from featuresweep.plans.report_import import import_reports
-from featuresweep.plans.restart import resume_sweep
+from featuresweep.plans.restart import resume_suite
 from featuresweep.plans.suite import run_suite
 from featuresweep.plans.sweep import AREAS, side_by_side
 from featuresweep.queries.catalog import QUERIES
@@ -56,10 +56,11 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the experiments on loaded records. Repeat the command to continue a run that stopped."""
-    for experiment in arguments.config.experiments:
-        records = _loaded(spark, arguments.config.delivery(experiment.dataset.name), arguments.loaded).read_records()
-        resume_sweep(records, experiment, arguments.output, arguments.run_id)
+    """Run the experiments on loaded records, with results and reports. Repeat it to continue a stopped run."""
+    config = arguments.config
+    names = {experiment.dataset.name for experiment in config.experiments}
+    records = {name: _loaded(spark, config.delivery(name), arguments.loaded).read_records() for name in names}
+    resume_suite(records, config.experiments, arguments.output, arguments.run_id)
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder; none if the folder does not exist."""
     system, location = _locate(spark, path)

@@ -1,57 +1,108 @@
-"""A sweep that can be stopped and started again. The results table is its only memory."""
+"""Experiments that can be stopped and started again. The results table and the reports are their only memory."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from featuresweep.functions.expressions import small_table
 from featuresweep.plans.experiment import Experiment
 from featuresweep.plans.suite import record_outcomes
-from featuresweep.plans.sweep import sweep
-from featuresweep.sinks.results import results_table
+from featuresweep.plans.sweep import OUTCOME_SCHEMA, Records, prepared, records_of, run_trials
+from featuresweep.sinks.reports import render_blocks, reports_in
+from featuresweep.sinks.results import RESULTS_SCHEMA, results_table
 
 log = logging.getLogger(__name__)
 
+# The values of an experiment's tags, then a model and a k.
+ResultKey = tuple
 
-def resume_sweep(
-    records: DataFrame,
-    experiment: Experiment,
+
+def resume_suite(
+    records: Records,
+    experiments: Sequence[Experiment],
     output: str,
     run_id: int,
     ks_per_load: int = 10,
     stop_after: int | None = None,
-) -> list[int]:
-    """Record what the run still lacks, and return the feature counts that were trained for it.
+) -> list[list[int]]:
+    """Record and report what the run still lacks. Returns the feature counts trained for each experiment.
+
+    Preparation and ranking are learned once per attempt. Feature counts are then trained and stored
+    ``ks_per_load`` per experiment at a time: more share their passes over the data, fewer lose less to a
+    failure. ``stop_after`` leaves the last experiment's larger counts to a later attempt. A count is
+    finished only when all its models are stored; of a partly stored one, just the missing results are added.
 
-    Feature counts are trained and stored ``ks_per_load`` at a time: more share their passes over
-    the data, fewer lose less to a failure. ``stop_after`` leaves larger counts to a later attempt.
-    A count is finished only when all its models are stored; of a partly stored one, just the
-    missing results are added.
+    Each model's report gains an experiment's block once that and all earlier experiments are finished.
+    Wherever attempts stop, the reports end up as an unbroken run leaves them.
     """
-    if ks_per_load < 1:
-        raise ValueError(f"A load must hold at least one feature count, not {ks_per_load}")
-    experiment = replace(experiment, ks=experiment.ks or [len(experiment.dataset.features(records))])
-    attempts = _stored_attempts(results_table(records.sparkSession, output).read(), experiment, run_id)
-    attempt = max(attempts.values(), default=0) + 1
-    stored = F.concat_ws(" ", "model", "k").isin([f"{kind} {k}" for kind, k in attempts])
-    pending = [
-        k
-        for k in sorted(experiment.ks)
-        if (stop_after is None or k <= stop_after) and any((kind, k) not in attempts for kind in experiment.models)
+    if ks_per_load < 1 or not experiments:
+        raise ValueError("A run needs an experiment, and a load must hold at least one feature count")
+    tables = [records_of(records, each.dataset) for each in experiments]
+    spark = tables[0].sparkSession
+    experiments = [
+        replace(each, ks=sorted(each.ks or [len(each.dataset.features(table))]))
+        for each, table in zip(experiments, tables)
     ]
+    stored = _stored_results(spark, output, run_id, experiments)
+    attempt = max((row.attempt or 1 for row in stored.values()), default=0) + 1
+    pending = [sorted({key[-1] for key in _keys(each) if key not in stored}) for each in experiments]
+    pending[-1] = [k for k in pending[-1] if stop_after is None or k <= stop_after]
     log.info("Run %d, attempt %d: feature counts still to train are %s", run_id, attempt, pending)
-    for start in range(0, len(pending), ks_per_load):
-        outcomes = sweep(records, [replace(experiment, ks=pending[start : start + ks_per_load])])
-        record_outcomes(outcomes.where(~stored), output, run_id, attempt)
+
+    if unfinished := [replace(each, ks=ks) for each, ks in zip(experiments, pending) if ks]:
+        with prepared(records, unfinished) as trials:
+            for start in range(0, max(map(len, pending)), ks_per_load):
+                parts = [trial.narrowed(ks) for trial in trials if (ks := trial.ks[start : start + ks_per_load])]
+                new = [row for key, row in _by_key(run_trials(parts), experiments[0]).items() if key not in stored]
+                recorded = record_outcomes(small_table(spark, new, OUTCOME_SCHEMA), output, run_id, attempt)
+                stored |= _by_key(recorded.collect(), experiments[0])
+    _report_finished(spark, output, run_id, experiments, stored)
     return pending
 
 
-def _stored_attempts(results: DataFrame, experiment: Experiment, run_id: int) -> dict[tuple[str, int], int]:
-    """The attempt that stored each requested model and k. The request bounds its size."""
-    own = results.where(F.col("model").isin(*experiment.models) & F.col("k").isin(*experiment.ks))
-    for name, value in {"run_id": run_id, **experiment.tags}.items():
-        own = own.where(F.col(name) == value)
-    return {(kind, k): attempt or 1 for kind, k, attempt in own.groupBy("model", "k").max("attempt").collect()}
+def resume_sweep(
+    records: DataFrame,
+    experiment: Experiment,
+    output: str,
+    run_id: int,
+    ks_per_load: int = 10,
+    stop_after: int | None = None,
+) -> list[int]:
+    """:func:`resume_suite` for a single experiment."""
+    return resume_suite(records, [experiment], output, run_id, ks_per_load, stop_after)[0]
+
+
+def _keys(experiment: Experiment) -> list[ResultKey]:
+    return [(*experiment.tags.values(), kind, k) for kind in sorted(experiment.models) for k in experiment.ks]
+
+
+def _by_key(rows: Sequence[Row], like: Experiment) -> dict[ResultKey, Row]:
+    return {tuple(row[name] for name in (*like.tags, "model", "k")): row for row in rows}
+
+
+def _stored_results(
+    spark: SparkSession, output: str, run_id: int, experiments: Sequence[Experiment]
+) -> dict[ResultKey, Row]:
+    """The stored row of each requested result. The request bounds their number."""
+    key = [*experiments[0].tags, "model", "k"]
+    own = results_table(spark, output).read().where(F.col("run_id") == run_id)
+    requested = small_table(spark, (one for each in experiments for one in _keys(each)), own.select(key).schema.toDDL())
+    return _by_key(own.join(F.broadcast(requested), key, "semi").dropDuplicates(key).collect(), experiments[0])
+
+
+def _report_finished(
+    spark: SparkSession, output: str, run_id: int, experiments: Sequence[Experiment], stored: Mapping[ResultKey, Row]
+) -> None:
+    reports = reports_in(spark, output)
+    finished = takewhile(lambda keys: all(key in stored for key in keys), map(_keys, experiments))
+    blocks = {name: keys for keys in finished if not reports.holds(name := repr((run_id, keys)))}
+    if blocks:
+        rows = [(number, *stored[key]) for number, keys in enumerate(blocks.values()) for key in keys]
+        lines = render_blocks(small_table(spark, rows, f"block int, {RESULTS_SCHEMA}"), "block")
+        reports.append(lines, "block", names=blocks)

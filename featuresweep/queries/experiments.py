@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuresweep.functions.expressions import small_table
-from featuresweep.models.linear import SVM
+from featuresweep.models.linear import MODEL_KINDS, SVM
 from featuresweep.plans.experiment import (
     BANKNOTE_SPLIT,
     INTRUSION_FULL,
@@ -18,7 +19,8 @@ from featuresweep.plans.experiment import (
     Experiment,
     FitOn,
 )
-from featuresweep.plans.restart import resume_sweep
+from featuresweep.plans.loading import load_delivery
+from featuresweep.plans.restart import resume_suite, resume_sweep
 from featuresweep.plans.suite import record_outcomes, run_suite
 from featuresweep.plans.sweep import AREAS, MEASURES, OUTCOME_SCHEMA, Trial, prepared, run_trials, side_by_side, sweep
 from featuresweep.queries.inputs import (
@@ -29,7 +31,10 @@ from featuresweep.queries.inputs import (
     usable_connections,
 )
 from featuresweep.scratch import fresh_path
+from featuresweep.session import concurrently
+from featuresweep.sinks.reports import reports_in
 from featuresweep.sinks.results import results_table
+from featuresweep.sources.deliveries import LandedLines
 
 # The standard experiments with nothing learned from their test records.
 _FULL, _HARD, _BANKNOTE = (replace(experiment, fit_on=FitOn.TRAINING) for experiment in STANDARD_SUITE)
@@ -101,6 +106,29 @@ def sweep_restart(spark: SparkSession, data_dir: str, output: str | None = None,
     return side_by_side(stored, ["k", "attempt"], AREAS)
 
 
+def load_sweep_report(spark: SparkSession, data_dir: str, output: str | None = None, run_id: int = 1) -> DataFrame:
+    """The route of a large run: load once, run the standard suite from storage across a stop, and report.
+
+    Each data set is loaded in two portions, and one is offered again. The first attempt stops after
+    k = 20 of the second experiment, the second finishes, and the third is idle. Returns the three text
+    reports as read back, side by side.
+    """
+    output = output or fresh_path(spark, "experiments")
+
+    def load(delivery: LandedLines) -> tuple[str, DataFrame]:
+        name = delivery.dataset.name
+        for portion in (0, 1, 0):
+            target = load_delivery(spark, replace(delivery, portion=(portion, 2)), f"{output}/loaded/{name}")
+        return name, target.read_records()
+
+    deliveries = connection_delivery(data_dir), banknote_delivery(data_dir)
+    records = dict(concurrently(spark, *(partial(load, delivery) for delivery in deliveries)))
+    for experiments, stop_after in ((STANDARD_SUITE[:2], 20), (STANDARD_SUITE, None), (STANDARD_SUITE, None)):
+        resume_suite(records, experiments, output, run_id, ks_per_load=20, stop_after=stop_after)
+    printed = concurrently(spark, *(partial(reports_in(spark, output).read, kind) for kind in MODEL_KINDS))
+    return side_by_side(reduce(DataFrame.union, printed), ["line_no", "line_start"], AREAS)
+
+
 def normalizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the banknote SVM under each way of scaling its features."""
     experiments = [replace(_BANKNOTE, ks=None, models=[SVM], recipe=recipe) for recipe in COMPARED_RECIPES]

@@ -9,11 +9,16 @@ A report is the model's part files in path order: ``cat reports/load=*/part=svm/
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuresweep import folders
 from featuresweep.operators.running import Ordering
 from featuresweep.sinks.loads import LoadFolder, folder_name
+from featuresweep.sources.lines import read_lines
 
 # The fixed text of the report format.
 DATASET_PREFIX = "Dataset: "
@@ -47,18 +52,46 @@ def with_line_numbers(lines: DataFrame, block: str = "run_id") -> DataFrame:
     return Ordering.fit(lines, ["model"], [block, "section", "k"]).numbered(lines, "line_no")
 
 
+def _marker(name: str) -> str:
+    return f"_block-{hashlib.sha256(name.encode()).hexdigest()}"
+
+
 class Reports(LoadFolder):
     """The reports of all models under one folder."""
 
-    def append(self, lines: DataFrame, block: str = "run_id") -> int:
-        """Add rendered lines after what the reports hold. A long report is written by many tasks."""
+    def append(self, lines: DataFrame, block: str = "run_id", names: Iterable[str] = ()) -> int:
+        """Add rendered lines after what the reports hold. A long report is written by many tasks.
+
+        The ``names`` of the blocks are published in the same step as their lines, for ``holds`` to find.
+        """
         ordered = lines.withColumn("part", folder_name(F.col("model"))).orderBy("part", block, "section", "k")
-        return self._add_load(ordered.select("part", "line").write.partitionBy("part").text, None)
+
+        def write(folder: str) -> None:
+            ordered.select("part", "line").write.partitionBy("part").text(folder)
+            for name in names:
+                folders.write_text(self.spark, f"{folder}/{_marker(name)}", name)
+
+        return self._add_load(write, None)
+
+    def holds(self, name: str) -> bool:
+        """Whether a block was appended under this name."""
+        return folders.any_match(self.spark, f"{self.path}/load=*/{_marker(name)}")
 
     def pattern(self, model: str) -> str:
         """The path pattern of the files of a plainly named model."""
         return f"{self.path}/load=*/part={model}/part-*"
 
+    def read(self, model: str) -> DataFrame:
+        """A model's report: ``line_no`` from 1, the ``line_start`` before any areas, and those as printed."""
+        is_result = f"startswith(line, '{RESULT_PREFIX}')"
+        areas = (
+            f"if({is_result}, nanvl(double(split_part(line, ' ', {place})), NULL), NULL) AS {name}"
+            for place, name in ((3, "au_roc"), (4, "au_pr"))
+        )
+        start = f"if({is_result}, substring_index(line, ' ', 2), line) AS line_start"
+        lines = read_lines(self.spark, self.pattern(model)).withColumn("model", F.lit(model))
+        return lines.selectExpr("model", "line_id AS line_no", start, *areas)
+
 
 def reports_in(spark: SparkSession, output: str) -> Reports:
     """The reports under ``<output>/reports``."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from featuresweep.datasets import BANKNOTE
 from featuresweep.functions.expressions import small_table
 from featuresweep.models.linear import LOGREG, NB
+from featuresweep.operators.selection import Ranking
 from featuresweep.plans.experiment import Experiment
 from featuresweep.plans.restart import resume_sweep
 from featuresweep.plans.run_history import merge_results
@@ -146,3 +147,18 @@ def test_experiments_on_the_same_sets_resume_apart(spark, odd_dir, tmp_path):
     first = Experiment(BANKNOTE, "banknote", "banknote", None, models=[NB])
     experiments = [first, replace(first, seed=12), first]
     assert [resume_sweep(records, each, str(tmp_path), run_id=5) for each in experiments] == [[4], [4], []]
+
+
+def test_an_attempt_fits_once_and_a_stop_before_reporting_loses_no_line(spark, odd_dir, tmp_path, monkeypatch):
+    records, output = usable_banknotes(spark, odd_dir), str(tmp_path)
+    experiment = Experiment(BANKNOTE, "banknote", "banknote", [2, 3, 4], models=[NB])
+    fits, fit = [], Ranking.fit
+    monkeypatch.setattr(Ranking, "fit", lambda *given: fits.append(given) or fit(*given))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("featuresweep.folders.write_text", lambda *_: 1 / 0)
+        resume_sweep(records, experiment, output, run_id=5, ks_per_load=1)
+    assert lines_of(reports_in(spark, output).pattern(NB)) == []
+
+    assert [resume_sweep(records, experiment, output, run_id) for run_id in (5, 5, 6)] == [[], [], [2, 3, 4]]
+    lines = lines_of(reports_in(spark, output).pattern(NB))
+    assert len(fits) == 2 and len(set(lines)) == 5 and lines == lines[:5] * 2
