@@ -21,6 +21,15 @@ def _checked(share: float) -> float:
     return share
 
 
+def _digest(key: str, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+
+
+def fold_by_key(key: str, n_folds: int, seed: int = DEFAULT_SEED) -> Column:
+    """A record's fold, from 0: the first 32 bits of the MD5 of ``<seed>:<key>``, modulo ``n_folds``."""
+    return F.conv(F.substring(_digest(key, seed), 1, 8), 16, 10).cast("long") % n_folds
+
+
 def side_by_key(key: str, seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> Column:
     """A record's side, which depends on no other row and on no layout.
 
@@ -28,8 +37,7 @@ def side_by_key(key: str, seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE)
     Hexadecimal text sorts as its number does, so the digest is compared without converting it.
     """
     limit = min(math.ceil(_checked(share) * 2**32), 2**32 - 1)
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    return F.when(digest < f"{limit:08x}", TRAIN).otherwise(TEST)
+    return F.when(_digest(key, seed) < f"{limit:08x}", TRAIN).otherwise(TEST)
 
 
 def split_by_key(records: DataFrame, key: str, seed: int = DEFAULT_SEED, share: float = TRAIN_SHARE) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featuresweep.datasets import INTRUSION
 from featuresweep.functions.expressions import small_table
 from featuresweep.models.bayes import NaiveBayes
+from featuresweep.models.forest import Forest
 from featuresweep.models.held_out import HARD_CLASS, MARGIN, HeldOut, evaluate_models
 from featuresweep.models.linear import LOGREG, NB, SVM
 from featuresweep.models.newton import fit_converged_svm
@@ -130,6 +131,19 @@ def nb_hard_and_soft_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def random_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest's probability of label 1 for training and test records; none unless both classes train."""
+    records = in_set(usable_connections(spark, data_dir), TRAIN_SET, TEST_SET)
+    training = in_set(records, TRAIN_SET)
+    preparation, ranking = concurrently(
+        spark, lambda: Preparation.fit(training, INTRUSION), lambda: Ranking.fit(training, INTRUSION)
+    )
+    if not preparation.saw_both_classes:
+        return small_table(spark, [], "conn_id bigint, set_name string, label double, score double")
+    forest = Forest.fit(preparation.apply(training), ranking.keep(DEFAULT_K))
+    return forest.score(preparation.apply(records), "conn_id", "set_name", "label")
+
+
 def detection_by_attack_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored class in the test set, how many records the SVM and naive Bayes flag as an attack.
 

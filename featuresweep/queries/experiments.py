@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions.expressions import small_table
 from featuresweep.models.linear import MODEL_KINDS, SVM
+from featuresweep.plans.cross_validation import CHOICE_MEASURES, choose_by_cross_validation
 from featuresweep.plans.experiment import (
     BANKNOTE_SPLIT,
     INTRUSION_FULL,
@@ -156,6 +157,11 @@ def fit_scope_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side(scoped, ["fit_scope", "k", "train_positive", "test_positive"], AREAS)
 
 
+def cross_validated_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's feature count as three folds of the training set choose it, and its test areas."""
+    return side_by_side(choose_by_cross_validation(usable_connections(spark, data_dir), _FULL), ["k"], CHOICE_MEASURES)
+
+
 def split_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banknote SVM sweep over five splits, to tell real differences from the luck of one split."""
     experiments = [replace(_BANKNOTE, models=[SVM], seed=seed) for seed in COMPARED_SEEDS]
