@@ -71,12 +71,18 @@ def scores_from_counts(counts: DataFrame, features: Sequence[str], by: Sequence[
         bands.withColumns({"total": F.sum("band_rows").over(feature), "second": F.sum("band_second").over(feature)})
         .groupBy(*keys, "total", "second")
         .agg(F.expr("sum(n_values) AS n_values"), F.expr(f"sum({within} + {between}) AS variation"))
-        .withColumn("dof", F.expr("if(second IN (0, total), 0L, n_values - 1)"))
-        .withColumn("statistic", F.expr("if(dof = 0, 0D, variation * (total / second) * (total / (total - second)))"))
     )
+    return scores_from_variation(sums, features, by)
+
+
+def scores_from_variation(sums: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Finish the test from each feature's ``n_values``, ``total`` and ``second`` rows, and ``variation``."""
+    statistic = F.expr("if(dof = 0, 0D, variation * (total / second) * (total / (total - second)))")
+    sums = sums.withColumn("dof", F.expr("if(second IN (0, total), 0L, n_values - 1)"))
+    sums = sums.withColumn("statistic", statistic)
     p_value = F.round(upper_tail(F.col("statistic"), F.col("dof")), 9).alias("p_value")
     feature_no = (F.col("position") + 1).alias("feature_no")
-    return sums.select(*by, feature_name(features), feature_no, "n_values", "statistic", "dof", p_value)
+    return sums.select(*keep, feature_name(features), feature_no, "n_values", "statistic", "dof", p_value)
 
 
 def chi_square_scores(records: DataFrame, dataset: Dataset, by: Sequence[str] = ()) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from featuresweep.datasets import DATASETS
 from featuresweep.models.linear import MODEL_KINDS
 from featuresweep.operators.sizing import lookup_join
+from featuresweep.scratch import checkpointed
 from featuresweep.session import concurrently
-from featuresweep.sinks.tables import Table, quarantine
+from featuresweep.sinks.tables import UpdatedTable, quarantine
 
 RESULT_KEY = ("run_id", "model", "k")
 _CURRENT_SCHEMA = "run_id bigint, model string, k int, written_at timestamp_ntz, au_roc double, au_pr double"
@@ -31,21 +32,36 @@ def current_results(results: DataFrame) -> DataFrame:
     return results.where(has_usable_areas()).groupBy(*RESULT_KEY).agg(latest).select(*RESULT_KEY, "latest.*")
 
 
-def merge_results(arrivals: DataFrame, output: str) -> DataFrame:
+def merge_results(arrivals: DataFrame, output: str, n_buckets: int = 16) -> DataFrame:
     """Merge newly delivered results into ``<output>/current_results`` and return the table.
 
-    Each merge writes a new snapshot beside the last, which stays readable if the merge stops. The
-    outcome does not depend on the order of deliveries or on replays. Run one merge at a time.
+    Only the buckets of the delivered runs are read, and only results that replace or add one are written,
+    whole or not at all. The outcome does not depend on the order of deliveries, and a replay adds nothing,
+    to the quarantine either. Run one merge at a time.
     """
     spark = arrivals.sparkSession
-    table = Table(spark, f"{output}/current_results", _CURRENT_SCHEMA)
-    stored = table.newest()
-    concurrently(
-        spark,
-        lambda: table.append(current_results(stored.union(arrivals.select(*stored.columns)))),
-        lambda: quarantine(arrivals.where(~has_usable_areas()).withColumn("reason", F.lit("unusable_area")), output),
-    )
-    return table.newest()
+    table = UpdatedTable(spark, f"{output}/current_results", _CURRENT_SCHEMA, key=RESULT_KEY, n_buckets=n_buckets)
+
+    def store_changes() -> None:
+        offered = current_results(arrivals)
+        stored = table.merged(table.changes(table.buckets_of(arrivals)))
+        standing = F.struct("written_at", "au_roc", "au_pr")
+        compared = offered.join(stored.select(*RESULT_KEY, standing.alias("stored")), list(RESULT_KEY), "left")
+        changes = checkpointed(compared.where(F.col("stored").isNull() | (standing > F.col("stored"))).drop("stored"))
+        if not changes.isEmpty():
+            table.update(changes, table.next_load())
+
+    def set_aside() -> None:
+        rejects = arrivals.where(~has_usable_areas()).withColumn("reason", F.lit("unusable_area"))
+        quarantine(rejects, output, load=_delivery_number(arrivals))
+
+    concurrently(spark, store_changes, set_aside)
+    return table.current()
+
+
+def _delivery_number(arrivals: DataFrame) -> int:
+    """A number that depends on a delivery's rows alone, in whatever order, and so recognises a replay."""
+    return int(arrivals.agg(F.sum(F.xxhash64("*").cast("decimal(20, 0)"))).first()[0] or 0) % 10**18
 
 
 def best_and_worst_counts(results: DataFrame) -> DataFrame:

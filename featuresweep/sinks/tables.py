@@ -1,19 +1,22 @@
-"""Append-only Parquet tables. ``spark.read.parquet(path)`` reads one without this library."""
+"""Append-only Parquet tables. ``spark.read.parquet(path)`` reads all loads of one without this library."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from featuresweep import folders
 from featuresweep.functions.expressions import quoted, small_table
+from featuresweep.scratch import checkpointed
 from featuresweep.sinks.loads import LoadFolder, folder_name
 
-RESTATE_EVERY = 100
+RESTATE_EVERY = 32
+_PIECES_FILE = "_pieces.json"
 
 
 @dataclass(frozen=True)
@@ -33,23 +36,11 @@ class Table(LoadFolder):
 
         Giving the same ``load`` number again adds nothing, which makes a retry safe.
         """
-        present = set(rows.columns)
-        rows = rows.selectExpr(
-            *(
-                quoted(field.name)
-                if field.name in present
-                else f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-                for field in self._columns()
-            )
-        ).to(self._columns().toNullable())
-        writer = rows.write
-        if self.kept_apart:
-            writer = rows.withColumn("part", folder_name(F.col(self.kept_apart))).write.partitionBy("part")
-        return self._add_load(writer.parquet, load)
+        return self._add_load(self._writer(rows).parquet, load)
 
     def read(self, loads: Sequence[int] | None = None, only: str | None = None) -> DataFrame:
         """All loads that exist now, or the given ones; ``only`` picks one value of ``kept_apart``."""
-        rows = self._scan(self.loads() if loads is None else loads)
+        rows = self._scan([self.load_path(load) for load in (self.loads() if loads is None else loads)])
         if only is not None:
             rows = rows.where(F.col("part") == folder_name(F.lit(only)))
         return rows.drop("load", "part")
@@ -61,35 +52,74 @@ class Table(LoadFolder):
     def _columns(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
-    def _scan(self, loads: Sequence[int]) -> DataFrame:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        present = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                quoted(field.name)
+                if field.name in present
+                else f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+                for field in self._columns()
+            )
+        ).to(self._columns().toNullable())
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.kept_apart:
+            return self._conformed(rows).write
+        return self._conformed(rows).withColumn("part", folder_name(F.col(self.kept_apart))).write.partitionBy("part")
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         stored = StructType([*self._columns(), StructField("load", LongType()), StructField("part", StringType())])
-        if not loads:
+        if not paths:
             return small_table(self.spark, [], stored.toDDL())
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*map(self.load_path, loads))
+        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
 
 
 @dataclass(frozen=True)
 class UpdatedTable(Table):
     """One current row per ``key``, stored as consecutive loads that hold only the keys that changed.
 
-    A change replaces a key's values or, with ``adds_up``, is added to them. Every ``RESTATE_EVERY``-th
-    load restates all keys, so that readers never need the loads before it.
+    A change replaces a key's values or, with ``adds_up``, is added to them. So a plain Parquet read
+    shows the history of changes, and ``current`` the table. Rows lie in ``n_buckets`` buckets by the
+    first column of the key, and a reader that needs some keys opens only their buckets. A bucket that
+    has ``RESTATE_EVERY`` pieces is restated as one with its next change. Each load lists the pieces
+    that count from then on.
     """
 
     key: Sequence[str] = ()
     adds_up: bool = False
+    n_buckets: int = 1
 
     def update(self, changes: DataFrame, load: int) -> None:
         """Store changes under their load number. A replay of a stored number adds nothing."""
-        if load and load % RESTATE_EVERY == 0:
-            earlier = self._scan(range(load - RESTATE_EVERY, load)).drop("part")
-            changes = self.merged(changes.withColumn("load", F.lit(load)).unionByName(earlier))
-        self.append(changes.sortWithinPartitions(self.key[0]), load)
-
-    def changes(self) -> DataFrame:
-        """The stored rows from the last restatement on, each with its ``load``."""
-        last = max(self.loads(), default=None)
-        return self._scan([] if last is None else range(last - last % RESTATE_EVERY, last + 1))
+        pieces = self._pieces()
+        if crowded := {bucket for bucket, loads in pieces.items() if len(loads) >= RESTATE_EVERY}:
+            changes = checkpointed(changes)
+            crowded &= self.buckets_of(changes)
+            changes = self.merged(changes.withColumn("load", F.lit(load)).unionByName(self.changes(crowded)))
+        rows = self._conformed(changes).withColumn("part", self._bucket())
+        # Rebalancing gives a small bucket one file, and a hot one as many as it needs.
+        rows = rows.hint("rebalance", "part") if self.n_buckets > 1 else rows
+
+        def write(folder: str) -> None:
+            rows.sortWithinPartitions("part", self.key[0]).write.partitionBy("part").parquet(folder)
+            for name in folders.children(self.spark, folder):
+                if (bucket := name.removeprefix("part=")) != name:
+                    pieces[bucket] = [load] if bucket in crowded else [*pieces.get(bucket, []), load]
+            listing = {"n_buckets": self.n_buckets, "pieces": pieces}
+            folders.write_text(self.spark, f"{folder}/{_PIECES_FILE}", json.dumps(listing))
+
+        self._add_load(write, load)
+
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        """The buckets that the keys of ``rows`` belong to."""
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def changes(self, buckets: Collection[str] | None = None) -> DataFrame:
+        """The stored rows of all or some buckets since they were last restated, each with its ``load``."""
+        wanted = {bucket: loads for bucket, loads in self._pieces().items() if buckets is None or bucket in buckets}
+        paths = [f"{self.load_path(load)}/part={bucket}" for bucket, loads in wanted.items() for load in loads]
+        return self._scan(paths).drop("part")
 
     def merged(self, changes: DataFrame) -> DataFrame:
         """The current rows of the keys in ``changes``."""
@@ -101,6 +131,18 @@ class UpdatedTable(Table):
         """The current row of every key."""
         return self.merged(self.changes())
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), self.n_buckets).cast("string")
+
+    def _pieces(self) -> dict[str, list[int]]:
+        """By bucket, the loads that hold its rows."""
+        if not (loads := self.loads()):
+            return {}
+        listing = json.loads(folders.read_text(self.spark, f"{self.load_path(loads[-1])}/{_PIECES_FILE}"))
+        if listing["n_buckets"] != self.n_buckets:
+            raise ValueError(f"{self.path} has {listing['n_buckets']} buckets, not {self.n_buckets}")
+        return listing["pieces"]
+
 
 def append_routed(rows: DataFrame, route: Column, tables: Sequence[Table], load: int) -> None:
     """Append each row to the table at the place that ``route`` gives, computing and writing it once.

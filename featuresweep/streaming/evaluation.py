@@ -45,24 +45,25 @@ def start_daily_accuracy(feed: DataFrame, output: str, every: str | None = None)
     return start(daily, table.update, output, every, "update"), table
 
 
-def start_areas(feed: DataFrame, output: str, every: str | None = None) -> tuple[StreamingQuery, UpdatedTable]:
+def start_areas(
+    feed: DataFrame, output: str, every: str | None = None, n_buckets: int = 32
+) -> tuple[StreamingQuery, UpdatedTable]:
     """Keep both exact areas per run, model and k.
 
     One new score can move every point of its curve, so a group's counts per score are kept in a
-    table rather than in one state entry. Each batch re-evaluates only the groups that it touched.
+    table rather than in one state entry. Its ``n_buckets`` buckets of runs should far outnumber the runs
+    that are active at a time. Each batch reads only the buckets, and evaluates only the groups, it touched.
     """
-    spark = feed.sparkSession
-    counts = UpdatedTable(spark, f"{output}/score_counts", _COUNTS_SCHEMA, key=(*RESULT_KEY, "score"), adds_up=True)
+    spark, key = feed.sparkSession, (*RESULT_KEY, "score")
+    counts = UpdatedTable(spark, f"{output}/score_counts", _COUNTS_SCHEMA, key=key, adds_up=True, n_buckets=n_buckets)
     areas = UpdatedTable(spark, f"{output}/areas", _AREAS_SCHEMA, key=RESULT_KEY)
     require_own(output, counts, areas)
 
     def update(scores: DataFrame, number: int) -> None:
-        counts.update(score_counts(scores, RESULT_KEY), number)
-        added = counts.read([number])
-        # The range of runs reaches the scan, which then skips the stored counts of idle runs.
-        first_run, last_run = added.agg(F.min("run_id"), F.max("run_id")).first()
-        stored = counts.changes().where(F.col("run_id").between(first_run, last_run))
-        touched = lookup_join(stored, added.select(*RESULT_KEY).distinct(), RESULT_KEY, "semi")
-        areas.update(Curves.from_counts(counts.merged(touched), RESULT_KEY, sized_by=stored).areas(), number)
+        added = checkpointed(score_counts(scores, RESULT_KEY))
+        counts.update(added, number)
+        stored = counts.changes(counts.buckets_of(added))
+        touched = checkpointed(lookup_join(stored, added.select(*RESULT_KEY).distinct(), RESULT_KEY, "semi"))
+        areas.update(Curves.from_counts(counts.merged(touched), RESULT_KEY, sized_by=touched).areas(), number)
 
     return start(_first_deliveries(feed), update, output, every), areas

@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from featuresweep.datasets import Dataset
 from featuresweep.functions.expressions import text_columns
 from featuresweep.models.bayes import PARAMETERS_SCHEMA, NaiveBayes
+from featuresweep.operators.cells import feature_cells
 from featuresweep.operators.preparation import Preparation
-from featuresweep.operators.selection import scores_from_counts, value_counts
+from featuresweep.operators.selection import scores_from_variation, value_counts
 from featuresweep.operators.summary import Summary, feature_totals
 from featuresweep.operators.validation import usable
 from featuresweep.scratch import checkpointed
@@ -21,21 +22,62 @@ from featuresweep.sinks.tables import Table
 from featuresweep.streaming.batches import require_own, start
 
 _SCORES_SCHEMA = "set_name string, feature string, statistic double, dof bigint, p_value double"
+_SUMS_SCHEMA = (
+    "set_name string, position int, n_values bigint, total bigint, second bigint, whole bigint, rest decimal(38, 18)"
+)
+
+
+def _squared_over(second: str, total: str) -> tuple[str, str]:
+    """SQL for the whole part and the rest of ``second**2 / total``, which add up and cancel without error."""
+    square, divisor = f"cast({second} AS decimal(18, 0)) * cast({second} AS decimal(18, 0))", f"greatest({total}, 1)"
+    return f"({square} div {divisor})", f"cast(double({square} % {divisor}) / {divisor} AS decimal(19, 18))"
+
+
+def _changes_of_sums(touched: DataFrame) -> DataFrame:
+    """What each touched value adds to its feature's sums, from its counts now and the rows that just came."""
+    counts = touched.groupBy("set_name", "position", "value", "category").agg(
+        F.expr("max(n_rows) AS n_rows"),
+        F.expr("max(n_second) AS n_second"),
+        F.expr("max(n_rows) - count(second) AS old_rows"),
+        F.expr("max(n_second) - count_if(second) AS old_second"),
+    )
+    parts = zip(("whole", "rest"), _squared_over("n_second", "n_rows"), _squared_over("old_second", "old_rows"))
+    return counts.selectExpr(
+        "set_name",
+        "position",
+        "bigint(old_rows = 0) AS n_values",
+        "n_rows - old_rows AS total",
+        "n_second - old_second AS second",
+        *(f"{now} - {before} AS {name}" for name, now, before in parts),
+    )
 
 
 def start_feature_scores(
     records: DataFrame, dataset: Dataset, output: str, every: str | None = None
 ) -> tuple[StreamingQuery, Table]:
-    """Publish each set's chi-square scores after every batch. The table's ``newest`` load is current."""
-    features = dataset.features(records)
+    """Publish each set's chi-square scores after every batch. The table's ``newest`` load is current.
+
+    A score follows from a few sums over a feature's values. A batch corrects those for the values that
+    it touched and reads no other, so its cost does not grow with the history of the stream.
+    """
+    features, records = dataset.features(records), usable(records, dataset)
     table = Table(records.sparkSession, f"{output}/feature_scores", _SCORES_SCHEMA)
-    require_own(output, table)
+    sums = Table(records.sparkSession, f"{output}/feature_sums", _SUMS_SCHEMA)
+    require_own(output, table, sums)
 
-    def publish(counts: DataFrame, number: int) -> None:
-        table.append(scores_from_counts(counts, features, ["set_name"]), number)
+    def publish(touched: DataFrame, number: int) -> None:
+        terms = _changes_of_sums(touched).unionByName(sums.read([number - 1] if number else []))
+        totals = (F.sum(name).alias(name) for name in terms.columns[2:])
+        sums.append(terms.groupBy("set_name", "position").agg(*totals), number)
+        whole, rest = _squared_over("second", "total")
+        variation = F.expr(f"greatest(whole - {whole} + double(rest - {rest}), 0D)")
+        current = sums.read([number]).withColumn("variation", variation)
+        table.append(scores_from_variation(current, features, ["set_name"]), number)
 
-    counts = value_counts(usable(records, dataset), dataset, ["set_name"])
-    return start(counts, publish, output, every, "complete"), table
+    # The state gives only the new counts of a value. The batch's own cells tell what they were before.
+    arrived = feature_cells(records, features, "set_name", dataset.is_second_class().alias("second"))
+    touched = value_counts(records, dataset, ["set_name"]).unionByName(arrived, allowMissingColumns=True)
+    return start(touched, publish, output, every, "update"), table
 
 
 def start_naive_bayes(

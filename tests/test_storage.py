@@ -86,7 +86,25 @@ def test_merging_depends_on_neither_order_nor_replays_nor_failures(spark, odd_di
         merge_results(failing(log), str(tmp_path))
     merged = merge_results(log.limit(0), str(tmp_path))
     assert_matches_sql(merged.drop("written_at"), odd_dir, results_sql.CURRENT_RESULTS)
-    assert spark.read.parquet(str(tmp_path / "quarantine")).drop("load").distinct().count() == 5
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 5
+
+
+def test_a_merge_writes_only_what_changes(spark, odd_dir, tmp_path):
+    log = read_table(spark, odd_dir, "run_results")
+    one = small_table(spark, merge_results(log, str(tmp_path)).select(*log.columns).take(1), log.schema.toDDL())
+    merge_results(log, str(tmp_path))
+    n_keys = merge_results(one.withColumn("written_at", F.expr("written_at + INTERVAL 1 DAY")), str(tmp_path)).count()
+    assert dict(spark.read.parquet(f"{tmp_path}/current_results").groupBy("load").count().collect()) == {1: n_keys, 2: 1}
+
+
+def test_only_a_crowded_bucket_is_restated(spark, table, monkeypatch):
+    monkeypatch.setattr("featuresweep.sinks.tables.RESTATE_EVERY", 2)
+    updated = UpdatedTable(spark, table.path, table.schema, key=["name"], adds_up=True, n_buckets=64)
+    for load, names in enumerate(["abc", "a", "a", "", "b"]):
+        updated.update(small_table(spark, [(name, 1) for name in names], table.schema), load)
+    assert_same_rows(updated.changes().collect(), [("a", 3, 2), ("b", 1, 0), ("b", 1, 4), ("c", 1, 0)])
+    with pytest.raises(ValueError, match="has 64 buckets"):
+        replace(updated, n_buckets=8).current()
 
 
 def test_a_report_of_many_files_reads_in_line_order(spark, odd_dir, tmp_path):

@@ -13,7 +13,9 @@ from featuresweep.models.linear import NB
 from featuresweep.plans.classifier import Classifier
 from featuresweep.queries import classifiers_sql, streams, streams_sql
 from featuresweep.queries.inputs import in_set, usable_connections
+from featuresweep.scratch import checkpointed
 from featuresweep.sources.tables import read_table, stream_table
+from featuresweep.streaming import learning
 from featuresweep.streaming.evaluation import start_areas, start_daily_accuracy
 from featuresweep.streaming.records import start_scoring
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -129,3 +131,34 @@ def test_a_running_stream_updates_only_the_groups_that_get_new_scores(spark, odd
         stream.stop()
     assert areas.current().count() == n_groups
     assert spark.conf.getAll == settings
+
+
+def test_a_small_batch_of_records_touches_only_its_own_values(spark, odd_dir, tmp_path, monkeypatch):
+    arrivals, output = Arrivals(odd_dir, tmp_path / "data", "connections"), str(tmp_path / "out")
+    arrivals.deliver(0)
+    streams.stream_chi2_scores(spark, arrivals.data_dir, output)
+
+    seen, changes = [], learning._changes_of_sums
+    monkeypatch.setattr(learning, "_changes_of_sums", lambda rows: seen.append(checkpointed(rows)) or changes(seen[-1]))
+    usable_connections(spark, odd_dir).limit(1).write.parquet(str(arrivals.table_folder), mode="append")
+    scores = streams.stream_chi2_scores(spark, arrivals.data_dir, output)
+    assert_matches_sql(scores, arrivals.data_dir, streams_sql.SCORES_PER_SET)
+    assert [rows.count() for rows in seen] == [2 * 41]
+
+
+def test_a_small_batch_of_scores_reads_only_the_buckets_of_its_runs(spark, sample_dir, tmp_path):
+    arrivals, output = Arrivals(sample_dir, tmp_path / "data", "scored_rows"), tmp_path / "out"
+    arrivals.deliver(0)
+    streams.stream_areas(spark, arrivals.data_dir, str(output))
+
+    runs = arrivals.rows["run_id"].to_pylist()
+    ends = {min(runs), max(runs)}
+    files = output.glob("score_counts/*/*/*.parquet")
+    idle = [file for file in files if ends.isdisjoint(pq.ParquetFile(file).read()["run_id"].to_pylist())]
+    assert idle
+    for file in idle:
+        # Corrupted on purpose: reading this bucket would fail the batch.
+        file.write_text("not Parquet")
+    pq.write_table(arrivals.rows.filter([run in ends for run in runs]), arrivals.table_folder / "ends.parquet")
+    areas = streams.stream_areas(spark, arrivals.data_dir, str(output))
+    assert_matches_sql(areas, arrivals.data_dir, streams_sql.BOTH_AREAS)
