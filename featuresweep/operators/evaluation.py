@@ -12,11 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuresweep.functions.expressions import constant
-from featuresweep.operators import running
 from featuresweep.operators.running import Ordering
-from featuresweep.operators.sizing import lookup_join
-from featuresweep.scratch import checkpointed
 
 
 def confusion_counts(scores: DataFrame, by: Sequence[str], cut: Column) -> DataFrame:
@@ -51,12 +47,9 @@ class Curves:
     ordering: Ordering
 
     @classmethod
-    def of(cls, scores: DataFrame, by: Sequence[str], largest_group: int | None = None) -> Curves:
-        """Curves of scored rows. Knowing the size of the ``largest_group`` can save measuring them."""
-        counts = score_counts(scores, by)
-        if largest_group is not None and largest_group <= running.SLICE_ROWS:
-            return cls(counts, Ordering(tuple(by), ("_depth",)))
-        return cls.from_counts(counts, by, sized_by=scores)
+    def of(cls, scores: DataFrame, by: Sequence[str]) -> Curves:
+        """Curves of scored rows."""
+        return cls.from_counts(score_counts(scores, by), by, sized_by=scores)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Sequence[str], sized_by: DataFrame) -> Curves:
@@ -121,24 +114,3 @@ class Curves:
             right = F.when(F.col("threshold") > cut, F.col("pos")).otherwise(F.col("neg"))
             measures.append((F.sum(right) / F.expr("sum(pos + neg)")).alias("accuracy"))
         return self._points(with_totals=False).groupBy(*self.by).agg(*measures)
-
-
-def estimate_areas(scores: DataFrame, by: Sequence[str], depth: int = 9) -> DataFrame:
-    """Like ``Curves.areas``, from two scans and without putting the scores in order.
-
-    A sketch finds ``2**depth - 1`` quantiles of each group's positives. Every score is then counted
-    in a cell, on an edge or between two, and the cells are treated as ties. No cell between edges
-    holds more than a share ``d`` of the positives, about ``2**-depth``. So ``au_roc`` is off by at
-    most ``d / 2``, and ``au_pr`` by ``d`` times the total rise and fall of precision: below 0.002
-    and 0.02 at the default depth, whatever the range, ties or class balance.
-    """
-    shares = constant([step / 2**depth for step in range(1, 2**depth)], "array<double>")
-    quantiles = F.array_distinct(F.percentile_approx("score", shares, 20 * 2**depth))
-    edges = checkpointed(scores.where("label = 1").groupBy(*by).agg(quantiles.alias("_edges")))
-
-    located = lookup_join(scores, edges, by).withColumn("_below", F.lit(0))
-    for step in (2**level for level in reversed(range(depth))):
-        advanced = f"_below + if(get(_edges, _below + {step - 1}) < score, {step}, 0)"
-        located = located.withColumn("_below", F.expr(advanced))
-    cells = located.withColumn("score", F.expr("2 * _below + if(get(_edges, _below) = score, 1, 0)"))
-    return Curves.of(cells, by, largest_group=2 ** (depth + 1)).areas()

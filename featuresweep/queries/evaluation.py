@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresweep.models.linear import decision_cut
-from featuresweep.operators.evaluation import confusion_counts, estimate_areas
+from featuresweep.operators.curve_sketch import estimate_areas
+from featuresweep.operators.evaluation import confusion_counts
 from featuresweep.plans.run_history import RESULT_KEY
 from featuresweep.plans.score_feed import evaluate_feed, feed_curves, usable_scores
 from featuresweep.scratch import fresh_path
@@ -43,7 +44,7 @@ def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def areas_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both areas, to within 0.002 and 0.02, without ordering the scores."""
+    """Both areas, to within 0.002 and 0.02, from small sketches of the curves."""
     return estimate_areas(usable_scores(_feed(spark, data_dir)), RESULT_KEY)
 
 

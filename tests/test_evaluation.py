@@ -13,7 +13,8 @@ from featuresweep.functions.expressions import small_table
 from featuresweep.models import held_out
 from featuresweep.models.held_out import HeldOut, evaluate_models
 from featuresweep.models.linear import LOGREG, NB, SVM, LinearModel, probability
-from featuresweep.operators.evaluation import Curves, estimate_areas
+from featuresweep.operators.curve_sketch import estimate_areas
+from featuresweep.operators.evaluation import Curves
 from featuresweep.queries import evaluation, evaluation_sql, streams_sql
 from tests import brute_force
 from tests.comparing import run_sql
@@ -112,7 +113,9 @@ def assert_within_bounds(estimates, exact):
     assert [row[-1] for row in estimates] == pytest.approx([row[-1] for row in exact], abs=0.02)
 
 
-def test_estimated_areas_of_hard_cases(spark, hard_cases):
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_estimated_areas_of_hard_cases(spark, hard_cases, monkeypatch, fan_in):
+    monkeypatch.setattr("featuresweep.operators.curve_sketch.MERGE_FAN_IN", fan_in)
     exact = Curves.of(hard_cases, ["name"]).areas()
     assert_within_bounds(estimate_areas(hard_cases, ["name"]).collect(), exact.collect())
 

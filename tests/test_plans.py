@@ -63,6 +63,11 @@ def test_scans_are_filtered_and_pruned(spark, odd_dir, capsys):
     assert "struct<conn_id:bigint,set_name:string,class:string>" in narrow
 
 
+def test_estimated_areas_take_one_scan_and_no_join_or_window(spark, odd_dir, everything_is_large, capsys):
+    plan = plan_of(evaluation.areas_approx(spark, odd_dir), capsys)
+    assert plan.count("ReadSchema") == 1 and not any(word in plan for word in ("Join", "Window", "Sort"))
+
+
 def test_filters_on_fields_do_not_repeat_the_parser(spark, odd_dir, capsys):
     scan = loading.descriptor_csv_scan(spark, odd_dir)
     filtered = scan.where("duration > 0 AND hot > 0 AND service = 'web'")
