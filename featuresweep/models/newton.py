@@ -38,11 +38,11 @@ class LogisticNewton:
         self._step = np.zeros(len(subset))
         self._objective = np.inf
         self._passes = 0
-        self._converged = False
+        self.converged = False
 
     @property
     def done(self) -> bool:
-        return self._converged or self._passes >= self.MAX_PASSES
+        return self.converged or self._passes >= self.MAX_PASSES
 
     def kernel(self) -> Kernel:
         rows, trial, target, width = self._rows, self._weights + self._step, self.TARGET, self._width
@@ -77,7 +77,7 @@ class LogisticNewton:
             self._at_optimum(gap)
 
     def _at_optimum(self, gap: float) -> None:
-        self._converged = True
+        self.converged = True
 
     def model(self) -> LinearModel:
         """The best weights seen."""
@@ -103,7 +103,7 @@ class HingeNewton(LogisticNewton):
         self._penalties[:-1] = penalty
 
     def _at_optimum(self, gap: float) -> None:
-        self._converged = bool(gap < self.MAX_GAP)
+        self.converged = bool(gap < self.MAX_GAP)
         self._width, self._objective = self._width / 3, np.inf
 
     def model(self) -> LinearModel:
@@ -116,9 +116,12 @@ def fit_converged_svm(
 ) -> LinearModel:
     """A linear SVM with an intercept, trained to near its optimum.
 
-    Fixed-step descent stops wherever its steps run out; this shows what a linear SVM can reach.
+    Fixed-step descent stops wherever its steps run out; this shows what a linear SVM can reach. If the
+    passes run out before the optimum is proven near, ``RuntimeError`` is raised.
     """
     with_one = [*features, "_one"]
     learner = HingeNewton(with_one, penalty)
     run_passes([TrainingSet(examples.withColumn("_one", F.lit(1.0)), with_one, n_rows, [learner])])
+    if not learner.converged:
+        raise RuntimeError(f"The SVM has not converged after {learner.MAX_PASSES} passes")
     return learner.model()

@@ -21,9 +21,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples():
+    """The folder with the sets of sample tables. Without it, only the tests that build their own rows run."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
     """The smallest set of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(samples, "sf0.001")
 
 
 @pytest.fixture(scope="session")

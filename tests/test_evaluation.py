@@ -18,6 +18,7 @@ from featuresweep.operators.evaluation import Curves
 from featuresweep.queries import evaluation, evaluation_sql, streams_sql
 from tests import brute_force
 from tests.comparing import run_sql
+from tests.hard_predictions import KNOWN_AREAS
 
 
 @pytest.fixture(scope="module")
@@ -48,21 +49,13 @@ def test_areas_equal_their_definitions(spark, rows):
     assert from_arrays[1:] == expected
 
 
-# Confusion counts (tp, fp, fn, tn) of hard 0/1 predictions, with the two areas that they must give.
-@pytest.mark.parametrize(
-    ("counts", "areas"),
-    [
-        ((9373, 11591, 338, 1242), (0.530987922181466, 0.44681538839256835)),
-        ((111, 4664, 2041, 5034), (0.28532801190756385, 0.09834069547533048)),
-        ((0, 0, 223, 294), (0.5, 0.43133462282398455)),
-        ((50, 0, 173, 294), (0.6121076233183856, 0.7794190353106487)),
-    ],
-)
-def test_areas_of_hard_predictions(spark, counts, areas):
+def test_areas_of_hard_predictions(spark):
     cells = [(1.0, 1.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0)]
-    rows = [cell for cell, n in zip(cells, counts) for _ in range(n)]
-    scores = small_table(spark, rows, "score double, label double")
-    assert Curves.of(scores, []).areas().first()[2:] == pytest.approx(areas, abs=1e-12)
+    rows = [(case, *cell, n) for case, (counts, _) in enumerate(KNOWN_AREAS) for cell, n in zip(cells, counts)]
+    counted = small_table(spark, rows, "matrix int, score double, label double, n int")
+    scores = counted.withColumn("n", F.explode(F.array_repeat("n", F.col("n"))))
+    found = sorted(Curves.of(scores, ["matrix"]).areas().collect())
+    assert [row[3:] for row in found] == [pytest.approx(areas, abs=1e-12) for _, areas in KNOWN_AREAS]
 
 
 def test_sliced_areas_equal_those_of_mllib(spark, monkeypatch, hard_cases):

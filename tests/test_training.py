@@ -14,7 +14,7 @@ from featuresweep.datasets import BANKNOTE, INTRUSION
 from featuresweep.functions.expressions import small_table
 from featuresweep.models.bayes import NaiveBayes
 from featuresweep.models.linear import LOGREG, MODEL_KINDS, NB
-from featuresweep.models.newton import LogisticNewton
+from featuresweep.models.newton import HingeNewton, LogisticNewton, fit_converged_svm
 from featuresweep.models.training import TrainingRequest, train_all
 from featuresweep.operators.labels import Labels, collapse_classes
 from featuresweep.plans.classifier import Classifier
@@ -70,6 +70,12 @@ def test_separable_classes_give_finite_weights_that_separate(spark):
     assert np.isfinite([first, second]).all() and 2 * first + 0.5 * second < -5 and second > 5
 
 
+def test_an_svm_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(HingeNewton, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_converged_svm(small_table(spark, TINY, "label double, a double, b double"), ["a", "b"], len(TINY))
+
+
 def test_duplicate_features_share_their_weight(spark):
     [model] = train(spark, [(1, 1, 1)] * 3 + [(0, 1, 1)], [LOGREG])
     assert list(model.weights.values()) == pytest.approx([math.log(3) / 2] * 2, abs=1e-3)
