@@ -93,7 +93,8 @@ def _stored_results(
     key = [*experiments[0].tags, "model", "k"]
     own = results_table(spark, output).read().where(F.col("run_id") == run_id)
     requested = small_table(spark, (one for each in experiments for one in _keys(each)), own.select(key).schema.toDDL())
-    return _by_key(own.join(F.broadcast(requested), key, "semi").dropDuplicates(key).collect(), experiments[0])
+    found = own.join(F.broadcast(requested), key, "semi").dropDuplicates(key)
+    return _by_key(found.select(own.columns).collect(), experiments[0])
 
 
 def _report_finished(

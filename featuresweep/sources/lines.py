@@ -76,7 +76,7 @@ def identify_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFra
     )
     if loaded is not None:
         spans = spans.union(loaded.select(*spans.columns)).distinct()
-    steps = checkpointed(spans.selectExpr("file_name", "stack(2, first_line_id, 1, last_line_id + 1, -1) AS (id, step)"))
+    steps = spans.selectExpr("file_name", "stack(2, first_line_id, 1, last_line_id + 1, -1) AS (id, step)")
     n_files = Ordering.fit(steps, [], ["id", "step"]).running_sums(steps, {"n_files": "step"})
     if clash := n_files.where("n_files > 1").first():
         raise ValueError(f"{clash.file_name} shares line ids with another file; unless it is a copy, rename one")

@@ -94,7 +94,8 @@ def test_a_merge_writes_only_what_changes(spark, odd_dir, tmp_path):
     one = small_table(spark, merge_results(log, str(tmp_path)).select(*log.columns).take(1), log.schema.toDDL())
     merge_results(log, str(tmp_path))
     n_keys = merge_results(one.withColumn("written_at", F.expr("written_at + INTERVAL 1 DAY")), str(tmp_path)).count()
-    assert dict(spark.read.parquet(f"{tmp_path}/current_results").groupBy("load").count().collect()) == {1: n_keys, 2: 1}
+    written = spark.read.parquet(f"{tmp_path}/current_results").groupBy("load").count()
+    assert dict(written.collect()) == {1: n_keys, 2: 1}
 
 
 def test_only_a_crowded_bucket_is_restated(spark, table, monkeypatch):
