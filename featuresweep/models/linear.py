@@ -20,7 +20,7 @@ MODEL_KINDS = (SVM, LOGREG, NB)
 class LinearModel:
     """Weights by feature name. A margin above 0 predicts label 1.
 
-    Iterative trainers set ``n_steps``. Hinge descent also sets ``loss``, the mean over the training
+    Iterative trainers set ``n_steps``. Hinge descent can also set ``loss``, the mean over the training
     examples without the penalty.
     """
 

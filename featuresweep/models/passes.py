@@ -10,20 +10,18 @@ from __future__ import annotations
 import logging
 import math
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from featuresweep.functions.expressions import as_doubles
-from featuresweep.scratch import cached, staged
+from featuresweep.scratch import staged
 
 # The functions below that run in tasks travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +32,6 @@ MAX_TASK_BYTES = 512 << 20
 MERGE_FAN_IN = 256
 
 _CODEC = "lz4_raw"
-_SUMS = StructType([StructField("slot", IntegerType()), StructField("sums", BinaryType())])
 
 log = logging.getLogger(__name__)
 
@@ -76,24 +73,28 @@ def run_passes(sets: Sequence[TrainingSet]) -> None:
         return
     learners = [(set_no, learner) for set_no, each in enumerate(sets) for learner in each.learners]
     packed = reduce(DataFrame.union, (_blocks(each, set_no) for set_no, each in enumerate(sets)))
-    # Stored blocks keep each pass's plan small, and a lost executor costs only a read of its share.
-    with staged(packed.repartition(_task_count(sets))) as stored, cached(stored) as blocks:
-        n_tasks = blocks.rdd.getNumPartitions()
-        n_passes = 0
-        while active := [(set_no, learner) for set_no, learner in learners if not learner.done]:
-            sums = _sum_over_blocks(blocks, n_tasks, [(set_no, learner.kernel()) for set_no, learner in active])
-            for slot, (set_no, learner) in enumerate(active):
-                learner.advance(sums[slot] / sets[set_no].n_rows)
-            n_passes += 1
-            if n_passes % 10 == 0:
-                log.info("Finished pass %d, with %d of %d learners active", n_passes, len(active), len(learners))
-
-
-def _task_count(sets: Sequence[TrainingSet]) -> int:
-    """One task per core, but none so small that starting it dominates, or too large to retry cheaply."""
+    # Stored blocks mean that a lost executor costs only a read of its share.
+    with staged(packed, _blocks_per_file(sets)) as stored:
+        # As in MLlib, the loop runs on an RDD: a DataFrame would be analysed and planned anew for every pass.
+        blocks = stored.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            n_passes = 0
+            while active := [(set_no, learner) for set_no, learner in learners if not learner.done]:
+                sums = _sum_over_blocks(blocks, [(set_no, learner.kernel()) for set_no, learner in active])
+                for (set_no, learner), own in zip(active, sums, strict=True):
+                    learner.advance(own.ravel() / sets[set_no].n_rows)
+                n_passes += 1
+                if n_passes % 10 == 0:
+                    log.info("Finished pass %d, with %d of %d learners active", n_passes, len(active), len(learners))
+        finally:
+            blocks.unpersist()
+
+
+def _blocks_per_file(sets: Sequence[TrainingSet]) -> int:
+    """A file per core, but none so small that starting its task dominates, or too large to retry cheaply."""
     size = sum(8 * each.n_rows * len(each.features) for each in sets)
     cores = sets[0].examples.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, math.ceil(size / MIN_TASK_BYTES)), math.ceil(size / MAX_TASK_BYTES))
+    return math.ceil(min(max(size / cores, MIN_TASK_BYTES), MAX_TASK_BYTES) / BLOCK_BYTES)
 
 
 def _blocks(training: TrainingSet, set_no: int) -> DataFrame:
@@ -101,16 +102,14 @@ def _blocks(training: TrainingSet, set_no: int) -> DataFrame:
     return doubles.mapInArrow(partial(_pack, set_no), "set_no long, width long, n_rows long, block binary")
 
 
-def _sum_over_blocks(blocks: DataFrame, n_tasks: int, kernels: Sequence[tuple[int, Kernel]]) -> dict[int, np.ndarray]:
-    """Apply each kernel to the blocks of its set, and add up the results by the kernel's place in the list.
+def _sum_over_blocks(blocks: RDD, kernels: Sequence[tuple[int, Kernel]]) -> list[np.ndarray]:
+    """Each kernel's sum over the blocks of its set.
 
     The sums of many tasks are merged along a tree, so that no step receives more than a few hundred.
     """
-    sums = blocks.mapInArrow(partial(_apply_kernels, kernels), _SUMS)
-    while n_tasks > MERGE_FAN_IN:
-        n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
-        sums = sums.repartition(n_tasks, F.spark_partition_id()).mapInArrow(_merge_sums, _SUMS)
-    return _add_up((slot, np.frombuffer(data)) for slot, data in sums.collect())
+    depth = math.ceil(math.log(blocks.getNumPartitions(), MERGE_FAN_IN))
+    sums = blocks.mapPartitions(partial(_apply_kernels, kernels))
+    return sums.treeReduce(_added, depth) if depth > 1 else reduce(_added, sums.collect())
 
 
 def _pack(set_no, batches):
@@ -125,31 +124,15 @@ def _pack(set_no, batches):
             yield pa.RecordBatch.from_pylist([row])
 
 
-def _apply_kernels(kernels, batches):
-    def results():
-        for set_no, width, n_rows, data in _rows(batches):
-            if wanted := [(slot, kernel) for slot, (no, kernel) in enumerate(kernels) if no == set_no]:
-                block = np.frombuffer(pa.decompress(data, 8 * width * n_rows, _CODEC)).reshape(width, n_rows)
-                yield from ((slot, kernel(block)) for slot, kernel in wanted)
+def _apply_kernels(kernels, blocks):
+    sums = [0.0] * len(kernels)
+    for set_no, width, n_rows, data in blocks:
+        if wanted := [(slot, kernel) for slot, (no, kernel) in enumerate(kernels) if no == set_no]:
+            block = np.frombuffer(pa.decompress(data, 8 * width * n_rows, _CODEC)).reshape(width, n_rows)
+            for slot, kernel in wanted:
+                sums[slot] += kernel(block)
+    yield sums
 
-    yield _as_batch(_add_up(results()))
 
-
-def _merge_sums(batches):
-    yield _as_batch(_add_up((slot, np.frombuffer(data)) for slot, data in _rows(batches)))
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterable[tuple]:
-    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
-
-
-def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    totals = {}
-    for slot, part in parts:
-        totals[slot] = totals.get(slot, 0.0) + part
-    return totals
-
-
-def _as_batch(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
-    sums = pa.array([total.tobytes() for total in totals.values()], pa.binary())
-    return pa.record_batch({"slot": pa.array(totals.keys(), pa.int32()), "sums": sums})
+def _added(some: list, others: list) -> list:
+    return [one + other for one, other in zip(some, others)]

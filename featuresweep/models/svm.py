@@ -19,7 +19,8 @@ class HingeDescent:
 
     Weights start at zero and step ``t`` has length ``1 / sqrt(t)``. Each subset stops on its own:
     after ``max_steps``, or once a step after the first moves it by less than ``TOLERANCE`` times
-    the length of its weights (or times 1, if they are shorter).
+    the length of its weights (or times 1, if they are shorter). ``with_loss`` lets each subset join
+    one more pass after its last step, which measures its final loss.
     """
 
     def __init__(
@@ -28,6 +29,7 @@ class HingeDescent:
         subsets: Sequence[Sequence[str]],
         penalty: float = PENALTY,
         max_steps: int = MAX_STEPS,
+        with_loss: bool = False,
     ):
         self._features = features
         self._penalty = penalty
@@ -35,17 +37,17 @@ class HingeDescent:
         self._kept = np.array([[name in subset for name in features] for subset in subsets])
         self._weights = np.zeros(self._kept.shape)
         self._steps = np.zeros(len(subsets), dtype=int)
-        self._losses = np.zeros(len(subsets))
+        self._with_loss = with_loss
+        self._losses: list[float | None] = [None] * len(subsets)
         self._moving = np.ones(len(subsets), dtype=bool)
-        # A subset joins one more pass after its last step, which measures its final loss.
-        self._measured = np.zeros(len(subsets), dtype=bool)
+        self._finished = np.zeros(len(subsets), dtype=bool)
 
     @property
     def done(self) -> bool:
-        return bool(self._measured.all())
+        return bool(self._finished.all())
 
     def kernel(self) -> Kernel:
-        weights = self._weights[~self._measured]
+        weights = self._weights[~self._finished]
 
         def sum_and_count_inside_margin(block):
             inside = (weights @ block < 1).astype(float)
@@ -54,13 +56,14 @@ class HingeDescent:
         return sum_and_count_inside_margin
 
     def advance(self, means: np.ndarray) -> None:
-        for subset, row in zip(np.flatnonzero(~self._measured), means.reshape(-1, len(self._features) + 1)):
+        for subset, row in zip(np.flatnonzero(~self._finished), means.reshape(-1, len(self._features) + 1)):
             pull, share_inside = row[:-1] * self._kept[subset], row[-1]
             if self._moving[subset]:
                 self._step(subset, pull)
+                self._finished[subset] = not (self._moving[subset] or self._with_loss)
             else:
-                self._losses[subset] = share_inside - self._weights[subset] @ pull
-                self._measured[subset] = True
+                self._losses[subset] = float(share_inside - self._weights[subset] @ pull)
+                self._finished[subset] = True
 
     def _step(self, subset: int, pull: np.ndarray) -> None:
         self._steps[subset] += 1
@@ -78,7 +81,7 @@ class HingeDescent:
                 SVM,
                 {name: weight for name, weight, keep in zip(self._features, weights.tolist(), kept) if keep},
                 n_steps=int(steps),
-                loss=float(loss),
+                loss=loss,
             )
             for weights, kept, steps, loss in zip(self._weights, self._kept, self._steps, self._losses)
         ]

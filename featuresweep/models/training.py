@@ -25,6 +25,7 @@ class TrainingRequest:
     totals: NaiveBayes
     subsets: Sequence[Subset]
     kinds: Sequence[str] = MODEL_KINDS
+    with_loss: bool = False
 
 
 class _Training:
@@ -35,7 +36,9 @@ class _Training:
         self._n_rows = sum(request.totals.label_rows)
         self._subsets = list(dict.fromkeys(request.subsets)) if self._n_rows else []
         self._features = [name for name in request.examples.columns if any(name in s for s in self._subsets)]
-        self._svms = [HingeDescent(self._features, self._subsets)] if SVM in request.kinds and self._subsets else []
+        self._svms = []
+        if SVM in request.kinds and self._subsets:
+            self._svms.append(HingeDescent(self._features, self._subsets, with_loss=request.with_loss))
         self._logistic = [LogisticNewton(self._features, s) for s in self._subsets if LOGREG in request.kinds]
         self._bayes = [request.totals.model(s) for s in self._subsets if NB in request.kinds]
 

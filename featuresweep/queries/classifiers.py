@@ -62,7 +62,8 @@ def svm_weights_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     subsets = {k: ranking.keep(k) for k in INTRUSION_KS}
     totals = NaiveBayes.from_preparation(preparation)
-    [trained] = train_all([TrainingRequest(preparation.apply(training), totals, list(subsets.values()), [SVM])])
+    request = TrainingRequest(preparation.apply(training), totals, list(subsets.values()), [SVM], with_loss=True)
+    [trained] = train_all([request])
     models = {k: trained[SVM, subset] for k, subset in subsets.items() if trained}
     rows = [
         (k, name, weight, model.n_steps, model.loss)

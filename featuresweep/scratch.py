@@ -39,14 +39,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, rows_per_file: int | None = None) -> Iterator[DataFrame]:
     """Hold ``rows`` as Parquet in the shared folder while the block runs.
 
     This suits wide tables better than a checkpoint: they compress, and readers prune and filter.
     """
     spark = rows.sparkSession
     with temporary_folder(spark, shared_folder(spark), "staged") as folder:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

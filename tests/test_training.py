@@ -15,6 +15,7 @@ from featuresweep.functions.expressions import small_table
 from featuresweep.models.bayes import NaiveBayes
 from featuresweep.models.linear import LOGREG, MODEL_KINDS, NB
 from featuresweep.models.newton import HingeNewton, LogisticNewton, fit_converged_svm
+from featuresweep.models.svm import HingeDescent
 from featuresweep.models.training import TrainingRequest, train_all
 from featuresweep.operators.labels import Labels, collapse_classes
 from featuresweep.plans.classifier import Classifier
@@ -33,11 +34,13 @@ def train(spark, rows, kinds):
     return [models[kind, NAMES] for kind in kinds]
 
 
-def test_known_weights_of_a_tiny_table(spark):
+def test_known_weights_of_a_tiny_table(spark, monkeypatch):
+    passes, advance = [], HingeDescent.advance
+    monkeypatch.setattr(HingeDescent, "advance", lambda *given: passes.append(advance(*given)))
     svm, logreg, bayes = train(spark, TINY, MODEL_KINDS)
     points = spark.sparkContext.parallelize([LabeledPoint(label, features) for label, *features in TINY], 1)
     assert list(svm.weights.values()) == pytest.approx(SVMWithSGD.train(points, 100).weights.toArray(), abs=1e-12)
-    assert svm.n_steps == 87
+    assert svm.n_steps == len(passes) == 87
     assert list(logreg.weights.values()) == pytest.approx([-1.0495054, 0.7775603], abs=1e-3)
     assert list(bayes.weights.values()) == pytest.approx([math.log(0.4 * 13 / 8), math.log(0.6 * 13 / 5)])
     assert bayes.intercept == pytest.approx(math.log(0.4 / 0.6))
@@ -45,7 +48,7 @@ def test_known_weights_of_a_tiny_table(spark):
 
 def test_sums_merged_along_a_tree_give_the_same_model(spark, monkeypatch):
     [flat] = train(spark, TINY, [LOGREG])
-    monkeypatch.setattr("featuresweep.models.passes.MAX_TASK_BYTES", 16)
+    monkeypatch.setattr("featuresweep.models.passes.MAX_TASK_BYTES", 1)
     monkeypatch.setattr("featuresweep.models.passes.BLOCK_BYTES", 1)
     monkeypatch.setattr("featuresweep.models.passes.MERGE_FAN_IN", 2)
     [merged] = train(spark, TINY, [LOGREG])
@@ -54,14 +57,14 @@ def test_sums_merged_along_a_tree_give_the_same_model(spark, monkeypatch):
 
 def test_training_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
     [undisturbed] = train(spark, TINY, [LOGREG])
-    advance = LogisticNewton.advance
+    lost, advance = [], LogisticNewton.advance
 
     def advance_and_lose_cache(learner, means):
         advance(learner, means)
-        spark.catalog.clearCache()
+        lost.extend(rdd.unpersist(True) for rdd in spark.sparkContext._jsc.getPersistentRDDs().values())
 
     monkeypatch.setattr(LogisticNewton, "advance", advance_and_lose_cache)
-    assert train(spark, TINY, [LOGREG]) == [undisturbed]
+    assert train(spark, TINY, [LOGREG]) == [undisturbed] and lost
 
 
 def test_separable_classes_give_finite_weights_that_separate(spark):
