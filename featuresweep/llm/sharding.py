@@ -129,7 +129,9 @@ def assign_shards(
 
     key_name, number = unused_name(docs, "key"), unused_name(docs, "number")
     edges = [tuple(one.first) for one in ranges[1:]]
-    ranged = docs.withColumn(key_name, key).withColumn(number, _range_number(F.col(key_name), edges))
+    # Without the generator, Spark would run the search on an in-memory table before it has parsed the edges.
+    with_key = docs.withColumn(key_name, F.explode(F.array(key)))
+    ranged = with_key.withColumn(number, _range_number(F.col(key_name), edges))
     place = F.row_number().over(Window.partitionBy(number).orderBy(key_name)) - 1
     placed = {"shard": _lookup(shards, number, "int"), "slot": _lookup(first_slots, number, "long") + place}
     return ranged.withColumns(placed).drop(key_name, number)
