@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Of two equally good splits the trees take the first, so what clean text cannot dilute comes first.
 FEATURES = (
-    "listed_density", "listed_hits",
-    "learned_density", "learned_evidence", "strongest_word",
-    "stem_density", "stem_evidence",
+    "listed_hits", "learned_evidence", "strongest_word", "stem_evidence",
+    "listed_density", "learned_density", "stem_density",
     "second_person_density", "second_person_proximity",
     "capital_rate", "shouted_rate", "punctuation_rate", "exclamation_rate", "obfuscation_rate",
     "log_words",
