@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -13,17 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from featuresweep.folders import temporary_folder
 
 
+def _folder_until_exit() -> str:
+    made_here = tempfile.TemporaryDirectory(prefix="featuresweep-", ignore_cleanup_errors=True)
+    atexit.register(made_here.cleanup)
+    return made_here.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose tasks all run on this machine, may go without the setting.
+    Only a local session, whose tasks all run on this machine, may go without the setting. It gets a
+    temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not named and not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="featuresweep-"))
+        context.setCheckpointDir(named or _folder_until_exit())
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
