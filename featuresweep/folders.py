@@ -32,7 +32,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Joined in the JVM, the names cross to Python in one call instead of three each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [one.rpartition("/")[2] for one in joined.split("\0") if one]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

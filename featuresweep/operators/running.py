@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from featuresweep.functions.expressions import constant
+from featuresweep.functions.expressions import constant, text_columns
 
 SLICE_ROWS = 250_000
 MAX_SLICES = 32_768
 KEYS_DRAWN_PER_SLICE = 32
+EDGE_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Ordering:
     def fit(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordering:
         """Choose edges that give slices of about equal size, or none if every group is small.
 
-        ``rows`` is read twice. It may be the table before aggregation, which is often cheaper.
+        ``rows`` is read twice. It may be the table before aggregation, which is often cheaper. An edge
+        need not be a key that occurs, so text is cut short, which bounds the bytes of the sample.
         """
         whole = cls(tuple(by), tuple(order))
         n_rows = rows.count()
@@ -47,6 +49,8 @@ class Ordering:
             return whole
         n_drawn = min(n_rows, n_slices * KEYS_DRAWN_PER_SLICE)
         stride = n_drawn // n_slices
+        texts = text_columns(rows, order)
+        rows = rows.withColumns({name: F.substring(name, 1, EDGE_CHARACTERS) for name in texts})
         keys = F.sort_array(F.collect_list(whole._key()))
         spaced = F.filter(keys, lambda _, index: (index + 1) % stride == 0)
         edges = json.loads(rows.sample(n_drawn / n_rows, seed=0).agg(F.to_json(spaced)).first()[0])

@@ -91,15 +91,18 @@ class UpdatedTable(Table):
     n_buckets: int = 1
 
     def update(self, changes: DataFrame, load: int) -> None:
-        """Store changes under their load number. A replay of a stored number adds nothing."""
+        """Store changes under their load number. A replay of a stored number adds nothing.
+
+        With several buckets ``changes`` is read twice, so checkpoint it if it is costly.
+        """
         pieces = self._pieces()
         if crowded := {bucket for bucket, loads in pieces.items() if len(loads) >= RESTATE_EVERY}:
             changes = checkpointed(changes)
             crowded &= self.buckets_of(changes)
             changes = self.merged(changes.withColumn("load", F.lit(load)).unionByName(self.changes(crowded)))
         rows = self._conformed(changes).withColumn("part", self._bucket())
-        # Rebalancing gives a small bucket one file, and a hot one as many as it needs.
-        rows = rows.hint("rebalance", "part") if self.n_buckets > 1 else rows
+        # Ranges give a small bucket one file, and spread a hot one over as many tasks as it needs.
+        rows = rows.repartitionByRange("part", *self.key) if self.n_buckets > 1 else rows
 
         def write(folder: str) -> None:
             rows.sortWithinPartitions("part", self.key[0]).write.partitionBy("part").parquet(folder)

@@ -11,12 +11,14 @@ from featuresweep.functions.expressions import small_table
 from featuresweep.operators.sizing import spread
 from featuresweep.operators.validation import rejected, usable
 from featuresweep.plans.classifier import Classifier
-from featuresweep.plans.loading import LoadTarget
+from featuresweep.plans.loading import ID_RANGE, LoadTarget
 from featuresweep.session import concurrently
-from featuresweep.sinks.tables import Table, quarantine
-from featuresweep.sources.lines import identify_lines, parse_lines
+from featuresweep.sinks.tables import Table, UpdatedTable, quarantine
+from featuresweep.sources.lines import FILE_KEY, identify_lines, parse_lines
 from featuresweep.streaming.batches import require_own, start
 
+_ID_RANGES_SCHEMA = "set_name string, file_name string, first_line_id bigint, last_line_id bigint"
+
 
 def start_loading(
     lines: DataFrame, dataset: Dataset, schema: StructType, output: str, every: str | None = None
@@ -28,11 +30,17 @@ def start_loading(
     target = LoadTarget.at(lines.sparkSession, output, dataset, schema)
     require_own(output, target.records, target.quarantine, target.ledger)
 
+    # Unlike the ledger this table is restated, so checking a batch's ids never opens many files.
+    id_ranges = UpdatedTable(lines.sparkSession, f"{output}/id_ranges", _ID_RANGES_SCHEMA, key=FILE_KEY)
+
     def load(batch: DataFrame, number: int) -> None:
-        numbered = batch if "line_id" in batch.columns else identify_lines(batch, target.ledger.read())
-        target.add(parse_lines(spread(numbered), schema), number)
+        target.add(parse_lines(spread(batch), schema), number)
+
+    def identify_and_load(batch: DataFrame, number: int) -> None:
+        load(identify_lines(batch, id_ranges.changes()), number)
+        id_ranges.update(target.ledger.read([number]).select(*FILE_KEY, *ID_RANGE), number)
 
-    return start(lines, load, output, every), target
+    return start(lines, load if "line_id" in lines.columns else identify_and_load, output, every), target
 
 
 def start_scoring(
