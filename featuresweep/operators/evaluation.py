@@ -114,3 +114,22 @@ class Curves:
             right = F.when(F.col("threshold") > cut, F.col("pos")).otherwise(F.col("neg"))
             measures.append((F.sum(right) / F.expr("sum(pos + neg)")).alias("accuracy"))
         return self._points(with_totals=False).groupBy(*self.by).agg(*measures)
+
+    def roc_confidence(self) -> DataFrame:
+        """Per group: ``n_pos``, ``n_neg``, ``au_roc``, its ``std_error``, and a 95% interval within [0, 1].
+
+        The error is that of DeLong, DeLong and Clarke-Pearson (1988), from the share of the other label
+        that each score outranks. It is null without two scores of each label.
+        """
+        outranked_negatives, outranking_positives = "(n_neg - fp + neg / 2)", "(tp - pos / 2)"
+        sums = self._points().groupBy(*self.by, "n_pos", "n_neg").agg(
+            F.expr(f"try_divide(sum(neg * {outranking_positives}), double(n_pos) * n_neg) AS au_roc"),
+            F.expr(f"try_divide(sum(pos * pow({outranked_negatives}, 2)), n_pos * pow(n_neg, 2)) AS pos_squares"),
+            F.expr(f"try_divide(sum(neg * pow({outranking_positives}, 2)), n_neg * pow(n_pos, 2)) AS neg_squares"),
+        )
+        variances = (f"greatest({label}_squares - au_roc * au_roc, 0D) / (n_{label} - 1)" for label in ("pos", "neg"))
+        error = F.expr(f"if(least(n_pos, n_neg) > 1, sqrt({' + '.join(variances)}), NULL)")
+        reach = 1.959964 * F.col("std_error")
+        ends = {"ci_low": F.greatest(sums.au_roc - reach, F.lit(0)), "ci_high": F.least(sums.au_roc + reach, F.lit(1))}
+        with_error = sums.withColumn("std_error", error).drop("pos_squares", "neg_squares")
+        return with_error.withColumns({name: F.when(reach.isNotNull(), end) for name, end in ends.items()})

@@ -38,6 +38,11 @@ def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_curves(_feed(spark, data_dir)).areas().drop("au_pr")
 
 
+def area_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC area with its standard error and 95% interval, to tell real differences between counts from noise."""
+    return feed_curves(_feed(spark, data_dir)).roc_confidence()
+
+
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact trapezoid area under the precision-recall curve."""
     return feed_curves(_feed(spark, data_dir)).areas().drop("au_roc")

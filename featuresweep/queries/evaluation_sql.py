@@ -49,3 +49,21 @@ AREAS_WITH_EXPERIMENT = f"""
 WITH {CURVES}
 SELECT run_id, model, k, dataset, train_set, test_set, n_pos + n_neg AS n_rows, au_roc, au_pr
 FROM areas LEFT JOIN sweep_runs USING (run_id)"""
+
+ROC_CONFIDENCE = f"""
+WITH {CURVES},
+placements AS (
+    SELECT a.run_id, a.model, a.k, a.label, a.score_id,
+           avg(CASE WHEN a.score = b.score THEN 0.5 ELSE ((a.score > b.score) = (a.label = 1))::DOUBLE END) AS share
+    FROM scores a LEFT JOIN scores b ON (a.run_id, a.model, a.k) = (b.run_id, b.model, b.k) AND a.label <> b.label
+    GROUP BY ALL
+),
+errors AS (
+    SELECT run_id, model, k, count(*) FILTER (label = 1) AS n_pos, count(*) FILTER (label = 0) AS n_neg,
+           avg(share) FILTER (label = 1) AS au_roc,
+           sqrt(var_samp(share) FILTER (label = 1) / n_pos + var_samp(share) FILTER (label = 0) / n_neg) AS std_error
+    FROM placements GROUP BY run_id, model, k
+)
+SELECT *, CASE WHEN std_error IS NOT NULL THEN greatest(au_roc - 1.959964 * std_error, 0) END AS ci_low,
+          CASE WHEN std_error IS NOT NULL THEN least(au_roc + 1.959964 * std_error, 1) END AS ci_high
+FROM errors"""

@@ -18,8 +18,9 @@ from featuresweep.operators.selection import (
     value_counts,
     with_ranks,
 )
+from featuresweep.operators.shift import feature_distances, record_overlap
 from featuresweep.plans.experiment import INTRUSION_KS
-from featuresweep.queries.inputs import DEFAULT_K, TRAIN_SET, in_set, usable_banknotes, usable_connections
+from featuresweep.queries.inputs import DEFAULT_K, TEST_SET, TRAIN_SET, in_set, usable_banknotes, usable_connections
 from featuresweep.session import concurrently
 from featuresweep.sources.tables import read_table
 
@@ -42,6 +43,16 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_deciles(notes, BANKNOTE.features(notes))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution moves from training to test, to find those a model cannot rely on."""
+    return feature_distances(usable_connections(spark, data_dir), INTRUSION, TRAIN_SET, TEST_SET)
+
+
+def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per set, how many records repeat or contradict each other or the training set, which distorts test scores."""
+    return record_overlap(usable_connections(spark, data_dir), INTRUSION, TRAIN_SET)
+
+
 def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chi-square test of every connection feature in the training set."""
     return chi_square_scores(in_set(usable_connections(spark, data_dir), TRAIN_SET), INTRUSION)

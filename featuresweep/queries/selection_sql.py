@@ -7,6 +7,7 @@ from featuresweep.queries.inputs_sql import (
     NOTE_FEATURES,
     NUMERIC_FEATURES,
     TEXT_FEATURES,
+    USABLE_CONNECTIONS,
     each,
 )
 
@@ -109,3 +110,35 @@ SELECT set_name, k, count(trained.slot)::INT AS n_shared,
 FROM slots own LEFT JOIN trained USING (k, feature)
 WHERE set_name <> 'train_full' AND EXISTS (FROM trained)
 GROUP BY set_name, k"""
+
+FEATURE_DISTANCES = f"""
+WITH {RANKED_FEATURES},
+counted AS (
+    SELECT feature, value, count(*) FILTER (set_name = 'train_full') AS a, count(*) FILTER (set_name = 'test_full') AS b
+    FROM observations GROUP BY ALL HAVING a + b > 0
+),
+gaps AS (
+    SELECT *, a / nullif(sum(a) OVER own, 0) - b / nullif(sum(b) OVER own, 0) AS gap
+    FROM counted WINDOW own AS (PARTITION BY feature)
+),
+added AS (SELECT *, sum(gap) OVER (PARTITION BY feature ORDER BY try_cast(value AS DOUBLE)) AS gap_so_far FROM gaps)
+SELECT feature, if(feature IN {TEXT_FEATURES}, 'variation', 'ks') AS measure,
+       if(feature IN {TEXT_FEATURES}, sum(abs(gap)) / 2, max(abs(gap_so_far))) AS distance,
+       sum(if(a = 0, b, 0))::BIGINT AS n_unseen
+FROM added GROUP BY feature"""
+
+RECORD_OVERLAP = f"""
+WITH {USABLE_CONNECTIONS},
+marked AS (
+    SELECT set_name, two_valued, row_number() OVER own = 1 AS is_first,
+           min(two_valued) OVER own <> max(two_valued) OVER own AS conflicts,
+           min(two_valued) FILTER (set_name = 'train_full') OVER equal AS lowest,
+           max(two_valued) FILTER (set_name = 'train_full') OVER equal AS highest
+    FROM usable
+    WINDOW equal AS (PARTITION BY {each("@", CONNECTION_FEATURES)}),
+           own AS (PARTITION BY set_name, {each("@", CONNECTION_FEATURES)})
+)
+SELECT set_name, count(*) AS n_rows, count(*) FILTER (is_first) AS n_distinct,
+       count(*) FILTER (conflicts) AS n_conflicting, count(lowest) AS n_seen,
+       count(*) FILTER (two_valued NOT IN (lowest, highest)) AS n_contradicted
+FROM marked GROUP BY set_name"""

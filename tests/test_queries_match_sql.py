@@ -65,8 +65,12 @@ SQL = {
     streams.stream_nb_train: classifiers_sql.BAYES_PARAMETERS,
     streams.stream_daily_accuracy: streams_sql.DAILY_CONFUSION_COUNTS,
     streams.stream_areas: streams_sql.BOTH_AREAS,
+    selection.feature_drift: selection_sql.FEATURE_DISTANCES,
+    selection.train_test_overlap: selection_sql.RECORD_OVERLAP,
+    evaluation.area_confidence: evaluation_sql.ROC_CONFIDENCE,
 }
 LEARNING = [
+    selection.feature_drift,
     preparation.category_dictionary,
     preparation.index_categories,
     preparation.index_label,
@@ -82,6 +86,8 @@ LEARNING = [
     streams.stream_nb_train,
 ]
 SIZE_DEPENDENT = [
+    selection.feature_drift,
+    evaluation.area_confidence,
     results.metrics_sink,
     results.metrics_report_lines,
     results.report_import,
