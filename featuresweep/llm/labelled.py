@@ -13,7 +13,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_rows: in
     """``text`` and ``label`` of at most ``max_rows`` labelled documents, drawn by a hash of their ids.
 
     Labels other than 0 and 1, labels without a document, and ids or texts with both labels are left
-    out. Copies of a text count once.
+    out. Copies of a text count once, and an id with several texts counts with the first in code point order.
     """
     agreed = F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")
     usable = labels.where(F.col(column).isin(0, 1)).select("doc_id", F.col(column).cast("int").alias("label"))
@@ -22,5 +22,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_rows: in
     # The filter spares the top-k step from gathering ``max_rows`` ids from every partition.
     enough = known.where(draw < (2 * max_rows + 100) / max(known.count(), 1))
     chosen = enough.orderBy(draw, "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = rows.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return texts.groupBy("text").agg(agreed).dropna()

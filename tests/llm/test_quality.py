@@ -71,6 +71,7 @@ def test_the_training_sample_is_bounded_and_unambiguous(spark):
     assert labelled_texts(docs, small_table(spark, doubtful, LABELS), "quality", 100, 0).collect() == []
     labels = small_table(spark, [(number, 1) for number in range(2, 2000)], LABELS)
     assert labelled_texts(docs, labels, "quality", 30, 0).count() == 30
+    assert labelled_texts(docs.withColumn("doc_id", F.lit(2)), labels, "quality", 30, 0).collect() == [("both", 1)]
 
 
 def test_awkward_rows_with_labels_of_one_kind_face_the_base_rules_only(spark, awkward):
