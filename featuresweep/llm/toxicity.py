@@ -18,13 +18,16 @@ from featuresweep import folders
 from featuresweep.llm.columns import uniform, valid_text
 from featuresweep.llm.hashing import pieces
 from featuresweep.llm.labelled import labelled_texts
-from featuresweep.llm.toxicity_features import FEATURES, dense_features, distinct_terms
+from featuresweep.llm.toxicity_features import FEATURES, dense_features, vocabulary_terms
 from featuresweep.scratch import cached, checkpointed
 
 N_FOLDS = 5
 CALIBRATION_FOLD = 0
 MIN_CALIBRATION_EXAMPLES = 10
 MAX_TERM_LENGTH = 64
+MIN_LOG_RATIO = 1.5
+# Among very many terms some lean towards toxic texts by chance. Few lean by this log-likelihood ratio.
+MIN_SURPRISE = 8.0
 FEATURE_PIECE_BYTES = 2 << 20
 
 # A term's weight in each version of a lexicon: learned without fold 0, 1 and so on, and last from all folds.
@@ -38,27 +41,35 @@ class Training:
     max_training_rows: int = 20_000
     max_terms: int = 5_000
     n_trees: int = 20
-    depth: int = 3
+    depth: int = 2
+    min_leaf_rows: int = 15
     seed: int = 11
 
 
-def _learn_lexicon(sample: DataFrame, sizes: np.ndarray, max_terms: int) -> Lexicon:
-    """Terms that are surely far likelier in toxic texts, weighted by a lower bound of their log odds ratio.
+def _surprise(observed: Column, expected: Column) -> Column:
+    """One count's term of a log-likelihood ratio."""
+    return F.when(observed > 0, observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
 
-    ``sizes`` counts the texts by label and fold.
+
+def _learn_lexicon(sample: DataFrame, lengths: np.ndarray, max_terms: int) -> Lexicon:
+    """Terms that are surely far denser in toxic texts, weighted by a lower bound of the log of that ratio.
+
+    ``lengths`` counts the characters of the texts by label and fold.
     """
 
     @F.arrow_udf("array<string>")
     def terms(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([distinct_terms(piece) for piece in pieces(texts, FEATURE_PIECE_BYTES)])
+        return pa.concat_arrays([vocabulary_terms(piece) for piece in pieces(texts, FEATURE_PIECE_BYTES)])
 
     def weight(left_out: int) -> Column:
         folds = [fold for fold in range(N_FOLDS) if fold != left_out]
         clean, toxic = (F.expr(" + ".join(f"n_{label}_{fold}" for fold in folds)) for label in (0, 1))
-        n_clean, n_toxic = sizes[:, folds].sum(axis=1).tolist()
-        log_odds = F.log((toxic + 0.5) / (n_toxic - toxic + 0.5) * (n_clean - clean + 0.5) / (clean + 0.5))
-        bound = log_odds - 1.5 * F.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
-        return F.when(toxic >= 3, F.greatest(bound - 1.5, F.lit(0.0))).otherwise(0.0)
+        in_clean, in_toxic = (lengths[:, folds].sum(axis=1) + 1).tolist()
+        log_ratio = F.log((toxic + 0.5) / in_toxic * in_clean / (clean + 0.5))
+        bound = log_ratio - 1.5 * F.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
+        rate = (toxic + clean) / (in_toxic + in_clean)
+        surprise = _surprise(toxic, rate * in_toxic) + _surprise(clean, rate * in_clean)
+        return F.when(surprise > MIN_SURPRISE, F.greatest(bound - MIN_LOG_RATIO, F.lit(0.0))).otherwise(0.0)
 
     cells = (f"count_if(label = {y} AND fold = {fold}) AS n_{y}_{fold}" for y in (0, 1) for fold in range(N_FOLDS))
     held = sample.select("label", "fold", F.explode(terms(valid_text())).alias("term"))
@@ -102,19 +113,20 @@ class ToxicityModel:
         """
         texts = labelled_texts(docs, labels, "toxic", training.max_training_rows, training.seed)
         sample = checkpointed(texts.withColumn("fold", F.floor(N_FOLDS * uniform(training.seed, "text"))))
-        sizes = np.zeros((2, N_FOLDS), np.int64)
-        for label, fold, count in sample.groupBy("label", "fold").count().collect():
-            sizes[label, fold] = count
+        sizes, lengths = np.zeros((2, 2, N_FOLDS), np.int64)
+        per_cell = sample.groupBy("label", "fold").agg(F.count("*"), F.sum(F.length("text")))
+        for label, fold, *totals in per_cell.collect():
+            sizes[label, fold], lengths[label, fold] = totals
         prior = float(sizes[1].sum() / max(sizes.sum(), 1))
         if prior in (0, 1):
             return cls({}, None, prior)
 
-        lexicon = _learn_lexicon(sample, sizes, training.max_terms)
+        lexicon = _learn_lexicon(sample, lengths, training.max_terms)
         order = F.xxhash64("text").alias("order")
         stored = checkpointed(sample.select("label", "fold", order, _features(lexicon, F.col("fold"))))
         is_scarce = F.lit(bool(sizes[:, CALIBRATION_FOLD].min() < MIN_CALIBRATION_EXAMPLES))
         boosting = GBTClassifier(maxIter=training.n_trees, maxDepth=training.depth, stepSize=0.2, seed=training.seed)
-        boosting.setParams(minInstancesPerNode=2, maxBins=64, checkpointInterval=-1)
+        boosting.setParams(minInstancesPerNode=training.min_leaf_rows, maxBins=64, checkpointInterval=-1)
         isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
         # One sorted partition of the bounded sample makes the trees independent of the table's layout.
         with cached(stored.coalesce(1).sortWithinPartitions("order")) as examples:

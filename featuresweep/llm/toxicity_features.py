@@ -76,15 +76,18 @@ def _numbers(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).astype(np.float64)
 
 
-def distinct_terms(texts: pa.Array) -> pa.Array:
-    """Per text, the distinct words and stems in it."""
+def vocabulary_terms(texts: pa.Array) -> pa.Array:
+    """Per text, each distinct word and its stems. A stem comes once for every word that has it."""
     tokens = Tokens.of(texts)
-    encoded = pa.concat_arrays(tokens.terms()).dictionary_encode()
-    numbers = encoded.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), len(tokens.distinct))[:, tokens.index]
-    pairs = np.sort(np.repeat(np.arange(len(texts)) << 32, tokens.counts) + numbers, axis=None)
+    first_of_word = pc.index_in(tokens.words, tokens.words).to_numpy()
+    pairs = np.sort(np.repeat(np.arange(len(texts)) << 32, tokens.counts) + first_of_word[tokens.index])
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, encoded.dictionary.take(pairs & 0xFFFFFFFF))
+    kinds = tokens.terms()
+    places = np.add.outer(pairs & 0xFFFFFFFF, np.arange(len(kinds)) * len(tokens.words))
+    terms = pa.concat_arrays(kinds).take(places.ravel())
+    filled = np.flatnonzero(pc.binary_length(terms).to_numpy())
+    offsets = np.searchsorted(pairs[filled // len(kinds)], np.arange(len(texts) + 1) << 32)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.take(filled))
 
 
 def dense_features(texts: pa.Array, terms: pa.Array, weights: np.ndarray, versions: np.ndarray) -> np.ndarray:

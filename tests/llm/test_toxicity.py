@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from featuresweep.functions.expressions import small_table
 from featuresweep.llm import queries
 from featuresweep.llm.toxicity import ToxicityModel, Training
-from featuresweep.llm.toxicity_features import FEATURES, dense_features, distinct_terms
+from featuresweep.llm.toxicity_features import FEATURES, dense_features, vocabulary_terms
 from featuresweep.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, prose
@@ -44,8 +44,8 @@ def test_features_by_hand():
 
 
 def test_terms_are_words_and_stems():
-    terms = distinct_terms(pa.array(["Éléphants, ÉLÉPHANTS at", ""])).to_pylist()
-    assert [set(own) - {""} for own in terms] == [{"éléphants", "éléph*", "éléphan*", "at"}, set()]
+    terms = vocabulary_terms(pa.array(["Éléphants, ÉLÉPHANTS at éléphe", "", "at"])).to_pylist()
+    assert terms == [["éléphants", "éléph*", "éléphan*", "at", "éléphe", "éléph*"], [], ["at"]]
 
 
 def test_a_word_known_from_labels_alone_counts_wherever_it_stands(spark, model):
@@ -83,6 +83,15 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, samples):
     assert abs(score.mean() - toxic.mean()) < 0.01
 
 
+def test_a_few_hundred_labels_teach_the_words_of_every_language(spark, samples, corpus_dir):
+    model = ToxicityModel.fit(queries.read_documents(spark, corpus_dir), read_table(spark, corpus_dir, "labels"))
+    larger = os.path.join(samples, "sf0.1")
+    unseen = queries.read_documents(spark, larger).join(queries.read_documents(spark, corpus_dir), "text", "anti")
+    scored = model.score(unseen.join(read_table(spark, larger, "labels"), "doc_id"))
+    flagged_share = dict(scored.groupBy("toxic").agg(F.expr("avg(int(score >= 0.5))")).collect())
+    assert flagged_share[1] > 0.9 and flagged_share[0] < 0.01
+
+
 def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
     read_table(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
