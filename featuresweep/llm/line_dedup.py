@@ -35,17 +35,16 @@ def _minimum(window: Column, start: Column) -> Column:
 
 def _fingerprints(hashed: DataFrame, min_lines: int) -> DataFrame:
     """Window minima and long lines, each with the lines ``around`` it and its ``place`` among those."""
-    lines, position = F.col("lines"), F.col("position")
+    lines = F.col("lines")
+
+    def described(position: Column) -> Column:
+        place = F.least(position, F.lit(min_lines - 1))
+        around = F.slice(lines, position - place + 1, place + min_lines).alias("around")
+        return F.struct(F.get(lines, position)["hash"].alias("fingerprint"), place.alias("place"), around)
+
     minima = F.transform(_windows(lines, min_lines), _minimum)
     long_lines = F.array_compact(F.transform(lines, lambda line, at: F.when(line["is_long"], at)))
-    selected = hashed.select("key", "lines", F.explode(F.array_union(minima, long_lines)).alias("position"))
-    place = F.least(position, F.lit(min_lines - 1))
-    return selected.select(
-        F.get(lines, position)["hash"].alias("fingerprint"),
-        "key",
-        place.alias("place"),
-        F.slice(lines, position - place + 1, place + min_lines).alias("around"),
-    )
+    return hashed.select("key", F.inline(F.transform(F.array_union(minima, long_lines), described)))
 
 
 def _extended(matches: DataFrame, min_lines: int) -> DataFrame:

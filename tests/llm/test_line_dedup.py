@@ -41,7 +41,7 @@ def test_a_run_is_found_although_its_lines_first_occur_apart(spark):
 
 
 def test_a_text_of_very_many_lines_loses_its_second_half(spark):
-    half = "\n".join(map(str, range(30_000)))
+    half = "\n".join(map(str, range(100_000)))
     assert delete_repeated_runs(documents(spark, [f"{half}\n{half}"])).first().text == half
 
 
