@@ -141,6 +141,13 @@ def _confirmed_links(placed: DataFrame, n_leading: int, similarity: Similarity)
     return tiles.groupBy("tile").applyInArrow(links, "doc_id long, component long")
 
 
+def _in_divided_clusters(placed: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with their ``component``, of the clusters that are not yet one component."""
+    places = _labelled(placed.drop("text").distinct(), labels, "component")
+    divided = places.groupBy("cluster").agg(_differs("component").alias("is_divided")).where("is_divided")
+    return join_to_texts(placed.select("doc_id", "text"), join_per_key(places, divided, "cluster", "semi"), "doc_id")
+
+
 def _undecided(members: DataFrame, rest: DataFrame, similarity: Similarity) -> DataFrame:
     """The members among ``rest`` that may still link with a bucket mate of another block and component.
 
@@ -175,7 +182,7 @@ def _near_copies(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> D
         rest = placed.where(F.col("block") >= n_leading)
         if rest.count() == 0:
             return labels
-        members = _undecided(members, _labelled(rest, labels, "component"), similarity)
+        members = _undecided(members, _in_divided_clusters(rest, labels), similarity)
         if members.count() == 0:
             return labels
         texts, n_leading = rest.select("doc_id", "text"), 4 * n_leading
