@@ -1,4 +1,4 @@
-"""Estimates of both areas from sketches of the curves, in one pass and with no score joined or shuffled.
+"""Estimates of both areas from sketches of the curves, in one pass and without a join or a window.
 
 A sketch is a curve that keeps only the points around which the count of either label, from the highest
 score down, has grown by a further share ``STEP``. Dropped points are counted with the next kept one.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,9 @@ STEP = 0.001
 CHUNK_ROWS = 1 << 21
 MERGE_FAN_IN = 64
 
+_POINTS = "array<double>"
+_AREA_SUMS = "struct<n_pos: double, n_neg: double, roc: double, pr: double>"
+
 
 def estimate_areas(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: the exact ``n_pos`` and ``n_neg``, ``au_roc`` to within 0.002 and ``au_pr`` to within 0.02.
@@ -39,25 +42,24 @@ def estimate_areas(scores: DataFrame, by: Sequence[str]) -> DataFrame:
             score, label = (groups[name].combine_chunks() for name in ("score_list", "label_list"))
             pos = label.flatten().to_numpy()
             curves = _Curves(score.value_lengths().to_numpy(), score.flatten().to_numpy(), pos, 1 - pos)
-            yield from groups.select(by).append_column("points", curves.thinned()).to_batches()
+            yield from groups.select(by).append_column("curve", curves.thinned()).to_batches()
 
-    @F.arrow_udf("array<double>")
-    def thinned(points: pa.Array) -> pa.Array:
-        return _Curves.of(points).thinned()
+    def merged(sketched: DataFrame, keys: Sequence[str], finish: Callable[[_Curves], pa.Array], kind: str) -> DataFrame:
+        def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.select(by).append_column("curve", finish(_Curves.of(batch["curve"]))) for batch in batches)
 
-    @F.arrow_udf("n_pos double, n_neg double, roc double, pr double")
-    def area_sums(points: pa.Array) -> pa.Array:
-        return _Curves.of(points).area_sums()
+        together = sketched.groupBy(*keys).agg(F.flatten(F.collect_list("curve")).alias("curve"))
+        return together.mapInArrow(finished, f"{group_columns}, curve {kind}")
 
+    group_columns = scores.select(*by).schema.toDDL()
     rows = scores.select(*by, F.col("score").cast("double"), F.col("label").cast("double"))
-    sketched = rows.mapInArrow(sketches, f"{rows.select(*by).schema.toDDL()}, points array<double>")
-    together = F.flatten(F.collect_list("points")).alias("points")
+    sketched = rows.mapInArrow(sketches, f"{group_columns}, curve {_POINTS}")
     n_tasks = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while n_tasks > MERGE_FAN_IN:
         n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
-        lanes = sketched.withColumn("_lane", F.spark_partition_id() % n_tasks).groupBy(*by, "_lane").agg(together)
-        sketched = lanes.select(*by, thinned("points").alias("points"))
-    sums = sketched.groupBy(*by).agg(together).select(*by, area_sums("points").alias("sums")).select(*by, "sums.*")
+        in_lanes = sketched.withColumn("_lane", F.spark_partition_id() % n_tasks)
+        sketched = merged(in_lanes, [*by, "_lane"], _Curves.thinned, _POINTS)
+    sums = merged(sketched, by, _Curves.area_sums, _AREA_SUMS).select(*by, "curve.*")
     return sums.select(
         *by,
         *(F.col(name).cast("long") for name in ("n_pos", "n_neg")),
