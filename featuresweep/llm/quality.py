@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,36 @@ STATISTICS = {
 }
 
 
+def _with_twins(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The values that have a twin, where sorting puts twins side by side."""
+
+    def beside_twin(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda one, at: are_twins(one, F.get(ordered, at - 1)) | are_twins(one, F.get(ordered, at + 1))
+        )
+
+    return let(F.sort_array(values), beside_twin)
+
+
 def _n_repeat_words(words: Column) -> Column:
-    """Words inside a three-word window that occurs twice. Sorting the windows puts equal ones side by side."""
+    """Words inside a three-word window that occurs twice.
 
-    def tagged(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, F.get(words, at + 1), F.get(words, at + 2), at.cast("string"))
+    Windows are first sorted as numbers, a hash above a position. Only those with equal hashes are then
+    compared as text, which keeps the count exact.
+    """
 
-    def repeated(tags: Column) -> Column:
-        def has_twin(tag: Column, at: Column) -> Column:
-            window = F.concat(F.substring_index(tag, " ", 3), F.lit(" "))
-            return F.get(tags, at - 1).startswith(window) | F.get(tags, at + 1).startswith(window)
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)]
 
-        return F.transform(F.filter(tags, has_twin), lambda tag: F.substring_index(tag, " ", -1).cast("int"))
+    def same_words(tag: Column, other: Column) -> Column:
+        return F.substring_index(tag, " ", 3) == F.substring_index(other, " ", 3)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    starts = let(F.sort_array(F.transform(first_words, tagged)), repeated)
+    numbers = F.transform(first_words, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at))
+    suspects = _with_twins(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    places = F.transform(suspects, lambda number: number.bitwiseAND(2**31 - 1).cast("int"))
+    tags = F.transform(places, lambda at: F.concat_ws(" ", *window(at), at.cast("string")))
+    starts = F.transform(_with_twins(tags, same_words), lambda tag: F.substring_index(tag, " ", -1).cast("int"))
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
