@@ -13,6 +13,7 @@ from featuresweep.session import concurrently
 from featuresweep.sinks.tables import UpdatedTable, quarantine
 
 RESULT_KEY = ("run_id", "model", "k")
+_PRECEDENCE = ("written_at", "au_roc", "au_pr")
 _CURRENT_SCHEMA = "run_id bigint, model string, k int, written_at timestamp_ntz, au_roc double, au_pr double"
 
 
@@ -28,7 +29,7 @@ def with_experiment(results: DataFrame, runs: DataFrame, how: str = "left") -> D
 
 def current_results(results: DataFrame) -> DataFrame:
     """Per run, model and k, the usable result written last; on a tie, that with the larger areas."""
-    latest = F.max(F.struct("written_at", "au_roc", "au_pr")).alias("latest")
+    latest = F.max(F.struct(*_PRECEDENCE)).alias("latest")
     return results.where(has_usable_areas()).groupBy(*RESULT_KEY).agg(latest).select(*RESULT_KEY, "latest.*")
 
 
@@ -43,11 +44,12 @@ def merge_results(arrivals: DataFrame, output: str, n_buckets: int = 16) -> Data
     table = UpdatedTable(spark, f"{output}/current_results", _CURRENT_SCHEMA, key=RESULT_KEY, n_buckets=n_buckets)
 
     def store_changes() -> None:
-        offered = current_results(arrivals)
-        stored = table.merged(table.changes(table.buckets_of(arrivals)))
-        standing = F.struct("written_at", "au_roc", "au_pr")
-        compared = offered.join(stored.select(*RESULT_KEY, standing.alias("stored")), list(RESULT_KEY), "left")
-        changes = checkpointed(compared.where(F.col("stored").isNull() | (standing > F.col("stored"))).drop("stored"))
+        rivals = arrivals.where(has_usable_areas()).select(*RESULT_KEY, *_PRECEDENCE, F.lit(False).alias("is_stored"))
+        if table.loads():
+            stored = table.changes(table.buckets_of(arrivals))
+            rivals = rivals.union(stored.select(*RESULT_KEY, *_PRECEDENCE, F.lit(True)))
+        winners = rivals.groupBy(*RESULT_KEY).agg(F.max(F.struct(*_PRECEDENCE, "is_stored")).alias("winner"))
+        changes = checkpointed(winners.where("NOT winner.is_stored").select(*RESULT_KEY, "winner.*").drop("is_stored"))
         if not changes.isEmpty():
             table.update(changes, table.next_load())
 
