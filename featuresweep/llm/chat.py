@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuresweep.llm.columns import WHITE_SPACE, whole_text
-from featuresweep.llm.tables import join_per_key, join_to_texts, running_totals
+from featuresweep.llm.tables import join_to_texts, running_totals
+from featuresweep.operators.sizing import lookup_join
 from featuresweep.scratch import checkpointed
 
 MAX_PART_CHARS = 1 << 22
@@ -38,35 +40,48 @@ class Template:
 
 
 def _rendered_turns(turns: DataFrame, template: Template) -> DataFrame:
-    """Per row, the ``head`` and ``body`` that render it, and a ``key`` that names and orders it."""
+    """Per row, the ``head`` and ``body`` that render it, their ``chars``, and a ``key`` that names and orders it."""
     named_role = F.nullif(F.lower(F.btrim(F.col("role").cast("string"), F.lit(WHITE_SPACE))), F.lit(""))
     role = F.coalesce(named_role, F.lit(template.unknown_role))
     content = F.md5(F.concat_ws(":", F.length(role), role, whole_text()))
-    return turns.select(
+    rendered = turns.select(
         F.struct(F.col("conv_id").isNull().alias("is_null"), F.col("conv_id").alias("id")).alias("conversation"),
         F.struct(F.col("turn").isNull().alias("is_null"), "turn", F.unhex(content).alias("content")).alias("key"),
         F.concat(F.lit(template.start), template.defused(role), F.lit("\n")).alias("head"),
         F.concat(template.defused(whole_text()), F.lit(template.end)).alias("body"),
         (role == template.trained_role).alias("is_trained"),
     )
+    return rendered.withColumn("chars", (F.length("head") + F.length("body") + 1).cast("long"))
 
 
-def _prefix_hashes(rendered: DataFrame) -> DataFrame:
-    """Per distinct turn: its ``position``, its ``offset`` in the text, and the hashes ``before`` and ``after`` it.
+def _along_conversation(turns: DataFrame, totals: Mapping[str, str], are_long: bool) -> DataFrame:
+    """Running totals over each conversation: by many tasks for long ones, else by one window."""
+    if are_long:
+        return running_totals(turns, ["conversation"], ["key"], totals)
+    so_far = Window.partitionBy("conversation").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    return turns.withColumns({name: F.sum(source).over(so_far) for name, source in totals.items()})
 
-    The hash rolls by adding 128 bits that depend on a turn's position and content, so it is a running
-    total, and a conversation of any length is hashed by many tasks.
+
+def _numbered(turns: DataFrame, are_long: bool) -> DataFrame:
+    """The distinct turns with their ``position`` from 1, and their ``offset`` in the rendered conversation."""
+    # Once short conversations lie together, no later step on them shuffles again.
+    distinct = (turns if are_long else turns.repartition("conversation")).distinct().withColumn("one", F.lit(1))
+    numbered = _along_conversation(distinct, {"position": "one", "end": "chars"}, are_long)
+    return numbered.withColumn("offset", F.col("end") - F.col("chars"))
+
+
+def _prefix_hashes(turns: DataFrame, are_long: bool) -> DataFrame:
+    """Per distinct turn, its ``position`` and the hashes of its conversation ``before`` and ``after`` it.
+
+    The hash rolls by adding 128 bits that depend on a turn's position and content, so it is a running total.
     """
-    chars = (F.length("head") + F.length("body") + 1).cast("long").alias("chars")
-    distinct = checkpointed(rendered.select("conversation", "key", chars, F.lit(1).alias("one")).distinct())
-    numbered = running_totals(distinct, ["conversation"], ["key"], {"position": "one", "end": "chars"})
+    numbered = _numbered(turns.select("conversation", "key", "chars"), are_long)
     terms = {lane: F.xxhash64(F.lit(lane), "position", "key.content").cast("decimal(20, 0)") for lane in LANES}
     sums = {f"sum_of_{lane}": lane for lane in LANES}
-    rolled = running_totals(numbered.withColumns(terms), ["conversation"], ["position"], sums)
-    after = F.concat_ws(":", *sums).alias("after")
-    before = F.concat_ws(":", *(F.col(total) - F.col(lane) for total, lane in sums.items())).alias("before")
-    offset = (F.col("end") - F.col("chars")).alias("offset")
-    return checkpointed(rolled.select("conversation", "key", "position", offset, before, after))
+    rolled = _along_conversation(numbered.withColumns(terms), sums, are_long)
+    states = {"before": [F.col(total) - F.col(lane) for total, lane in sums.items()], "after": list(sums)}
+    packed = (F.unhex(F.md5(F.concat_ws(":", *state))).alias(name) for name, state in states.items())
+    return rolled.select("conversation", "position", *packed)
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:
@@ -77,28 +92,11 @@ def _maximal(hashed: DataFrame) -> DataFrame:
     return distinct.join(continued.hint("merge"), "hash", "anti").drop("hash")
 
 
-def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
-    """The conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) that prefix no other, rendered.
-
-    A row has the ``conv_id``, ``first_turn`` from 0, ``n_turns``, the ``n_copies`` of the conversation in
-    the log, the ``text``, and the ``trained_spans`` in it as ``start`` and exclusive ``end`` in code points.
-    A conversation longer than ``MAX_PART_CHARS`` continues in further rows, cut between turns.
-    Conversations compare by the roles and texts of their turns in order, not by turn numbers.
-
-    Rows equal in all four columns are one turn. Different rows with one turn number all stay, ordered by
-    hash, and null numbers come last. Roles are trimmed and in lower case; a null or blank one is the
-    template's unknown role. A null text is empty. Rows without a ``conv_id`` form one conversation.
-    Other columns are ignored, and an empty table gives an empty result.
-    """
-    rendered = _rendered_turns(turns, template)
-    hashed = _prefix_hashes(rendered)
-    kept = join_per_key(hashed.drop("before", "after"), _maximal(hashed), "conversation")
+def _joined(numbered: DataFrame) -> DataFrame:
+    """One row per conversation and stretch of ``MAX_PART_CHARS`` in which turns start."""
     turn = F.struct("position", "offset", "head", "body", "is_trained")
-    parts = (
-        join_to_texts(rendered, kept, ["conversation", "key"])
-        .groupBy("conversation", "n_copies", F.floor(F.col("offset") / MAX_PART_CHARS))
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-    )
+    in_parts = numbered.groupBy("conversation", "n_copies", F.floor(F.col("offset") / MAX_PART_CHARS))
+    parts = in_parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     first = F.col("turns")[0]
 
     def span(one: Column) -> Column:
@@ -114,3 +112,35 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
         F.array_join(texts, "").alias("text"),
         F.transform(F.filter("turns", lambda one: one["is_trained"]), span).alias("trained_spans"),
     )
+
+
+def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """The conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) that prefix no other, rendered.
+
+    A row has the ``conv_id``, ``first_turn`` from 0, ``n_turns``, the ``n_copies`` of the conversation in
+    the log, the ``text``, and the ``trained_spans`` in it as ``start`` and exclusive ``end`` in code points.
+    A conversation longer than ``MAX_PART_CHARS`` continues in further rows, cut between turns, and many
+    tasks share it. The texts of all others are shuffled once. Conversations compare by the roles and
+    texts of their turns in order, not by turn numbers.
+
+    Rows equal in all four columns are one turn. Different rows with one turn number all stay, ordered by
+    hash, and null numbers come last. Roles are trimmed and in lower case; a null or blank one is the
+    template's unknown role. A null text is empty. Rows without a ``conv_id`` form one conversation.
+    Other columns are ignored, and an empty table gives an empty result.
+    """
+    rendered = _rendered_turns(turns, template)
+    sizes = rendered.groupBy("conversation").agg(F.sum("chars").alias("chars"))
+    long_ones = checkpointed(sizes.where(F.col("chars") > MAX_PART_CHARS).select("conversation"))
+    has_long = long_ones.count() > 0
+    short = lookup_join(rendered, long_ones, ["conversation"], "anti") if has_long else rendered
+    hashed = _prefix_hashes(short, are_long=False)
+    if has_long:
+        long = lookup_join(rendered, long_ones, ["conversation"], "semi")
+        hashed = hashed.union(_prefix_hashes(long, are_long=True))
+
+    maximal = _maximal(checkpointed(hashed))
+    texts = _joined(_numbered(join_to_texts(short, maximal, "conversation"), are_long=False))
+    if has_long:
+        long = lookup_join(rendered, checkpointed(maximal.join(long_ones, "conversation")), ["conversation"], "inner")
+        texts = texts.union(_joined(_numbered(long, are_long=True)))
+    return texts

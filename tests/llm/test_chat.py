@@ -47,7 +47,8 @@ def test_snapshots_collapse_and_branches_stay(spark, many_partitions):
 def test_a_long_conversation_continues_in_further_rows(spark, monkeypatch, many_partitions):
     monkeypatch.setattr("featuresweep.llm.chat.MAX_PART_CHARS", 2000)
     turns = [(("user", "assistant")[n % 2], f"turn {n}" * (1 if n != 77 else 50_000)) for n in range(1000)]
-    rows = [(conv_id, n, *turn) for conv_id, end in ((1, 999), (2, 1000)) for n, turn in enumerate(turns[:end])]
+    ends = {0: 3, 1: 999, 2: 1000}
+    rows = [(conv_id, n, *turn) for conv_id, end in ends.items() for n, turn in enumerate(turns[:end])] * 2
     with many_partitions():
         parts = sorted(format_conversations(small_table(spark, rows, TURNS)).collect())
     assert {part.conv_id for part in parts} == {2} and max(part.n_turns for part in parts) < 60
