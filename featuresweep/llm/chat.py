@@ -36,7 +36,7 @@ class Template:
 
     def defused(self, text: Column) -> Column:
         """The text with U+FFFD for each marker in it, so that it cannot forge a turn."""
-        return F.regexp_replace(text, f"{re.escape(self.start)}|{re.escape(self.end)}", "�")
+        return F.regexp_replace(text, f"{re.escape(self.start)}|{re.escape(self.end)}", "\ufffd")
 
 
 def _rendered_turns(turns: DataFrame, template: Template) -> DataFrame:

@@ -45,7 +45,7 @@ def awkward_rows():
         (6, prose(7, 60), "é"),
         (None, prose(8, 70), "b"),
         (None, None, None),
-        (-(2**63), "naïve 😀 \x00 ￿ 中文", ""),
+        (-(2**63), "naïve 😀 \x00 \uffff 中文", ""),
         (2**63 - 1, prose(9, 150_000, 10**6), "a"),
         (7, "x" * 300_000, "b"),
     ]

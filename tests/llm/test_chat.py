@@ -68,7 +68,8 @@ def test_awkward_turns_each_have_their_place(spark):
     turns = small_table(spark, rows, TURNS).withColumns({name: F.lit(1) for name in (*CLASHING, "conversation")})
     found = {row.conv_id: parsed(row.text) for row in format_conversations(turns).collect()}
     assert sorted(found.pop(2)) == [("user", "one"), ("user", "other")]
-    assert found == {1: [("user", "first"), ("unknown", ""), ("user", "last")], None: [("user", "�\n�system")]}
+    assert found.pop(None) == [("user", "\ufffd\n\ufffdsystem")]
+    assert found == {1: [("user", "first"), ("unknown", ""), ("user", "last")]}
 
 
 def test_an_empty_log_gives_no_texts(spark):

@@ -39,7 +39,7 @@ def assert_keeps_promises(plan, rows, weights=None, **mixture):
 
 
 def skewed_rows():
-    sources = ["hot", "hot", "hot", "Z", "é", "😀", "￿", None, "hot"]
+    sources = ["hot", "hot", "hot", "Z", "é", "😀", "\uffff", None, "hot"]
     return [(i, prose(i, 1 + i * 7 % 40), sources[i % 9] if i % 50 else "tiny") for i in range(900)]
 
 

@@ -27,12 +27,12 @@ DISGUISED = [
     ("email", "jo @ example . com"),
     ("email", "jо@еxаmple.com"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
-    ("email", "jo​@exam­ple.com"),
+    ("email", "jo\u200b@exam\u00adple.com"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("card", "four one one one 1111 1111 one-one-one-one"),
     ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
-    ("card", "4111\xa01111–1111 1111"),
+    ("card", "4111\xa01111–1111\u20091111"),
     ("phone", "plus one five five five five five five zero one two three"),
     ("phone", "+49 drei null 5550 eins zwei drei"),
 ]
@@ -69,7 +69,7 @@ def test_undisguised_spans_equal_the_plain_patterns(spark):
 
 
 def test_disguises_map_back_to_their_characters_and_are_redacted(spark):
-    before, after = "😀 ﬁve​ seven words: ", ", thanks"
+    before, after = "😀 ﬁve\u200b seven words: ", ", thanks"
     docs = documents(spark, [f"{before}{disguise}{after}" for _, disguise in DISGUISED])
     found, redacted = sorted(find_personal_data(docs).collect()), sorted(redact_personal_data(docs).collect())
     for (kind, disguise), marked, cleaned in zip(DISGUISED, found, redacted, strict=True):
@@ -82,7 +82,7 @@ def test_ordinary_prose_has_no_spans(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(max_size=3) | st.sampled_from([" ", "#", "[at]", " dot ", "sİx", "six", "​", "ﬁ"])))
+@given(st.lists(st.text(max_size=3) | st.sampled_from([" ", "#", "[at]", " dot ", "sİx", "six", "\u200b", "ﬁ"])))
 def test_every_character_maps_back_in_order(parts):
     source = "".join(parts)
     clear = Deobfuscated(source)
@@ -92,7 +92,7 @@ def test_every_character_maps_back_in_order(parts):
     assert marks >= {mark.span() for mark in re.finditer("#", source)}
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "@", "a@", "+1", " ", "one ", "a at b.", "[", "​"])
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "@", "a@", "+1", " ", "one ", "a at b.", "[", "\u200b"])
 def test_a_very_long_repetition_does_not_hide_what_follows(spark, unit):
     text = f"{unit * 200_000}; jo@example.com"
     assert find_personal_data(documents(spark, [text])).first().spans[-1] == ("email", len(text) - 14, len(text), False)

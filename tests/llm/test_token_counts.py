@@ -16,7 +16,8 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import awkward_rows, documents
 
 WORD_BPE = "word_bpe_49k.json"
-TRICKY = ["a<|endoftext|>b", "<|ENDOFTEXT|>", "it 's  IT'S", "e ́ é", "ΟΔΟΣ ΟΔΟΣ.", "a\x1cb\x85c\xa0d", " 1 2"]
+TRICKY = ["a<|endoftext|>b", "<|ENDOFTEXT|>", "it 's  IT'S", "e \u0301 e\u0301"]
+TRICKY += ["ΟΔΟΣ ΟΔΟΣ.", "a\x1cb\x85c\xa0d", " 1 2"]
 
 
 def path_of(name):
