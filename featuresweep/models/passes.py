@@ -73,10 +73,12 @@ def run_passes(sets: Sequence[TrainingSet]) -> None:
         return
     learners = [(set_no, learner) for set_no, each in enumerate(sets) for learner in each.learners]
     packed = reduce(DataFrame.union, (_blocks(each, set_no) for set_no, each in enumerate(sets)))
-    # Stored blocks mean that a lost executor costs only a read of its share.
-    with staged(packed, _blocks_per_file(sets)) as stored:
+    size = sum(8 * each.n_rows * len(each.features) for each in sets)
+    n_tasks = _task_count(size, packed.sparkSession.sparkContext.defaultParallelism)
+    # A lost executor costs only a read of its stored blocks. Files of a task's size make a shuffle needless.
+    with staged(packed, rows_per_file=math.ceil(size / n_tasks / BLOCK_BYTES)) as stored:
         # As in MLlib, the loop runs on an RDD: a DataFrame would be analysed and planned anew for every pass.
-        blocks = stored.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = stored.coalesce(n_tasks).rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n_passes = 0
             while active := [(set_no, learner) for set_no, learner in learners if not learner.done]:
@@ -90,11 +92,9 @@ def run_passes(sets: Sequence[TrainingSet]) -> None:
             blocks.unpersist()
 
 
-def _blocks_per_file(sets: Sequence[TrainingSet]) -> int:
-    """A file per core, but none so small that starting its task dominates, or too large to retry cheaply."""
-    size = sum(8 * each.n_rows * len(each.features) for each in sets)
-    cores = sets[0].examples.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(min(max(size / cores, MIN_TASK_BYTES), MAX_TASK_BYTES) / BLOCK_BYTES)
+def _task_count(size: int, cores: int) -> int:
+    """One task per core, but none so small that starting it dominates, or too large to retry cheaply."""
+    return max(2, min(cores, math.ceil(size / MIN_TASK_BYTES)), math.ceil(size / MAX_TASK_BYTES))
 
 
 def _blocks(training: TrainingSet, set_no: int) -> DataFrame:
