@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuresweep.llm.columns import WORD, row_key, uniform, unused_name, whole_text
-from featuresweep.llm.tables import join_per_key, join_to_texts, running_totals
+from featuresweep.llm.tables import join_per_key, join_to_texts, number_repeats, running_totals
 from featuresweep.scratch import checkpointed
 
 # Decimals add up exactly, so a prefix sum does not depend on how it was split over tasks.
@@ -52,7 +52,7 @@ def _targets(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFram
     """
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
     weight_of = usable.groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))
-    sizes = sized.groupBy("origin").agg(F.sum("words").alias("source_size"))
+    sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     cap = F.col("source_size") * mixture.max_repeats
     sources = checkpointed(sizes.join(weight_of, "origin", "left").fillna(0.0, "weight").withColumn("cap", cap))
     all_words, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
@@ -66,15 +66,15 @@ def _targets(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFram
 
 
 def _draw(docs: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
-    """One row per distinct document, with the number of its ``rows`` and the ``copies`` of each."""
+    """The ``copies`` of each row. Its ``place`` orders it only among equal rows, which may then span tasks."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    distinct = docs.groupBy(row_key("source").alias("key"), _origin(), size).agg(F.count("*").alias("rows"))
-    sized = checkpointed(distinct.withColumn("words", F.col("size") * F.col("rows")))
+    place = F.monotonically_increasing_id().alias("place")
+    sized = checkpointed(docs.select(row_key("source").alias("key"), _origin(), size, place))
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(COPIES)
     planned = join_per_key(sized, _targets(sized, weights, mixture), "origin").withColumns(
         {"expected": expected, "lot": uniform(mixture.seed, "key")}
     )
-    summed = running_totals(planned, ["origin"], ["words", "lot", "key"], {"so_far": "expected"})
+    summed = running_totals(planned, ["origin"], ["size", "lot", "key", "place"], {"so_far": "expected"})
     end = F.col("so_far").cast(COPIES) + uniform(mixture.seed, "origin").cast(COPIES)
     return summed.withColumn("copies", (F.floor(end) - F.floor(end - F.col("expected").cast(COPIES))).cast("int"))
 
@@ -92,16 +92,24 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
 
     A null source is a source of its own. A null text has size 0. A source without words, or without a
     positive, finite weight, gives no copies. Of several weights the largest counts. Rows equal in id,
-    text and source all count, and are drawn together. An empty table gives an empty plan.
+    text and source are drawn one by one, like any others. An empty table gives an empty plan.
     """
-    rows = _draw(docs, weights, mixture).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
+    rows, taken = _draw(docs, weights, mixture), (F.col("size") * F.col("copies")).alias("taken")
     return rows.select("key.doc_id", "size", "source_size", "target", taken, "copies", "origin.source")
 
 
 def mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as :func:`plan_mix` takes it."""
-    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
-    drawn = _draw(docs, weights, mixture).where("copies > 0").select("key", "copies").toDF(key, copies)
-    taken = join_to_texts(docs.withColumn(key, row_key("source")), drawn, key)
+    """The rows of ``docs``, with all their columns, each as often as :func:`plan_mix` takes it.
+
+    Rows equal in id, text and source share the copies planned for them as evenly as they can.
+    """
+    key, copies, rows, number = (unused_name(docs, stem) for stem in ("key", "copies", "rows", "number"))
+    totals = _draw(docs, weights, mixture).groupBy("key").agg(F.sum("copies"), F.count("*")).toDF(key, copies, rows)
+    drawn, keyed = checkpointed(totals.where(F.col(copies) > 0)), docs.withColumn(key, row_key("source"))
+    taken = join_to_texts(keyed, drawn.where(F.col(rows) == 1).drop(rows), key)
+    repeated = drawn.where(F.col(rows) > 1)
+    if repeated.count():
+        repeats = number_repeats(join_per_key(keyed, repeated, key), key, number)
+        shared = repeats.withColumn(copies, F.expr(f"({copies} + {rows} - {number}) div {rows}"))
+        taken = taken.unionByName(shared.where(F.col(copies) > 0).drop(rows, number))
     return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)

@@ -66,3 +66,16 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], tot
     so_far = Window.partitionBy(*by, "_range").orderBy("_real", *order).rowsBetween(Window.unboundedPreceding, 0)
     summed = padded.withColumns({name: F.sum(source).over(so_far) for name, source in totals.items()})
     return summed.where("_real").drop("_range", "_real")
+
+
+def number_repeats(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column ``name``, which counts from 1 through the rows of each ``key``, however many they are.
+
+    Rows are ordered by a hash of all their columns, so the result does not depend on their layout.
+    They are stored and shuffled whole, so give only those whose key is known to repeat.
+    """
+    place = F.monotonically_increasing_id().alias("place")
+    packed = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), place, F.lit(1).alias("one"))
+    stored = checkpointed(packed.withColumn("content", F.xxhash64(F.col("row").cast("string"))))
+    numbered = running_totals(stored, ["key"], ["content", "place"], {"number": "one"})
+    return numbered.select("row.*", F.col("number").alias(name))

@@ -75,5 +75,17 @@ def test_awkward_rows_are_repeated_as_planned(awkward):
     assert set(taken) <= set(awkward.collect())
 
 
+@pytest.mark.parametrize("share", [Fraction(1, 2), Fraction(3, 2)])
+def test_a_source_meets_its_target_although_one_row_is_a_third_of_it(spark, many_partitions, share):
+    rows = [(i, prose(i, 10), "web") if i % 3 else (None, prose("hot", 10), "web") for i in range(900)]
+    docs, mixture = documents(spark, rows), Mixture(share=float(share))
+    weights = small_table(spark, [("web", 1.0)], "source string, weight double")
+    plan = plan_mix(docs, weights, mixture).collect()
+    assert_keeps_promises(plan, rows, share=share)
+    with many_partitions():
+        taken = mix(docs.repartition(5), weights, mixture).collect()
+    assert Counter(row.doc_id for row in taken) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+
+
 def test_an_empty_table_gives_an_empty_mix(no_documents):
     assert mix(no_documents, cycling_weights(no_documents, (1,))).collect() == []
