@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from featuresweep.functions.expressions import constant
 from featuresweep.llm.columns import uniform, unused_name, whole_text
+from featuresweep.llm.tables import join_per_key, number_repeats
 from featuresweep.scratch import checkpointed
 
 Key = tuple[int, int]
@@ -20,6 +21,7 @@ DRAWS_PER_PIECE = 4
 PIECES_PER_TASK = 4
 PIECES_AT_CUTS = 1 << 16
 MIN_TASK_ROWS = 200
+FEW_REPEATS = 8
 
 
 def text_size() -> Column:
@@ -48,7 +50,7 @@ def _measure(keyed: DataFrame, edges: Sequence[Key]) -> list[Row]:
 
 
 def _n_pieces(ranges: Sequence[Row], n_shards: int, n_tasks: int, tolerance: float) -> list[int]:
-    """Into how many pieces each range is to be cut, 0 if it is not overfull or holds a single key."""
+    """Into how many pieces each range is to be cut, 0 if it is not overfull."""
     all_bytes, all_rows = sum(one.bytes for one in ranges), sum(one.rows for one in ranges)
     pieces_per_cut = min(max(PIECES_AT_CUTS // n_shards, 2), 64)
     counts = []
@@ -57,7 +59,7 @@ def _n_pieces(ranges: Sequence[Row], n_shards: int, n_tasks: int, tolerance: flo
         cuts = (end * n_shards - 1) // all_bytes - (end - one.bytes) * n_shards // all_bytes
         for_tasks = math.ceil(PIECES_PER_TASK * tasks) if tasks > 1 else 0
         for_cuts = pieces_per_cut * cuts if one.bytes * n_shards > tolerance * all_bytes else 0
-        counts.append(max(for_tasks, for_cuts) if one.first != one.last else 0)
+        counts.append(max(for_tasks, for_cuts))
     return counts
 
 
@@ -87,6 +89,29 @@ def _splitters(keyed: DataFrame, ranges: Sequence[Row], n_pieces: Sequence[int],
     return edges
 
 
+def _cut(sizes: DataFrame, n_shards: int, tolerance: float, seed: int) -> tuple[list[Row], bool]:
+    """Ranges of keys and sizes, cut as far as the keys allow, and whether repeats of a key still overfill one."""
+    keyed = checkpointed(sizes.toDF("key", "size"))
+    n_tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _measure(keyed, [])
+    while True:
+        wanted = list(zip(ranges, _n_pieces(ranges, n_shards, n_tasks, tolerance)))
+        n_pieces = [pieces if one.first != one.last else 0 for one, pieces in wanted]
+        if not any(n_pieces):
+            return ranges, any(pieces and one.rows > FEW_REPEATS for one, pieces in wanted)
+        edges = _splitters(keyed, ranges, n_pieces, seed + len(ranges)).union(tuple(one.first) for one in ranges)
+        ranges = _measure(keyed, sorted(edges))
+
+
+def _salted(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with a ``key`` of its own, in the same group, for each of more than ``FEW_REPEATS`` that share one."""
+    repeated = checkpointed(rows.groupBy(key).count().where(F.col("count") > FEW_REPEATS).select(key))
+    number = unused_name(rows, "number")
+    repeats = number_repeats(join_per_key(rows, repeated, key, "semi"), key, number)
+    parted = repeats.withColumn(key, F.col(key).withField("tie", F.xxhash64(key, number))).drop(number)
+    return join_per_key(rows, repeated, key, "anti").unionByName(checkpointed(parted))
+
+
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
@@ -104,22 +129,23 @@ def assign_shards(
     tolerance or the largest row. A group stays in one shard unless it is itself overfull. Rows are shuffled
     once, and no task gets a whole shard unless shards are small.
 
-    Null and empty texts are one group. A size that is null or below 1 counts as 1. Rows equal in group
-    and id, null or not, take neighbouring slots of one shard. With too few rows some shards stay empty.
-    Other columns pass through, and an empty table stays empty.
+    Null and empty texts are one group. A size that is null or below 1 counts as 1. Up to ``FEW_REPEATS``
+    rows equal in group and id, null or not, count as one large row and take neighbouring slots. More
+    are cut like any group. With too few rows some shards stay empty. Other columns pass through, and
+    an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     group_hash = F.xxhash64(F.lit(seed), whole_text() if group is None else group)
     key = F.struct(group_hash.alias("group"), F.xxhash64("doc_id").alias("tie"))
     weight = F.greatest((text_size() if size is None else size).cast("long"), F.lit(1))
-    keyed = checkpointed(docs.select(key.alias("key"), weight.alias("size")))
-
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = _measure(keyed, [])
-    while any(n_pieces := _n_pieces(ranges, n_shards, n_tasks, tolerance)):
-        edges = _splitters(keyed, ranges, n_pieces, seed + len(ranges)).union(tuple(one.first) for one in ranges)
-        ranges = _measure(keyed, sorted(edges))
+    key_name, size_name, number = (unused_name(docs, stem) for stem in ("key", "size", "number"))
+    # Without the generator, Spark would run the search on an in-memory table before it has parsed the edges.
+    keyed = docs.withColumn(size_name, weight).withColumn(key_name, F.explode(F.array(key)))
+    ranges, is_crowded = _cut(keyed.select(key_name, size_name), n_shards, tolerance, seed)
+    if is_crowded:
+        keyed = _salted(keyed, key_name)
+        ranges, _ = _cut(keyed.select(key_name, size_name), n_shards, tolerance, seed)
 
     all_bytes, shards, first_slots, filled = sum(one.bytes for one in ranges), [], [], defaultdict(int)
     for one, end in zip(ranges, accumulate(one.bytes for one in ranges)):
@@ -127,11 +153,8 @@ def assign_shards(
         first_slots.append(filled[shards[-1]])
         filled[shards[-1]] += one.rows
 
-    key_name, number = unused_name(docs, "key"), unused_name(docs, "number")
     edges = [tuple(one.first) for one in ranges[1:]]
-    # Without the generator, Spark would run the search on an in-memory table before it has parsed the edges.
-    with_key = docs.withColumn(key_name, F.explode(F.array(key)))
-    ranged = with_key.withColumn(number, _range_number(F.col(key_name), edges))
+    ranged = keyed.drop(size_name).withColumn(number, _range_number(F.col(key_name), edges))
     place = F.row_number().over(Window.partitionBy(number).orderBy(key_name)) - 1
     placed = {"shard": _lookup(shards, number, "int"), "slot": _lookup(first_slots, number, "long") + place}
     return ranged.withColumns(placed).drop(key_name, number)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from featuresweep.llm import queries
 from featuresweep.llm.sharding import assign_shards, write_shards
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import CLASHING, documents, prose
 
 
 def size_of(text):
@@ -50,6 +50,16 @@ def test_places_do_not_depend_on_the_layout(spark):
     assert_same_rows(assign_shards(docs.repartition(7), 16).collect(), assign_shards(docs, 16).collect())
 
 
+def test_a_row_that_is_a_third_of_the_table_is_cut_alike_under_any_layout(spark, many_partitions):
+    rows = [(i, prose(i, 10), "web") if i % 3 else (None, prose("hot", 10), "ab"[i % 2]) for i in range(1500)]
+    docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in CLASHING})
+    placed = assign_shards(docs, 16).collect()
+    assert_same_rows([row[:-2] for row in placed], docs.collect())
+    assert_balanced_and_gapless([(row.shard, row.slot, size_of(row.text)) for row in placed], 16)
+    with many_partitions():
+        assert_same_rows(assign_shards(docs.repartition(7), 16).collect(), placed)
+
+
 def test_written_shards_read_back_in_slot_order(spark, tmp_path, many_partitions):
     placed = assign_shards(documents(spark, skewed_texts()), 3)
     with many_partitions():
