@@ -3,8 +3,8 @@
 1. One scan signs every text with two collections of half keys. Equal shingle sets collapse into one.
 2. Each pair of a left and a right half is the key of one hash table, so n halves a side give n * n
    tables. Sets that share a key are candidates, and chains of candidates form a cluster.
-3. A cluster is cut into blocks that fit a task, and its links are confirmed on the full sets. Only the
-   texts of candidates move, once per block that they meet and not once per pair.
+3. A cluster is cut into blocks that fit a task, and its links are confirmed on the full sets. One join
+   fetches the texts of candidates, which then move once per block that they meet and not once per pair.
 4. In a cluster of several blocks, the first ones meet all others. What that leaves undecided, after
    bounds that lose no link, is clustered again, until nothing is left.
 """
@@ -76,13 +76,26 @@ def _signature(similarity: Similarity) -> Column:
     return signature(valid_text())
 
 
-def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``bucket`` keys of each set. A half that no other set has cannot collide, so it forms none."""
-    halves = sets.select("doc_id", "size", F.posexplode("halves").alias("number", "half"))
+def _useful_halves(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``doc_id``, ``size``, ``half`` and ``is_left`` that it takes to find every candidate.
+
+    A half that no other set has cannot collide. Halves of one side that the same sets hold give the same
+    buckets, so one stands for all: two near copies then meet in one table and not in hundreds.
+    """
+    numbered = sets.select("doc_id", "size", F.posexplode("halves").alias("number", "half"))
+    halves = numbered.withColumn("is_left", F.col("number") < similarity.halves_per_side).drop("number")
     recurring = halves.groupBy("half").count().where("count > 1").select("half")
-    is_left = F.col("number") < similarity.halves_per_side
+    shared = checkpointed(join_per_key(halves, recurring, "half", "semi"))
+    holders = F.struct(F.min("doc_id"), F.sum(F.xxhash64("doc_id", "size").cast("decimal(20, 0)"))).alias("holders")
+    alike = shared.groupBy("half", "is_left").agg(holders).groupBy("holders", "is_left")
+    return join_per_key(shared, alike.agg(F.min("half").alias("half")).select("half"), "half", "semi")
+
+
+def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``bucket`` keys of each set, one for every pair of a left and a right half."""
+    is_left = F.col("is_left")
     sides = (
-        join_per_key(halves, recurring, "half", "semi")
+        _useful_halves(sets, similarity)
         .groupBy("doc_id", "size")
         .agg(
             F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),

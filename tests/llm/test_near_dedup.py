@@ -1,7 +1,8 @@
 """Groups of near duplicates against the comparison of all pairs."""
 
 import random
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -89,6 +90,21 @@ def test_a_hot_group_and_a_hot_template_are_settled_in_one_pass(spark, monkeypat
     assert len(passes) == 1
 
 
+def test_fewer_halves_fill_the_same_buckets_as_all_tables_and_a_pair_meets_once(spark):
+    pair = prose("pair", 200)
+    docs = documents(spark, [pair, edited(pair, 1, 0), *tangled_texts()])
+    sets = docs.select("doc_id", near_dedup._signature(Similarity()).alias("set")).select("doc_id", "set.*")
+    of_all_tables, formed = defaultdict(set), defaultdict(set)
+    for row in sets.collect():
+        for key in product(row.halves[:20], row.halves[20:]):
+            of_all_tables[key].add(row.doc_id)
+    for row in near_dedup._bucket_members(sets, Similarity()).collect():
+        formed[row.bucket].add(row.doc_id)
+    expected, found = ({frozenset(ids) for ids in some.values() if len(ids) > 1} for some in (of_all_tables, formed))
+    assert found == expected
+    assert list(formed.values()).count({0, 1}) == 1
+
+
 def test_the_threshold_itself_links(spark):
     texts = [prose("at", 104, 10**9), prose("at", 79, 10**9), prose("below", 104, 10**9), prose("below", 78, 10**9)]
     assert [row.component_id for row in sorted(near_duplicates(documents(spark, texts)).collect())] == [0, 0, 2, 3]
