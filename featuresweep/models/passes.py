@@ -7,6 +7,7 @@ are packed once into compressed column blocks, which a task multiplies with all
 
 from __future__ import annotations
 
+import gc
 import logging
 import math
 import sys
@@ -32,6 +33,7 @@ MAX_TASK_BYTES = 512 << 20
 MERGE_FAN_IN = 256
 
 _CODEC = "lz4_raw"
+_FEW_OBJECTS = 10_000
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +126,17 @@ def _pack(set_no, batches):
             yield pa.RecordBatch.from_pylist([row])
 
 
+def _freeze_libraries() -> None:
+    """Exempt what a worker has loaded, once, from the full garbage collection that follows each of its tasks.
+
+    Going through the libraries' objects takes longer than a short pass, and the next pass waits for it.
+    """
+    if gc.get_freeze_count() < _FEW_OBJECTS:
+        gc.freeze()
+
+
 def _apply_kernels(kernels, blocks):
+    _freeze_libraries()
     sums = [0.0] * len(kernels)
     for set_no, width, n_rows, data in blocks:
         if wanted := [(slot, kernel) for slot, (no, kernel) in enumerate(kernels) if no == set_no]:
