@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuresweep.llm.columns import WORD, let, uniform, whole_text
+from featuresweep.llm.columns import WHITE_SPACE, WORD, let, uniform, whole_text
 from featuresweep.llm.decision_list import DecisionList, learn_decision_list
 from featuresweep.llm.labelled import labelled_texts
 from featuresweep.scratch import cached, checkpointed
@@ -29,13 +29,20 @@ STATISTICS = {
 }
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at one plain character finds them sooner than the pattern does."""
+    for space in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _with_twins(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
-    """The values that have a twin, where sorting puts twins side by side."""
+    """Those of the distinct ``values`` that have a twin, where sorting puts twins side by side."""
 
     def beside_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda one, at: are_twins(one, F.get(ordered, at - 1)) | are_twins(one, F.get(ordered, at + 1))
-        )
+        following = F.slice(ordered, 2, F.size(ordered))
+        pairs = F.zip_with(ordered, following, lambda one, other: F.when(are_twins(one, other), F.array(one, other)))
+        return F.array_distinct(F.flatten(F.array_compact(pairs)))
 
     return let(F.sort_array(values), beside_twin)
 
@@ -43,8 +50,8 @@ def _with_twins(values: Column, are_twins: Callable[[Column, Column], Column]) -
 def _n_repeat_words(words: Column) -> Column:
     """Words inside a three-word window that occurs twice.
 
-    Windows are first sorted as numbers, a hash above a position. Only those with equal hashes are then
-    compared as text, which keeps the count exact.
+    A text whose windows all hash differently has none. In others, windows are sorted as numbers, a hash
+    above a position, and those with equal hashes are compared as text, which keeps the count exact.
     """
 
     def window(at: Column) -> list[Column]:
@@ -53,35 +60,41 @@ def _n_repeat_words(words: Column) -> Column:
     def same_words(tag: Column, other: Column) -> Column:
         return F.substring_index(tag, " ", 3) == F.substring_index(other, " ", 3)
 
+    def counted(hashes: Column) -> Column:
+        numbers = F.transform(hashes, lambda value, at: F.shiftleft(value, 32).bitwiseOR(at))
+        suspects = _with_twins(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+        places = F.transform(suspects, lambda number: number.bitwiseAND(2**31 - 1).cast("int"))
+        tags = F.transform(places, lambda at: F.concat_ws(" ", *window(at), at.cast("string")))
+        starts = F.transform(_with_twins(tags, same_words), lambda tag: F.substring_index(tag, " ", -1).cast("int"))
+        covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2))))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.size(covered)).otherwise(0)
+
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    numbers = F.transform(first_words, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at))
-    suspects = _with_twins(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
-    places = F.transform(suspects, lambda number: number.bitwiseAND(2**31 - 1).cast("int"))
-    tags = F.transform(places, lambda at: F.concat_ws(" ", *window(at), at.cast("string")))
-    starts = F.transform(_with_twins(tags, same_words), lambda tag: F.substring_index(tag, " ", -1).cast("int"))
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    return let(F.transform(first_words, lambda _, at: F.xxhash64(*window(at))), counted)
 
 
 def _counts(text: Column) -> Column:
     """A struct of everything that is counted in a text."""
 
-    def counted(words: Column, lines: Column) -> Column:
+    def counted(parts: Column) -> Column:
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(marks, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _n_repeat_words(words),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(marks, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines_with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(lines_with_words, lambda lines: counted(words, lines)))
+    # Small letters and spaces are most of a text and belong to no counted class, so they are read only once.
+    unusual = F.regexp_replace(text, "[a-z ]+", "")
+    return let(F.struct(_words(text).alias("words"), lines_with_words.alias("lines"), unusual.alias("marks")), counted)
 
 
 def _measured(docs: DataFrame, *carried: Column | str) -> DataFrame:

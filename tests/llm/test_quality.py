@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unicodedata import category
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,20 @@ def test_counts_equal_brute_force(spark):
     assert_same_rows(judged.select(BASE).collect(), [base_counts(*row) for row in enumerate(texts)])
 
 
+def test_character_classes_equal_brute_force(spark):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("az AZÉéßЖ中😀1#.\t\f\xa0\u0301", k=draw.randrange(60))) for _ in range(200)]
+    kinds = [list(map(category, "".join(words_of(text)))) for text in texts]
+    expected = [(n, own.count("Lu"), sum(kind[0] not in "LM" for kind in own)) for n, own in enumerate(kinds)]
+    judged = judge_quality(documents(spark, texts), DecisionList())
+    assert_same_rows(judged.select("doc_id", "n_capitals", "n_non_letters").collect(), expected)
+
+
+def test_windows_that_only_share_their_sorted_hash_bits_are_no_repeats(spark):
+    text = " ".join(map(str, [*range(400_000), 0, 1, 2]))
+    assert judge_quality(documents(spark, [text]), DecisionList()).first().n_repeat_words == 6
+
+
 def test_two_conjunctions_are_learned_through_noise(spark):
     def truth(x, y, z):
         return x > 0.7 and y <= 0.4 or z <= 0.1
