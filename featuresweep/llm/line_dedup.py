@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuresweep.llm.columns import WHITE_SPACE, let, row_key, unused_name, whole_text
+from featuresweep.llm.columns import WHITE_SPACE, WORD, let, row_key, unused_name, whole_text
 from featuresweep.llm.tables import join_per_key, join_to_texts
 from featuresweep.scratch import checkpointed
 
 
+@dataclass(frozen=True)
+class _Limits:
+    """From which size on consecutive lines count as a run."""
+
+    min_lines: int
+    long_line_bytes: int
+    max_short_words: int
+
+    def is_long(self, window: Column) -> Column:
+        """Whether the lines of a window together are as long as a paragraph."""
+
+        def total(field: str) -> Column:
+            return F.aggregate(window, F.lit(0), lambda so_far, line: so_far + line[field])
+
+        return (total("bytes") >= self.long_line_bytes) | (total("words") > self.max_short_words)
+
+
 def _hashed_lines(long_line_bytes: int) -> Column:
-    """The ``number``, ``hash`` and ``is_long`` of every line that is not blank."""
+    """The ``number``, ``hash``, ``bytes`` and ``words`` of every line that is not blank."""
 
     def described(line: Column, number: Column) -> Column:
         size = F.octet_length(line)
-        fields = number.alias("number"), F.xxhash64(line).alias("hash"), (size >= long_line_bytes).alias("is_long")
+        # Counting words is slow, and decides nothing for a line whose bytes alone make its windows long.
+        words = F.when(size < long_line_bytes, F.regexp_count(line, F.lit(WORD))).otherwise(0)
+        fields = number.alias("number"), F.xxhash64(line).alias("hash"), size.alias("bytes"), words.alias("words")
         return F.when(size > 0, F.struct(*fields))
 
     trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
@@ -33,36 +54,47 @@ def _minimum(window: Column, start: Column) -> Column:
     return start + F.array_position(window["hash"], F.array_min(window["hash"])).cast("int") - 1
 
 
-def _fingerprints(hashed: DataFrame, min_lines: int) -> DataFrame:
-    """Window minima and long lines, each with the lines ``around`` it and its ``place`` among those."""
+def _runs(lines: Column, limits: _Limits) -> Column:
+    """The ``lines`` and ``minimum`` of every window of ``min_lines`` lines, and of every narrower one that is long."""
+
+    def of_width(width: int) -> Column:
+        def described(window: Column, start: Column) -> Column:
+            run = F.struct(window.alias("lines"), _minimum(window, start).alias("minimum"))
+            return run if width == limits.min_lines else F.when(limits.is_long(window), run)
+
+        return F.transform(_windows(lines, width), described)
+
+    return F.array_compact(F.concat(*map(of_width, range(1, limits.min_lines + 1))))
+
+
+def _fingerprints(hashed: DataFrame, limits: _Limits) -> DataFrame:
+    """The minima of all runs, each with the lines ``around`` it and its ``place`` among those."""
     lines = F.col("lines")
 
     def described(position: Column) -> Column:
-        place = F.least(position, F.lit(min_lines - 1))
-        around = F.slice(lines, position - place + 1, place + min_lines).alias("around")
+        place = F.least(position, F.lit(limits.min_lines - 1))
+        around = F.slice(lines, position - place + 1, place + limits.min_lines).alias("around")
         return F.struct(F.get(lines, position)["hash"].alias("fingerprint"), place.alias("place"), around)
 
-    minima = F.transform(_windows(lines, min_lines), _minimum)
-    long_lines = F.array_compact(F.transform(lines, lambda line, at: F.when(line["is_long"], at)))
-    return hashed.select("key", F.inline(F.transform(F.array_union(minima, long_lines), described)))
+    minima = F.array_distinct(_runs(lines, limits)["minimum"])
+    return hashed.select("key", F.inline(F.transform(minima, described)))
 
 
-def _extended(matches: DataFrame, min_lines: int) -> DataFrame:
+def _extended(matches: DataFrame, limits: _Limits) -> DataFrame:
     """Each fingerprint extended backwards and forwards to every window that selected it."""
     around, place, run = F.col("around"), F.col("place"), F.col("run")
-    windows = F.transform(_windows(around, min_lines), lambda lines, at: F.when(_minimum(lines, at) == place, lines))
-    alone = F.when(F.get(around, place)["is_long"], F.slice(around, place + 1, 1))
-    runs = matches.select("fingerprint", "key", F.explode(F.array_compact(F.array_append(windows, alone))).alias("run"))
+    selecting = F.filter(_runs(around, limits), lambda window: window["minimum"] == place)
+    runs = matches.select("fingerprint", "key", F.explode(selecting["lines"]).alias("run"))
     span = F.struct("key", F.array_min(run["number"]).alias("first"), F.array_max(run["number"]).alias("last"))
     return runs.select("fingerprint", F.xxhash64(run["hash"]).alias("content"), span.alias("span"))
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int, long_line_bytes: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, limits: _Limits) -> DataFrame:
     """The ``key`` of each document that has lines to lose, and their ascending ``numbers``."""
-    hashed = checkpointed(docs.select(row_key().alias("key"), _hashed_lines(long_line_bytes).alias("lines")))
-    fingerprints = _fingerprints(hashed, min_lines)
+    hashed = checkpointed(docs.select(row_key().alias("key"), _hashed_lines(limits.long_line_bytes).alias("lines")))
+    fingerprints = _fingerprints(hashed, limits)
     recurring = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    runs = checkpointed(_extended(join_per_key(fingerprints, recurring, "fingerprint", "semi"), min_lines))
+    runs = checkpointed(_extended(join_per_key(fingerprints, recurring, "fingerprint", "semi"), limits))
 
     same_run = ["fingerprint", "content"]
     firsts = runs.groupBy(*same_run).agg(F.min("span").alias("earliest"), F.count("*").alias("count"))
@@ -71,15 +103,19 @@ def _repeated_lines(docs: DataFrame, min_lines: int, long_line_bytes: int) -> Da
     return later.groupBy("span.key").agg(F.sort_array(F.array_distinct(numbers)).alias("numbers"))
 
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, long_line_bytes: int = 200) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, long_line_bytes: int = 200, max_short_words: int = 50
+) -> DataFrame:
     """``docs`` without repeated runs in ``text``, and with the numbers, from 0, of the ``removed_lines``.
 
-    A run is ``min_lines`` or more consecutive lines, or one line of at least ``long_line_bytes``, which
-    is a paragraph. It is deleted if it also starts earlier: in a document with a smaller id, or higher
-    up in the same one. Lines compare without surrounding white space. Blank lines are skipped, and go
+    A run is ``min_lines`` or more consecutive lines, or fewer that are as long as a paragraph: together
+    they have at least ``long_line_bytes``, or more than ``max_short_words`` words.
+
+    A run is deleted if it also starts earlier: in a document with a smaller id, or higher up in the same
+    one. Lines are compared and measured without surrounding white space. Blank lines are skipped, and go
     only from inside a deleted run. So every distinct line survives at least once.
 
-    Only the smallest hash of each window of ``min_lines`` lines is looked up; equal runs are sure to
+    Only the smallest hash of each run of up to ``min_lines`` lines is looked up; equal runs are sure to
     share it. Positions whose fingerprint recurs are extended both ways and compared with the earliest
     equal extension, never with each other, so work stays linear however common a line is. Overlapping
     extensions merge into maximal runs.
@@ -91,7 +127,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, long_line_bytes: i
     if min_lines < 1:
         raise ValueError("A run has at least one line")
     key, numbers = unused_name(docs, "key"), unused_name(docs, "numbers")
-    repeated = _repeated_lines(docs, min_lines, long_line_bytes).toDF(key, numbers)
+    repeated = _repeated_lines(docs, _Limits(min_lines, long_line_bytes, max_short_words)).toDF(key, numbers)
     marked = join_to_texts(docs.withColumn(key, row_key()), repeated, key, "left")
 
     def remaining(lines: Column) -> Column:

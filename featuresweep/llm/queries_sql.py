@@ -32,11 +32,17 @@ WITH split AS (
 ), filled AS (
     SELECT doc_id, number, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
     FROM lines WHERE content <> ''
+), ahead AS (
+    SELECT doc_id, [number, lead(number) OVER down, lead(number, 2) OVER down] AS numbers,
+        [content, lead(content) OVER down, lead(content, 2) OVER down] AS contents
+    FROM filled WINDOW down AS (PARTITION BY doc_id ORDER BY number)
 ), runs AS (
-    SELECT doc_id, number AS low, lead(number, 2) OVER down AS high,
-        [content, lead(content) OVER down, lead(content, 2) OVER down] AS run
-    FROM filled WINDOW down AS (PARTITION BY doc_id ORDER BY number) QUALIFY high IS NOT NULL
-    UNION ALL SELECT doc_id, number, number, [content] FROM filled WHERE strlen(content) >= 200
+    SELECT doc_id, numbers[1] AS low, numbers[width] AS high, contents[1:width] AS run
+    FROM ahead, generate_series(1, 3) AS widths(width)
+    WHERE high IS NOT NULL AND (
+        width = 3 OR strlen(array_to_string(run, '')) >= 200
+        OR len(regexp_extract_all(array_to_string(run, ' '), '[^\x20\x09-\x0D]+')) > 50
+    )
 ), later AS (
     SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, low) > 1
 ), removed AS (

@@ -7,16 +7,21 @@ import pytest
 from featuresweep.llm import queries, queries_sql
 from featuresweep.llm.line_dedup import delete_repeated_runs
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, prose, words_of
 
 
-def brute_force(texts, min_lines, long_line_bytes):
+def brute_force(texts, min_lines, long_line_bytes, max_short_words=50):
+    def is_long(run):
+        n_bytes, n_words = sum(len(line.encode()) for _, line in run), sum(len(words_of(line)) for _, line in run)
+        return n_bytes >= long_line_bytes or n_words > max_short_words
+
     seen = set()
     for doc_id, text in enumerate(texts):
         lines = text.split("\n")
         filled = [(number, line.strip(" \t\v\f\r")) for number, line in enumerate(lines) if line.strip(" \t\v\f\r")]
         runs = [filled[start : start + min_lines] for start in range(len(filled) - min_lines + 1)]
-        runs += [[line] for line in filled if len(line[1].encode()) >= long_line_bytes and min_lines > 1]
+        for width in range(1, min_lines):
+            runs += filter(is_long, (filled[start : start + width] for start in range(len(filled) - width + 1)))
         removed = set()
         for numbers, content in (zip(*run) for run in runs):
             if content in seen:
@@ -35,6 +40,31 @@ def test_every_later_run_goes_and_nothing_else(spark, many_partitions, min_lines
     assert_same_rows(cleaned, brute_force(texts, min_lines, 12))
 
 
+def test_words_add_up_over_runs_of_any_width(spark):
+    draw = random.Random(0)
+    pool = ["a", "a", "b", "a b", " a\tb  c\r", "a b c d e", ""]
+    texts = ["\n".join(draw.choices(pool, k=draw.randrange(1, 12))) for _ in range(100)]
+    cleaned = delete_repeated_runs(documents(spark, texts), min_lines=5, max_short_words=4).collect()
+    assert_same_rows(cleaned, brute_force(texts, 5, 200, 4))
+
+
+def test_a_later_passage_of_two_short_lines_goes(spark):
+    first, second = prose(1, 30), prose(2, 30)
+    assert max(len(first), len(second)) < 200
+    texts = [f"{first}\n{second}", f"{first}\n{second}", f"x\n{first}\n\n{second}\ny", f"{second}\n{first}"]
+    cleaned = sorted(delete_repeated_runs(documents(spark, texts)).collect())
+    assert [row.text for row in cleaned] == [texts[0], "", "x\ny", texts[3]]
+
+
+def test_few_lines_are_a_run_from_200_bytes_or_51_words_on(spark):
+    def passages(n_bytes, n_words):
+        return ["é" * 50 + " \n" + "a" * (n_bytes - 100), "b " * 25 + "\n" + "c " * (n_words - 25), "d " * n_words]
+
+    short, long = passages(199, 50), passages(200, 51)
+    cleaned = sorted(delete_repeated_runs(documents(spark, 2 * (short + long))).collect())
+    assert [row.text for row in cleaned] == short + long + short + ["", "", ""]
+
+
 def test_a_run_is_found_although_its_lines_first_occur_apart(spark):
     docs = documents(spark, ["a\n1\nb\n2\nc\n3\nd", "x\na\nb\nc\nd", "y\na\nb\n\nc\nd\nz"])
     assert [row.text for row in sorted(delete_repeated_runs(docs).collect())][1:] == ["x\na\nb\nc\nd", "y\nz"]
