@@ -65,6 +65,13 @@ def test_few_lines_are_a_run_from_200_bytes_or_51_words_on(spark):
     assert [row.text for row in cleaned] == short + long + short + ["", "", ""]
 
 
+def test_a_long_line_takes_its_equal_neighbour_along_on_either_side(spark):
+    long = prose(3, 80)
+    texts = [f"above\n{long}\nbelow", f"above\n{long}\nx", f"y\n{long}\n\nbelow", f"below\n{long}\nabove"]
+    cleaned = sorted(delete_repeated_runs(documents(spark, texts)).collect())
+    assert [row.text for row in cleaned] == [texts[0], "x", "y", "below\nabove"]
+
+
 def test_a_run_is_found_although_its_lines_first_occur_apart(spark):
     docs = documents(spark, ["a\n1\nb\n2\nc\n3\nd", "x\na\nb\nc\nd", "y\na\nb\n\nc\nd\nz"])
     assert [row.text for row in sorted(delete_repeated_runs(docs).collect())][1:] == ["x\na\nb\nc\nd", "y\nz"]
