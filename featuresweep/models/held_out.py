@@ -3,6 +3,7 @@
 A sweep makes dozens of scores from every test example, and as rows they would cost far more than
 training. So each task scores its examples as arrays, merges equal scores, and cuts the result at
 fixed edges into runs. Spark shuffles whole runs, and one task adds up each slice of each curve.
+A worker holds one chunk of examples or one slice at a time, however large its partition is.
 The results equal those of ``operators.evaluation``, which serves scores that already are rows.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,6 +25,7 @@ from featuresweep.functions.expressions import as_doubles
 from featuresweep.models.linear import LOGREG, NB, SVM, LinearModel
 from featuresweep.operators.scaling import UNIT
 from featuresweep.scratch import checkpointed
+from featuresweep.session import concurrently
 
 # The functions below that run in tasks travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,11 +33,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MARGIN, PROBABILITY, HARD_CLASS = "margin", "probability", "hard_class"
 USUAL_SCORE = {SVM: MARGIN, LOGREG: PROBABILITY, NB: HARD_CLASS}
 
-CHUNK_BYTES = 128 << 20
-SLICE_SCORES = 1_000_000
+CHUNK_BYTES = 12 << 20
+SLICE_SCORES = 200_000
 MAX_EDGES = 4_000_000
 ROWS_DRAWN_PER_SLICE = 16
 
+_POINT = np.dtype([("score", "f8"), ("pos", "u4"), ("neg", "u4")])
 _RUNS = "model_no long, slice long, pos double, neg double, points binary"
 _SLICE_SUMS = "model_no long, pos double, neg double, roc double, pr double, hits double"
 
@@ -57,20 +60,16 @@ class HeldOut:
 
 def evaluate_models(tests: Sequence[HeldOut]) -> list[list[Row | None]]:
     """Per test set and model, a row of ``au_roc``, ``au_pr`` and ``accuracy``; ``None`` if the set is empty."""
-    runs, cuts, numbers = [], [], []
+    scorings, cuts, numbers = [], [], []
     for test in tests:
         numbers.append(range(len(cuts), len(cuts) + len(test.models)))
         cuts += [0.0 if kind == MARGIN else 0.5 for kind in test.score_kinds]
         if test.models and test.n_rows:
-            edges = _slice_edges(test, numbers[-1])
-            scored = _score_runs(test.examples, test, numbers[-1], edges)
-            if edges:
-                scored = checkpointed(scored)
-                runs.append(_counts_above(scored))
-            runs.append(scored)
+            scorings.append(partial(_sliced_runs, test, numbers[-1]))
 
     found = {}
-    if runs:
+    if scorings:
+        runs = concurrently(tests[0].examples.sparkSession, *scorings)
         slices = reduce(DataFrame.union, runs).groupBy("model_no", "slice")
         sums = slices.applyInArrow(lambda table: _slice_sums(table, cuts), _SLICE_SUMS)
         measures = sums.groupBy("model_no").agg(
@@ -82,6 +81,16 @@ def evaluate_models(tests: Sequence[HeldOut]) -> list[list[Row | None]]:
     return [[found.get(number) for number in own] for own in numbers]
 
 
+def _sliced_runs(test: HeldOut, numbers: Sequence[int]) -> DataFrame:
+    """The runs of all models on one test set and, if their curves are sliced, the totals above each slice."""
+    edges = _slice_edges(test, numbers)
+    runs = _score_runs(test.examples, test, numbers, edges)
+    if not edges:
+        return runs
+    runs = checkpointed(runs)
+    return _counts_above(runs).union(runs)
+
+
 def _slice_edges(test: HeldOut, numbers: Sequence[int]) -> dict[int, np.ndarray]:
     """Per model, scores that cut its curve into slices of about equal size. They affect no result."""
     n_slices = min(math.ceil(test.n_rows / SLICE_SCORES), MAX_EDGES // len(test.models))
@@ -89,7 +98,7 @@ def _slice_edges(test: HeldOut, numbers: Sequence[int]) -> dict[int, np.ndarray]
         return {}
 
     def quantiles(table: pa.Table) -> pa.Table:
-        scores, pos, neg = _points_of(table).T
+        scores, pos, neg = _points_of(table)
         drawn = np.repeat(scores, (pos + neg).astype(int))
         edges = np.unique(drawn[ROWS_DRAWN_PER_SLICE::ROWS_DRAWN_PER_SLICE])
         return pa.table({"model_no": table["model_no"][:1], "edges": [edges.tobytes()]})
@@ -119,24 +128,25 @@ def _counts_above(runs: DataFrame) -> DataFrame:
     return runs.groupBy("model_no", "slice").agg(*above).withColumn("points", F.lit(None).cast("binary"))
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _next_chunk(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """The columns of the next examples, or none at the end. The batches behind them are not kept."""
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
         size += batch.nbytes
         if size >= CHUNK_BYTES:
-            yield pa.Table.from_batches(pending)
-            pending, size = [], 0
-    if size:
-        yield pa.Table.from_batches(pending)
+            break
+    return [np.concatenate(parts) for parts in zip(*(batch.columns for batch in pending))] if size else []
 
 
 def _cut_into_runs(scorers, edges, batches):
-    for chunk in _chunks(batches):
-        columns = [column.to_numpy() for column in chunk.columns]
+    while columns := _next_chunk(batches):
+        positives = np.flatnonzero(columns[0])
         for number, terms, intercept, kind in scorers:
-            points = _merge_ties(_scores(columns, terms, intercept, kind), columns[0], 1 - columns[0])
+            points = _count_labels(_scores(columns, terms, intercept, kind), positives)
             yield _as_runs(number, points, edges.get(number, []))
+        # Otherwise this chunk would stay in memory while the next one is read.
+        del columns, points
 
 
 def _scores(columns: Sequence[np.ndarray], terms: Sequence[tuple], intercept: float, kind: str) -> np.ndarray:
@@ -151,28 +161,34 @@ def _scores(columns: Sequence[np.ndarray], terms: Sequence[tuple], intercept: fl
 
 def _as_runs(model_no: int, points: np.ndarray, edges: Sequence[float]) -> pa.RecordBatch:
     """One row per slice that has points. The rows are offsets into ``points``, so many slices cost little."""
-    bounds = np.concatenate([[0], np.searchsorted(points[:, 0], edges), [len(points)]])
+    bounds = np.concatenate([[0], np.searchsorted(points["score"], edges), [len(points)]])
     slices = np.flatnonzero(np.diff(bounds))
-    offsets = (np.append(bounds[slices], len(points)) * 3 * points.itemsize).astype(np.int32)
+    offsets = (np.append(bounds[slices], len(points)) * points.itemsize).astype(np.int32)
     runs = pa.Array.from_buffers(pa.binary(), len(slices), [None, pa.py_buffer(offsets), pa.py_buffer(points)])
-    pos, neg = (np.add.reduceat(counts, bounds[slices]) for counts in points.T[1:])
+    pos, neg = (np.add.reduceat(points[name], bounds[slices], dtype=float) for name in ("pos", "neg"))
     numbers = np.full(len(slices), model_no)
     return pa.record_batch({"model_no": numbers, "slice": slices, "pos": pos, "neg": neg, "points": runs})
 
 
-def _merge_ties(scores: np.ndarray, pos: np.ndarray, neg: np.ndarray) -> np.ndarray:
-    """One row of score, positives and negatives per distinct score, ascending."""
-    distinct, place = np.unique(scores, return_inverse=True)
-    return np.column_stack([distinct, np.bincount(place, pos), np.bincount(place, neg)])
+def _count_labels(scores: np.ndarray, positives: np.ndarray) -> np.ndarray:
+    """One point per distinct score of a chunk, ascending. ``positives`` are the places of label 1."""
+    distinct, n_rows = np.unique(scores, return_counts=True)
+    pos = np.bincount(np.searchsorted(distinct, np.sort(scores[positives])), minlength=len(distinct))
+    points = np.empty(len(distinct), _POINT)
+    points["score"], points["pos"], points["neg"] = distinct, pos, n_rows - pos
+    return points
 
 
-def _points_of(runs: pa.Table) -> np.ndarray:
-    return _merge_ties(*np.frombuffer(b"".join(runs["points"].drop_null().to_pylist())).reshape(-1, 3).T)
+def _points_of(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct scores of all runs, ascending, and the positives and negatives of each."""
+    points = np.frombuffer(b"".join(runs["points"].drop_null().to_pylist()), _POINT)
+    distinct, place = np.unique(points["score"], return_inverse=True)
+    return distinct, np.bincount(place, points["pos"]), np.bincount(place, points["neg"])
 
 
 def _slice_sums(runs: pa.Table, cuts: Sequence[float]) -> pa.Table:
     """One slice's share of both areas, before division by the class totals, and its right predictions."""
-    scores, pos, neg = _points_of(runs)[::-1].T
+    scores, pos, neg = (column[::-1] for column in _points_of(runs))
     above = runs.filter(runs["points"].is_null())
     tp = above["pos"].to_numpy().sum() + pos.cumsum()
     flagged = tp + above["neg"].to_numpy().sum() + neg.cumsum()
