@@ -56,7 +56,7 @@ class LogisticNewton:
             unlikely = tail / (1 + tail)
             loss = width * np.sum(np.maximum(shortfall, 0) + np.log1p(tail))
             pull = kept @ np.where(shortfall > 0, 1 - unlikely, unlikely)
-            weighted = kept * np.sqrt(unlikely * (1 - unlikely) / width)
+            weighted = np.multiply(kept, np.sqrt(unlikely * (1 - unlikely) / width), out=kept)
             return np.concatenate([[loss, width * distance @ unlikely], pull, (weighted @ weighted.T).ravel()])
 
         return loss_gap_pull_and_curvature

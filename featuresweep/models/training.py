@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from featuresweep.models.linear import LOGREG, MODEL_KINDS, NB, SVM, LinearModel
 from featuresweep.models.newton import LogisticNewton
 from featuresweep.models.passes import TrainingSet, run_passes
 from featuresweep.models.svm import HingeDescent
+from featuresweep.session import SharedWork
 
 Subset = tuple[str, ...]
 TrainedModels = dict[tuple[str, Subset], LinearModel]
@@ -55,7 +57,9 @@ def train_all(requests: Sequence[TrainingRequest]) -> list[TrainedModels]:
     """Per request, its models by kind and subset; none if it has no examples.
 
     All requests share their passes over the data, yet each model is what a run of its own would give.
+    Equal requests are trained once.
     """
-    trainings = [_Training(request) for request in requests]
-    run_passes([training.training_set() for training in trainings])
+    once = SharedWork().once
+    trainings = [once(each.examples, replace(each, examples=None), partial(_Training, each)) for each in requests]
+    run_passes([training.training_set() for training in dict.fromkeys(trainings)])
     return [training.models() for training in trainings]

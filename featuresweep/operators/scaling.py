@@ -35,8 +35,11 @@ def factor_out_unit(records: DataFrame, learned: Mapping[str, FeatureSummary]) -
     The unit is 1 for all but huge records, and a power of two for those. A weighted sum times the unit
     is the true sum, or an infinity of the right sign.
     """
-    sizes = (f"abs({quoted(name)}) / {double(one.deviation)}" for name, one in learned.items() if one.deviation)
-    unit = f"if(greatest({', '.join(['0D', '0D', *sizes])}) > {double(2.0**900)}, {double(2.0**700)}, 1D)"
+    sizes = [f"abs({quoted(name)}) / {double(one.deviation)}" for name, one in learned.items() if one.deviation]
+    # ``exists`` makes Spark compile this test apart from the scaling that follows.
+    # Fused, they form one method so large that the JVM only ever interprets it.
+    is_huge = f"exists(array({', '.join(sizes)}), size -> size > {double(2.0**900)})" if sizes else "false"
+    unit = f"if({is_huge}, {double(2.0**700)}, 1D)"
     shrunk = {name: f"{quoted(name)} / {UNIT}" for name in learned}
     return replace_columns(records.withColumn(UNIT, F.expr(unit)), shrunk)
 

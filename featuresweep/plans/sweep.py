@@ -1,7 +1,7 @@
 """The sweep: prepare, rank, train and evaluate, for every feature count of several experiments.
 
-Preparation and ranking are learned once per experiment, not once per feature count. All models share
-their training passes, and one plan scores and evaluates them all.
+Preparation and ranking are learned once for all feature counts, and for all experiments that learn them
+from the same records. All models share their training passes, and one plan scores and evaluates them all.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from featuresweep.operators.selection import Ranking
 from featuresweep.operators.splitting import TEST, TRAIN, side_by_key
 from featuresweep.plans.experiment import Experiment, FitOn
 from featuresweep.scratch import staged
-from featuresweep.session import concurrently
+from featuresweep.session import SharedWork, concurrently
 
 AREAS = ("au_roc", "au_pr")
 MEASURES = (*AREAS, "accuracy")
@@ -58,8 +58,14 @@ class Trial:
     positives: tuple[str, str]
 
     @classmethod
-    def prepare(cls, experiment: Experiment, records: DataFrame, trains: Column, tests: Column) -> Trial:
-        """Learn preparation and ranking from the records that the experiment allows, and apply them."""
+    def prepare(
+        cls, experiment: Experiment, records: DataFrame, trains: Column, tests: Column, shared: SharedWork | None = None
+    ) -> Trial:
+        """Learn preparation and ranking from the records that the experiment allows, and apply them.
+
+        Trials that are given the same ``shared`` do not repeat each other's scans.
+        """
+        once = (shared or SharedWork()).once
         spark, dataset, features = records.sparkSession, experiment.dataset, experiment.dataset.features(records)
         recipe = experiment.recipe or dataset.recipe
         train, test, both = records.where(trains), records.where(tests), records.where(trains | tests)
@@ -67,13 +73,18 @@ class Trial:
         def rank(side: DataFrame) -> Ranking:
             if experiment.ks is None:
                 return Ranking(features, features)
-            return Ranking.fit(recipe_named(recipe).normalized(side, dataset), dataset, experiment.ties_by_position)
+            rows, settings = recipe_named(recipe).normalized(side, dataset), (dataset, experiment.ties_by_position)
+            return once(rows, ("rank", *settings), partial(Ranking.fit, rows, *settings))
+
+        def fit(side: DataFrame) -> Preparation:
+            return once(side, ("fit", dataset, recipe), partial(Preparation.fit, side, dataset, recipe))
 
         def learn_from(side: DataFrame) -> list:
-            return concurrently(spark, lambda: Preparation.fit(side, dataset, recipe), lambda: rank(side))
+            return concurrently(spark, lambda: fit(side), lambda: rank(side))
 
         sources = {FitOn.TRAINING: [train], FitOn.EACH_SIDE: [train, test], FitOn.BOTH_SIDES: [both]}[experiment.fit_on]
-        n_test, *learned = concurrently(spark, test.count, *(partial(learn_from, side) for side in sources))
+        count_test = partial(once, test, "count", test.count)
+        n_test, *learned = concurrently(spark, count_test, *(partial(learn_from, side) for side in sources))
         (for_train, train_ranking), (for_test, test_ranking) = learned[0], learned[-1]
         examples, held_out = for_train.apply(train), for_test.apply(test, with_unit=True)
         if sources[0] is train:
@@ -158,7 +169,8 @@ def prepared(records: Records, experiments: Sequence[Experiment]) -> Iterator[li
             seeds = {each.seed for each in experiments if each.dataset == dataset and each.splits}
             # Hashing a key costs more than reading a record, so the sides are stored for the many scans ahead.
             tables[dataset] = stack.enter_context(staged(_with_sides(table, dataset, seeds))) if seeds else table
-        preparing = (partial(Trial.prepare, each, *_sides(tables[each.dataset], each)) for each in experiments)
+        prepare = partial(Trial.prepare, shared=SharedWork())
+        preparing = (partial(prepare, each, *_sides(tables[each.dataset], each)) for each in experiments)
         yield concurrently(table.sparkSession, *preparing)
 
 

@@ -1,13 +1,15 @@
-"""A Spark session with the settings that suit these jobs, and a way to overlap independent jobs."""
+"""A Spark session with the settings that suit these jobs, and ways to overlap jobs and to share their results."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Every job is correct without these; they only make it faster or tidier.
 SETTINGS = {
@@ -42,3 +44,26 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+class SharedWork:
+    """Work that several callers want done on the same rows, which is then done once. Safe for threads."""
+
+    def __init__(self) -> None:
+        self._lock = Lock()
+        self._known = []
+
+    def once(self, rows: DataFrame, task: Any, action: Callable[[], Any]) -> Any:
+        """The result of ``action``, or of an earlier one with an equal ``task`` on the same query.
+
+        ``task`` must hold everything besides ``rows`` that the result depends on.
+        """
+        key = task, rows.columns
+        with self._lock:
+            work = next((work for own, query, work in self._known if own == key and query.sameSemantics(rows)), None)
+            if work is None:
+                work = Lock(), cache(action)
+                self._known.append((key, rows, work))
+        running, result = work
+        with running:
+            return result()
