@@ -4,6 +4,7 @@ A sketch is a curve that keeps only the points around which the count of either
 score down, has grown by a further share ``STEP``. Dropped points are counted with the next kept one.
 So every count at or above a score is right to within that share of itself, also at the very top, where
 precision is decided. Sketches of parts of a group add up to a sketch of the group that is just as good.
+A worker sketches small chunks of rows, and merges sketches a chunk's worth of points at a time.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STEP = 0.001
-CHUNK_ROWS = 1 << 21
+CHUNK_ROWS = 1 << 16
 MERGE_FAN_IN = 64
 
 _POINTS = "array<double>"
@@ -37,29 +38,35 @@ def estimate_areas(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for number, chunk in enumerate(_chunks(batches)):
             groups = chunk.group_by(by, use_threads=False).aggregate([("score", "list"), ("label", "list")])
             score, label = (groups[name].combine_chunks() for name in ("score_list", "label_list"))
             pos = label.flatten().to_numpy()
             curves = _Curves(score.value_lengths().to_numpy(), score.flatten().to_numpy(), pos, 1 - pos)
-            yield from groups.select(by).append_column("curve", curves.thinned()).to_batches()
+            keys = groups.select(by).append_column("_lane", pa.repeat(number // MERGE_FAN_IN, len(groups)))
+            yield from keys.append_column("curve", curves.thinned()).to_batches()
 
     def merged(sketched: DataFrame, keys: Sequence[str], finish: Callable[[_Curves], pa.Array], kind: str) -> DataFrame:
         def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (batch.select(by).append_column("curve", finish(_Curves.of(batch["curve"]))) for batch in batches)
+            for piece in _pieces(batches):
+                for curves in _Curves.of(piece["curve"]):
+                    yield piece.select(by).append_column("curve", finish(curves))
 
         together = sketched.groupBy(*keys).agg(F.flatten(F.collect_list("curve")).alias("curve"))
         return together.mapInArrow(finished, f"{group_columns}, curve {kind}")
 
     group_columns = scores.select(*by).schema.toDDL()
     rows = scores.select(*by, F.col("score").cast("double"), F.col("label").cast("double"))
-    sketched = rows.mapInArrow(sketches, f"{group_columns}, curve {_POINTS}")
+    per_chunk = rows.mapInArrow(sketches, f"{group_columns}, _lane long, curve {_POINTS}")
+    per_chunk = per_chunk.withColumn("_task", F.spark_partition_id())
+    sketched = merged(per_chunk, [*by, "_task", "_lane"], _Curves.thinned, _POINTS)
     n_tasks = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while n_tasks > MERGE_FAN_IN:
         n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
         in_lanes = sketched.withColumn("_lane", F.spark_partition_id() % n_tasks)
         sketched = merged(in_lanes, [*by, "_lane"], _Curves.thinned, _POINTS)
-    sums = merged(sketched, by, _Curves.area_sums, _AREA_SUMS).select(*by, "curve.*")
+    per_range = merged(sketched, by, _Curves.area_sums, _AREA_SUMS).groupBy(*by)
+    sums = per_range.agg(*(F.sum(f"curve.{name}").alias(name) for name in ("n_pos", "n_neg", "roc", "pr")))
     return sums.select(
         *by,
         *(F.col(name).cast("long") for name in ("n_pos", "n_neg")),
@@ -80,6 +87,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of sketches, cut after about a chunk's worth of points. A large group is a piece of its own."""
+    for batch in filter(len, batches):
+        sizes = batch["curve"].value_lengths().to_numpy() // 3
+        chunk, is_large = sizes.cumsum() // CHUNK_ROWS, 2 * sizes > CHUNK_ROWS
+        starts = np.flatnonzero(np.append(True, (chunk[1:] != chunk[:-1]) | is_large[1:] | is_large[:-1]))
+        yield from map(batch.slice, starts, np.diff(starts, append=len(batch)))
+
+
 class _Curves:
     """The curves of several groups end to end: one point per distinct score, highest first."""
 
@@ -95,9 +111,22 @@ class _Curves:
         self.so_far = self.running - (self.running - self.counts)[:, self.starts[self.group]]
 
     @classmethod
-    def of(cls, points: pa.Array) -> _Curves:
-        """From one list per group, which holds a score, its positives and its negatives for each point."""
-        return cls(points.value_lengths().to_numpy() // 3, *points.flatten().to_numpy().reshape(-1, 3).T)
+    def of(cls, points: pa.Array) -> Iterator[_Curves]:
+        """From one list per group, which holds a score, its positives and its negatives for each point.
+
+        A single group comes in ranges of score, highest first. Each counts on from the one before.
+        """
+        columns = points.flatten().to_numpy().reshape(-1, 3).T
+        if len(points) > 1:
+            yield cls(points.value_lengths().to_numpy() // 3, *columns)
+            return
+        ranges, above = np.searchsorted(np.sort(-columns[0])[CHUNK_ROWS::CHUNK_ROWS], -columns[0]), 0
+        for number in np.unique(ranges):
+            own = columns[:, ranges == number]
+            curve = cls(np.array([own.shape[1]]), *own)
+            curve.so_far += above
+            above = curve.so_far[:, [-1]]
+            yield curve
 
     def thinned(self) -> pa.Array:
         """The first and the last point of each stretch in which neither count grows by ``STEP``."""
