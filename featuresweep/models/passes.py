@@ -121,7 +121,8 @@ def _pack(set_no, batches):
             label, *columns = (column.to_numpy() for column in batch.slice(start, block_rows).columns)
             # Adding zero turns -0.0 into 0.0, so that runs of zeros compress.
             block = np.stack(columns) * (2.0 * label - 1.0) + 0.0
-            data = pa.compress(block, _CODEC, asbytes=True)
+            # ``asbytes`` would shrink the result in place, leaving gaps in the heap that pile up block after block.
+            data = pa.compress(block, _CODEC).to_pybytes()
             row = {"set_no": set_no, "width": len(columns), "n_rows": len(label), "block": data}
             yield pa.RecordBatch.from_pylist([row])
 
